@@ -46,7 +46,7 @@ def profile_fields(raw: DataFrame) -> DataFrame:
         .when(field.isin(*NUMERIC_FIELDS), parsing.as_number(value).isNull())
     )
     return (
-        values.withColumn("value", parsing.present(F.col("text")))
+        values.withColumn("value", parsing.present("text"))
         .groupBy("ds", "field")
         .agg(
             F.sum("lines").alias("lines"),
@@ -61,7 +61,7 @@ def profile_fields(raw: DataFrame) -> DataFrame:
 def find_order_id_conflicts(raw: DataFrame) -> DataFrame:
     """The order ids that appear in several files, under several customers or on several dates."""
     lines = raw.select(
-        parsing.present(F.col("order_id")).alias("order_id"),
+        parsing.present("order_id").alias("order_id"),
         "ds",
         parsing.as_id(F.col("customer_id")).alias("customer_id"),
         parsing.as_date(F.col("order_date")).alias("order_date"),
@@ -86,7 +86,7 @@ def classify_order_dates(raw: DataFrame) -> DataFrame:
         "month_first": parsing.as_month_first_date(text),
         "day_first": parsing.as_day_first_date(text),
     }
-    form = F.when(parsing.present(text).isNull(), "missing")
+    form = F.when(parsing.present("text").isNull(), "missing")
     for name in readings:
         form = form.when(F.col(name).isNotNull(), name)
     texts = raw.groupBy("ds", F.col("order_date").alias("text")).agg(F.count("*").alias("lines"))
@@ -124,14 +124,15 @@ def find_heavy_keys(raw: DataFrame) -> DataFrame:
             F.count("*").alias("all_lines"),
             *[F.expr(f"approx_top_k_accumulate({name}, {_SKETCH_ITEMS})").alias(name) for name in HEAVY_KEY_FIELDS],
         )
+        # Combining no sketches at all is an error, so this is one group that an empty input doesn't have.
+        .groupBy(F.lit("all").alias("merger"))
         .agg(F.sum("all_lines").alias("all_lines"), *map(merged, HEAVY_KEY_FIELDS))
-        .where(F.col("all_lines") > 0)
     )
     top_items = F.expr(f"approx_top_k_estimate(sketch, {int(1 / _HEAVY_SHARE) + 1})")
     candidates = sketches.unpivot("all_lines", list(HEAVY_KEY_FIELDS), "field", "sketch").select(
         "all_lines", "field", F.inline(top_items).alias("value", "lines")
     )
-    heavy = parsing.present(F.col("value")).isNotNull() & (F.col("lines") >= F.col("all_lines") * _HEAVY_SHARE)
+    heavy = parsing.present("value").isNotNull() & (F.col("lines") >= F.col("all_lines") * _HEAVY_SHARE)
     return candidates.where(heavy).select("field", "value", "lines")
 
 

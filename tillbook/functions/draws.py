@@ -1,12 +1,13 @@
 """Random draws that depend only on a key, so that neither partitioning nor a retried task changes them."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.literals import constant
+
 _RESOLUTION = 1_000_000
 
 
@@ -30,15 +31,10 @@ class Draws:
 
     def pick(self, purpose: str, options: Column | Sequence[str]) -> Column:
         """One element of an array or a list; an option listed twice is twice as likely."""
-        array = options if isinstance(options, Column) else constant(list(options), "array<string>")
+        array = options if isinstance(options, Column) else constant(options)
         return F.get(array, self.integer(purpose, 0, F.size(array) - 1).cast("int"))
 
     def uuid(self, purpose: str) -> Column:
         """A version 4 UUID."""
         digits = F.md5(F.concat_ws(":", *self.key, F.lit(purpose)))
         return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
-
-
-def constant(value: object, kind: str) -> Column:
-    """A nested Python value as a single literal of the given Spark type."""
-    return F.from_json(F.lit(json.dumps(value)), kind)

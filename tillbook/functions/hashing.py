@@ -17,6 +17,6 @@ def row_hash(*columns: str, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *[F.isnull(name) for name in columns])
 
 
-def fingerprint(*columns: Column | str) -> Column:
-    """A 128-bit digest, wide enough to stand for the row itself among trillions."""
-    return F.substring(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), 1, 16)
+def fingerprint(*columns: str) -> Column:
+    """Two independent hashes as 16 bytes, wide enough to stand for the row itself among trillions."""
+    return F.unhex(F.concat(*[F.lpad(F.hex(row_hash(*columns, seed=seed)), 16, "0") for seed in (1, 2)]))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.functions.literals import sql_text
+
 # The texts that stand for a missing value in any raw field.
 MISSING_TOKENS = (
     "",
@@ -35,9 +37,9 @@ _DAY_FIRST_DATE = r"\A(\d\d)\.(\d\d)\.(\d{4})\z"
 _ID = r"\A\d{1,18}(?:\.0)?\z"
 
 
-def present(text: Column, missing: Sequence[str] = MISSING_TOKENS) -> Column:
-    """The text itself, or null where it only says that the value is missing."""
-    return F.when(~text.isin(*missing), text)
+def present(column: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
+    """The named column's text, or null where it only says that the value is missing."""
+    return F.expr(f"CASE WHEN `{column}` NOT IN ({', '.join(map(sql_text, missing))}) THEN `{column}` END")
 
 
 def finite(number: Column) -> Column:
@@ -47,8 +49,7 @@ def finite(number: Column) -> Column:
 
 def as_number(text: Column) -> Column:
     """A plain decimal number as a double. A cast alone would also accept ``1d``, ``0x1p3`` and ``NaN``."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    return finite(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def as_date(text: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.hashing import fingerprint
 from tillbook.functions.parsing import MISSING_TOKENS, as_date, as_id, as_number, present
+from tillbook.operators.evaluation import compute_once
 from tillbook.schemas import CLEAN_LINES, DISCOUNT, FIELDS, NUMERIC_FIELDS, PRICE, REVENUE, UNKNOWN_REGION
 
 NO_PRICE = "no_price"
@@ -34,14 +35,14 @@ LINE_IDENTITY = (*FIELDS, *(f"{name}_junk" for name in NUMERIC_FIELDS))
 
 def null_missing(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
     """Turn empty fields and markers such as ``N/A`` into null."""
-    return raw.withColumns({name: present(F.col(name), missing) for name in FIELDS})
+    return raw.withColumns({name: present(name, missing) for name in FIELDS})
 
 
 def coerce_numerics(lines: DataFrame) -> DataFrame:
     """Read quantity, price and discount as numbers. Text that is none moves to a ``_junk`` column."""
-    numbers = {name: as_number(F.col(name)) for name in NUMERIC_FIELDS}
-    junk = {f"{name}_junk": F.when(number.isNull(), F.col(name)) for name, number in numbers.items()}
-    return lines.withColumns({**numbers, **junk})
+    texts = lines.withColumns({f"{name}_junk": F.col(name) for name in NUMERIC_FIELDS})
+    numbers = compute_once(texts, {name: as_number(F.col(name)) for name in NUMERIC_FIELDS})
+    return numbers.withColumns({f"{name}_junk": F.when(F.isnull(name), F.col(f"{name}_junk")) for name in NUMERIC_FIELDS})
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:
@@ -56,9 +57,7 @@ def drop_exact_duplicates(parsed: DataFrame, within: Sequence[str] = ("ds",)) ->
 
 def with_line_key(parsed: DataFrame) -> DataFrame:
     """Add ``line_key``, a digest by which the line is recognised if it ever comes again."""
-    # Adding zero turns -0.0 into 0.0, which is the same number but another text.
-    parts = [(F.col(name) + 0.0).alias(name) if name in NUMERIC_FIELDS else name for name in LINE_IDENTITY]
-    return parsed.withColumn("line_key", fingerprint(*parts))
+    return parsed.withColumn("line_key", fingerprint(*LINE_IDENTITY))
 
 
 def require_price(parsed: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def net_revenue(lines: DataFrame) -> DataFrame:
 def normalize_date(lines: DataFrame, pattern: str | None = None) -> DataFrame:
     """Read ``order_date`` as a day, or null. A sender with another format needs its datetime ``pattern``."""
     text = F.col("order_date")
-    return lines.withColumn("order_date", F.try_to_date(text, pattern) if pattern else as_date(text))
+    return compute_once(lines, {"order_date": F.try_to_date(text, pattern) if pattern else as_date(text)})
 
 
 def normalize_customer(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_range, date_seed, day_literal
-from tillbook.functions.draws import Draws, constant
+from tillbook.functions.draws import Draws
+from tillbook.functions.literals import constant
 from tillbook.schemas import FIELDS, PRICE
 
 Catalog = Mapping[str, Sequence[str]]
@@ -63,7 +64,7 @@ def daily_volumes(spark: SparkSession, start: date, end: date, lines: int = LINE
 def generate_sales(volumes: DataFrame, catalog: Catalog = DEMO_CATALOG, seed: int = 0) -> DataFrame:
     """Flawless raw lines: ``lines`` of them for each ``ds`` of ``volumes``, numbered by ``line``."""
     draws = _draws(seed)
-    categories = constant(list(catalog), "array<string>")
+    categories = constant(list(catalog))
     shelves = constant([list(products) for products in catalog.values()], "array<array<string>>")
     shelf = draws.integer("category", 0, len(catalog) - 1).cast("int")
     values = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import has_open_quote, split_fields, split_records
 from tillbook.operators.cleaning import null_missing
+from tillbook.operators.evaluation import compute_once
 from tillbook.schemas import FIELDS
 
 OK = "ok"
@@ -18,10 +19,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     The status is ``empty``, ``open_quote``, ``bad_header``, ``long_record`` or ``ok``: the first that applies.
     """
     texts, table = F.col("texts"), F.col("table")
-    # Generating the split as a row of its own keeps the optimizer from repeating it in later filters.
     split = (
-        uploads.select("*", F.explode(F.array(split_records(F.col("content")))).alias("texts"))
-        .select("*", F.explode(F.array(F.transform(texts, split_fields))).alias("table"))
+        uploads.transform(compute_once, {"texts": split_records(F.col("content"))})
+        .transform(compute_once, {"table": F.transform(texts, split_fields)})
         .withColumns({"header": F.get(table, 0), "records": F.slice(table, 2, F.greatest(F.size(table), F.lit(0)))})
     )
     header = F.col("header")
@@ -33,7 +33,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .when(F.exists("records", lambda record: F.size(record) > F.size(header)), "long_record")
         .otherwise(OK)
     )
-    return split.withColumn("status", status).drop("texts", "table")
+    return compute_once(split, {"status": status}).drop("texts", "table")
 
 
 def is_readable() -> Column:

@@ -19,13 +19,6 @@ log = logging.getLogger(__name__)
 REVENUE_PER_REGION = "SELECT region, SUM(revenue) AS revenue FROM fact_sales GROUP BY region"
 
 
-def read_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A warehouse's daily rollup or, for a folder that has only facts, the one they would give."""
-    if is_stored(spark, data_dir, "agg_daily_sales"):
-        return read_table(spark, data_dir, "agg_daily_sales")
-    return materialize(fully_keyed_days(agg_daily_sales(read_facts(spark, data_dir))))
-
-
 def write_standard_report(warehouse: Warehouse, daily: DataFrame, facts: DataFrame) -> None:
     """Replace the four chart datasets in the warehouse's report folder; raises if the rollup is empty."""
     check_not_empty(daily)
@@ -39,7 +32,7 @@ def standard_report(spark: SparkSession, data_dir: str, location: str | None = N
     """
     warehouse = Warehouse(spark, location)
     try:
-        write_standard_report(warehouse, read_daily_rollup(spark, data_dir), read_facts(spark, data_dir))
+        write_standard_report(warehouse, _daily_rollup(spark, data_dir), read_facts(spark, data_dir))
     except EmptyRollupError as error:
         log.error("No report was written. %s", error)
         return warehouse.reports.read([])
@@ -51,11 +44,43 @@ def adhoc_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The sections are the top products by revenue, the daily trend, and the total with the number of days loaded.
     """
-    daily = read_daily_rollup(spark, data_dir)
+    daily = _daily_rollup(spark, data_dir)
     sections = reports.analyst_sections(daily, read_facts(spark, data_dir))
     return sections.where(F.lit(not daily.isEmpty()))
 
 
+def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per loaded day, oldest first."""
+    return reports.revenue_trend(_daily_rollup(spark, data_dir))
+
+
+def revenue_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time revenue per region, least first."""
+    return reports.revenue_by_region(_daily_rollup(spark, data_dir))
+
+
+def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time revenue per category, least first."""
+    return reports.revenue_by_category(_daily_rollup(spark, data_dir))
+
+
+def top_products_by_quantity(spark: SparkSession, data_dir: str, count: int = reports.TOP_PRODUCTS) -> DataFrame:
+    """The products that sold most units."""
+    return reports.top_products_by_quantity(read_facts(spark, data_dir), count)
+
+
+def top_products_by_revenue(spark: SparkSession, data_dir: str, count: int = reports.TOP_PRODUCTS) -> DataFrame:
+    """The products that brought in most revenue."""
+    return reports.top_products_by_revenue(read_facts(spark, data_dir), count)
+
+
 def sql_region_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Open the warehouse to SQL by table name, and ask it for the revenue per region."""
     return open_with_history(spark, data_dir, location).sql(REVENUE_PER_REGION)
+
+
+def _daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A warehouse's daily rollup or, for a folder that has only facts, the one they would give."""
+    if is_stored(spark, data_dir, "agg_daily_sales"):
+        return read_table(spark, data_dir, "agg_daily_sales")
+    return materialize(fully_keyed_days(agg_daily_sales(read_facts(spark, data_dir))))

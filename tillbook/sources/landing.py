@@ -34,7 +34,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "maxRecordsPerFile": 1_000_000,
 }
-_READ_OPTIONS = {"header": True, "escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
+# Left unset, the character that escapes the escape is NUL, which would then vanish from values with quotes.
+_READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str], **options: object) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.functions.dates import among
+from tillbook.functions.literals import sql_text
 from tillbook.session import overridden
 from tillbook.sources import files
 from tillbook.sources.landing import Landing
@@ -69,7 +70,7 @@ class Warehouse:
         """
         database = database or f"tillbook_{sha256(self.location.encode()).hexdigest()[:12]}"
         self.create_tables()
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {_quoted(self.location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(self.location)}")
         for table in self._sales_tables():
             self._register(table, f"`{database}`.`{table.name}`")
         return database
@@ -88,7 +89,7 @@ class Warehouse:
         columns = {field.name: f"{field.name} {field.dataType.simpleString()}" for field in table.schema}
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns.values())}) USING parquet "
-            f"PARTITIONED BY ({table.key}) LOCATION {_quoted(table.path)}"
+            f"PARTITIONED BY ({table.key}) LOCATION {sql_text(table.path)}"
         )
         known = self.spark.table(name).columns
         if added := [definition for column, definition in columns.items() if column not in known]:
@@ -98,8 +99,3 @@ class Warehouse:
 
     def _sales_tables(self) -> tuple[PartitionedTable, ...]:
         return self.facts, self.daily, self.totals
-
-
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
