@@ -115,6 +115,7 @@ def test_the_sample_has_its_exact_size_in_every_stratum_and_ignores_row_order(sp
     }
     assert Counter(row[:-1] for row in sample.elements()) <= Counter(tuple(map(row.get, SALE_COLUMNS)) for row in rows)
     assert bag(sampling.draw_stratified_sample(fact_frame(spark, rows[::-1]).repartition(5))) == sample
+    assert bag(sampling.draw_stratified_sample(fact_frame(spark, rows), margin=0)) == sample
 
 
 def test_each_copy_of_a_much_repeated_line_has_the_same_chance_as_any_line(spark):

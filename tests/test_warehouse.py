@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import add_file, bag, fact, fact_frame, frame, june, line, raw_frame, rewritten, stored_files, tuples
 from tillbook.audits.facts import check_rollup_keys
 from tillbook.errors import ConstraintError, DataQualityError, EmptyLoadError, EmptyRollupError
+from tillbook.functions.dates import days_from
 from tillbook.operators.cleaning import clean_sales
 from tillbook.plans import intake, repairs, reports, rollups
 from tillbook.plans.backfill import backfill, resume_backfill
@@ -81,7 +82,7 @@ def test_a_day_without_a_file_changes_nothing(warehouse):
     before = contents(warehouse)
     with pytest.raises(DataQualityError, match="no file"):
         run_day(warehouse, june(1)).raise_for_status()
-    assert run_days(warehouse, june(2), june(1)) == []
+    assert run_days(warehouse, days_from(june(2), june(1))) == []
     assert contents(warehouse) == before
 
 

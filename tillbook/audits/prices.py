@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_back
 from tillbook.schemas import PRICE
+from tillbook.session import task_count
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_facts
 
@@ -117,7 +118,9 @@ def _trim_within_rows(bins: DataFrame, earlier_passes: int) -> DataFrame:
     # Every pass but the last removes a bin, so one pass per bin is enough; the last one isn't counted.
     start = state(F.col("bins"), F.lit(earlier_passes - 1), F.lit(-1))
     trimmed = (
-        bins.groupBy("product")
+        # The cost lies in the arithmetic, not in the bytes that adaptive execution would size the tasks by.
+        bins.repartition(task_count(bins.sparkSession), "product")
+        .groupBy("product")
         .agg(F.collect_list(F.struct("cents", "lines")).alias("bins"))
         .select("product", F.inline(F.array(F.aggregate("bins", start, one_pass))))
     )

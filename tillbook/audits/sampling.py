@@ -1,51 +1,47 @@
 """A reproducible random sample of stored lines, for checking by hand."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.functions.hashing import row_hash
 from tillbook.operators.joins import join_back
+from tillbook.operators.ranking import number_rows
 from tillbook.schemas import SALE_COLUMNS
+from tillbook.session import task_count
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_facts
 
 STRATUM = ("month", "region")
 LINES_PER_DRAW = 100
 MIN_DRAWS = 5
-_SLOT_BITS = 16
 _COPIES_PER_BLOCK = 100_000
 
 
-def draw_stratified_sample(facts: DataFrame, seed: int = 0) -> DataFrame:
+def draw_stratified_sample(facts: DataFrame, seed: int = 0, margin: float = 7.0) -> DataFrame:
     """Exactly one in a hundred lines of each month and region, at least five, with the weight that scales them up.
 
-    Every line gets a ticket hashed from its values, and a stratum's lowest tickets are drawn. The tickets' leading
-    bits form 65,536 slots. Counting those shows where each stratum's draw ends, so only the slots up to there are
-    ranked, each by itself, and no stratum is ever sorted whole.
+    Every line gets a ticket hashed from its values, and a stratum's lowest tickets are drawn. Only a shortlist is
+    ranked: the tickets below a limit that lets through ``margin`` standard deviations more than are needed. Should
+    a shortlist still fall short, the limit is raised, which changes the work but never the sample.
     """
-    tickets = (
-        _number_copies(facts)
-        .withColumns({"month": month_of(), "ticket": row_hash(*SALE_COLUMNS, "copy", seed=seed)})
-        .withColumn("slot", F.shiftright("ticket", 64 - _SLOT_BITS))
-    )
-    stratum = Window.partitionBy(*STRATUM)
-    size = F.sum("lines").over(stratum)
-    draws = F.least(F.greatest(F.ceil(F.col("size") / LINES_PER_DRAW), F.lit(MIN_DRAWS)), F.col("size"))
-    slots = materialize(
-        tickets.groupBy(*STRATUM, "slot")
-        .agg(F.count("*").alias("lines"))
-        .withColumns({"size": size, "earlier": F.sum("lines").over(stratum.orderBy("slot")) - F.col("lines")})
-        .withColumn("draws", draws)
-        .where(F.col("earlier") < F.col("draws"))
-    )
-    place_in_slot = F.row_number().over(Window.partitionBy(*STRATUM, "slot").orderBy("ticket", *SALE_COLUMNS))
-    return (
-        join_back(tickets, slots, [*STRATUM, "slot"])
-        .withColumn("place", F.col("earlier") + place_in_slot)
-        .where(F.col("place") <= F.col("draws"))
-        .select(*SALE_COLUMNS, (F.col("size") / F.col("draws")).alias("weight"))
+    size, draws = F.col("size"), F.col("draws")
+    strata = materialize(
+        facts.groupBy(month_of().alias("month"), "region")
+        .agg(F.count("*").alias("size"))
+        .withColumn("draws", F.least(F.greatest(F.ceil(size / LINES_PER_DRAW), F.lit(MIN_DRAWS)), size))
     )
+    ticket = F.shiftrightunsigned(row_hash(*SALE_COLUMNS, "copy", seed=seed), 1)
+    tickets = join_back(_number_copies(facts).withColumns({"month": month_of(), "ticket": ticket}), strata, STRATUM)
+    while True:
+        limit = (draws + margin * (F.sqrt(draws) + 3)) / size * 2.0**63
+        shortlist = materialize(tickets.where(F.col("ticket") <= limit))
+        listed = join_back(strata, shortlist.groupBy(*STRATUM).count(), STRATUM, "left")
+        if listed.where(F.coalesce("count", F.lit(0)) < draws).isEmpty():
+            break
+        margin = 4 * margin + 1
+    ranked = number_rows(shortlist, ["ticket"], STRATUM)
+    return ranked.where(F.col("position") <= draws).select(*SALE_COLUMNS, (size / draws).alias("weight"))
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -56,12 +52,12 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -
 def _number_copies(facts: DataFrame) -> DataFrame:
     """The lines with a ``copy`` number that tells identical ones apart. A huge set of copies is split into blocks."""
     copies = F.col("copies")
-    counted = materialize(facts.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies")))
+    counted = facts.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
     few = counted.where(copies <= _COPIES_PER_BLOCK).withColumn("first", F.lit(1).cast("bigint"))
     many = (
         counted.where(copies > _COPIES_PER_BLOCK)
         .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
-        .repartition(facts.sparkSession.sparkContext.defaultParallelism, "first")
+        .repartition(task_count(facts.sparkSession), "first", *SALE_COLUMNS)
     )
     numbers = F.sequence("first", F.least(F.col("first") + (_COPIES_PER_BLOCK - 1), copies))
     return few.unionByName(many).select(*SALE_COLUMNS, F.explode(numbers).alias("copy"))

@@ -10,12 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import DataQualityError
+from tillbook.functions.dates import days_from
 from tillbook.jobs import all_jobs
 from tillbook.operators.generate import LINES_PER_DAY
 from tillbook.plans import daily, repairs, reports, rollups, seeding
-from tillbook.plans.loading import OK
+from tillbook.plans.loading import OK, DayLoad
 from tillbook.session import build_session
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.landing import load_new_days
 
 log = logging.getLogger(__name__)
 
@@ -46,7 +48,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     end = args.end or args.start
     if args.generate:
         seeding.generate_range(spark, warehouse.landing.path, args.start, end, args.generate)
-    loads = daily.run_days(warehouse, args.start, end)
+    return _print_outcomes(daily.run_days(warehouse, days_from(args.start, end)))
+
+
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
+    return _print_outcomes(load_new_days(Warehouse(spark, args.warehouse)))
+
+
+def _print_outcomes(loads: Sequence[DayLoad]) -> int:
     for load in loads:
         print(load.ds, load.status, load.rows, sep="\t")
     return int(any(load.status != OK for load in loads))
@@ -139,6 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     add_days(run)
     run.add_argument("--generate", type=int, metavar="ROWS", help="first land made-up files of this many lines")
 
+    command("catch-up", _catch_up, "run the days whose files have landed since the last catch-up", "warehouse")
+
     refresh = command("refresh", _refresh, "recompute the rollups of some days, or of all", "warehouse")
     refresh.add_argument("days", type=date.fromisoformat, nargs="*")
 

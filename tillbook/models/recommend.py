@@ -45,6 +45,8 @@ def recommend_new_products(facts: DataFrame, catalog: DataFrame, count: int = RE
     )
     scored = (
         candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)
+        # A customer has at most three rows per listed product, and one shuffle serves the grouping and the ranking.
+        .repartition("customer_id")
         .groupBy("customer_id", "product")
         .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where(F.col("score").isNotNull() & ~F.col("owned").eqNullSafe(True))

@@ -14,6 +14,7 @@ from tillbook.functions.dates import date_range, date_seed, day_literal
 from tillbook.functions.draws import Draws
 from tillbook.functions.literals import constant
 from tillbook.schemas import FIELDS, PRICE
+from tillbook.session import task_count
 
 Catalog = Mapping[str, Sequence[str]]
 
@@ -124,13 +125,11 @@ def _draws(seed: int) -> Draws:
 
 def _numbered_lines(volumes: DataFrame) -> DataFrame:
     """Cut each day into blocks of bounded size, deal those out over the cluster, and only then expand them."""
-    spark = volumes.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = (
         volumes.where(F.col("lines") > 0)
         .withColumn("blocks", F.ceil(F.col("lines") / _LINES_PER_BLOCK))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .repartition(tasks, "ds", "block")
+        .repartition(task_count(volumes.sparkSession), "ds", "block")
     )
     line = F.explode(F.sequence("block", F.col("lines") - 1, "blocks"))
     return blocks.select("ds", "lines", line.alias("line"))

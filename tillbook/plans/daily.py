@@ -1,11 +1,12 @@
 """The daily run: landed CSV file, staged clean lines, facts, rollups, gate, report."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import among, days_from
+from tillbook.functions.dates import among
 from tillbook.operators.quality import FileCheck, count_defects, file_checks
 from tillbook.operators.rollups import measures
 from tillbook.plans.intake import stage_lines
@@ -16,19 +17,20 @@ from tillbook.sources.tables import read_raw_lines
 from tillbook.sources.warehouse import Warehouse
 
 
-def run_days(warehouse: Warehouse, start: date, end: date) -> list[DayLoad]:
-    """Take the landed files from ``start`` to ``end`` through the whole flow, all days in the same Spark jobs.
+def run_days(warehouse: Warehouse, days: Sequence[date]) -> list[DayLoad]:
+    """Take the landed files of these days through the whole flow, all days in the same Spark jobs.
 
     Each day passes or fails by itself. The report is rewritten only if a day passed every check; a day that
     loaded nothing is still cleared from all three tables first.
     """
-    days = days_from(start, end)
+    if not days:
+        return []
     landed = warehouse.landing.read(days)
     staged = stage_lines(warehouse, landed.lines, landed.readable)
     found = {check.ds: check for check in file_checks(count_defects(staged))}
     checks = [found.get(day, FileCheck(day)) for day in landed.readable]
     checks += [FileCheck(day, bad_header=True) for day in landed.bad_header]
-    loads = load_and_refresh(warehouse, staged, checks)
+    loads = load_and_refresh(warehouse, staged, checks, staged=True)
     if any(load.status == OK for load in loads):
         write_standard_report(warehouse, warehouse.daily.read(), warehouse.facts.read())
     return with_days_without_file(loads, days)
@@ -36,7 +38,7 @@ def run_days(warehouse: Warehouse, start: date, end: date) -> list[DayLoad]:
 
 def run_day(warehouse: Warehouse, day: date) -> DayLoad:
     """Take one day's landed file through the whole flow."""
-    return run_days(warehouse, day, day)[0]
+    return run_days(warehouse, [day])[0]
 
 
 def daily_sales_run(
@@ -51,7 +53,7 @@ def daily_sales_run(
     day = day or raw.agg(F.min("ds")).first()[0]
     days = [day] if day else []
     if day:
-        warehouse.landing.write(raw.where(among("ds", days)))
+        warehouse.landing.write(raw.where(among("ds", days)), grouped=True)
         run_day(warehouse, day)
     per_date = warehouse.facts.read().groupBy("order_date").agg(*measures())
     return (

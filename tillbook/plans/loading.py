@@ -48,13 +48,18 @@ def check_raw_files(raw: DataFrame) -> list[FileCheck]:
     return file_checks(count_defects(cleaning.repair_lines(cleaning.parse_lines(raw))))
 
 
-def replace_fact_days(warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck]) -> list[date]:
-    """Replace the days whose file isn't refused with their loadable lines, even if none, and return those days."""
+def replace_fact_days(
+    warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck], staged: bool = False
+) -> list[date]:
+    """Replace the days whose file isn't refused with their loadable lines, even if none, and return those days.
+
+    Lines that are ``staged`` lie day by day already, so they reach the fact table without a shuffle.
+    """
     accepted = [check for check in checks if not check.refused]
     warehouse.create_tables()
     if filled := [check.ds for check in accepted if check.loadable]:
         lines = cleaning.loadable_lines(clean.where(among("ds", filled)))
-        warehouse.facts.write(cleaning.as_new_facts(lines))
+        warehouse.facts.write(cleaning.as_new_facts(lines), grouped=staged or len(filled) == 1)
     warehouse.facts.clear(check.ds for check in accepted if not check.loadable)
     return [check.ds for check in accepted]
 
@@ -71,10 +76,10 @@ def load_fact(warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck
 
 
 def load_and_refresh(
-    warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck], together: bool = True
+    warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck], *, staged: bool = False, together: bool = True
 ) -> list[DayLoad]:
-    """Load the checked days, then refresh both rollups for them; see ``refresh_rollups`` for ``together``."""
-    refresh = refresh_rollups(warehouse, replace_fact_days(warehouse, clean, checks), together)
+    """Load the checked days with ``replace_fact_days``, then bring their rollups in step with ``refresh_rollups``."""
+    refresh = refresh_rollups(warehouse, replace_fact_days(warehouse, clean, checks, staged), together)
     return _outcomes(checks, refresh.rows, refresh.failed)
 
 

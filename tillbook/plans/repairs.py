@@ -41,7 +41,7 @@ def add_high_value_flag(warehouse: Warehouse) -> list[date]:
     """Fill ``is_high_value`` on the days stored without it, as every load now does. Returns the days rewritten."""
     days = distinct_values(warehouse.facts.read().where(F.isnull("is_high_value")), "order_date")
     if days:
-        warehouse.facts.write(flag_high_value(warehouse.facts.read(days)))
+        warehouse.facts.write(flag_high_value(warehouse.facts.read(days)), grouped=True)
     return days
 
 

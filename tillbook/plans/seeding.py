@@ -12,6 +12,7 @@ from tillbook.plans.backfill import stored_measures
 from tillbook.plans.daily import run_days
 from tillbook.schemas import FIELDS
 from tillbook.sources.landing import Landing
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_catalog, read_raw_lines
 from tillbook.sources.warehouse import Warehouse
@@ -19,7 +20,7 @@ from tillbook.sources.warehouse import Warehouse
 
 def land_generated_days(landing: Landing, volumes: DataFrame, catalog: generate.Catalog, seed: int = 0) -> None:
     """Write a messy file for each ``ds`` of ``volumes``, replacing that day's earlier one."""
-    landing.write(generate.generate_messy_lines(volumes, catalog, seed), in_order=True)
+    landing.write(generate.generate_messy_lines(volumes, catalog, seed), grouped=True)
 
 
 def generate_range(
@@ -59,10 +60,9 @@ def seed_and_load_days(spark: SparkSession, data_dir: str, location: str | None
     """
     warehouse = Warehouse(spark, location)
     volumes = materialize(volumes_like(read_raw_lines(spark, data_dir)))
-    days = [row.ds for row in volumes.select("ds").collect()]
+    days = distinct_values(volumes, "ds")
     land_generated_days(warehouse.landing, volumes, generate.catalog_from_table(read_catalog(spark, data_dir)))
-    if days:
-        run_days(warehouse, min(days), max(days))
+    run_days(warehouse, days)
 
     def revenue_in(rollup: DataFrame, name: str) -> DataFrame:
         return rollup.groupBy(F.col("order_date").alias("ds")).agg(money_total().alias(name))

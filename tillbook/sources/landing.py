@@ -9,13 +9,13 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import FIELDS, RAW_LINES, TEXT, schema_of
 from tillbook.session import overridden
 from tillbook.sources import files
-from tillbook.sources.partitioned import clustered, listing_settings, overwrite_partitions
+from tillbook.sources.partitioned import listing_settings, overwrite_partitions
 from tillbook.sources.scratch import local_frame
 
 log = logging.getLogger(__name__)
@@ -38,15 +38,20 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
+def day_of_file(path: Column) -> Column:
+    """The day that a landed file is for, from its path; null for any other file."""
+    name = F.regexp_extract(path, rf"(?:/ds={_DAY}/[^/]*|/sales_{_DAY}\.csv)\z", 0)
+    return F.regexp_extract(name, _DAY, 1).try_cast("date")
+
+
 def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str], **options: object) -> DataFrame:
     """The ten fields, as text and by name, of CSV files that share ``header``; ``ds`` comes from the path."""
     by_position = schema_of(**{f"field_{index}": TEXT for index in range(len(header))})
     with overridden(spark, listing_settings(spark)):
         records = spark.read.schema(by_position).options(**_READ_OPTIONS, **options).csv(list(paths))
-    day = F.regexp_extract(F.col("_metadata.file_path"), rf"(?:ds={_DAY}/[^/]*|sales_{_DAY}\.csv)\z", 0)
     return records.select(
         *[F.col(f"field_{header.index(name)}").alias(name) for name in FIELDS],
-        F.regexp_extract(day, _DAY, 1).cast("date").alias("ds"),
+        day_of_file(F.col("_metadata.file_path")).alias("ds"),
     )
 
 
@@ -71,11 +76,9 @@ class Landing:
     path: str
     multi_line: bool = True
 
-    def write(self, lines: DataFrame, in_order: bool = False) -> None:
-        """Replace the files of the days in ``lines``. With ``in_order``, tasks write their rows as they stand."""
-        lines = lines.select(*RAW_LINES.names)
-        arranged = lines if in_order else clustered(lines, "ds")
-        overwrite_partitions(arranged, self.path, ["ds"], "csv", **_WRITE_OPTIONS)
+    def write(self, lines: DataFrame, grouped: bool = False) -> None:
+        """Replace the files of the days in ``lines``. If tasks hold them ``grouped`` by day, their order is kept."""
+        overwrite_partitions(lines.select(*RAW_LINES.names), self.path, ["ds"], grouped, "csv", **_WRITE_OPTIONS)
 
     def read(self, days: Iterable[date] | None = None) -> LandedDays:
         """The lines of these days, or of all. Days whose columns come in the same order are read together."""
@@ -110,6 +113,10 @@ class Landing:
         }
 
     def _header(self, path: str) -> tuple[str, ...]:
+        """The column names in a day's file, or in the first of the parts that were written together."""
         if not path.endswith(".csv"):
-            return FIELDS
+            parts = files.child_names(self.spark, path)
+            if not parts:
+                return FIELDS
+            path = f"{path}/{parts[0]}"
         return tuple(next(csv.reader([files.first_line(self.spark, path) or ""]), ()))

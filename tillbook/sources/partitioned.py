@@ -1,6 +1,6 @@
 """Parquet tables whose unit of change is a whole partition, usually a day."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,20 +31,21 @@ def listing_settings(spark: SparkSession) -> dict[str, int]:
 
 
 def overwrite_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], file_format: str = "parquet", **options: object
+    rows: DataFrame, path: str, by: Sequence[str], grouped: bool = False, file_format: str = "parquet", **options: object
 ) -> None:
-    """Replace the partitions that ``rows`` has rows for. If the job fails, the old files stay in place."""
-    writer = rows.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
-    # Opening files costs more than their bytes, so even a small write should use every core.
-    with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+    """Replace the partitions that ``rows`` has rows for. If the job fails, the old files stay in place.
+
+    Rows are first brought together by partition, so that files are few, and an oversized partition is split over
+    many tasks. That shuffle is saved if they are ``grouped`` already: read partition by partition, or all in one.
+    """
+    arranged = rows if grouped else rows.hint("rebalance", by[0])
+    writer = arranged.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
+    # Opening a file per partition costs more than its bytes, so even a small write should use every core.
+    settings = {} if grouped else {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    with overridden(rows.sparkSession, settings):
         writer.mode("overwrite").partitionBy(*by).save(path)
 
 
-def clustered(rows: DataFrame, key: str) -> DataFrame:
-    """Bring each partition's rows together for writing; an oversized one is split over several tasks."""
-    return rows.hint("rebalance", key)
-
-
 def distinct_values(rows: DataFrame, column: Column | str) -> list[Partition]:
     """The sorted values of a column of days, months or buckets."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())
@@ -84,9 +85,11 @@ class PartitionedTable:
         folders = [] if wanted == stored else [self._folder(value) for value in sorted(wanted)]
         return read_parquet(self.spark, self.schema, self.path, folders)
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the partitions that ``rows`` has rows for. Columns it lacks will read as null."""
-        overwrite_partitions(self._arranged(rows), self.path, [self.key])
+        given = set(rows.columns)
+        columns = [name for name in self.schema.names if name in given]
+        overwrite_partitions(rows.select(*columns), self.path, [self.key], grouped)
 
     def clear(self, partitions: Iterable[Partition]) -> None:
         """Empty these partitions, which a partition overwrite without rows would leave as they are."""
@@ -94,16 +97,13 @@ class PartitionedTable:
             nothing = local_frame(self.spark, [], self.schema).drop(self.key)
             nothing.write.mode("overwrite").parquet(self._folder(value))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
         """Make ``partitions``, or else the whole table, hold exactly ``rows``."""
         stored = self.partitions()
         at_stake = stored if partitions is None else stored.intersection(partitions)
         emptied = at_stake.difference(distinct_values(rows, self.key)) if at_stake else ()
-        self.write(rows)
+        self.write(rows, grouped=partitions is not None and len(partitions) == 1)
         self.clear(emptied)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows.select(*[name for name in self.schema.names if name in rows.columns]), self.key)
-
     def _folder(self, value: Partition) -> str:
         return f"{self.path}/{self.key}={value}"

@@ -20,6 +20,9 @@ _SCHEMAS = {
     "total_daily_sales": REGION_TOTALS,
 }
 
+# By default a file stream ignores files that are a week older than the newest, as a copied-in late file can be.
+EVERY_FILE = {"maxFileAge": "36500d"}
+
 
 def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder keeps this table the way a warehouse does."""
@@ -42,7 +45,7 @@ def read_table_stream(
         path = f"{data_dir}/{{{name}.parquet}}"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     schema = _SCHEMAS[name]
-    return spark.readStream.schema(schema).options(**options).parquet(path).select(*schema.names)
+    return spark.readStream.schema(schema).options(**EVERY_FILE, **options).parquet(path).select(*schema.names)
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:

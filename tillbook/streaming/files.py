@@ -5,7 +5,7 @@ on what has arrived, and the work only on the size of those days.
 """
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from tillbook.functions.money import money_total
 from tillbook.operators import cleaning
 from tillbook.operators.uploads import is_readable, parse_uploads, upload_lines
 from tillbook.plans.backfill import stored_measures
-from tillbook.plans.rollups import refresh_rollups
+from tillbook.plans.rollups import Refresh, refresh_rollups
 from tillbook.schemas import (
     BINARY,
     BOOLEAN,
@@ -68,7 +68,7 @@ def load_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -
         journal.append_unseen(keyed_loadable_lines(raw).select(*_KEYED_SALES.names).distinct(), days, batch_id)
     warehouse.create_tables()
     warehouse.facts.write(cleaning.as_new_facts(journal.read(days)))
-    refresh_rollups(warehouse, days)
+    _refresh_rollups(warehouse, days)
 
 
 def close_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> None:
@@ -114,7 +114,7 @@ def apply_delivery_batch(warehouse: Warehouse, resent: DataFrame, batch_id: int)
             facts = sales.read(days).join(newest, newest.columns, "left_semi").distinct()
             warehouse.create_tables()
             warehouse.facts.replace(cleaning.as_new_facts(facts), days)
-    if emptied := set(days) - refresh_rollups(warehouse, days).rows.keys():
+    if emptied := set(days) - _refresh_rollups(warehouse, days).rows.keys():
         log.warning("The newest delivery loads nothing, so far, for %s", ", ".join(map(str, sorted(emptied))))
 
 
@@ -150,6 +150,13 @@ def stream_corrected_days(
     return _latest_deliveries(deliveries.read()).join(loaded, "ds", "left").fillna(0, MEASURES.names)
 
 
+def _refresh_rollups(warehouse: Warehouse, days: list[date]) -> Refresh:
+    """A day that fails the daily rollup is cleared from it, or it would keep whatever part happened to come first."""
+    refresh = refresh_rollups(warehouse, days)
+    warehouse.daily.clear(refresh.failed)
+    return refresh
+
+
 def _latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("ds").agg(
         F.max("delivered_at").alias("delivered_at"), F.count_distinct("delivered_at").alias("deliveries")

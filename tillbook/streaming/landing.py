@@ -1,0 +1,33 @@
+"""Running each day as its file lands, for a scheduler that only says "now"."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillbook.plans.daily import run_days
+from tillbook.plans.loading import DayLoad
+from tillbook.sources import files
+from tillbook.sources.landing import day_of_file
+from tillbook.sources.partitioned import distinct_values
+from tillbook.sources.tables import EVERY_FILE
+from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.runner import drain
+
+_FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length LONG, content BINARY"
+
+
+def load_new_days(warehouse: Warehouse) -> list[DayLoad]:
+    """Run the days that got a new file in the landing folder since the last call, and return their outcomes.
+
+    The stream only notices the files; each day is then read whole. A file that is overwritten under the same name
+    is not noticed again, so run a day that was corrected that way by its date.
+    """
+    loads = []
+
+    def run_landed(batch_warehouse: Warehouse, landed: DataFrame, _: int) -> None:
+        loads.extend(run_days(batch_warehouse, distinct_values(landed, "ds")))
+
+    files.make_folder(warehouse.spark, warehouse.landing.path)
+    listing = warehouse.spark.readStream.schema(_FILE_LISTING).options(recursiveFileLookup=True, **EVERY_FILE)
+    days = listing.load(warehouse.landing.path, "binaryFile").select(day_of_file(F.col("path")).alias("ds"))
+    drain(warehouse, "new_days", days.dropna(), run_landed)
+    return loads

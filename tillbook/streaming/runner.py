@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillbook.operators.joins import join_back
 from tillbook.schemas import LONG, schema_of
 from tillbook.session import overridden
-from tillbook.sources.partitioned import Partition, PartitionedTable, clustered, overwrite_partitions
+from tillbook.sources.partitioned import Partition, PartitionedTable, overwrite_partitions
 from tillbook.sources.warehouse import Warehouse
 
 # State that grows with the orders or customers belongs on disk, not on the executors' heaps.
@@ -60,7 +60,7 @@ class Journal:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Record the rows of one batch."""
         entries = rows.withColumn("batch", F.lit(batch_id)).select(*self.table.schema.names)
-        overwrite_partitions(clustered(entries, self.table.key), self.table.path, [self.table.key, "batch"])
+        overwrite_partitions(entries, self.table.path, [self.table.key, "batch"])
 
     def append_unseen(self, lines: DataFrame, days: Collection[date], batch_id: int) -> None:
         """Record the lines whose ``line_key`` no earlier batch had. Only the keys of their ``days`` are read.
