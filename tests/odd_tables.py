@@ -14,7 +14,7 @@ from tillbook.schemas import FIELDS
 PRODUCTS = ["Lamp", "lamp", "Lamp ", "Mug", "Vase", "Väse", "Desk Pad", "\U0001f4a1 Bulb", "\uff2camp", ""]
 PRODUCTS += [f"Gadget {number}" for number in range(8)]
 CATALOG = {"Lamp": "Home", "Mug": "Home", "Desk Pad": "Office", "Gadget 1": "Toys", "Never Sold": "Toys"}
-REGIONS = ["North", "North", "North ", "north", "South", "Unknown", "Öst", ""]
+REGIONS = ["North", "North", "North ", "north", "South", "Unknown", "Öst", "O\u0308st", ""]
 NAMES = ["Ann Lee", " Ann  Lee ", 'Flo "F", Jr.', "two\nlines", "cr\r\nlf", "back\\slash", "e\u0301", "é", "x" * 7000]
 QUANTITIES = ["1", "2", "2.0", " 2 ", "+3", "2.5", "0.4", "1e1", "0", "-0", "-1", "NaN", "1d", "0x1p3", "two", "", None]
 PRICES = ["10", "10.00", "5.05", "6.30", "8.50", ".5", "7.", "50.195", "-1.005", "0", "-0.0", "tbd", "1e999", "", None]
@@ -47,6 +47,7 @@ def odd_raw_lines(rng: random.Random) -> list[dict]:
     lines += [line(4, order_date=text) for text in UNDATED] + [line(8, **changes) for changes in TOO_LARGE]
     lines += [line(7, quantity="2147483647.4", unit_price="1"), line(7, quantity="1", unit_price="99999999.994")]
     lines += [line(7, discount=text) for text in ("ten", "10%", "0", "-0", None)]
+    lines += [line(7, order_date=text) for text in ("0001-01-01", "1582-10-10", "9999-12-31")]
     lines += [{**dict.fromkeys(FIELDS), "ds": june(1)}]
     resent_later = [{**row, "ds": june(2)} for row in lines[:15]]
     return lines + rng.choices(lines, k=60) + resent_later

@@ -27,7 +27,7 @@ def test_from_nothing_to_a_report(spark, tillbook, tmp_path):
     assert "0 days" in tillbook("add-flag", shop)[1]
 
     assert "top_products" in tillbook("adhoc", shop)[1]
-    assert "| 2|" in tillbook("sql", shop, "SELECT count(DISTINCT order_date) AS ds FROM total_daily_sales")[1].replace("  ", " ")
+    assert "| 2026-06-02|" in tillbook("sql", shop, "SELECT min(order_date) AS first_ready FROM total_daily_sales")[1]
     tillbook("job", "revenue_drop_gate", shop, "--output", tmp_path / "gate")
     assert spark.read.parquet(str(tmp_path / "gate")).count() == 2
 

@@ -29,17 +29,17 @@ def test_numbers_are_plain_decimals_only(spark):
 
 
 def test_dates_are_real_days_and_ignore_the_time(spark):
-    texts = [f"{year}-{rest}" for year in ("0000", "0001", "1582", "2024", "2026") for rest in ("02-29", "10-10", "13-01")]
+    years = ("0000", "0001", "1582", "2024", "2026")
+    texts = [f"{year}-{rest}" for year in years for rest in ("02-29", "10-10", "13-01")]
     texts += [f"2026-06-01{tail}" for tail in ("", " ", "T", " 25:99\nx", "t", "x", "\n")]
     texts += [" 2026-06-01", "2026-6-1", "20260601", "２０２６-06-01", "", None]
     assert read(spark, texts, parsing.as_date(F.col("text"))) == [by_hand.day(text) for text in texts]
 
 
 def test_other_date_formats_never_roll_over(spark):
-    assert read(spark, ["06/02/2026", "02/30/2026", "6/2/2026", "2026-06-02"], parsing.as_month_first_date(F.col("text"))) == [
-        date(2026, 6, 2), None, None, None
-    ]
-    assert read(spark, ["06.02.2026", "01.01.0000"], parsing.as_day_first_date(F.col("text"))) == [date(2026, 2, 6), None]
+    texts = ["06/02/2026", "06.02.2026", "02/30/2026", "6/2/2026", "2026-06-02", "01.01.0000"]
+    assert read(spark, texts, parsing.as_month_first_date(F.col("text"))) == [date(2026, 6, 2)] + [None] * 5
+    assert read(spark, texts, parsing.as_day_first_date(F.col("text"))) == [None, date(2026, 2, 6)] + [None] * 4
 
 
 def test_ids(spark):

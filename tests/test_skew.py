@@ -61,7 +61,8 @@ def test_percentiles_modes_and_top_rows(scores):
     rows, frame = scores
     values = {team: sorted(row[1] for row in rows if row[0] == team) for team in ("hot", "cold", None)}
     assert bag(exact_percentiles(frame, "score", [1, 50, 100], ["team"])) == Counter(
-        (team, *[found[-(-len(found) * percent // 100) - 1] for percent in (1, 50, 100)]) for team, found in values.items()
+        (team, *[found[(len(found) * percent - 1) // 100] for percent in (1, 50, 100)])
+        for team, found in values.items()
     )
     assert dict(tuples(most_frequent(frame, "score", ["team"]))) == dict.fromkeys(values, 7)
     lowest = top_per_group(frame, ["score"], ["team"], 2)
@@ -70,7 +71,7 @@ def test_percentiles_modes_and_top_rows(scores):
 
 
 def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
-    rows = spark.range(0, 60_000, 1, 12).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.md5(F.col("id").cast("string")).alias("load"))
+    rows = spark.range(0, 60_000, 1, 12).selectExpr("if(id % 3 > 0, id, null) AS key", "md5(string(id)) AS load")
     joined = join_back(rows, rows.groupBy("key").count(), ["key"])
     assert "skew=true" in executed_plan(joined)
     assert bag(joined, "count") == {(1,): 40_000, (20_000,): 20_000}
@@ -78,7 +79,8 @@ def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark):
 
 def test_a_hot_day_is_written_by_several_tasks(spark, warehouse):
     day = F.when(F.col("id") % 3 == 0, june(1)).otherwise(june(2))
-    warehouse.facts.write(spark.range(0, 30_000, 1, 6).select(F.col("id").cast("string").alias("order_id"), day.alias("order_date")))
+    rows = spark.range(0, 30_000, 1, 6).withColumns({"order_id": F.col("id").cast("string"), "order_date": day})
+    warehouse.facts.write(rows)
     assert rewritten({}, warehouse.facts.path) == {"2026-06-01", "2026-06-02"}
     assert sum(name.endswith(".parquet") for name in stored_files(warehouse.facts.path)["2026-06-01"]) > 1
 

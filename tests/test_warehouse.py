@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import add_file, bag, fact, fact_frame, frame, june, line, raw_frame, rewritten, stored_files, tuples
-from tillbook.audits.facts import check_rollup_keys
+from tillbook.audits.facts import check_rollup_keys, reconcile_rollups
 from tillbook.errors import ConstraintError, DataQualityError, EmptyLoadError, EmptyRollupError
 from tillbook.functions.dates import days_from
 from tillbook.operators.cleaning import clean_sales
@@ -144,7 +144,8 @@ def test_importing_history_never_overwrites_a_load(spark, warehouse):
 
 
 def test_resuming_rewrites_only_outdated_days_but_repairs_all_rollups(spark, warehouse):
-    files = [line(1), line(2), line(2, region=None), line(2, region="Unknown"), line(3), line(4, order_date=""), line(5, quantity="0")]
+    files = [line(1), line(2), line(2, region=None), line(2, region="Unknown"), line(3)]
+    files += [line(4, order_date=""), line(5, quantity="0")]
     half_done = raw_frame(spark, [*files[:3], line(4), line(5)])
     replace_fact_days(warehouse, clean_sales(half_done), check_raw_files(half_done))
     before = stored_files(warehouse.facts.path)
@@ -264,7 +265,10 @@ def test_the_adhoc_report_reads_a_warehouses_stored_rollup(spark, warehouse):
 
 
 def test_sql_sees_each_new_load_by_table_name(spark, warehouse):
-    counts = "SELECT (SELECT count(*) FROM fact_sales), (SELECT sum(orders) FROM agg_daily_sales), count(*) FROM total_daily_sales"
+    counts = """
+        SELECT (SELECT count(*) FROM fact_sales), (SELECT sum(orders) FROM agg_daily_sales), count(*)
+        FROM total_daily_sales
+    """
     assert tuples(warehouse.sql(counts)) == [(0, None, 0)]
     load(warehouse, line(1), line(2))
     assert tuples(warehouse.sql(counts)) == [(2, 2, 2)]
@@ -292,3 +296,15 @@ def test_broken_key_rules_raise(spark, warehouse, tmp_path):
     warehouse.totals.write(warehouse.totals.read().union(warehouse.totals.read()))
     with pytest.raises(ConstraintError, match="total_daily_sales"):
         check_rollup_keys(spark, warehouse.location)
+
+
+def test_reconciling_finds_the_day_whose_refresh_never_ran(spark, warehouse):
+    load(warehouse, line(1), line(2))
+    moved = raw_frame(spark, [line(2, category="Toys", quantity="3")])
+    load_fact(warehouse, clean_sales(moved), check_raw_files(moved))
+    assert sorted(tuples(reconcile_rollups(spark, warehouse.location))) == [
+        ("agg_daily_sales", june(2), 2, 0, 10),
+        ("total_daily_sales", june(2), 1, 0, 10),
+    ]
+    rollups.refresh_rollups(warehouse)
+    assert reconcile_rollups(spark, warehouse.location).isEmpty()

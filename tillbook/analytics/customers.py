@@ -91,8 +91,8 @@ def customer_activity(facts: DataFrame) -> DataFrame:
             F.max("order_date").alias("last_date"), F.count("*").alias("frequency"), *combined_measures()
         )
     )
-    recency = F.datediff(accounts.agg(F.max("last_date")).scalar(), "last_date")
-    return with_customer(accounts).select("customer_id", recency.alias("recency_days"), "frequency", "orders", "revenue")
+    recency = F.datediff(accounts.agg(F.max("last_date")).scalar(), "last_date").alias("recency_days")
+    return with_customer(accounts).select("customer_id", recency, "frequency", "orders", "revenue")
 
 
 def score_customers(facts: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def follow_cohorts(facts: DataFrame) -> DataFrame:
 def group_linked_accounts(facts: DataFrame) -> DataFrame:
     """Each account with the group of accounts it is tied to through shared orders, directly or by a chain.
 
-    An order links each of its accounts to the least of them only, so its links grow with its accounts, not their square.
+    An order links each of its accounts only to the least of them, so it never has more links than accounts.
     """
     lines = with_customer(facts)
     bookings = lines.where(F.col("order_id").isNotNull()).select("order_id", "customer_id")

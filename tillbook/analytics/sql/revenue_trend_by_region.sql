@@ -3,8 +3,10 @@ WITH
 ,
 days AS (
     SELECT region, order_date, coalesce(sum(revenue), 0)::DECIMAL(22, 2) AS revenue
-    FROM (SELECT DISTINCT region FROM fact_sales WHERE region IS NOT NULL)
-    CROSS JOIN calendar
+    FROM (
+        SELECT region, unnest((SELECT list(order_date) FROM calendar)) AS order_date
+        FROM (SELECT DISTINCT region FROM fact_sales WHERE region IS NOT NULL)
+    )
     LEFT JOIN fact_sales USING (region, order_date)
     GROUP BY region, order_date
 )

@@ -55,6 +55,49 @@ def category_growth(facts: DataFrame) -> DataFrame:
     )
 
 
+def bridge_monthly_revenue(facts: DataFrame) -> DataFrame:
+    """Split each category's change in revenue since the month before into five causes, which add up to it exactly.
+
+    A product sold in both months is first scaled to this month's units on last month's terms: that is its
+    ``volume`` effect. What remains is due to ``price`` or to ``discount``. Others are ``new_products`` or
+    ``lost_products``. The first month, and lines that lack one of the values needed, are left out.
+    """
+    lines = facts.dropna(subset=["category", "product", "unit_price", "revenue"]).where(F.col("quantity") > 0)
+    sold = materialize(
+        lines.groupBy("category", "product", month_of().alias("month")).agg(
+            F.sum("quantity").alias("units"),
+            money_total(F.col("quantity") * F.col("unit_price")).alias("gross"),
+            money_total().alias("revenue"),
+        )
+    )
+    before = sold.withColumn("month", F.add_months("month", 1)).withColumnsRenamed(
+        {name: f"previous_{name}" for name in ("units", "gross", "revenue")}
+    )
+    first, last = (sold.agg(bound("month")).scalar() for bound in (F.min, F.max))
+
+    def at_this_volume(amount: str) -> Column:
+        cents = (F.col(amount) * 100).cast("decimal(24,0)") * F.col("units").cast("decimal(13,0)")
+        return (F.call_function("div", cents, F.col("previous_units")).cast("decimal(19,0)") / 100).cast(MONEY_TOTAL)
+
+    revenue, previous = F.col("revenue"), F.col("previous_revenue")
+    price = F.col("gross") - at_this_volume("previous_gross")
+    amounts = {
+        "previous_revenue": previous,
+        "volume": at_this_volume("previous_revenue") - previous,
+        "price": price,
+        "discount": revenue - at_this_volume("previous_revenue") - price,
+        "new_products": F.when(previous.isNull(), revenue),
+        "lost_products": F.when(revenue.isNull(), -previous),
+        "revenue": revenue,
+    }
+    return (
+        sold.join(before, ["category", "product", "month"], "full")
+        .where((F.col("month") > first) & (F.col("month") <= last))
+        .groupBy("category", "month")
+        .agg(*[money_total(amount).alias(name) for name, amount in amounts.items()])
+    )
+
+
 def smoothed_baseline(totals: DataFrame) -> DataFrame:
     """A running level per region, over its days with positive revenue, that one extreme day barely moves.
 
@@ -105,6 +148,11 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_growth(read_facts(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each category's monthly change in revenue by volume, price, discount and range."""
+    return bridge_monthly_revenue(read_facts(spark, data_dir))
+
+
 def smoothed_revenue_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the revenue gate a steadier yardstick than yesterday."""
     return smoothed_baseline(total_daily_sales(read_facts(spark, data_dir)))

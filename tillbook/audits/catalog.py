@@ -1,6 +1,6 @@
-"""Audits of product names and categories against the catalog."""
+"""Audits of how products, categories and regions are named."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import money_total
@@ -71,6 +71,23 @@ def nearest_listed_names(names: DataFrame, catalog: DataFrame) -> DataFrame:
     return join_back(names, matches, ["product"], "left")
 
 
+def find_spelling_variants(facts: DataFrame) -> DataFrame:
+    """The regions and categories that differ from a commoner one only in case, spacing or Unicode form."""
+    labels = (
+        facts.unpivot("revenue", ["region", "category"], "field", "label")
+        .where(F.col("label").isNotNull())
+        .groupBy("field", "label")
+        .agg(F.count("*").alias("orders"), money_total().alias("revenue"))
+    )
+    spaced = F.trim(F.regexp_replace("label", r"(?U)\s+", " "))
+    spellings = Window.partitionBy("field", F.collate(spaced, "UNICODE_CI")).orderBy(F.desc("orders"), "label")
+    return (
+        labels.withColumn("usual_label", F.first("label").over(spellings))
+        .where(F.col("label") != F.col("usual_label"))
+        .select("field", "label", "usual_label", "orders", "revenue")
+    )
+
+
 def catalog_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored lines against the product list."""
     return find_catalog_mismatches(read_facts(spark, data_dir), read_catalog(spark, data_dir))
@@ -82,6 +99,11 @@ def match_products_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_listed_names(materialize(unlisted_products(read_facts(spark, data_dir), catalog)), catalog)
 
 
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings that split a region or category in the reports, each with its usual one."""
+    return find_spelling_variants(read_facts(spark, data_dir))
+
+
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 

@@ -1,5 +1,6 @@
 """Audits of the stored facts: their keys, their arithmetic, their timing and their daily revenue."""
 
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,7 +11,7 @@ from tillbook.functions.money import money_total, ratio
 from tillbook.operators.quality import check_constraints, null_key_groups, revenue_gate
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.rollups import agg_daily_sales, fully_keyed_days, measures, totals_from_daily
-from tillbook.schemas import DAILY_KEY, MONEY_TOTAL, TOTALS_KEY
+from tillbook.schemas import DAILY_KEY, MEASURES, MONEY_TOTAL, TOTALS_KEY
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import is_stored, read_facts, read_table
 
@@ -64,6 +65,21 @@ def explain_revenue_drops(daily_groups: DataFrame) -> DataFrame:
     )
 
 
+def compare_rollup(groups: DataFrame, rollup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The dates on which a rollup differs from the ``groups`` its facts give, and by how much."""
+    sides = groups.withColumn("sign", F.lit(1)).unionByName(rollup.withColumn("sign", F.lit(-1)))
+    gaps = sides.groupBy(*keys).agg(*[F.sum(F.col(name) * F.col("sign")).alias(name) for name in MEASURES.names])
+    return (
+        gaps.where((F.col("orders") != 0) | (F.col("units") != 0) | (F.col("revenue") != 0))
+        .groupBy("order_date")
+        .agg(
+            F.count("*").alias("wrong_groups"),
+            F.sum("orders").alias("missing_orders"),
+            money_total().alias("missing_revenue"),
+        )
+    )
+
+
 def check_rollup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups whose null key would fail a rollup's refresh.
 
@@ -72,15 +88,21 @@ def check_rollup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     groups = materialize(agg_daily_sales(read_facts(spark, data_dir)))
     check_constraints(groups, "fact_sales", ["order_date"], unique=False)
-    for name, keys, built in (
-        ("agg_daily_sales", DAILY_KEY, groups),
-        ("total_daily_sales", TOTALS_KEY, totals_from_daily(groups)),
-    ):
-        rollup = read_table(spark, data_dir, name) if is_stored(spark, data_dir, name) else fully_keyed_days(built, keys)
+    for name, keys, _, rollup in _rollups(spark, data_dir, groups):
         check_constraints(rollup, name, keys)
     return null_key_groups(groups)
 
 
+def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the dates on which a rollup disagrees with the facts, because its refresh failed or never ran."""
+    groups = materialize(agg_daily_sales(read_facts(spark, data_dir)))
+    daily, totals = (
+        compare_rollup(expected, rollup, keys).select(F.lit(name).alias("rollup_table"), "*")
+        for name, keys, expected, rollup in _rollups(spark, data_dir, groups)
+    )
+    return daily.union(totals)
+
+
 def revenue_drop_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark each calendar day that has no rows, or less than half the revenue of the day before."""
     return revenue_gate(materialize(read_facts(spark, data_dir).groupBy("order_date").agg(*measures())))
@@ -99,3 +121,15 @@ def audit_stored_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late lines reach the warehouse, to choose how many days each run should redo."""
     return profile_load_delays(read_facts(spark, data_dir))
+
+
+def _rollups(
+    spark: SparkSession, data_dir: str, daily_groups: DataFrame
+) -> Iterator[tuple[str, Sequence[str], DataFrame, DataFrame]]:
+    """Each rollup's name, key, groups according to the facts, and rows: stored ones, or those a refresh would store."""
+    for name, keys, groups in (
+        ("agg_daily_sales", DAILY_KEY, daily_groups),
+        ("total_daily_sales", TOTALS_KEY, totals_from_daily(daily_groups)),
+    ):
+        stored = is_stored(spark, data_dir, name)
+        yield name, keys, groups, read_table(spark, data_dir, name) if stored else fully_keyed_days(groups, keys)

@@ -5,13 +5,10 @@ cells AS (
     SELECT ds,
            unnest(['order_id', 'order_date', 'customer_id', 'customer_name', 'region', 'category', 'product',
                    'quantity', 'unit_price', 'discount']) AS field,
-           unnest(line[1:7] || list_transform(
-               [as_sent.quantity, as_sent.unit_price, as_sent.discount],
-               lambda text: CASE WHEN NOT list_contains(tokens, text) THEN text END
-           )) AS value,
+           unnest(fields) AS value,
            unnest([false, order_date IS NULL, customer_id IS NULL, false, false, false, false,
                    quantity IS NULL, unit_price IS NULL, discount IS NULL]) AS unread
-    FROM parsed, missing
+    FROM parsed
 )
 SELECT ds, field, count(*) AS lines, count(*) - count(value) AS missing, count(value) FILTER (unread) AS unreadable,
        count(DISTINCT value) AS distinct_values, max(length(value))::INTEGER AS max_length

@@ -1,4 +1,7 @@
-"""Guessing the region of a line from where its customer has bought, with recent lines counting more."""
+"""Guessing the region of a line from where its customer has bought.
+
+Each day on which a customer bought in a region is one vote for it, however many lines it had; recent days weigh more.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ _HALF_LIFE_DAYS = 120
 def predict_regions(facts: DataFrame) -> DataFrame:
     """Predict every line without a known region, and the known lines of the last four weeks as a test.
 
-    A line whose customer is new or missing gets the commonest region.
+    A line whose customer is new or missing gets the region with most votes overall.
     """
     cutoff = days_before(last_order_date(facts), HOLDOUT_DAYS)
     trains = is_known_region() & (F.col("order_date") <= cutoff)
@@ -25,6 +28,8 @@ def predict_regions(facts: DataFrame) -> DataFrame:
     weight = F.ceil(1000 * F.pow(0.5, F.datediff(cutoff, "order_date") / _HALF_LIFE_DAYS))
     votes = materialize(
         facts.where(trains)
+        .select("customer_id", "order_date", "region")
+        .distinct()
         .groupBy("customer_id", F.col("region").alias("predicted_region"))
         .agg(F.sum(F.greatest(weight, F.lit(1))).alias("weight"))
     )

@@ -63,5 +63,6 @@ def _fit(examples: DataFrame) -> Column:
         array_to_vector(F.array(*inputs)).alias("features"), F.col("bought_again").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50).fit(training)
-    terms = (float(weight) * value for weight, value in zip(model.coefficients, inputs))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # Rounding hides the order in which tasks happened to add up, so the same history gives the same chances.
+    intercept, *weights = (round(float(weight), 6) for weight in (model.intercept, *model.coefficients))
+    return 1 / (1 + F.exp(-sum((weight * value for weight, value in zip(weights, inputs)), F.lit(intercept))))

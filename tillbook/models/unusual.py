@@ -14,10 +14,11 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_facts
 
 REVIEW_LINES = 1000
+_OBSERVATION = ("context", "value")
 
 
-def rank_unusual_lines(facts: DataFrame, count: int = REVIEW_LINES) -> DataFrame:
-    """The ``count`` most surprising different lines, each with its ``copies``, ``score`` and main ``reason``."""
+def score_lines(facts: DataFrame) -> DataFrame:
+    """Every line with its ``score`` and the trait that is the main ``reason`` for it."""
     usual_prices = materialize(
         facts.where(F.col("product").isNotNull() & (F.col("unit_price") > 0))
         .groupBy("product")
@@ -25,22 +26,18 @@ def rank_unusual_lines(facts: DataFrame, count: int = REVIEW_LINES) -> DataFrame
     )
     lines = join_back(facts.select(*SALE_COLUMNS), usual_prices, ["product"], "left")
     traits = _traits()
-    observations = F.array(
-        *[F.struct(F.lit(name).alias("trait"), *columns) for name, columns in traits.items()]
-    )
-    seen = materialize(lines.select(F.inline(observations)).dropna(subset=["value"]).groupBy("trait", "context", "value").count())
-    contexts = seen.groupBy("trait", "context").agg(F.sum("count").alias("context_lines"))
-    surprises = materialize(
-        join_back(seen, contexts, ["trait", "context"]).withColumn("bits", F.log2(F.col("context_lines") / F.col("count")))
-    )
-
+    surprises = _surprises(lines, traits)
     for name, columns in traits.items():
-        known = surprises.where(F.col("trait") == name).select("context", "value", F.col("bits").alias(f"{name}_bits"))
-        lines = join_back(lines.select("*", *columns), known, ["context", "value"], "left").drop("context", "value")
+        known = surprises.where(F.col("trait") == name).select(*_OBSERVATION, F.col("bits").alias(f"{name}_bits"))
+        lines = join_back(lines.select("*", *columns), known, _OBSERVATION, "left").drop(*_OBSERVATION)
     bits = {name: F.coalesce(f"{name}_bits", F.lit(0.0)) for name in traits}
-    reason = F.array_max(F.array(*[F.struct(term.alias("bits"), F.lit(name).alias("name")) for name, term in bits.items()]))
-    scored = lines.select(*SALE_COLUMNS, sum(bits.values()).alias("score"), reason["name"].alias("reason"))
-    return scored.orderBy(F.desc("score"), *SALE_COLUMNS).limit(count)
+    largest = F.greatest(*[F.struct(term.alias("bits"), F.lit(name).alias("trait")) for name, term in bits.items()])
+    return lines.select(*SALE_COLUMNS, sum(bits.values()).alias("score"), largest["trait"].alias("reason"))
+
+
+def rank_unusual_lines(facts: DataFrame, count: int = REVIEW_LINES) -> DataFrame:
+    """The ``count`` lines with the highest score, highest first."""
+    return score_lines(facts).orderBy(F.desc("score"), *SALE_COLUMNS).limit(count)
 
 
 def detect_unusual_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +45,17 @@ def detect_unusual_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_unusual_lines(read_facts(spark, data_dir))
 
 
+def _surprises(lines: DataFrame, traits: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """The ``bits`` of each value that a trait takes in a context, from one scan for all traits."""
+    observations = F.array(*[F.struct(F.lit(name).alias("trait"), *columns) for name, columns in traits.items()])
+    seen = materialize(
+        lines.select(F.inline(observations)).where(F.col("value").isNotNull()).groupBy("trait", *_OBSERVATION).count()
+    )
+    contexts = seen.groupBy("trait", "context").agg(F.sum("count").alias("context_lines"))
+    bits = F.log2(F.col("context_lines") / F.col("count"))
+    return materialize(join_back(seen, contexts, ["trait", "context"]).withColumn("bits", bits))
+
+
 def _traits() -> dict[str, tuple[Column, Column]]:
     """Each trait's context and value. A null value means that the trait says nothing about the line."""
 
@@ -60,7 +68,7 @@ def _traits() -> dict[str, tuple[Column, Column]]:
 
     regional_customer = is_known_region() & F.col("customer_id").isNotNull()
     return {
-        "price": trait(band(F.col("unit_price") / F.coalesce("usual_price", F.abs("unit_price") + 1))),
+        "price": trait(F.when(F.col("product").isNotNull(), band(F.col("unit_price") / F.col("usual_price")))),
         "quantity": trait(band(F.col("quantity"))),
         "discount": trait(F.coalesce(F.col("discount").cast("string"), F.lit("none"))),
         "region": trait(F.when(regional_customer, F.col("region")), F.col("customer_id")),

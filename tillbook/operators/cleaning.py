@@ -29,8 +29,9 @@ TOO_LARGE = "too_large"
 OTHER_DAY = "other_day"
 REASONS = (NO_PRICE, BAD_QUANTITY, UNDATED, TOO_LARGE, OTHER_DAY)
 
+_JUNK = {name: f"{name}_junk" for name in NUMERIC_FIELDS}
 # Two parsed lines are the same line when they agree in these columns.
-LINE_IDENTITY = (*FIELDS, *(f"{name}_junk" for name in NUMERIC_FIELDS))
+LINE_IDENTITY = (*FIELDS, *_JUNK.values())
 
 
 def null_missing(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -40,9 +41,9 @@ def null_missing(raw: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> Dat
 
 def coerce_numerics(lines: DataFrame) -> DataFrame:
     """Read quantity, price and discount as numbers. Text that is none moves to a ``_junk`` column."""
-    texts = lines.withColumns({f"{name}_junk": F.col(name) for name in NUMERIC_FIELDS})
+    texts = lines.withColumns({junk: F.col(name) for name, junk in _JUNK.items()})
     numbers = compute_once(texts, {name: as_number(F.col(name)) for name in NUMERIC_FIELDS})
-    return numbers.withColumns({f"{name}_junk": F.when(F.isnull(name), F.col(f"{name}_junk")) for name in NUMERIC_FIELDS})
+    return numbers.withColumns({junk: F.when(F.isnull(name), F.col(junk)) for name, junk in _JUNK.items()})
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:

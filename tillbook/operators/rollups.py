@@ -1,5 +1,6 @@
 """Summaries of the fact table. ``orders`` counts lines, not different order ids."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +53,7 @@ def has_null(*keys: str) -> Column:
     return F.array_contains(F.array(*[F.isnull(name) for name in keys]), True)
 
 
-def fully_keyed_days(groups: DataFrame, keys: tuple[str, ...] = DAILY_KEY) -> DataFrame:
+def fully_keyed_days(groups: DataFrame, keys: Sequence[str] = DAILY_KEY) -> DataFrame:
     """The groups a stored rollup would hold: a date with a null in any key is left out whole."""
     blocked = F.bool_or(has_null(*keys)).over(Window.partitionBy("order_date"))
     return groups.withColumn("blocked", blocked).where(~F.col("blocked")).drop("blocked")

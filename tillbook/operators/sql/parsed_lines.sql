@@ -1,16 +1,18 @@
 -- Reads `raw` (ten text fields, ds, delivered_at). Equal lines have equal `line` values.
-missing AS (
-    SELECT ['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
+marked AS (
+    SELECT ds, delivered_at, raw AS as_sent,
+           ['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>',
             'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'] AS tokens
+    FROM raw
 ),
 texts AS (
-    SELECT ds, delivered_at, raw AS as_sent,
+    SELECT *,
            list_transform(
-               [order_id, order_date, customer_id, customer_name, region, category, product,
-                quantity, unit_price, discount],
+               [as_sent.order_id, as_sent.order_date, as_sent.customer_id, as_sent.customer_name, as_sent.region,
+                as_sent.category, as_sent.product, as_sent.quantity, as_sent.unit_price, as_sent.discount],
                lambda text: CASE WHEN NOT list_contains(tokens, text) THEN text END
            ) AS f
-    FROM raw, missing
+    FROM marked
 ),
 numbers AS (
     SELECT *,
@@ -25,7 +27,7 @@ numbers AS (
     FROM texts
 ),
 parsed AS (
-    SELECT ds, delivered_at, as_sent,
+    SELECT ds, delivered_at, as_sent, f AS fields,
            f[1] AS order_id, f[2] AS date_text, f[3] AS customer_text, f[4] AS customer_name,
            f[5] AS region, f[6] AS category, f[7] AS product,
            n[1] AS quantity, n[2] AS unit_price, n[3] AS discount,

@@ -21,8 +21,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole application runs inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -49,7 +49,9 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while the block runs several jobs on them."""
-    rows.persist()
+    # Otherwise even a tiny result would be kept in as many pieces as there are shuffle partitions.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -15,6 +15,9 @@ from tillbook.sources.scratch import local_frame
 Partition = date | int | str
 
 _FROM_FOLDER_NAME = {DATE: date.fromisoformat, INT: int, TEXT: str}
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_MIN_SPLIT_BYTES = 2**21
 
 
 def read_parquet(spark: SparkSession, schema: StructType, root: str, folders: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +34,12 @@ def listing_settings(spark: SparkSession) -> dict[str, int]:
 
 
 def overwrite_partitions(
-    rows: DataFrame, path: str, by: Sequence[str], grouped: bool = False, file_format: str = "parquet", **options: object
+    rows: DataFrame,
+    path: str,
+    by: Sequence[str],
+    grouped: bool = False,
+    file_format: str = "parquet",
+    **options: object,
 ) -> None:
     """Replace the partitions that ``rows`` has rows for. If the job fails, the old files stay in place.
 
@@ -40,12 +48,22 @@ def overwrite_partitions(
     """
     arranged = rows if grouped else rows.hint("rebalance", by[0])
     writer = arranged.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
-    # Opening a file per partition costs more than its bytes, so even a small write should use every core.
-    settings = {} if grouped else {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
-    with overridden(rows.sparkSession, settings):
+    with overridden(rows.sparkSession, {} if grouped else _settings_to_use_every_core(rows)):
         writer.mode("overwrite").partitionBy(*by).save(path)
 
 
+def _settings_to_use_every_core(rows: DataFrame) -> dict[str, int]:
+    """Task sizes for a write that is too small to fill the cluster at the usual size; a large one is unaffected.
+
+    Opening a file per partition costs more than its bytes, so tasks aren't merged up to a least size either.
+    """
+    spark = rows.sparkSession
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_BYTES))
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    per_core = estimate // spark.sparkContext.defaultParallelism
+    return {_TASK_BYTES: min(usual, max(per_core, _MIN_SPLIT_BYTES)), _MIN_TASK_BYTES: 1}
+
+
 def distinct_values(rows: DataFrame, column: Column | str) -> list[Partition]:
     """The sorted values of a column of days, months or buckets."""
     return sorted(value for (value,) in rows.select(column).distinct().collect())

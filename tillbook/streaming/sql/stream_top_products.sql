@@ -1,6 +1,6 @@
 WITH windows AS (
     SELECT order_date + shift::INTEGER AS window_end, product, coalesce(sum(quantity), 0)::BIGINT AS units
-    FROM fact_sales, range(7) AS shifts (shift)
+    FROM (SELECT *, unnest(range(7)) AS shift FROM fact_sales)
     WHERE product IS NOT NULL
     GROUP BY 1, 2
 )
