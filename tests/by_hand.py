@@ -44,10 +44,14 @@ def stored(value: float, places: int, digits: int) -> Decimal | None:
     return rounded if abs(rounded) < 10 ** (digits - places) else None
 
 
+def is_valid(line: dict) -> bool:
+    return number(line["unit_price"]) is not None and (number(line["quantity"]) or 0) > 0
+
+
 def sale(line: dict) -> tuple[int, Decimal] | None:
     """The stored quantity and revenue of a line that can be loaded into its file's day."""
     quantity, price, discount = number(line["quantity"]), number(line["unit_price"]), number(line["discount"]) or 0.0
-    if price is None or quantity is None or quantity <= 0 or day(line["order_date"]) != line["ds"]:
+    if not is_valid(line) or day(line["order_date"]) != line["ds"]:
         return None
     cents = (quantity * price) * (1 - discount) * 100
     revenue = stored(round(cents) / 100, 2, 12) if math.isfinite(cents) else None

@@ -1,16 +1,20 @@
 """Audits of whole files: uploads and re-sent days."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import among
 from tillbook.functions.money import money_total
 from tillbook.operators import cleaning
 from tillbook.operators.joins import join_back
 from tillbook.operators.uploads import is_readable, parse_uploads
-from tillbook.schemas import FIELDS
+from tillbook.schemas import FIELDS, REVENUE
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_raw_lines, read_table
 
+_VERSION = ("ds", "version")
+
 
 def audit_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload: its status, its record counts, whether its header has drifted and which upload it repeats.
@@ -55,24 +59,20 @@ def compare_deliveries(raw: DataFrame, resent: DataFrame) -> DataFrame:
     )
     # Each version takes part in at most two comparisons: its own and the next delivery's.
     roles = materialize(deliveries.withColumn("previous", previous).select("ds", "delivered_at", F.inline(sides)))
-    versions = resent.unionByName(raw, allowMissingColumns=True).withColumnRenamed("delivered_at", "version")
-    lines = (
-        cleaning.parse_lines(join_back(versions, roles, ["ds", "version"]))
-        .groupBy("ds", "delivered_at", *cleaning.LINE_IDENTITY)
-        .agg(F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old"))
+    first_files = raw.where(among("ds", distinct_values(roles, "ds")))
+    versions = resent.unionByName(first_files, allowMissingColumns=True).withColumnRenamed("delivered_at", "version")
+    clean = cleaning.repair_lines(cleaning.with_line_key(cleaning.parse_lines(join_back(versions, roles, _VERSION))))
+    loadable_revenue = F.when(cleaning.rejection_reason().isNull(), F.col("revenue").try_cast(REVENUE))
+    lines = clean.groupBy("ds", "delivered_at", "line_key", loadable_revenue.alias("revenue")).agg(
+        F.bool_or("is_new").alias("in_new"), F.bool_or(~F.col("is_new")).alias("in_old")
     )
-    judged = cleaning.conform_fact(cleaning.repair_lines(lines).withColumn("reason", cleaning.rejection_reason()))
     in_new, in_old = F.col("in_new"), F.col("in_old")
-
-    def loadable_revenue(in_version: Column) -> Column:
-        return money_total(F.when(in_version & F.isnull("reason"), F.col("revenue")))
-
-    return judged.groupBy("ds", "delivered_at").agg(
+    return lines.groupBy("ds", "delivered_at").agg(
         F.count_if(~in_old).alias("added"),
         F.count_if(~in_new).alias("removed"),
         F.count_if(in_new & in_old).alias("unchanged"),
-        loadable_revenue(in_old).alias("revenue_before"),
-        loadable_revenue(in_new).alias("revenue_after"),
+        money_total(F.when(in_old, F.col("revenue"))).alias("revenue_before"),
+        money_total(F.when(in_new, F.col("revenue"))).alias("revenue_after"),
     )
 
 

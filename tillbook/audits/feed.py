@@ -21,11 +21,14 @@ _SKETCH_MERGERS = 256
 
 def count_funnel(raw: DataFrame) -> DataFrame:
     """Per file, what becomes of its lines: repeats, one count per reason for leaving a line out, or loadable."""
-    distinct = cleaning.parse_lines(raw).groupBy("ds", *cleaning.LINE_IDENTITY).agg(F.count("*").alias("copies"))
-    gaps = distinct.withColumns({"no_region": F.isnull("region"), "no_discount": F.isnull("discount")})
-    judged = cleaning.repair_lines(gaps).withColumn("reason", cleaning.rejection_reason())
+    gaps = {"no_region": F.isnull("region"), "no_discount": F.isnull("discount")}
+    distinct = (
+        cleaning.repair_lines(cleaning.with_line_key(cleaning.parse_lines(raw)).withColumns(gaps))
+        .groupBy("ds", "line_key", cleaning.rejection_reason().alias("reason"), *gaps)
+        .agg(F.count("*").alias("copies"))
+    )
     loadable = F.isnull("reason")
-    return judged.groupBy("ds").agg(
+    return distinct.groupBy("ds").agg(
         F.sum("copies").alias("raw_lines"),
         F.sum(F.col("copies") - 1).alias("repeats"),
         *[F.count_if(F.col("reason") == reason).alias(reason) for reason in cleaning.REASONS],
@@ -99,11 +102,12 @@ def classify_order_dates(raw: DataFrame) -> DataFrame:
 
 def price_unpriced_lines(raw: DataFrame) -> DataFrame:
     """The lines dropped only for their price, priced at their product's lower median that month."""
-    lines = cleaning.drop_exact_duplicates(cleaning.require_positive_quantity(cleaning.parse_lines(raw)))
-    lines = lines.withColumn("month", month_of("ds"))
-    priced = lines.where((F.col("unit_price") > 0) & F.col("product").isNotNull())
-    medians = exact_percentiles(priced, "unit_price", [50], ["product", "month"])
-    imputed = join_back(lines.where(F.isnull("unit_price")), medians, ["product", "month"], "left")
+    lines = cleaning.require_positive_quantity(cleaning.parse_lines(raw)).withColumn("month", month_of("ds"))
+    priced = cleaning.with_line_key(lines.where((F.col("unit_price") > 0) & F.col("product").isNotNull()))
+    prices = priced.select("ds", "line_key", "product", "month", "unit_price").distinct()
+    medians = exact_percentiles(prices, "unit_price", [50], ["product", "month"])
+    unpriced = cleaning.drop_exact_duplicates(lines.where(F.isnull("unit_price")), ["ds", "month"])
+    imputed = join_back(unpriced, medians, ["product", "month"], "left")
     valued = cleaning.net_revenue(cleaning.default_discount(imputed.withColumn("unit_price", F.col("p50"))))
     return valued.select("ds", "order_id", "product", "quantity", F.col("p50").alias("imputed_price"), "revenue")
 

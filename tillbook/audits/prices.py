@@ -4,6 +4,7 @@ Prices more than three standard deviations from the mean are removed, pass after
 The work is done on each product's histogram of prices in whole cents, with exact integer arithmetic.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,27 +26,24 @@ def plausible_price_ranges(facts: DataFrame, prices_per_row: int = PRICES_PER_RO
     """Per product: the lines kept and removed, the passes that removed some, and the kept prices' range and mean.
 
     A product with more than ``prices_per_row`` different prices is never gathered in one place: each of its passes
-    is a Spark job of its own, until it is done or has become small enough.
+    is a Spark job of its own, which narrows the range of prices that are still kept.
     """
     priced = facts.where(F.col("product").isNotNull() & (F.col("unit_price") > 0))
     cents = (F.col("unit_price") * 100).cast("bigint").alias("cents")
     bins = materialize(priced.groupBy("product", cents).agg(F.count("*").alias("lines")))
-    all_lines = bins.groupBy("product").agg(F.sum("lines").alias("all_lines"))
-
-    finished = []
-    passes = 0
-    while True:
-        wide = materialize(_moments(bins).where(F.col("prices") > prices_per_row))
-        narrow = join_back(bins, wide.select("product"), ["product"], "left_anti")
-        finished.append(_trim_within_rows(narrow, passes))
-        if wide.isEmpty():
-            break
-        has_outlier = _is_outlier(F.col("low"), F.col("moments")) | _is_outlier(F.col("high"), F.col("moments"))
+    untrimmed = materialize(_moments(bins))
+    is_wide = F.col("prices") > prices_per_row
+    finished = [_trim_within_rows(join_back(bins, untrimmed.where(is_wide), ["product"], "left_anti"))]
+
+    has_outlier = _is_outlier(F.col("low"), F.col("moments")) | _is_outlier(F.col("high"), F.col("moments"))
+    stays = F.col("cents").between(F.col("low"), F.col("high")) & ~_is_outlier(F.col("cents"), F.col("moments"))
+    wide, passes = untrimmed.where(is_wide), 0
+    while not wide.isEmpty():
         finished.append(wide.where(~has_outlier).withColumn("rounds", F.lit(passes)).drop("prices"))
-        unfinished = join_back(bins, wide.where(has_outlier).select("product", "moments"), ["product"])
-        bins = materialize(unfinished.where(~_is_outlier(F.col("cents"), F.col("moments"))).drop("moments"))
+        wide = materialize(_moments(join_back(bins, wide.where(has_outlier), ["product"]).where(stays)))
         passes += 1
 
+    all_lines = untrimmed.select("product", F.col("moments.n").cast("bigint").alias("all_lines"))
     kept = F.col("moments.n").cast("bigint")
     return (
         reduce(DataFrame.unionByName, finished)
@@ -97,8 +95,10 @@ def _is_outlier(cents: Column, moments: Column) -> Column:
     return (n * cents - total * 2) * cents - squares * limit + (total + rest) * mean * (limit + 1) + fraction_up > 0
 
 
-def _trim_within_rows(bins: DataFrame, earlier_passes: int) -> DataFrame:
-    def with_moments(histogram: Column, finish) -> Column:
+def _trim_within_rows(bins: DataFrame) -> DataFrame:
+    """Gather each product's histogram in one row and run all its passes there."""
+
+    def with_moments(histogram: Column, finish: Callable[[Column], Column]) -> Column:
         def add(sums: Column, entry: Column) -> Column:
             terms = _terms(entry["cents"], entry["lines"])
             return F.struct(*[(sums[name] + term).alias(name) for name, term in terms.items()])
@@ -116,7 +116,7 @@ def _trim_within_rows(bins: DataFrame, earlier_passes: int) -> DataFrame:
         return F.when(settled, before).otherwise(state(kept, before["passes"] + 1, F.size(histogram)))
 
     # Every pass but the last removes a bin, so one pass per bin is enough; the last one isn't counted.
-    start = state(F.col("bins"), F.lit(earlier_passes - 1), F.lit(-1))
+    start = state(F.col("bins"), passes=F.lit(-1), size_before=F.lit(-1))
     trimmed = (
         # The cost lies in the arithmetic, not in the bytes that adaptive execution would size the tasks by.
         bins.repartition(task_count(bins.sparkSession), "product")

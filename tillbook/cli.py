@@ -44,7 +44,7 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.multi_line)
     end = args.end or args.start
     if args.generate:
         seeding.generate_range(spark, warehouse.landing.path, args.start, end, args.generate)
@@ -52,7 +52,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
-    return _print_outcomes(load_new_days(Warehouse(spark, args.warehouse)))
+    return _print_outcomes(load_new_days(Warehouse(spark, args.warehouse, args.multi_line)))
 
 
 def _print_outcomes(loads: Sequence[DayLoad]) -> int:
@@ -148,7 +148,14 @@ def _parser() -> argparse.ArgumentParser:
     add_days(run)
     run.add_argument("--generate", type=int, metavar="ROWS", help="first land made-up files of this many lines")
 
-    command("catch-up", _catch_up, "run the days whose files have landed since the last catch-up", "warehouse")
+    catch_up = command("catch-up", _catch_up, "run the days whose files have landed since the last call", "warehouse")
+    for subparser in (run, catch_up):
+        subparser.add_argument(
+            "--split-files",
+            dest="multi_line",
+            action="store_false",
+            help="read each file with many tasks; only for files without line breaks inside values",
+        )
 
     refresh = command("refresh", _refresh, "recompute the rollups of some days, or of all", "warehouse")
     refresh.add_argument("days", type=date.fromisoformat, nargs="*")

@@ -57,7 +57,7 @@ def drop_exact_duplicates(parsed: DataFrame, within: Sequence[str] = ("ds",)) ->
 
 
 def with_line_key(parsed: DataFrame) -> DataFrame:
-    """Add ``line_key``, a digest by which the line is recognised if it ever comes again."""
+    """Add ``line_key``, a digest that stands for the line where only its identity need be stored or shuffled."""
     return parsed.withColumn("line_key", fingerprint(*LINE_IDENTITY))
 
 

@@ -22,7 +22,7 @@ UPLOADED_LINES = schema_of(schema_of(file_id=LONG, ds=DATE), RAW_FIELDS)
 
 def stage_lines(warehouse: Warehouse, raw: DataFrame, days: Collection[date]) -> DataFrame:
     """Clean the files of these days into the staging table, replacing earlier output, and read them back."""
-    warehouse.staged.replace(cleaning.clean_sales(raw), days)
+    warehouse.staged.replace(cleaning.clean_sales(raw), days, grouped=len(days) == 1)
     return warehouse.staged.read(days)
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.hashing import fingerprint
 from tillbook.operators.cleaning import flag_high_value
 from tillbook.operators.joins import join_back
 from tillbook.plans.loading import open_with_history
@@ -14,16 +15,22 @@ from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
+_SALE_KEY = ("order_date", "sale")
+
 
 def reloaded_lines(facts: DataFrame) -> DataFrame:
-    """The lines that more than one load inserted, each with its ``first_load``. An unknown time counts as last."""
-    loads = facts.groupBy(*SALE_COLUMNS).agg(
-        F.min("loaded_at").alias("first_load"),
-        F.max("loaded_at").alias("last_load"),
-        F.bool_or(F.isnull("loaded_at")).alias("untimed"),
+    """The digests of the lines that several loads inserted, with their ``first_load``. An unknown time is last."""
+    loads = (
+        _with_digest(facts)
+        .groupBy(*_SALE_KEY)
+        .agg(
+            F.min("loaded_at").alias("first_load"),
+            F.max("loaded_at").alias("last_load"),
+            F.bool_or(F.isnull("loaded_at")).alias("untimed"),
+        )
     )
     again = (F.col("last_load") > F.col("first_load")) | (F.col("untimed") & F.col("first_load").isNotNull())
-    return loads.where(again).select(*SALE_COLUMNS, "first_load")
+    return loads.where(again).select(*_SALE_KEY, "first_load")
 
 
 def drop_later_loads(warehouse: Warehouse) -> list[date]:
@@ -31,7 +38,7 @@ def drop_later_loads(warehouse: Warehouse) -> list[date]:
     reloaded = materialize(reloaded_lines(warehouse.facts.read()))
     days = distinct_values(reloaded, "order_date")
     if days:
-        marked = join_back(warehouse.facts.read(days), reloaded, SALE_COLUMNS, "left")
+        marked = join_back(_with_digest(warehouse.facts.read(days)), reloaded, _SALE_KEY, "left")
         warehouse.facts.write(marked.where(F.isnull("first_load") | (F.col("loaded_at") == F.col("first_load"))))
         refresh_rollups(warehouse, days)
     return days
@@ -50,3 +57,7 @@ def remove_double_loads(spark: SparkSession, data_dir: str, location: str | None
     warehouse = open_with_history(spark, data_dir, location)
     drop_later_loads(warehouse)
     return warehouse.read_fact()
+
+
+def _with_digest(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("sale", fingerprint(*SALE_COLUMNS))

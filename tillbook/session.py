@@ -11,6 +11,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run is a few dozen small jobs, repeated per batch; keep their generated code and share it with streams.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -25,6 +28,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def java_class(spark: SparkSession, name: str):
+    """A class of the application's JVM, by its full name."""
+    return getattr(spark._jvm, name)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to deal out work over that is far larger than the rows describing it."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -2,10 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+from tillbook.session import java_class
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -40,19 +37,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _resolve(spark, path)
     if not system.isDirectory(location):
         return []
-    apache = spark._jvm.org.apache
-    children = apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    children = java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
     # One call returns "{parent/a,parent/b}"; asking for thousands of names one by one takes far longer.
-    listing = apache.commons.lang3.ArrayUtils.toString(children)[1:-1]
-    names = f",{listing}".split(f",{qualified(spark, path).rstrip('/')}/")[1:]
+    listing = java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)[1:-1]
+    if not listing:
+        return []
+    parent = children[0].getParent().toString().rstrip("/")
+    names = f",{listing}".split(f",{parent}/")[1:]
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file that isn't empty, without a byte order mark."""
     system, location = _resolve(spark, path)
-    java_io = spark._jvm.java.io
-    reader = java_io.BufferedReader(java_io.InputStreamReader(system.open(location), "UTF-8"))
+    decoder = java_class(spark, "java.io.InputStreamReader")(system.open(location), "UTF-8")
+    reader = java_class(spark, "java.io.BufferedReader")(decoder)
     try:
         while (line := reader.readLine()) is not None:
             if text := line.removeprefix("\ufeff"):
@@ -60,3 +59,8 @@ def first_line(spark: SparkSession, path: str) -> str | None:
         return None
     finally:
         reader.close()
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -46,13 +46,11 @@ def day_of_file(path: Column) -> Column:
 
 def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str], **options: object) -> DataFrame:
     """The ten fields, as text and by name, of CSV files that share ``header``; ``ds`` comes from the path."""
-    by_position = schema_of(**{f"field_{index}": TEXT for index in range(len(header))})
+    names = [name if name in FIELDS else f"extra_{place}" for place, name in enumerate(header)]
+    reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT))).options(**_READ_OPTIONS, **options)
     with overridden(spark, listing_settings(spark)):
-        records = spark.read.schema(by_position).options(**_READ_OPTIONS, **options).csv(list(paths))
-    return records.select(
-        *[F.col(f"field_{header.index(name)}").alias(name) for name in FIELDS],
-        day_of_file(F.col("_metadata.file_path")).alias("ds"),
-    )
+        records = reader.csv(list(paths))
+    return records.select(*FIELDS, day_of_file(F.col("_metadata.file_path")).alias("ds"))
 
 
 @dataclass(frozen=True)

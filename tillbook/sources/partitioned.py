@@ -1,6 +1,6 @@
 """Parquet tables whose unit of change is a whole partition, usually a day."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import DATE, INT, TEXT
-from tillbook.session import overridden
+from tillbook.session import java_class, overridden
 from tillbook.sources import files
 from tillbook.sources.scratch import local_frame
 
@@ -58,7 +58,7 @@ def _settings_to_use_every_core(rows: DataFrame) -> dict[str, int]:
     Opening a file per partition costs more than its bytes, so tasks aren't merged up to a least size either.
     """
     spark = rows.sparkSession
-    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(_TASK_BYTES))
+    usual = java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(_TASK_BYTES))
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     per_core = estimate // spark.sparkContext.defaultParallelism
     return {_TASK_BYTES: min(usual, max(per_core, _MIN_SPLIT_BYTES)), _MIN_TASK_BYTES: 1}
@@ -115,12 +115,12 @@ class PartitionedTable:
             nothing = local_frame(self.spark, [], self.schema).drop(self.key)
             nothing.write.mode("overwrite").parquet(self._folder(value))
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None, grouped: bool = False) -> None:
         """Make ``partitions``, or else the whole table, hold exactly ``rows``."""
         stored = self.partitions()
         at_stake = stored if partitions is None else stored.intersection(partitions)
         emptied = at_stake.difference(distinct_values(rows, self.key)) if at_stake else ()
-        self.write(rows, grouped=partitions is not None and len(partitions) == 1)
+        self.write(rows, grouped)
         self.clear(emptied)
 
     def _folder(self, value: Partition) -> str:

@@ -18,12 +18,15 @@ from tillbook.sources.scratch import scratch_folder
 
 
 class Warehouse:
-    """The tables under ``location``. Without one, they go to a scratch folder, which makes any job a trial run."""
+    """The tables under ``location``. Without one, they go to a scratch folder, which makes any job a trial run.
 
-    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
+    Turn ``multi_line`` off if senders' files have no line breaks inside values: each can then be read by many tasks.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | None = None, multi_line: bool = True) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location or scratch_folder(spark, "warehouse"))
-        self.landing = Landing(spark, self.path("landing"))
+        self.landing = Landing(spark, self.path("landing"), multi_line)
         self.staged = self.table("staged_lines", schemas.CLEAN_LINES, "ds")
         self.facts = self.table("fact_sales", schemas.STORED_FACTS, "order_date")
         self.daily = self.table("agg_daily_sales", schemas.DAILY_ROLLUP, "order_date")

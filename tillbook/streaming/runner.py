@@ -34,7 +34,7 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandl
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for a stateful stream; the plain jobs of a batch need it for skew.
         with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            handle(Warehouse(batch.sparkSession, warehouse.location), batch, batch_id)
+            handle(Warehouse(batch.sparkSession, warehouse.location, warehouse.landing.multi_line), batch, batch_id)
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_batch).trigger(availableNow=True)
     with overridden(warehouse.spark, _STATE_STORE):
