@@ -1,9 +1,11 @@
 """Every job against its SQL definition, and every job on tables without rows."""
 
+import re
+
 import pytest
 
 from tests.odd_tables import write_empty_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, executed_plan
 from tillbook.jobs import all_jobs
 from tillbook.sql_definitions import sql_definition
 
@@ -20,7 +22,9 @@ def empty_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)
 def test_matches_its_definition_on_odd_rows(spark, odd_dir, name):
-    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_definition(JOBS[name]))
+    result = JOBS[name](spark, odd_dir)
+    assert_matches_sql(result, odd_dir, sql_definition(JOBS[name]))
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", executed_plan(result))
 
 
 @pytest.mark.parametrize("name", DEFINED_IN_SQL)

@@ -163,7 +163,7 @@ def test_resuming_rewrites_only_outdated_days_but_repairs_all_rollups(spark, war
     assert {day.state for day in resume_backfill(warehouse, raw_frame(spark, files))} == {"complete", "refused"}
 
 
-def test_the_last_usable_delivery_wins_whole(spark, warehouse):
+def test_the_last_usable_delivery_wins_whole(spark, warehouse, caplog):
     raw = raw_frame(spark, [line(1), line(2), line(3)])
     load(warehouse, line(1), line(2), line(3), line(4))
     deliveries = [
@@ -176,6 +176,7 @@ def test_the_last_usable_delivery_wins_whole(spark, warehouse):
         outcomes = apply_deliveries(warehouse, raw, frame(spark, deliveries, RESENT_LINES))
         assert [outcome.status for outcome in outcomes] == ["ok", "empty", "ok"]
         assert regions(warehouse.facts) == regions(warehouse.totals) == [(1, "Second"), (3, "North"), (4, "North")]
+    assert "refused for 2026-06-01" in caplog.text
 
 
 def test_merging_files_singly_in_any_order_equals_merging_them_at_once(spark, warehouse, odd_dir, tmp_path):

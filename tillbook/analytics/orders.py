@@ -1,6 +1,6 @@
 """Whole orders, which the rollups don't see because they count lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
@@ -56,27 +56,11 @@ def frequent_product_pairs(facts: DataFrame, products_per_block: int = PRODUCTS_
     )
     placed = join_back(sized.where(F.col("size") > 1), products.drop("orders"), ["product"])
     candidates = _count_pairs(placed.where(F.col("order_id") != F.col("largest.order_id")), products_per_block)
-    for side in "ab":
-        described = products.withColumnsRenamed({name: f"{name}_{side}" for name in products.columns})
-        candidates = join_back(candidates, described, [f"product_{side}"])
-
-    # A hidden order is the smaller of the two largest ones, and must also hold the other product.
-    a_is_smaller = F.col("largest_a") <= F.col("largest_b")
-    probes = candidates.withColumns(
-        {
-            "order_id": F.least("largest_a", "largest_b")["order_id"],
-            "product": F.when(a_is_smaller, F.col("product_b")).otherwise(F.col("product_a")),
-        }
-    )
-    largest_orders = products.select(F.col("largest.order_id").alias("order_id"))
-    members = join_back(items, largest_orders, ["order_id"], "left_semi").withColumn("hidden", F.lit(1))
-    together = F.col("together").cast("double")
+    lift = F.col("together").cast("double") * sizes.count() / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return (
-        join_back(probes, members, ["order_id", "product"], "left")
-        .withColumn("together", F.col("together") + F.coalesce("hidden", F.lit(0)))
+        _count_hidden_orders(candidates, products, items)
         .where(F.col("together") >= 2)
-        .withColumn("lift", together * sizes.count() / (F.col("orders_a").cast("double") * F.col("orders_b")))
-        .select("product_a", "product_b", "together", "orders_a", "orders_b", "lift")
+        .select("product_a", "product_b", "together", "orders_a", "orders_b", lift.alias("lift"))
     )
 
 
@@ -93,11 +77,15 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_pairs(items: DataFrame, products_per_block: int) -> DataFrame:
     """Count the orders in which two items meet. Each pair of an order's blocks is a group of bounded size."""
     blocks = F.ceil(F.col("size") / products_per_block)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
     cells = (
         items.withColumn("block", F.pmod(F.xxhash64("product"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .groupBy("order_id", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        .agg(*[F.collect_list(_product_in(block)).alias(f"{block}_products") for block in ("low", "high")])
+        .groupBy("order_id", low.alias("low"), high.alias("high"))
+        .agg(
+            F.collect_list(F.when(F.col("block") == low, F.col("product"))).alias("low_products"),
+            F.collect_list(F.when(F.col("block") == high, F.col("product"))).alias("high_products"),
+        )
     )
     return (
         cells.withColumn("one", F.explode("low_products"))
@@ -108,6 +96,17 @@ def _count_pairs(items: DataFrame, products_per_block: int) -> DataFrame:
     )
 
 
-def _product_in(block: str) -> Column:
-    bound = F.least if block == "low" else F.greatest
-    return F.when(F.col("block") == bound("block", "partner"), F.col("product"))
+def _count_hidden_orders(pairs: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each product's own columns, and count the shared order that was taken from one of the two, if any.
+
+    It can only be the smaller of their two largest orders, so it is enough to ask if the other product is in it.
+    """
+    for side in "ab":
+        described = products.withColumnsRenamed({name: f"{name}_{side}" for name in products.columns})
+        pairs = join_back(pairs, described, [f"product_{side}"])
+    other_product = F.when(F.col("largest_a") <= F.col("largest_b"), F.col("product_b")).otherwise(F.col("product_a"))
+    probes = pairs.withColumns({"order_id": F.least("largest_a", "largest_b")["order_id"], "product": other_product})
+    largest_orders = products.select(F.col("largest.order_id").alias("order_id"))
+    members = join_back(items, largest_orders, ["order_id"], "left_semi").withColumn("hidden", F.lit(1))
+    probed = join_back(probes, members, ["order_id", "product"], "left")
+    return probed.withColumn("together", F.col("together") + F.coalesce("hidden", F.lit(0)))

@@ -32,9 +32,11 @@ def apply_deliveries(warehouse: Warehouse, raw: DataFrame, resent: DataFrame) ->
     Only the winning file of a day is cleaned and written, which is what loading them all in turn would leave.
     """
     versions = resent.unionByName(raw, allowMissingColumns=True)
-    defects = count_defects(cleaning.repair_lines(cleaning.parse_lines(versions)), DELIVERY)
+    defects = materialize(count_defects(cleaning.repair_lines(cleaning.parse_lines(versions)), DELIVERY))
     refused = F.col(cleaning.UNDATED) + F.col(cleaning.TOO_LARGE) > 0
-    winners = materialize(top_per_group(defects, [refused, F.desc_nulls_last("delivered_at")], ["ds"], 1))
+    if days := distinct_values(defects.where(refused & F.col("delivered_at").isNotNull()), "ds"):
+        log.warning("A re-sent file was refused for %s", ", ".join(map(str, days)))
+    winners = top_per_group(defects, [refused, F.desc_nulls_last("delivered_at")], ["ds"], 1)
     # There is one winner per calendar day.
     lines = join_back(versions, F.broadcast(winners.select(*DELIVERY)), DELIVERY, "left_semi")
     return load_and_refresh(warehouse, cleaning.clean_sales(lines), file_checks(winners), together=False)

@@ -45,12 +45,16 @@ def day_of_file(path: Column) -> Column:
 
 
 def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str], **options: object) -> DataFrame:
-    """The ten fields, as text and by name, of CSV files that share ``header``; ``ds`` comes from the path."""
+    """The ten fields, as text and by name, of CSV files that share ``header``, and their ``ds``.
+
+    The paths are ``sales_<day>.csv`` files or, given a ``basePath`` option, the ``ds=<day>`` folders under it.
+    """
     names = [name if name in FIELDS else f"extra_{place}" for place, name in enumerate(header)]
     reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT))).options(**_READ_OPTIONS, **options)
     with overridden(spark, listing_settings(spark)):
         records = reader.csv(list(paths))
-    return records.select(*FIELDS, day_of_file(F.col("_metadata.file_path")).alias("ds"))
+    day = F.col("ds") if "basePath" in options else F.regexp_extract("_metadata.file_name", _DAY, 1)
+    return records.select(*FIELDS, day.cast("date").alias("ds"))
 
 
 @dataclass(frozen=True)
@@ -99,16 +103,20 @@ class Landing:
         return LandedDays(lines, readable, bad_header)
 
     def _dialect(self, from_sender: bool) -> dict[str, object]:
-        return {"multiLine": self.multi_line} if from_sender else {"multiLine": True, "lineSep": "\n"}
+        if from_sender:
+            return {"multiLine": self.multi_line}
+        return {"multiLine": True, "lineSep": "\n", "basePath": self.path}
 
     def _paths(self) -> dict[date, str]:
         names = files.child_names(self.spark, self.path)
-        return {
-            date.fromisoformat(match.group(1)): f"{self.path}/{name}"
-            for pattern in (_DAY_FOLDER, _DAY_FILE)
-            for name in names
-            if (match := pattern.fullmatch(name))
-        }
+        paths = {}
+        for pattern in (_DAY_FOLDER, _DAY_FILE):
+            for match in filter(None, map(pattern.fullmatch, names)):
+                try:
+                    paths[date.fromisoformat(match[1])] = f"{self.path}/{match[0]}"
+                except ValueError:
+                    log.warning("%s/%s is skipped: there is no such day", self.path, match[0])
+        return paths
 
     def _header(self, path: str) -> tuple[str, ...]:
         """The column names in a day's file, or in the first of the parts that were written together."""
