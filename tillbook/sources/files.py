@@ -5,6 +5,12 @@ from pyspark.sql import SparkSession
 from tillbook.session import java_class
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     system, location = _resolve(spark, path)

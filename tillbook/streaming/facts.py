@@ -33,28 +33,29 @@ _DAILY_UNITS = schema_of(order_date=DATE, product=TEXT, units=LONG, month=DATE)
 _TOP_LISTS = schema_of(window_end=DATE, position=INT, product=TEXT, units=LONG, month=DATE)
 
 
-def store_customer_totals(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
+def store_customer_totals(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
     """Upsert the changed customers into ``customer_totals``."""
     with cached(changed.withColumn("bucket", bucket_of("customer_id"))) as changes:
-        upsert(_customer_totals(warehouse), changes, ["customer_id"], distinct_values(changes, "bucket"))
+        upsert(_customer_totals(warehouse), changes, ["customer_id"], distinct_values(changes, "bucket"), batch_id)
 
 
-def store_high_value_orders(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
+def store_high_value_orders(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
     """Insert, update or remove the changed orders in ``high_value_orders``, which is stored by month."""
     table = _high_value_orders(warehouse)
     with cached(changed.withColumn("month", month_of())) as changes:
         # A late line can move an order to an earlier month; it was stored under one of the months it spans.
         spans = changes.select("month", month_of("last_date")).distinct().collect()
         months = {month for month in table.partitions() if any(first <= month <= last for first, last in spans)}
-        upsert(table, changes, ["order_id"], months | {first for first, _ in spans}, is_high_value(F.col("revenue")))
+        months.update(first for first, _ in spans)
+        upsert(table, changes, ["order_id"], months, batch_id, keep=is_high_value(F.col("revenue")))
 
 
-def store_top_products(warehouse: Warehouse, changed: DataFrame, _: int) -> None:
+def store_top_products(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
     """Upsert the changed daily units, then rank again the months of the windows that hold those days."""
     daily_units = warehouse.table("daily_product_units", _DAILY_UNITS, "month")
     with cached(changed.withColumn("month", month_of())) as changes:
         days = distinct_values(changes, "order_date")
-        upsert(daily_units, changes, ["order_date", "product"], {_month(day) for day in days})
+        upsert(daily_units, changes, ["order_date", "product"], {_month(day) for day in days}, batch_id)
     months = {_month(day, shift) for day in days for shift in (0, WINDOW_DAYS - 1)}
     units = daily_units.read(months | {_month(month, -1) for month in months})
     lists = sliding_top_products(units).withColumn("month", month_of("window_end"))

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from tillbook.operators.joins import join_back
 from tillbook.schemas import LONG, schema_of
 from tillbook.session import overridden
-from tillbook.sources.partitioned import Partition, PartitionedTable, overwrite_partitions
+from tillbook.sources import files
+from tillbook.sources.partitioned import Partition, PartitionedTable, overwrite_partitions, read_parquet
 from tillbook.sources.warehouse import Warehouse
 
 # State that grows with the orders or customers belongs on disk, not on the executors' heaps.
@@ -77,13 +78,23 @@ def upsert(
     changes: DataFrame,
     keys: Sequence[str],
     partitions: Collection[Partition],
+    batch_id: int,
     keep: Column | None = None,
 ) -> None:
     """Replace the stored rows that have the keys of ``changes``; a change that fails ``keep`` only removes its row.
 
-    ``partitions`` must cover where those rows are and will be; no others are rewritten. Changes carry whole
-    values, not increments, so applying them twice is harmless.
+    ``partitions`` must cover where those rows are and will be; no others are rewritten. Their new content is first
+    saved beside the table. A batch that is repeated after a stop publishes that copy again, so rows that it didn't
+    change survive even a stop in the middle of the commit.
     """
-    untouched = join_back(table.read(partitions), changes.select(*keys), keys, "left_anti")
-    arriving = changes if keep is None else changes.where(keep)
-    table.replace(untouched.unionByName(arriving.select(*table.schema.names)), partitions)
+    spark, saved = table.spark, f"{table.path}_last_batch"
+    saved_rows = f"{saved}/batch={batch_id}"
+    if not (files.exists(spark, f"{saved}/_SUCCESS") and files.exists(spark, saved_rows)):
+        untouched = join_back(table.read(partitions), changes.select(*keys), keys, "left_anti")
+        arriving = changes if keep is None else changes.where(keep)
+        merged = untouched.unionByName(arriving.select(*table.schema.names)).withColumn("batch", F.lit(batch_id))
+        merged.write.options(partitionOverwriteMode="static").partitionBy("batch").parquet(saved, mode="overwrite")
+    if files.exists(spark, saved_rows):
+        table.replace(read_parquet(spark, table.schema, saved_rows), partitions)
+    else:
+        table.clear(partitions)
