@@ -1,7 +1,10 @@
 """The commands, used as the README uses them."""
 
+from datetime import datetime
+
 import pytest
 
+from tests.support import add_file, fact, june, line
 from tillbook.cli import main
 
 
@@ -36,3 +39,12 @@ def test_jobs_are_listed_and_refuse_options_they_do_not_have(tillbook, tmp_path)
     assert "stream_day_close" in tillbook("jobs")[1]
     with pytest.raises(SystemExit, match="takes no url"):
         tillbook("job", "monthly_growth", tmp_path, "--url", "jdbc:none")
+
+
+def test_a_job_takes_a_range_and_a_refresh_takes_a_time(spark, tillbook, tmp_path, warehouse):
+    add_file(tmp_path, "raw_order_lines", [line(1), line(2)])
+    add_file(tmp_path, "fact_sales", [fact(8, loaded_at=datetime(2020, 1, 1)), fact(9, loaded_at=datetime(2020, 1, 2))])
+    tillbook("job", "backfill_date_range", tmp_path, "--warehouse", warehouse.location, "--start", "2026-06-02")
+    assert warehouse.daily.partitions() == {june(2)}
+    assert tillbook("refresh", warehouse.location, "--since", "2020-01-01T12:00")[0] == 0
+    assert warehouse.daily.partitions() == warehouse.totals.partitions() == {june(2), june(9)}

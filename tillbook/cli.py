@@ -5,7 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 # Database credentials are read from these variables, to keep them off the command line.
 _CREDENTIALS = {"user": "TILLBOOK_DB_USER", "password": "TILLBOOK_DB_PASSWORD"}
+_JOB_OPTIONS = ("location", "url", "files_per_batch", "day", "start", "end")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -63,8 +64,10 @@ def _print_outcomes(loads: Sequence[DayLoad]) -> int:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
-    refresh = rollups.refresh_rollups(warehouse, args.days or None)
-    rollups.refresh_monthly_rollup(warehouse, warehouse.facts.read(), args.days or None)
+    facts = warehouse.facts.read()
+    days = {*args.days, *rollups.days_loaded_since(facts, args.since)} if args.since else args.days or None
+    refresh = rollups.refresh_rollups(warehouse, days)
+    rollups.refresh_monthly_rollup(warehouse, facts, days)
     return int(bool(refresh.failed))
 
 
@@ -97,8 +100,7 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = all_jobs()[args.name]
     accepted = inspect.signature(job).parameters
-    given = {"location": args.warehouse, "url": args.url, "files_per_batch": args.files_per_batch}
-    options = {name: value for name, value in given.items() if value is not None}
+    options = {name: value for name in _JOB_OPTIONS if (value := getattr(args, name)) is not None}
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     if args.url:
@@ -157,8 +159,9 @@ def _parser() -> argparse.ArgumentParser:
             help="read each file with many tasks; only for files without line breaks inside values",
         )
 
-    refresh = command("refresh", _refresh, "recompute the rollups of some days, or of all", "warehouse")
+    refresh = command("refresh", _refresh, "recompute the daily and monthly rollups of some days, or all", "warehouse")
     refresh.add_argument("days", type=date.fromisoformat, nargs="*")
+    refresh.add_argument("--since", type=datetime.fromisoformat, help="the days that got rows from this UTC time on")
 
     clear = command("clear", _clear, "take a day out of the facts and both daily rollups", "warehouse")
     clear.add_argument("day", type=date.fromisoformat)
@@ -175,8 +178,10 @@ def _parser() -> argparse.ArgumentParser:
     job = command("job", _job, "run a job on a data folder or a warehouse")
     job.add_argument("name", choices=all_jobs(), metavar="name")
     job.add_argument("data")
-    job.add_argument("--warehouse", help="where the job keeps its tables; without it, nothing is kept")
+    job.add_argument("--warehouse", dest="location", help="where the job keeps its tables; without it, nothing is kept")
     job.add_argument("--url", help="JDBC address, for the database jobs")
     job.add_argument("--files-per-batch", type=int, help="for the streaming jobs")
+    for option in ("--day", "--start", "--end"):
+        job.add_argument(option, type=date.fromisoformat, help="for the jobs that run one day or a range")
     add_output(job)
     return parser

@@ -79,7 +79,10 @@ def stored_measures(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
 def backfill_date_range(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, location: str | None = None
 ) -> DataFrame:
-    """Backfill a range on top of the existing facts. Returns each day's status and what it then holds."""
+    """Reload a range of days from their raw lines, by default all; one bad day doesn't stop the others.
+
+    Returns each calendar day's status, and the orders, units and revenue that it holds afterwards.
+    """
     warehouse = loading.open_with_history(spark, data_dir, location)
     statuses = {load.ds: load.status for load in backfill(warehouse, read_raw_lines(spark, data_dir), start, end)}
     return (
@@ -90,7 +93,10 @@ def backfill_date_range(
 
 
 def resume_interrupted_backfill(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Finish the backfill that left the existing facts. Returns each day's state and row counts."""
+    """Finish a backfill that stopped, by loading only the days that are missing or differ from their file.
+
+    Returns the state each day was found in (complete, missing, stale or refused) and its rows before and after.
+    """
     days = resume_backfill(loading.open_with_history(spark, data_dir, location), read_raw_lines(spark, data_dir))
     return local_frame(spark, map(astuple, days), schema_of(ds=DATE, state=TEXT, rows_before=LONG, rows_after=LONG))
 

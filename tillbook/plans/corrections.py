@@ -64,14 +64,20 @@ def merge_lines(warehouse: Warehouse, raw: DataFrame) -> list[date]:
 
 
 def reload_corrected_days(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Apply first and re-sent files on top of the existing facts. Returns the measures per date and region."""
+    """Replace each day with its latest usable file, whether that is the first one or a correction sent later.
+
+    Returns the orders, units and revenue per date and region of the whole fact table afterwards.
+    """
     warehouse = open_with_history(spark, data_dir, location)
     apply_deliveries(warehouse, read_raw_lines(spark, data_dir), read_table(spark, data_dir, "resent_order_lines"))
     return total_daily_sales(warehouse.facts.read())
 
 
 def merge_late_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Merge all raw lines. Returns, per order date, how many came on time, late and early, and their revenue."""
+    """Store every line under its own order date, once, even if it came in another day's file or in several.
+
+    Returns, per order date, how many lines came on time, late and early, and their revenue.
+    """
     warehouse = Warehouse(spark, location)
     merge_lines(warehouse, read_raw_lines(spark, data_dir))
     delay = F.datediff("first_ds", "order_date")

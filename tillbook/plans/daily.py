@@ -44,9 +44,9 @@ def run_day(warehouse: Warehouse, day: date) -> DayLoad:
 def daily_sales_run(
     spark: SparkSession, data_dir: str, day: date | None = None, location: str | None = None
 ) -> DataFrame:
-    """Land and run one day of the raw lines, by default the earliest, on top of the existing facts.
+    """Take one day's raw lines, by default the earliest, through the whole flow from CSV file to report.
 
-    Returns the measures of every stored date, and the run day's rows in both rollups.
+    Returns the orders, units and revenue of every stored date, and the run day's rows in both rollups.
     """
     warehouse = open_with_history(spark, data_dir, location)
     raw = read_raw_lines(spark, data_dir)

@@ -95,7 +95,7 @@ def open_with_history(spark: SparkSession, data_dir: str, location: str | None)
 
 
 def load_fact_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load every raw day on top of the existing facts, and return the whole fact table."""
+    """Load each raw day into the fact table, replacing what that day held, and return the whole table."""
     warehouse = open_with_history(spark, data_dir, location)
     raw = read_raw_lines(spark, data_dir)
     load_fact(warehouse, cleaning.clean_sales(raw), check_raw_files(raw))

@@ -61,10 +61,15 @@ def refresh_rollups(warehouse: Warehouse, days: Collection[date] | None = None,
     return daily
 
 
-def refresh_days_loaded_since(warehouse: Warehouse, facts: DataFrame, since: datetime) -> Refresh:
-    """Recompute, from all their rows, only those days of the daily rollup that got a row at or after ``since``."""
+def days_loaded_since(facts: DataFrame, since: datetime) -> list[date]:
+    """The order dates that got a row at or after ``since``, a UTC time without a zone."""
     new_rows = facts.where(F.col("loaded_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
-    return refresh_daily_aggregate(warehouse, facts, distinct_values(new_rows, "order_date"))
+    return distinct_values(new_rows, "order_date")
+
+
+def refresh_days_loaded_since(warehouse: Warehouse, facts: DataFrame, since: datetime) -> Refresh:
+    """Bring a stale daily rollup up to date by recomputing, from all their rows, only the days with new ones."""
+    return refresh_daily_aggregate(warehouse, facts, days_loaded_since(facts, since))
 
 
 def refresh_monthly_rollup(

@@ -54,7 +54,7 @@ def seed_date_range(spark: SparkSession, data_dir: str, location: str | None = N
 
 
 def seed_and_load_days(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Rehearse the whole daily flow on made-up twins of the real days.
+    """Rehearse the whole daily flow in a test warehouse, on made-up days as large as the real ones.
 
     Returns, per day, the lines landed, the rows loaded, and the revenue in each of the three tables.
     """

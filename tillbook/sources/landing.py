@@ -49,7 +49,11 @@ def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str
 
     The paths are ``sales_<day>.csv`` files or, given a ``basePath`` option, the ``ds=<day>`` folders under it.
     """
-    names = [name if name in FIELDS else f"extra_{place}" for place, name in enumerate(header)]
+    folded = [name.lower() for name in header]
+    names = [
+        name if name in FIELDS or (name and folded.count(name.lower()) == 1) else f"extra_{place}"
+        for place, name in enumerate(header)
+    ]
     reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT))).options(**_READ_OPTIONS, **options)
     with overridden(spark, listing_settings(spark)):
         records = reader.csv(list(paths))
@@ -68,7 +72,7 @@ class LandedDays:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with ``ds=<day>/`` subfolders written here, or ``sales_<day>.csv`` files put there by a sender.
+    """A folder with a sender's ``sales_<day>.csv`` files, or ``ds=<day>/`` subfolders of parts with one header.
 
     A sender's file takes precedence over a subfolder for the same day. A file that may have line breaks inside
     values can't be split between tasks; where senders promise there are none, turn ``multi_line`` off.
@@ -96,16 +100,17 @@ class Landing:
                 bad_header.append(day)
                 log.warning("The header of %s doesn't name each field once: %s", paths[day], header)
         parts = [
-            read_raw_csv(self.spark, group, header, **self._dialect(from_sender))
-            for (header, from_sender), group in groups.items()
+            read_raw_csv(self.spark, group, header, **self._dialect(single_files))
+            for (header, single_files), group in groups.items()
         ]
         lines = reduce(DataFrame.unionByName, parts) if parts else local_frame(self.spark, [], RAW_LINES)
         return LandedDays(lines, readable, bad_header)
 
-    def _dialect(self, from_sender: bool) -> dict[str, object]:
-        if from_sender:
+    def _dialect(self, single_files: bool) -> dict[str, object]:
+        if single_files:
             return {"multiLine": self.multi_line}
-        return {"multiLine": True, "lineSep": "\n", "basePath": self.path}
+        # Only the first part's header was read, so Spark must fail on a part that has another one.
+        return {"multiLine": True, "basePath": self.path, "enforceSchema": False}
 
     def _paths(self) -> dict[date, str]:
         names = files.child_names(self.spark, self.path)
