@@ -127,7 +127,10 @@ def odd_facts(rng: random.Random) -> list[dict]:
     loaded_again = [{**row, "loaded_at": rng.choice([None, datetime(2026, 7, 1)])} for row in rng.sample(rows, 25)]
     only_nulls = fact(6, region="Void", category="Void", product="Void", customer_id=9, quantity=None, revenue=None)
     outliers = [fact(4, product="Mug", unit_price=price) for price in [5] * 200 + [10**power for power in range(2, 8)]]
-    return [*rows, *rng.choices(rows, k=30), *loaded_again, only_nulls, *outliers]
+    largest = {"customer_id": 2**63 - 1, "unit_price": "99999999.99", "revenue": "9999999999.99", "product": "Vase"}
+    extremes = [fact(date(2026, 5, 31), category="Huge", **largest)]
+    extremes += [fact(6, category="Huge", quantity=2**31 - 1, **largest)]
+    return [*rows, *rng.choices(rows, k=30), *loaded_again, only_nulls, *outliers, *extremes]
 
 
 def write_order_system(folder: Path, rng: random.Random) -> None:

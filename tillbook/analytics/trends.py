@@ -77,7 +77,8 @@ def bridge_monthly_revenue(facts: DataFrame) -> DataFrame:
 
     def at_this_volume(amount: str) -> Column:
         cents = (F.col(amount) * 100).cast("decimal(24,0)") * F.col("units").cast("decimal(13,0)")
-        return (F.call_function("div", cents, F.col("previous_units")).cast("decimal(19,0)") / 100).cast(MONEY_TOTAL)
+        # Whole cents, in decimals throughout: ``div`` would wrap around at 64 bits without an error.
+        return ((cents - cents % F.col("previous_units")) / F.col("previous_units") / 100).cast(MONEY_TOTAL)
 
     revenue, previous = F.col("revenue"), F.col("previous_revenue")
     price = F.col("gross") - at_this_volume("previous_gross")
