@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_back
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import LoopTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
+    passes = LoopTable()
+    edges = passes.advance(edges.where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     return edges
 
 

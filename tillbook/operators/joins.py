@@ -16,3 +16,8 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def broadcast_if_small(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcasting if it has at most ``max_rows``; else it is shuffled."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

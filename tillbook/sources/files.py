@@ -32,6 +32,14 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def remove_session_folder(spark: SparkSession, path: str) -> None:
+    """Free a folder that ``make_session_folder`` made in this application. Any other path is refused."""
+    system, location = _resolve(spark, path)
+    if not system.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} was not made by this application.")
+    system.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The full URI of a path that may be relative."""
     system, location = _resolve(spark, path)

@@ -37,10 +37,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, saves rescanning the input for each later use, and tells the planner the true size
     of the rows, so that it broadcasts them only if they are under ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+class LoopTable:
+    """The state of a loop, materialized after each pass. Only the latest pass takes up space."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. Frames that earlier calls returned can't be read afterwards."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "pass")
+        state = _written(rows, folder)
+        if self._own_folder:
+            files.remove_session_folder(spark, self._own_folder)
+        self._own_folder = folder
+        return state
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
