@@ -7,6 +7,7 @@ the sources' Newton iterations side by side. A source of ``n`` tokens has at mos
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tillbook.llm.rows import bring_back, tuck_away
 from tillbook.llm.text import words
-from tillbook.operators.joins import join_back
+from tillbook.operators.joins import broadcast_if_small, join_back
 from tillbook.operators.ranking import number_rows
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
@@ -28,6 +29,20 @@ _MAX_NEWTON_STEPS = 200
 _RELATIVE_TOLERANCE = 1e-12
 
 
+@dataclass(frozen=True)
+class Mix:
+    """A mix of ``share`` times all tokens, with at most ``max_copies`` of a document.
+
+    Long documents move furthest from rate 1, as that meets a target by changing the fewest. Without ``tilt_by_length``
+    entropy is measured per token instead, which keeps each source's spread of lengths.
+    """
+
+    share: float = 1.5
+    max_copies: int = 2
+    tilt_by_length: bool = True
+    seed: int = 0
+
+
 def word_count() -> Column:
     """A document's size in words; 0 for a null text."""
     return F.size(words(F.col("text"))).cast("long")
@@ -40,45 +55,38 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float] = (5, 2, 1)) -> Da
     return ranked.select("source", weight.alias("weight"))
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: DataFrame,
-    *,
-    share: float = 1.5,
-    max_copies: int = 2,
-    size: Column | None = None,
-    tilt_by_length: bool = True,
-    seed: int = 0,
-) -> DataFrame:
-    """Add ``MIX_COLUMNS``: how many ``copies`` of each row make up a mix of ``share`` times all tokens.
+def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column | None = None) -> DataFrame:
+    """Add ``MIX_COLUMNS``: how many ``copies`` of each row make a mix by ``weights`` (``source``, ``weight``).
 
-    ``weights`` has ``source`` and ``weight``, and ``size`` counts a row's tokens, by default its words. Long
-    documents move furthest from rate 1, as that meets a target by changing the fewest. Without ``tilt_by_length`` the
-    entropy is measured per token, which keeps each source's spread of lengths. Among documents of one source and
-    size, a hash of ``seed`` and ``doc_id`` decides which are rounded up, so reruns agree.
+    ``size`` counts a row's tokens, by default its words. Among documents of one source and size, a hash of the seed
+    and ``doc_id`` decides which are rounded up, so reruns agree.
 
     Null is a source like any other. A source without a positive weight is left out, and repeated weights add up. Rows
     without tokens are kept once if their source has a target. Rows that agree in id, source and size get equal copies.
     Input columns named like the new ones are replaced. No rows give no rows.
     """
+    return bring_back(_planned(docs, weights, mix, size), *MIX_COLUMNS)
+
+
+def resample_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Column | None = None) -> DataFrame:
+    """The mix itself: each row, unchanged, as often as ``mix_sources`` takes it."""
+    mixed = _planned(docs, weights, mix, size)
+    return bring_back(mixed.select("given", F.explode(F.array_repeat(F.lit(0), F.col("copies")))))
+
+
+def _planned(docs: DataFrame, weights: DataFrame, mix: Mix, size: Column | None) -> DataFrame:
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
-    rows = tuck_away(docs, F.col("source"), size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("ticket"))
+    rows = tuck_away(docs, F.col("source"), size.alias("size"), F.xxhash64(F.lit(mix.seed), "doc_id").alias("ticket"))
     tickets = materialize(rows.drop("given"))
     cells = materialize(tickets.groupBy(*_CELL).agg(F.count("*").alias("documents")))
     sizes = cells.select("source", (F.col("size") * F.col("documents")).alias("size"))
-    targets = source_targets(sizes, weights, share, max_copies)
-    plan = materialize(_balance_sources(join_back(cells, targets, ["source"]), max_copies, tilt_by_length))
+    targets = source_targets(sizes, weights, mix.share, mix.max_copies)
+    plan = materialize(_balance_sources(join_back(cells, targets, ["source"]), mix))
     ranked = number_rows(tickets, ["ticket"], within=_CELL).withColumnRenamed("position", "rounded_up")
     last_tickets = join_back(ranked, plan.select(*_CELL, "rounded_up"), [*_CELL, "rounded_up"], "left_semi")
     plan = join_back(plan, last_tickets.select(*_CELL, F.col("ticket").alias("last_ticket")), _CELL, "left")
     copies = F.floor("rate") + F.when(F.col("ticket") <= F.col("last_ticket"), 1).otherwise(0)
-    return bring_back(join_back(rows, materialize(plan), _CELL).withColumn("copies", copies.cast("int")), *MIX_COLUMNS)
-
-
-def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``mix_sources`` as often as it is taken, without the ``MIX_COLUMNS``."""
-    repeated = tuck_away(mixed, F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-    return bring_back(repeated).drop(*MIX_COLUMNS)
+    return join_back(rows, broadcast_if_small(materialize(plan)), _CELL).withColumn("copies", copies.cast("int"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -104,14 +112,14 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_copie
         level, n_full = max(level, found.tokens / found.weight), found.full
 
 
-def _balance_sources(cells: DataFrame, max_copies: int, tilt_by_length: bool) -> DataFrame:
+def _balance_sources(cells: DataFrame, mix: Mix) -> DataFrame:
     """Add each cell's ``rate``, and how many of its documents are ``rounded_up`` to the next whole copy."""
 
     def balance(source: pa.Table) -> pa.Table:
         source = source.sort_by([("size", "descending")])
         sizes, counts = (source[name].to_numpy().astype(float) for name in ("size", "documents"))
-        exposure = sizes if tilt_by_length else np.sign(sizes)
-        rates = tilted_rates(sizes * counts, exposure, source["target"][0].as_py(), max_copies)
+        exposure = sizes if mix.tilt_by_length else np.sign(sizes)
+        rates = tilted_rates(sizes * counts, exposure, source["target"][0].as_py(), mix.max_copies)
         return source.append_column("rate", [rates]).append_column("rounded_up", [_round_up(sizes, counts, rates)])
 
     added = [StructField("rate", DoubleType()), StructField("rounded_up", LongType())]
