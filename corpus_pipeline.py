@@ -6,7 +6,7 @@ Each stage is stored as Parquet and read again by the next, so a lost executor c
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.llm.decontamination import drop_contaminated
-from tillbook.llm.mixing import mix_sources, repeat_copies, repeating_weights
+from tillbook.llm.mixing import repeating_weights, resample_sources
 from tillbook.llm.quality import drop_low_quality
 from tillbook.llm.sharding import pack_shards
 from tillbook.llm.simhash import drop_near_duplicates
@@ -33,7 +33,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until the sources weigh 5, 2, 1 in turn, in 150% of the words."""
-    return repeat_copies(mix_sources(docs, repeating_weights(docs)))
+    return resample_sources(docs, repeating_weights(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
