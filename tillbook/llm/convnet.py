@@ -20,9 +20,14 @@ _LEARNING_RATE = 0.03
 _EMBEDDING_RATE = 0.5
 _WEIGHT_DECAY = 1e-3
 
-# Embeddings that win no pooling fade, and hiding some words lets a text's second-best words win too.
+# Embeddings that win no pooling fade, and hiding some words lets a text's second-best words win too. The last steps
+# hide none, so that the probabilities fit whole texts.
 _EMBEDDING_DECAY = 0.01
 _WORD_DROPOUT = 0.5
+_STEPS_WITH_DROPOUT = 0.6
+
+# The share of words seen by their stem alone, as unknown forms of known words will be.
+_STEM_ONLY = 0.75
 
 
 class Texts(NamedTuple):
@@ -133,7 +138,9 @@ def train_convnet(
     for step in range(steps if classes else 0):
         batch = np.concatenate([random.choice(members, _TEXTS_PER_STEP // 2) for members in classes])
         words = np.concatenate([rows[text] for text in batch])
-        words[random.random(len(words)) < _WORD_DROPOUT] = 0
+        words[random.random(len(words)) < _STEM_ONLY, 0] = 0
+        if step < _STEPS_WITH_DROPOUT * steps:
+            words[random.random(len(words)) < _WORD_DROPOUT] = 0
         dense, touched, sparse = net.gradients(Texts(words, texts.lengths[batch]), labels[batch])
         for name in ("filters", "output"):
             dense[name] += _WEIGHT_DECAY * net.weights[name]
