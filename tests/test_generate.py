@@ -84,3 +84,12 @@ def test_the_rehearsal_loads_what_the_distributions_predict(spark, medium_dir, t
         assert abs(float(day.revenue) - 1055.09 * day.orders) <= 5200 * math.sqrt(day.orders)
         assert day.revenue == day.rollup_revenue == day.totals_revenue
     assert len(Warehouse(spark, str(tmp_path)).reports.partitions()) == 4
+
+
+def test_a_catalog_of_any_size_is_drawn_from_evenly(spark):
+    catalog = generate.numbered_catalog(spark, categories=3, products_each=50_000)
+    sales = generate.generate_sales(generate.daily_volumes(spark, june(1), june(1), 6000), catalog)
+    drawn = tuples(sales, "category", "product")
+    assert all(product.startswith(f"Product {category[-1]}-") for category, product in drawn)
+    assert_shares([category for category, _ in drawn], {f"Category {n}": 1 / 3 for n in (1, 2, 3)})
+    assert_shares([int(product.partition("-")[2]) > 25_000 for _, product in drawn], {True: 0.5, False: 0.5})

@@ -123,8 +123,7 @@ def trimmed_by_hand(cents):
         kept, passes = inside, passes + 1
 
 
-@pytest.mark.parametrize("prices_per_row", [4, 2000])
-def test_price_trimming_is_exact_within_a_row_and_across_jobs(spark, prices_per_row):
+def test_price_trimming_is_exact_over_many_passes(spark):
     rng = random.Random(8)
     prices = {
         "exactly three deviations": [9_999_999_989] * 9 + [9_999_999_999],
@@ -134,5 +133,5 @@ def test_price_trimming_is_exact_within_a_row_and_across_jobs(spark, prices_per_
         "single": [1],
     }
     rows = [fact(product=name, unit_price=Decimal(price) / 100) for name, cents in prices.items() for price in cents]
-    ranges = plausible_price_ranges(fact_frame(spark, rows), prices_per_row).drop("mean_price")
+    ranges = plausible_price_ranges(fact_frame(spark, rows)).drop("mean_price")
     assert bag(ranges) == Counter((name, *trimmed_by_hand(cents)) for name, cents in prices.items())

@@ -4,49 +4,46 @@ Prices more than three standard deviations from the mean are removed, pass after
 The work is done on each product's histogram of prices in whole cents, with exact integer arithmetic.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_back
 from tillbook.schemas import PRICE
-from tillbook.session import task_count
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import LoopTable, materialize, scratch_folder
 from tillbook.sources.tables import read_facts
 
 _DEVIATIONS = 3
 _EXACT = "decimal(38,0)"
-# A histogram of up to this many different prices is trimmed to the end within one row.
-PRICES_PER_ROW = 2000
 
 
-def plausible_price_ranges(facts: DataFrame, prices_per_row: int = PRICES_PER_ROW) -> DataFrame:
+def plausible_price_ranges(facts: DataFrame) -> DataFrame:
     """Per product: the lines kept and removed, the passes that removed some, and the kept prices' range and mean.
 
-    A product with more than ``prices_per_row`` different prices is never gathered in one place: each of its passes
-    is a Spark job of its own, which narrows the range of prices that are still kept.
+    No histogram is ever gathered in one place, and a pass carries on only the bins of products that aren't settled.
     """
+    spark = facts.sparkSession
     priced = facts.where(F.col("product").isNotNull() & (F.col("unit_price") > 0))
     cents = (F.col("unit_price") * 100).cast("bigint").alias("cents")
-    bins = materialize(priced.groupBy("product", cents).agg(F.count("*").alias("lines")))
-    untrimmed = materialize(_moments(bins))
-    is_wide = F.col("prices") > prices_per_row
-    finished = [_trim_within_rows(join_back(bins, untrimmed.where(is_wide), ["product"], "left_anti"))]
-
+    unsettled_bins, by_pass = LoopTable(), scratch_folder(spark, "price-ranges")
+    bins = unsettled_bins.advance(priced.groupBy("product", cents).agg(F.count("*").alias("lines")))
+    all_lines = materialize(bins.groupBy("product").agg(F.sum("lines").alias("all_lines")))
     has_outlier = _is_outlier(F.col("low"), F.col("moments")) | _is_outlier(F.col("high"), F.col("moments"))
-    stays = F.col("cents").between(F.col("low"), F.col("high")) & ~_is_outlier(F.col("cents"), F.col("moments"))
-    wide, passes = untrimmed.where(is_wide), 0
-    while not wide.isEmpty():
-        finished.append(wide.where(~has_outlier).withColumn("rounds", F.lit(passes)).drop("prices"))
-        wide = materialize(_moments(join_back(bins, wide.where(has_outlier), ["product"]).where(stays)))
-        passes += 1
-
-    all_lines = untrimmed.select("product", F.col("moments.n").cast("bigint").alias("all_lines"))
+    is_kept = ~_is_outlier(F.col("cents"), F.col("moments"))
+    for passes in count():
+        moments = _moments(bins).withColumn("goes_on", has_outlier)
+        moments.write.parquet(f"{by_pass}/rounds={passes}")
+        going_on = spark.read.schema(moments.schema).parquet(f"{by_pass}/rounds={passes}").where("goes_on")
+        if going_on.isEmpty():
+            break
+        remaining = join_back(bins, going_on.select("product", "moments"), ["product"]).where(is_kept)
+        bins = unsettled_bins.advance(remaining.drop("moments"))
+
     kept = F.col("moments.n").cast("bigint")
     return (
-        reduce(DataFrame.unionByName, finished)
+        spark.read.parquet(by_pass)
+        .where(~F.col("goes_on"))
         .join(all_lines, "product")
         .select(
             "product",
@@ -74,7 +71,6 @@ def _terms(cents: Column, lines: Column) -> dict[str, Column]:
 def _moments(bins: DataFrame) -> DataFrame:
     sums = [F.sum(term).alias(name) for name, term in _terms(F.col("cents"), F.col("lines")).items()]
     return bins.groupBy("product").agg(
-        F.count("*").alias("prices"),
         F.struct(*sums).alias("moments"),
         F.min("cents").alias("low"),
         F.max("cents").alias("high"),
@@ -93,41 +89,3 @@ def _is_outlier(cents: Column, moments: Column) -> Column:
     mean = F.call_function("div", total, n)
     fraction_up = F.call_function("div", rest * rest * (limit + 1) + n - 1, n)
     return (n * cents - total * 2) * cents - squares * limit + (total + rest) * mean * (limit + 1) + fraction_up > 0
-
-
-def _trim_within_rows(bins: DataFrame) -> DataFrame:
-    """Gather each product's histogram in one row and run all its passes there."""
-
-    def with_moments(histogram: Column, finish: Callable[[Column], Column]) -> Column:
-        def add(sums: Column, entry: Column) -> Column:
-            terms = _terms(entry["cents"], entry["lines"])
-            return F.struct(*[(sums[name] + term).alias(name) for name, term in terms.items()])
-
-        zero = F.struct(*[F.lit(0).cast(_EXACT).alias(name) for name in ("n", "sum", "squares")])
-        return F.aggregate(histogram, zero, add, finish)
-
-    def state(histogram: Column, passes: Column, size_before: Column) -> Column:
-        return F.struct(histogram.alias("bins"), passes.alias("passes"), size_before.alias("size_before"))
-
-    def one_pass(before: Column, _: Column) -> Column:
-        histogram = before["bins"]
-        kept = with_moments(histogram, lambda sums: F.filter(histogram, lambda e: ~_is_outlier(e["cents"], sums)))
-        settled = F.size(histogram) == before["size_before"]
-        return F.when(settled, before).otherwise(state(kept, before["passes"] + 1, F.size(histogram)))
-
-    # Every pass but the last removes a bin, so one pass per bin is enough; the last one isn't counted.
-    start = state(F.col("bins"), passes=F.lit(-1), size_before=F.lit(-1))
-    trimmed = (
-        # The cost lies in the arithmetic, not in the bytes that adaptive execution would size the tasks by.
-        bins.repartition(task_count(bins.sparkSession), "product")
-        .groupBy("product")
-        .agg(F.collect_list(F.struct("cents", "lines")).alias("bins"))
-        .select("product", F.inline(F.array(F.aggregate("bins", start, one_pass))))
-    )
-    return trimmed.select(
-        "product",
-        with_moments(F.col("bins"), lambda sums: sums).alias("moments"),
-        F.array_min("bins.cents").alias("low"),
-        F.array_max("bins.cents").alias("high"),
-        F.col("passes").alias("rounds"),
-    )

@@ -17,24 +17,25 @@ from tillbook.sources.tables import read_facts
 
 HORIZON_DAYS = 28
 MIN_TRAINING_LINES = 100
-_LEVEL_DAYS = 56
-_PATTERN_DAYS = 364
 
 
-def backtest_forecast(totals: DataFrame) -> DataFrame:
-    """Forecast the last four weeks of the region totals from the days before, beside what actually came."""
+def backtest_forecast(totals: DataFrame, level_days: int = 56, pattern_days: int = 364) -> DataFrame:
+    """Forecast the last four weeks of the region totals from the days before, beside what actually came.
+
+    A region's level is taken from the latest ``level_days`` of those, and the weekday pattern from ``pattern_days``.
+    """
     first, last = totals.agg(F.min("order_date"), F.max("order_date")).first()
     cutoff = days_before(last, HORIZON_DAYS)
     day = F.col("order_date")
     training = totals.where(day <= cutoff)
-    factor = _weekday_factor(training.where(day > F.date_sub(cutoff, _PATTERN_DAYS)))
+    factor = _weekday_factor(training.where(day > F.date_sub(cutoff, pattern_days)))
     regions = (
         training.where(F.col("region").isNotNull())
         .groupBy("region")
         .agg(F.sum("orders").alias("lines"))
         .where(F.col("lines") >= MIN_TRAINING_LINES)
     )
-    start = F.greatest(F.date_sub(cutoff, _LEVEL_DAYS - 1), day_literal(first))
+    start = F.greatest(F.date_sub(cutoff, level_days - 1), day_literal(first))
     series = (
         regions.select("region", date_range(start, day_literal(last)).alias("order_date"))
         .join(totals, ["region", "order_date"], "left")

@@ -4,6 +4,8 @@ The model learns on the period before the cutoff: features as they stood sixty d
 purchase followed. It is then applied to the features at the cutoff, so later lines never inform a probability.
 """
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ from tillbook.models.holdout import days_before, last_order_date
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_facts
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 60
 _FEATURES = ("recency", "tenure", "active_days", "recent_days", "half_year_days")
 
@@ -56,7 +60,7 @@ def _snapshot(visits: DataFrame, as_of: Column) -> DataFrame:
 def _fit(examples: DataFrame) -> Column:
     """The probability as an expression over a snapshot."""
     if examples.select("bought_again").distinct().count() < 2:
-        # Too short a history to learn from: assume that each customer keeps their own pace.
+        log.warning("The history is too short to learn from; each customer is assumed to keep their own pace.")
         return 1 - F.exp(-HORIZON_DAYS * F.col("active_days") / (F.col("tenure") + HORIZON_DAYS))
     inputs = [F.log1p(name) for name in _FEATURES]
     training = examples.select(

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import is_known_region
 from tillbook.operators.joins import join_back
+from tillbook.operators.ranking import number_rows
 from tillbook.schemas import DOUBLE, SALE_COLUMNS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_facts
 
-REVIEW_LINES = 1000
 _OBSERVATION = ("context", "value")
 
 
@@ -35,14 +35,15 @@ def score_lines(facts: DataFrame) -> DataFrame:
     return lines.select(*SALE_COLUMNS, sum(bits.values()).alias("score"), largest["trait"].alias("reason"))
 
 
-def rank_unusual_lines(facts: DataFrame, count: int = REVIEW_LINES) -> DataFrame:
-    """The ``count`` lines with the highest score, highest first."""
-    return score_lines(facts).orderBy(F.desc("score"), *SALE_COLUMNS).limit(count)
+def rank_unusual_lines(facts: DataFrame, count: int | None = None) -> DataFrame:
+    """Every line with its ``position``, from 1 for the highest score; or only the first ``count``."""
+    scored, order = score_lines(facts), [F.desc("score"), *SALE_COLUMNS]
+    return number_rows(materialize(scored if count is None else scored.orderBy(*order).limit(count)), order)
 
 
-def detect_unusual_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the thousand stored lines most worth a look by hand, most unusual first."""
-    return rank_unusual_lines(read_facts(spark, data_dir))
+def detect_unusual_lines(spark: SparkSession, data_dir: str, count: int | None = None) -> DataFrame:
+    """Rank all stored lines by how much they deserve a look by hand, or list the first ``count``."""
+    return rank_unusual_lines(read_facts(spark, data_dir), count)
 
 
 def _surprises(lines: DataFrame, traits: dict[str, tuple[Column, Column]]) -> DataFrame:

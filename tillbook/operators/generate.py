@@ -3,8 +3,6 @@
 A day's lines depend only on the day, its line count, the catalog and the seed.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,20 +10,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import date_range, date_seed, day_literal
 from tillbook.functions.draws import Draws
-from tillbook.functions.literals import constant
+from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.ranking import number_rows
 from tillbook.schemas import FIELDS, PRICE
 from tillbook.session import task_count
+from tillbook.sources.scratch import materialize
 
-Catalog = Mapping[str, Sequence[str]]
-
-# The demo shop: its regions, its products by category, and the ranges that a line's values are drawn from.
+# The regions and the ranges that a line's values are drawn from.
 REGIONS = ("North", "South", "East", "West", "Central")
-DEMO_CATALOG: Catalog = {
-    "Electronics": ("Headphones", "Keyboard", "Monitor", "Webcam", "Charger"),
-    "Home": ("Lamp", "Mug", "Cushion", "Blanket", "Vase"),
-    "Office": ("Notebook", "Pen Set", "Stapler", "Desk Pad", "Folder"),
-    "Sports": ("Yoga Mat", "Water Bottle", "Dumbbell", "Jump Rope", "Gloves"),
-}
 LINES_PER_DAY = 400
 CUSTOMER_IDS = (1000, 1200)
 QUANTITIES = (1, 8)
@@ -42,18 +34,15 @@ LINES_PER_COPY = 50
 _GIVEN_NAMES = ("Ada", "Bruno", "Chen", "Dara", "Elif", "Farid", "Greta", "Hugo", "Ines", "Jonas", "Kavya", "Luis")
 _FAMILY_NAMES = ("Abara", "Berg", "Costa", "Dubois", "Endo", "Fischer", "Gill", "Haddad", "Ivanov", "Jensen", "Kim")
 _LINES_PER_BLOCK = 250_000
-_MAX_CATALOG_PRODUCTS = 100_000
 
 
-def catalog_from_table(products: DataFrame) -> Catalog:
-    """A product table as generator settings. These travel with every task, so their size is checked."""
-    rows = products.select("category", "product").limit(_MAX_CATALOG_PRODUCTS + 1).collect()
-    if not 0 < len(rows) <= _MAX_CATALOG_PRODUCTS:
-        raise ValueError(f"The generator needs a catalog of 1 to {_MAX_CATALOG_PRODUCTS} products.")
-    catalog = defaultdict(list)
-    for category, product in sorted(rows):
-        catalog[category].append(product)
-    return dict(catalog)
+def numbered_catalog(spark: SparkSession, categories: int = 6, products_each: int = 10) -> DataFrame:
+    """A stand-in for a real catalog: ``Category 1`` holds ``Product 1-1`` and so on."""
+    category, product = F.floor(F.col("id") / products_each) + 1, F.col("id") % products_each + 1
+    return spark.range(categories * products_each, numPartitions=1).select(
+        F.format_string("Product %d-%d", category, product).alias("product"),
+        F.format_string("Category %d", category).alias("category"),
+    )
 
 
 def daily_volumes(spark: SparkSession, start: date, end: date, lines: int = LINES_PER_DAY) -> DataFrame:
@@ -62,25 +51,38 @@ def daily_volumes(spark: SparkSession, start: date, end: date, lines: int = LINE
     return spark.range(1, numPartitions=1).select(days.alias("ds"), F.lit(lines).cast("bigint").alias("lines"))
 
 
-def generate_sales(volumes: DataFrame, catalog: Catalog = DEMO_CATALOG, seed: int = 0) -> DataFrame:
-    """Flawless raw lines: ``lines`` of them for each ``ds`` of ``volumes``, numbered by ``line``."""
+def generate_sales(volumes: DataFrame, catalog: DataFrame | None = None, seed: int = 0) -> DataFrame:
+    """Flawless raw lines: ``lines`` of them for each ``ds`` of ``volumes``, numbered by ``line``.
+
+    ``catalog`` has ``product`` and ``category`` and may be of any size. By default it is ``numbered_catalog``.
+    """
     draws = _draws(seed)
-    categories = constant(list(catalog))
-    shelves = constant([list(products) for products in catalog.values()], "array<array<string>>")
-    shelf = draws.integer("category", 0, len(catalog) - 1).cast("int")
+    catalog = numbered_catalog(volumes.sparkSession) if catalog is None else catalog
     values = {
         "order_id": draws.uuid("order_id"),
         "order_date": F.col("ds"),
         "customer_id": draws.integer("customer_id", *CUSTOMER_IDS),
         "customer_name": F.concat_ws(" ", draws.pick("given", _GIVEN_NAMES), draws.pick("family", _FAMILY_NAMES)),
         "region": draws.pick("region", REGIONS),
-        "category": F.get(categories, shelf),
-        "product": draws.pick("product", F.get(shelves, shelf)),
         "quantity": draws.integer("quantity", *QUANTITIES),
         "unit_price": (draws.integer("unit_price", *PRICE_CENTS).cast(PRICE) / 100).cast(PRICE),
         "discount": draws.pick("discount", DISCOUNTS),
     }
-    return _numbered_lines(volumes).withColumns({name: values[name].cast("string") for name in FIELDS})
+    lines = _with_products(_numbered_lines(volumes), catalog, draws)
+    return lines.withColumns({name: value.cast("string") for name, value in values.items()})
+
+
+def _with_products(lines: DataFrame, catalog: DataFrame, draws: Draws) -> DataFrame:
+    """Draw a category and then a product of it, by joining on their numbers in name order."""
+    products = materialize(number_rows(catalog.select("category", "product").dropna(), ["category", "product"]))
+    spans = products.groupBy("category").agg(F.min("position").alias("first"), F.count("*").alias("choices"))
+    shelves = materialize(number_rows(spans, ["first"]).select(F.col("position").alias("shelf"), "first", "choices"))
+    if not (n_shelves := shelves.count()):
+        raise ValueError("The generator needs a catalog with at least one product.")
+    shelved = lines.withColumn("shelf", draws.integer("category", 1, n_shelves))
+    shelved = shelved.join(broadcast_if_small(shelves), "shelf")
+    placed = shelved.withColumn("position", F.col("first") + draws.integer("product", 0, F.col("choices") - 1))
+    return placed.join(broadcast_if_small(products), "position").select(*lines.columns, "category", "product")
 
 
 def inject_defects(lines: DataFrame, seed: int = 0) -> DataFrame:
@@ -113,8 +115,8 @@ def shuffle_rows(lines: DataFrame, seed: int = 0) -> DataFrame:
     return lines.sortWithinPartitions("ds", F.xxhash64(_draws(seed).bits("place"), "copy"))
 
 
-def generate_messy_lines(volumes: DataFrame, catalog: Catalog = DEMO_CATALOG, seed: int = 0) -> DataFrame:
-    """Raw lines with defects and copies, in random order. No generated line is shuffled between tasks."""
+def generate_messy_lines(volumes: DataFrame, catalog: DataFrame | None = None, seed: int = 0) -> DataFrame:
+    """Raw lines with defects and copies, in random order. Only a huge catalog makes them move between tasks."""
     lines = inject_duplicates(inject_defects(generate_sales(volumes, catalog, seed), seed))
     return shuffle_rows(lines, seed).select("ds", *FIELDS)
 

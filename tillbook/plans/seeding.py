@@ -18,7 +18,7 @@ from tillbook.sources.tables import read_catalog, read_raw_lines
 from tillbook.sources.warehouse import Warehouse
 
 
-def land_generated_days(landing: Landing, volumes: DataFrame, catalog: generate.Catalog, seed: int = 0) -> None:
+def land_generated_days(landing: Landing, volumes: DataFrame, catalog: DataFrame | None, seed: int = 0) -> None:
     """Write a messy file for each ``ds`` of ``volumes``, replacing that day's earlier one."""
     landing.write(generate.generate_messy_lines(volumes, catalog, seed), grouped=True)
 
@@ -29,7 +29,7 @@ def generate_range(
     start: date,
     end: date,
     lines: int = generate.LINES_PER_DAY,
-    catalog: generate.Catalog = generate.DEMO_CATALOG,
+    catalog: DataFrame | None = None,
     seed: int = 0,
 ) -> None:
     """Write ``lines`` made-up lines per day, and their copies, into a landing folder; nothing if reversed."""
@@ -49,8 +49,8 @@ def seed_date_range(spark: SparkSession, data_dir: str, location: str | None = N
     calendar = span.select(date_range(F.col("first"), F.col("last")).alias("ds"))
     volumes = calendar.join(real_days, "ds", "left").fillna(generate.LINES_PER_DAY, ["lines"])
     landing = Warehouse(spark, location).landing
-    land_generated_days(landing, volumes, generate.catalog_from_table(read_catalog(spark, data_dir)))
-    return landing.read().lines.select("ds", *FIELDS)
+    land_generated_days(landing, volumes, read_catalog(spark, data_dir))
+    return landing.read(distinct_values(volumes, "ds")).lines.select("ds", *FIELDS)
 
 
 def seed_and_load_days(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def seed_and_load_days(spark: SparkSession, data_dir: str, location: str | None
     warehouse = Warehouse(spark, location)
     volumes = materialize(volumes_like(read_raw_lines(spark, data_dir)))
     days = distinct_values(volumes, "ds")
-    land_generated_days(warehouse.landing, volumes, generate.catalog_from_table(read_catalog(spark, data_dir)))
+    land_generated_days(warehouse.landing, volumes, read_catalog(spark, data_dir))
     run_days(warehouse, days)
 
     def revenue_in(rollup: DataFrame, name: str) -> DataFrame:
