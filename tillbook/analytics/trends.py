@@ -56,15 +56,17 @@ def category_growth(facts: DataFrame) -> DataFrame:
 
 
 def bridge_monthly_revenue(facts: DataFrame) -> DataFrame:
-    """Split each category's change in revenue since the month before into five causes, which add up to it exactly.
+    """Split each category's change in revenue since the month before into six causes, which add up to it exactly.
 
     A product sold in both months is first scaled to this month's units on last month's terms: that is its
     ``volume`` effect. What remains is due to ``price`` or to ``discount``. Others are ``new_products`` or
-    ``lost_products``. The first month, and lines that lack one of the values needed, are left out.
+    ``lost_products``. Lines without a product, a price or a positive quantity can't be split that way, and their change
+    is ``unattributed``. The first month has nothing to compare with and is left out.
     """
-    lines = facts.dropna(subset=["category", "product", "unit_price", "revenue"]).where(F.col("quantity") > 0)
+    lines = facts.dropna(subset=["category", "revenue"])
+    product = F.when(F.col("unit_price").isNotNull() & (F.col("quantity") > 0), F.col("product")).alias("product")
     sold = materialize(
-        lines.groupBy("category", "product", month_of().alias("month")).agg(
+        lines.groupBy("category", product, month_of().alias("month")).agg(
             F.sum("quantity").alias("units"),
             money_total(F.col("quantity") * F.col("unit_price")).alias("gross"),
             money_total().alias("revenue"),
@@ -81,14 +83,17 @@ def bridge_monthly_revenue(facts: DataFrame) -> DataFrame:
         return ((cents - cents % F.col("previous_units")) / F.col("previous_units") / 100).cast(MONEY_TOTAL)
 
     revenue, previous = F.col("revenue"), F.col("previous_revenue")
+    # Null products never meet in the join, so their rows hold one month's revenue each.
+    is_known = F.col("product").isNotNull()
     price = F.col("gross") - at_this_volume("previous_gross")
     amounts = {
         "previous_revenue": previous,
         "volume": at_this_volume("previous_revenue") - previous,
         "price": price,
         "discount": revenue - at_this_volume("previous_revenue") - price,
-        "new_products": F.when(previous.isNull(), revenue),
-        "lost_products": F.when(revenue.isNull(), -previous),
+        "new_products": F.when(is_known & previous.isNull(), revenue),
+        "lost_products": F.when(is_known & revenue.isNull(), -previous),
+        "unattributed": F.when(~is_known, F.coalesce(revenue, -previous)),
         "revenue": revenue,
     }
     return (
