@@ -1,15 +1,15 @@
 """A reproducible random sample of stored lines, for checking by hand."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.hashing import row_hash
-from tillbook.operators.joins import join_back
+from tillbook.functions.hashing import fingerprint
+from tillbook.operators.joins import broadcast_if_small, join_back
 from tillbook.operators.ranking import number_rows
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.session import task_count
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import LoopTable, materialize
 from tillbook.sources.tables import read_facts
 
 STRATUM = ("month", "region")
@@ -23,7 +23,8 @@ def draw_stratified_sample(facts: DataFrame, seed: int = 0, margin: float = 7.0)
 
     Every line gets a ticket hashed from its values, and a stratum's lowest tickets are drawn. Only a shortlist is
     ranked: the tickets below a limit that lets through ``margin`` standard deviations more than are needed. Should
-    a shortlist still fall short, the limit is raised, which changes the work but never the sample.
+    a shortlist still fall short, the limit is raised, which changes the work but never the sample. Copies are counted
+    on digests, and whole rows are shuffled only if they are shortlisted.
     """
     size, draws = F.col("size"), F.col("draws")
     strata = materialize(
@@ -31,17 +32,28 @@ def draw_stratified_sample(facts: DataFrame, seed: int = 0, margin: float = 7.0)
         .agg(F.count("*").alias("size"))
         .withColumn("draws", F.least(F.greatest(F.ceil(size / LINES_PER_DRAW), F.lit(MIN_DRAWS)), size))
     )
-    ticket = F.shiftrightunsigned(row_hash(*SALE_COLUMNS, "copy", seed=seed), 1)
-    tickets = join_back(_number_copies(facts).withColumns({"month": month_of(), "ticket": ticket}), strata, STRATUM)
+    lines = facts.select(*SALE_COLUMNS, month_of().alias("month"), fingerprint(*SALE_COLUMNS).alias("sale"))
+
+    def ticket(copy: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "sale", copy.cast("bigint")), 1)
+
+    tickets = join_back(_number_copies(lines).withColumn("ticket", ticket(F.col("copy"))), strata, STRATUM)
+    attempts = LoopTable()
     while True:
         limit = (draws + margin * (F.sqrt(draws) + 3)) / size * 2.0**63
-        shortlist = materialize(tickets.where(F.col("ticket") <= limit))
+        shortlist = attempts.advance(tickets.where(F.col("ticket") <= limit))
         listed = join_back(strata, shortlist.groupBy(*STRATUM).count(), STRATUM, "left")
         if listed.where(F.coalesce("count", F.lit(0)) < draws).isEmpty():
             break
         margin = 4 * margin + 1
-    ranked = number_rows(shortlist, ["ticket"], STRATUM)
-    return ranked.where(F.col("position") <= draws).select(*SALE_COLUMNS, (size / draws).alias("weight"))
+    drawn = materialize(number_rows(shortlist, ["ticket"], STRATUM).where(F.col("position") <= draws))
+
+    # A line finds itself by its first copy's ticket. Only those drawn as a later copy alone must be looked up.
+    is_shortlisted = ticket(F.lit(1)) <= limit
+    later_copies = broadcast_if_small(materialize(drawn.where(~is_shortlisted).select("sale")))
+    found = join_back(lines, strata, STRATUM).where(is_shortlisted).select("sale", *SALE_COLUMNS)
+    found = found.unionByName(lines.join(later_copies, "sale", "left_semi").select("sale", *SALE_COLUMNS)).distinct()
+    return drawn.select("sale", (size / draws).alias("weight")).join(found, "sale").select(*SALE_COLUMNS, "weight")
 
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -49,15 +61,15 @@ def stratified_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -
     return draw_stratified_sample(read_facts(spark, data_dir), seed)
 
 
-def _number_copies(facts: DataFrame) -> DataFrame:
-    """The lines with a ``copy`` number that tells identical ones apart. A huge set of copies is split into blocks."""
+def _number_copies(lines: DataFrame) -> DataFrame:
+    """The digests with a ``copy`` number that tells equal ones apart. A huge set of copies is split into blocks."""
     copies = F.col("copies")
-    counted = facts.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+    counted = lines.groupBy(*STRATUM, "sale").agg(F.count("*").alias("copies"))
     few = counted.where(copies <= _COPIES_PER_BLOCK).withColumn("first", F.lit(1).cast("bigint"))
     many = (
         counted.where(copies > _COPIES_PER_BLOCK)
         .withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_BLOCK))))
-        .repartition(task_count(facts.sparkSession), "first", *SALE_COLUMNS)
+        .repartition(task_count(lines.sparkSession), "first", *STRATUM, "sale")
     )
     numbers = F.sequence("first", F.least(F.col("first") + (_COPIES_PER_BLOCK - 1), copies))
-    return few.unionByName(many).select(*SALE_COLUMNS, F.explode(numbers).alias("copy"))
+    return few.unionByName(many).select(*STRATUM, "sale", F.explode(numbers).alias("copy"))
