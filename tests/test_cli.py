@@ -48,3 +48,20 @@ def test_a_job_takes_a_range_and_a_refresh_takes_a_time(spark, tillbook, tmp_pat
     assert warehouse.daily.partitions() == {june(2)}
     assert tillbook("refresh", warehouse.location, "--since", "2020-01-01T12:00")[0] == 0
     assert warehouse.daily.partitions() == warehouse.totals.partitions() == {june(2), june(9)}
+
+
+def test_a_job_fails_if_its_day_loads_nothing(tillbook, tmp_path):
+    add_file(tmp_path, "raw_order_lines", [line(1), line(2, quantity="0")])
+    add_file(tmp_path, "fact_sales", [fact(2)])
+    assert tillbook("job", "daily_sales_run", tmp_path, "--day", "2026-06-01")[0] == 0
+    assert tillbook("job", "daily_sales_run", tmp_path, "--day", "2026-06-02")[0] == 1
+
+
+def test_catching_up_from_another_folder_runs_all_days_before_it_fails(tillbook, tmp_path):
+    shop, inbox = tmp_path / "shop", tmp_path / "inbox"
+    tillbook("seed", inbox, "2026-06-02")
+    (inbox / "sales_2026-06-01.csv").write_text("")
+    status, printed = tillbook("catch-up", shop, "--landing", inbox)
+    assert (status, [row.split("\t")[1] for row in printed.splitlines()]) == (1, ["broken", "ok"])
+    assert tillbook("catch-up", shop, "--landing", inbox) == (0, "")
+    assert tillbook("compact", shop)[1].startswith("2026-06-02")

@@ -13,17 +13,17 @@ from tillbook.errors import DataQualityError
 from tillbook.functions.dates import days_from
 from tillbook.jobs import all_jobs
 from tillbook.operators.generate import LINES_PER_DAY
-from tillbook.plans import daily, repairs, reports, rollups, seeding
-from tillbook.plans.loading import OK, DayLoad
+from tillbook.plans import compaction, daily, publishing, repairs, reports, rollups, seeding
+from tillbook.plans.outcomes import OK, DayLoad, latest_outcomes, utc_now
 from tillbook.session import build_session
+from tillbook.sources.database import Database
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.landing import load_new_days
 
 log = logging.getLogger(__name__)
 
 # Database credentials are read from these variables, to keep them off the command line.
 _CREDENTIALS = {"user": "TILLBOOK_DB_USER", "password": "TILLBOOK_DB_PASSWORD"}
-_JOB_OPTIONS = ("location", "url", "files_per_batch", "day", "start", "end")
+_JOB_OPTIONS = ("location", "url", "files_per_batch", "day", "start", "end", "date_patterns")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -45,7 +45,7 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, args.warehouse, args.multi_line)
+    warehouse = Warehouse(spark, args.warehouse, args.multi_line, args.landing)
     end = args.end or args.start
     if args.generate:
         seeding.generate_range(spark, warehouse.landing.path, args.start, end, args.generate)
@@ -53,7 +53,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
-    return _print_outcomes(load_new_days(Warehouse(spark, args.warehouse, args.multi_line)))
+    return _print_outcomes(daily.load_new_days(Warehouse(spark, args.warehouse, args.multi_line, args.landing)))
 
 
 def _print_outcomes(loads: Sequence[DayLoad]) -> int:
@@ -79,14 +79,33 @@ def _add_flag(spark: SparkSession, args: argparse.Namespace) -> None:
     print(len(repairs.add_high_value_flag(Warehouse(spark, args.warehouse))), "days rewritten")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    for day in compaction.compact_facts(Warehouse(spark, args.warehouse), args.target_mb * 2**20):
+        print(day.order_date, *day.before, *day.after, sep="\t")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
+    facts = Warehouse(spark, args.warehouse).read_fact()
+    published = publishing.publish_warehouse(Database(spark, args.url, _credentials()), facts)
+    print(len(published.replaced), "days replaced")
+    return int(any(published.kept_out.values()))
+
+
+def _credentials() -> dict[str, str]:
+    return {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    reports.write_standard_report(warehouse, warehouse.daily.read(), warehouse.facts.read())
+    reports.refresh_standard_report(warehouse)
     print(warehouse.reports.path)
 
 
 def _adhoc(spark: SparkSession, args: argparse.Namespace) -> None:
-    sections = reports.adhoc_report(spark, Warehouse(spark, args.warehouse).create_tables().location)
+    if args.warehouse.startswith("jdbc:"):
+        sections = publishing.adhoc_report_from(Database(spark, args.warehouse, _credentials()))
+    else:
+        sections = reports.adhoc_report(spark, Warehouse(spark, args.warehouse).create_tables().location)
     if sections.isEmpty():
         print("The warehouse is empty; run a day first.")
     else:
@@ -104,8 +123,14 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
     if args.url:
-        options["properties"] = {key: os.environ[name] for key, name in _CREDENTIALS.items() if name in os.environ}
+        options["properties"] = _credentials()
+    warehouse, started = Warehouse(spark, args.location), utc_now()
+    # A trial run gets its scratch warehouse here, so that its days' outcomes can be read afterwards.
+    if "location" in accepted and job is not reports.sql_region_revenue:
+        options["location"] = warehouse.location
     _deliver(job(spark, args.data, **options), args)
+    for load in latest_outcomes(warehouse, since=started):
+        load.raise_for_status()
 
 
 def _list_jobs() -> int:
@@ -152,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
 
     catch_up = command("catch-up", _catch_up, "run the days whose files have landed since the last call", "warehouse")
     for subparser in (run, catch_up):
+        subparser.add_argument("--landing", help="the folder that day files arrive in; by default <warehouse>/landing")
         subparser.add_argument(
             "--split-files",
             dest="multi_line",
@@ -167,8 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     clear.add_argument("day", type=date.fromisoformat)
 
     command("add-flag", _add_flag, "fill is_high_value on the days stored without it", "warehouse")
+    compact = command("compact", _compact, "merge small fact files, and print each day's before and after", "warehouse")
+    compact.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES // 2**20, help="the file size")
+    command("publish", _publish, "bring a SQL database up to date with the facts and rollups", "warehouse", "url")
     command("report", _report, "rewrite the four chart datasets", "warehouse")
-    add_output(command("adhoc", _adhoc, "show top products, total revenue and the daily trend", "warehouse"))
+    add_output(command("adhoc", _adhoc, "show top products, revenue and trend; also takes a JDBC address", "warehouse"))
 
     sql = command("sql", _sql, "run SQL against the warehouse's tables", "warehouse", "text")
     sql.add_argument("--database", help="the catalog database to name the tables in")
@@ -181,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--warehouse", dest="location", help="where the job keeps its tables; without it, nothing is kept")
     job.add_argument("--url", help="JDBC address, for the database jobs")
     job.add_argument("--files-per-batch", type=int, help="for the streaming jobs")
+    job.add_argument("--date-patterns", nargs="+", help="further date formats, for repairing refused days")
     for option in ("--day", "--start", "--end"):
         job.add_argument(option, type=date.fromisoformat, help="for the jobs that run one day or a range")
     add_output(job)

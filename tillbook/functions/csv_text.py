@@ -30,6 +30,11 @@ def has_open_quote(record: Column) -> Column:
     return ~record.rlike(_CLOSED_RECORD)
 
 
+def complete_fields(record: Column) -> Column:
+    """How many fields a record has, not counting one that it leaves inside quotes."""
+    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD))
+
+
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)

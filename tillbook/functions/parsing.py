@@ -57,6 +57,12 @@ def as_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), F.substring(text, 1, 10).try_cast("date"))
 
 
+def as_date_in(text: Column, pattern: str) -> Column:
+    """A real day of the years 1 to 9999, written exactly as the datetime ``pattern`` would write it."""
+    day = F.try_to_date(text, pattern)
+    return F.when((F.date_format(day, pattern) == text) & F.year(day).between(1, 9999), day)
+
+
 def as_month_first_date(text: Column) -> Column:
     """A real day written ``MM/DD/YYYY``."""
     return F.when(text.rlike(_MONTH_FIRST_DATE), as_date(F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")))

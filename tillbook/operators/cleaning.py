@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.hashing import fingerprint
-from tillbook.functions.parsing import MISSING_TOKENS, as_date, as_id, as_number, present
+from tillbook.functions.parsing import MISSING_TOKENS, as_date, as_date_in, as_id, as_number, present
 from tillbook.operators.evaluation import compute_once
 from tillbook.schemas import CLEAN_LINES, DISCOUNT, FIELDS, NUMERIC_FIELDS, PRICE, REVENUE, UNKNOWN_REGION
 
@@ -91,10 +91,10 @@ def net_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumn("revenue", money.line_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount")))
 
 
-def normalize_date(lines: DataFrame, pattern: str | None = None) -> DataFrame:
-    """Read ``order_date`` as a day, or null. A sender with another format needs its datetime ``pattern``."""
+def normalize_date(lines: DataFrame, patterns: Sequence[str] = ()) -> DataFrame:
+    """Read ``order_date`` as an ISO day, or else by the first of some further datetime ``patterns``, or as null."""
     text = F.col("order_date")
-    return compute_once(lines, {"order_date": F.try_to_date(text, pattern) if pattern else as_date(text)})
+    return compute_once(lines, {"order_date": F.coalesce(as_date(text), *[as_date_in(text, p) for p in patterns])})
 
 
 def normalize_customer(lines: DataFrame) -> DataFrame:
@@ -102,13 +102,13 @@ def normalize_customer(lines: DataFrame) -> DataFrame:
     return lines.withColumn("customer_id", as_id(F.col("customer_id")))
 
 
-def repair_lines(parsed: DataFrame) -> DataFrame:
+def repair_lines(parsed: DataFrame, date_patterns: Sequence[str] = ()) -> DataFrame:
     """Parsed lines in clean form. Lines that only now are equal are different sales and both stay."""
     return (
         parsed.transform(fill_region)
         .transform(default_discount)
         .transform(net_revenue)
-        .transform(normalize_date)
+        .transform(normalize_date, date_patterns)
         .transform(normalize_customer)
     )
 

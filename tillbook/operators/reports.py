@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import format_money, money_total, total
-from tillbook.operators.ranking import number_rows
 from tillbook.operators.rollups import measures
 from tillbook.schemas import CHART_POINTS, MONEY_TOTAL
 
@@ -84,8 +83,9 @@ def chart_points(daily: DataFrame, facts: DataFrame) -> DataFrame:
         points("category", _revenue_per(daily, "category"), "category", "revenue", F.col("revenue")),
         points("top_products", top_products_by_quantity(facts), "product", "units", -F.col("units")),
     ]
-    numbered = number_rows(reduce(DataFrame.union, charts), ["rank", "label"], within=["chart"])
-    return numbered.withColumn("position", F.col("position").cast("int")).select(*CHART_POINTS.names)
+    # A chart has one point per calendar day, region or category.
+    position = F.row_number().over(Window.partitionBy("chart").orderBy("rank", "label"))
+    return reduce(DataFrame.union, charts).withColumn("position", position).select(*CHART_POINTS.names)
 
 
 def analyst_sections(daily: DataFrame, facts: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import among, day_literal, days_from
-from tillbook.functions.hashing import row_hash
 from tillbook.operators import cleaning
-from tillbook.operators.quality import FileCheck
+from tillbook.operators.quality import Checksum, FileCheck, day_checksums
 from tillbook.operators.rollups import measures
 from tillbook.plans import loading
+from tillbook.plans.outcomes import REFUSED, DayLoad, record_outcomes
 from tillbook.plans.rollups import refresh_rollups
-from tillbook.schemas import DATE, LONG, MEASURES, SALE_COLUMNS, TEXT, schema_of
+from tillbook.schemas import DATE, LONG, MEASURES, TEXT, schema_of
 from tillbook.sources.scratch import local_frame
 from tillbook.sources.tables import read_raw_lines
 from tillbook.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ class ResumedDay:
 
 def backfill(
     warehouse: Warehouse, raw: DataFrame, start: date | None = None, end: date | None = None
-) -> list[loading.DayLoad]:
+) -> list[DayLoad]:
     """Reload every day from ``start`` to ``end``, which default to the first and the last file.
 
     All days share one scan and one write per table, but each has its own outcome. A reversed range does nothing.
@@ -51,7 +51,7 @@ def backfill(
     if not (start and end) or start > end:
         return []
     loads = loading.load_and_refresh(warehouse, cleaning.clean_sales(raw), checks)
-    return loading.with_days_without_file(loads, days_from(start, end))
+    return record_outcomes(warehouse, loading.with_days_without_file(loads, days_from(start, end)))
 
 
 def resume_backfill(warehouse: Warehouse, raw: DataFrame) -> list[ResumedDay]:
@@ -61,9 +61,9 @@ def resume_backfill(warehouse: Warehouse, raw: DataFrame) -> list[ResumedDay]:
     """
     checks = loading.check_raw_files(raw)
     days = [check.ds for check in checks]
-    stored = _checksums(warehouse.facts.read(days))
+    stored = day_checksums(warehouse.facts.read(days))
     comparable = [check.ds for check in checks if check.ds in stored and not check.refused]
-    expected = _checksums(cleaning.loadable_lines(cleaning.clean_sales(raw.where(among("ds", comparable)))))
+    expected = day_checksums(cleaning.loadable_lines(cleaning.clean_sales(raw.where(among("ds", comparable)))))
     states = {check.ds: _state(check, stored.get(check.ds), expected.get(check.ds)) for check in checks}
     outdated = [check for check in checks if states[check.ds] in (MISSING, STALE)]
     loading.replace_fact_days(warehouse, cleaning.clean_sales(raw), outdated)
@@ -101,22 +101,9 @@ def resume_interrupted_backfill(spark: SparkSession, data_dir: str, location: st
     return local_frame(spark, map(astuple, days), schema_of(ds=DATE, state=TEXT, rows_before=LONG, rows_after=LONG))
 
 
-@dataclass(frozen=True)
-class _Checksum:
-    rows: int
-    hash_sum: int
-
-
-def _checksums(facts: DataFrame) -> dict[date, _Checksum]:
-    """A checksum of each day's rows that ignores their order, so comparing days shuffles no rows."""
-    hashes = row_hash(*SALE_COLUMNS).cast("decimal(20,0)")
-    per_day = facts.groupBy("order_date").agg(F.count("*"), F.sum(hashes)).collect()
-    return {day: _Checksum(rows, int(hash_sum)) for day, rows, hash_sum in per_day}
-
-
-def _state(check: FileCheck, stored: _Checksum | None, expected: _Checksum | None) -> str:
+def _state(check: FileCheck, stored: Checksum | None, expected: Checksum | None) -> str:
     if check.refused:
-        return loading.REFUSED
+        return REFUSED
     if stored is None:
         return MISSING if check.loadable else COMPLETE
     return COMPLETE if stored == expected else STALE

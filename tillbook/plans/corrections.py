@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.hashing import fingerprint
 from tillbook.functions.money import money_total
 from tillbook.operators import cleaning
 from tillbook.operators.joins import join_back
 from tillbook.operators.quality import count_defects, file_checks
-from tillbook.operators.ranking import top_per_group
+from tillbook.operators.ranking import number_rows, top_per_group
 from tillbook.operators.rollups import total_daily_sales
-from tillbook.plans.loading import DayLoad, load_and_refresh, open_with_history
+from tillbook.plans.loading import load_and_refresh, open_with_history
+from tillbook.plans.outcomes import DayLoad, record_outcomes
 from tillbook.plans.rollups import refresh_rollups
 from tillbook.schemas import REJECTED_LINES, SALE_COLUMNS
 from tillbook.session import cached
@@ -39,14 +41,16 @@ def apply_deliveries(warehouse: Warehouse, raw: DataFrame, resent: DataFrame) ->
     winners = top_per_group(defects, [refused, F.desc_nulls_last("delivered_at")], ["ds"], 1)
     # There is one winner per calendar day.
     lines = join_back(versions, F.broadcast(winners.select(*DELIVERY)), DELIVERY, "left_semi")
-    return load_and_refresh(warehouse, cleaning.clean_sales(lines), file_checks(winners), together=False)
+    loads = load_and_refresh(warehouse, cleaning.clean_sales(lines), file_checks(winners), together=False)
+    return record_outcomes(warehouse, loads)
 
 
 def merge_lines(warehouse: Warehouse, raw: DataFrame) -> list[date]:
     """File each valid line under its own order date, once, whichever files it comes in. Returns the days touched.
 
     Merged rows keep a digest of their raw line and the earliest file it was seen in, so files can be merged in
-    any order, or again. A row that an ordinary load stored gives way to a merged line with the same values.
+    any order, or again. Each line merged for the first time takes the place of one row, and only one, that an
+    ordinary load stored with the same values.
     Valid lines that are undated or don't fit are set aside in ``unmergeable_lines``.
     """
     warehouse.create_tables()
@@ -103,8 +107,18 @@ def _merged_with(stored: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("line_key", *SALE_COLUMNS)
         .agg(F.min("first_ds").alias("first_ds"), F.min("loaded_at").alias("loaded_at"))
     )
-    unkeyed = join_back(stored.where(~has_key), lines.select(*SALE_COLUMNS), SALE_COLUMNS, "left_anti")
-    return keyed.unionByName(unkeyed.select(*keyed.columns))
+    new_lines = lines.join(stored.select("line_key"), "line_key", "left_anti")
+    return keyed.unionByName(_without_one_each(stored.where(~has_key), new_lines).select(*keyed.columns))
+
+
+def _without_one_each(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored rows, less one with the same values for each line; the earliest loaded go first."""
+    sale = fingerprint(*SALE_COLUMNS).alias("sale")
+    claims = materialize(lines.groupBy(sale).agg(F.count("*").alias("claims")))
+    marked = join_back(stored.select("*", sale), claims, ["sale"], "left")
+    contested = number_rows(marked.where(F.col("claims").isNotNull()), ["loaded_at"], within=["sale"])
+    surplus = contested.where(F.col("position") > F.col("claims")).drop("position")
+    return marked.where(F.isnull("claims")).unionByName(surplus)
 
 
 def _set_aside_unstorable(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The daily run: landed CSV file, staged clean lines, facts, rollups, gate, report."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,9 @@ from tillbook.functions.dates import among
 from tillbook.operators.quality import FileCheck, count_defects, file_checks
 from tillbook.operators.rollups import measures
 from tillbook.plans.intake import stage_lines
-from tillbook.plans.loading import OK, DayLoad, load_and_refresh, open_with_history, with_days_without_file
-from tillbook.plans.reports import write_standard_report
+from tillbook.plans.loading import load_and_refresh, open_with_history, with_days_without_file
+from tillbook.plans.outcomes import OK, DayLoad, latest_outcomes, record_outcomes
+from tillbook.plans.reports import refresh_standard_report
 from tillbook.schemas import DAILY_ROLLUP
 from tillbook.sources.tables import read_raw_lines
 from tillbook.sources.warehouse import Warehouse
@@ -21,7 +23,7 @@ def run_days(warehouse: Warehouse, days: Sequence[date]) -> list[DayLoad]:
     """Take the landed files of these days through the whole flow, all days in the same Spark jobs.
 
     Each day passes or fails by itself. The report is rewritten only if a day passed every check; a day that
-    loaded nothing is still cleared from all three tables first.
+    loaded nothing is still cleared from all three tables first. A broken or refused day stays as it was.
     """
     if not days:
         return []
@@ -29,11 +31,24 @@ def run_days(warehouse: Warehouse, days: Sequence[date]) -> list[DayLoad]:
     staged = stage_lines(warehouse, landed.lines, landed.readable)
     found = {check.ds: check for check in file_checks(count_defects(staged))}
     checks = [found.get(day, FileCheck(day)) for day in landed.readable]
-    checks += [FileCheck(day, bad_header=True) for day in landed.bad_header]
+    checks += [FileCheck(day, broken=reason) for day, reason in landed.broken.items()]
     loads = load_and_refresh(warehouse, staged, checks, staged=True)
     if any(load.status == OK for load in loads):
-        write_standard_report(warehouse, warehouse.daily.read(), warehouse.facts.read())
-    return with_days_without_file(loads, days)
+        refresh_standard_report(warehouse)
+    came_in = landed.deliveries
+    loads = [replace(load, landed_at=came_in[load.ds].landed_at, files=len(came_in[load.ds].names)) for load in loads]
+    return record_outcomes(warehouse, with_days_without_file(loads, days))
+
+
+def load_new_days(warehouse: Warehouse) -> list[DayLoad]:
+    """Run the days whose latest delivery hasn't been run yet, and return their outcomes.
+
+    Outcomes are stored last, so days that a stop interrupted are run again. A file that is overwritten, or a part that
+    is added to a delivery, makes it a new one.
+    """
+    handled = {load.ds: (load.landed_at, load.files) for load in latest_outcomes(warehouse, landed_only=True)}
+    offered = {day: (latest.landed_at, len(latest.names)) for day, latest in warehouse.landing.deliveries().items()}
+    return run_days(warehouse, [day for day in offered if offered[day] != handled.get(day)])
 
 
 def run_day(warehouse: Warehouse, day: date) -> DayLoad:
@@ -46,7 +61,8 @@ def daily_sales_run(
 ) -> DataFrame:
     """Take one day's raw lines, by default the earliest, through the whole flow from CSV file to report.
 
-    Returns the orders, units and revenue of every stored date, and the run day's rows in both rollups.
+    Returns the orders, units and revenue of every stored date, and the run day's rows in both rollups. The day's
+    outcome is stored in ``day_outcomes``.
     """
     warehouse = open_with_history(spark, data_dir, location)
     raw = read_raw_lines(spark, data_dir)

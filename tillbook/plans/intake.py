@@ -44,8 +44,9 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str, location: str
 def export_raw_day_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the raw lines to the landing folder as CSV per day, and return what reads back from there."""
     landing = Warehouse(spark, location).landing
-    landing.write(read_raw_lines(spark, data_dir))
-    return landing.read().lines
+    raw = read_raw_lines(spark, data_dir)
+    landing.write(raw)
+    return landing.read(distinct_values(raw, "ds")).lines
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -2,15 +2,14 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.errors import ConstraintError, DataQualityError
 from tillbook.functions.dates import among
 from tillbook.operators import cleaning
-from tillbook.operators.quality import FileCheck, check_rows_loaded, count_defects, file_checks
+from tillbook.operators.quality import FileCheck, count_defects, file_checks
+from tillbook.plans.outcomes import BROKEN, EMPTY, NO_FILE, OK, REFUSED, ROLLUP_FAILED, DayLoad, record_outcomes
 from tillbook.plans.rollups import refresh_rollups
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.sources.tables import read_facts, read_raw_lines
@@ -18,30 +17,6 @@ from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-NO_FILE = "no_file"
-REFUSED = "refused"
-EMPTY = "empty"
-ROLLUP_FAILED = "rollup_failed"
-OK = "ok"
-
-
-@dataclass(frozen=True)
-class DayLoad:
-    """What became of one day: its status, the rows it loaded and the check of its file, if it had one."""
-
-    ds: date
-    status: str
-    rows: int = 0
-    file: FileCheck | None = None
-
-    def raise_for_status(self) -> None:
-        """Raise unless the day went through, for a scheduler that should show it as failed."""
-        if self.status in (NO_FILE, REFUSED):
-            raise DataQualityError(f"{self.ds} was not loaded: {self.file or 'it has no file'}")
-        check_rows_loaded(self.ds, self.rows)
-        if self.status == ROLLUP_FAILED:
-            raise ConstraintError(f"{self.ds} was loaded, but a line without a category blocks its rollups.")
-
 
 def check_raw_files(raw: DataFrame) -> list[FileCheck]:
     """Check the file of every ``ds`` before anything is written."""
@@ -98,7 +73,7 @@ def load_fact_table(spark: SparkSession, data_dir: str, location: str | None = N
     """Load each raw day into the fact table, replacing what that day held, and return the whole table."""
     warehouse = open_with_history(spark, data_dir, location)
     raw = read_raw_lines(spark, data_dir)
-    load_fact(warehouse, cleaning.clean_sales(raw), check_raw_files(raw))
+    record_outcomes(warehouse, load_fact(warehouse, cleaning.clean_sales(raw), check_raw_files(raw)))
     return warehouse.facts.read().select(*SALE_COLUMNS)
 
 
@@ -106,7 +81,7 @@ def _outcomes(checks: Sequence[FileCheck], rows: Mapping[date, int], failed_roll
     loads = []
     for check in checks:
         if check.refused:
-            status = REFUSED
+            status = BROKEN if check.broken else REFUSED
         elif check.ds not in rows:
             status = EMPTY
         else:

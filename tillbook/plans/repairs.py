@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.hashing import fingerprint
-from tillbook.operators.cleaning import flag_high_value
+from tillbook.operators.cleaning import flag_high_value, stamp_loaded_at
 from tillbook.operators.joins import join_back
+from tillbook.operators.rollups import measures
 from tillbook.plans.loading import open_with_history
 from tillbook.plans.rollups import refresh_rollups
-from tillbook.schemas import SALE_COLUMNS
+from tillbook.schemas import DAILY_KEY, SALE, SALE_COLUMNS, TEXT, TIMESTAMP, UNKNOWN_CATEGORY, UNKNOWN_REGION, schema_of
 from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import read_catalog
 from tillbook.sources.warehouse import Warehouse
 
+RESTATED_LINES = schema_of(SALE, old_region=TEXT, old_category=TEXT, restated_at=TIMESTAMP)
+
 _SALE_KEY = ("order_date", "sale")
 
 
@@ -52,6 +56,45 @@ def add_high_value_flag(warehouse: Warehouse) -> list[date]:
     return days
 
 
+def restate_categories(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
+    """Give listed products their catalog's category and fill null keys. Returns the changed rows, old and new.
+
+    They are added to ``restated_lines`` before the facts change, so a rerun after a failure may list a row twice.
+    """
+    listed = materialize(catalog.groupBy("product").agg(F.min("category").alias("listed_category")).dropna())
+
+    def restated(facts: DataFrame) -> DataFrame:
+        return facts.join(listed, "product", "left").withColumns(
+            {
+                "old_region": F.col("region"),
+                "old_category": F.col("category"),
+                "region": F.coalesce("region", F.lit(UNKNOWN_REGION)),
+                "category": F.coalesce("listed_category", "category", F.lit(UNKNOWN_CATEGORY)),
+            }
+        )
+
+    differs = F.isnull("old_region") | ~F.col("category").eqNullSafe(F.col("old_category"))
+    stamped = stamp_loaded_at(restated(warehouse.facts.read()).where(differs))
+    changed = materialize(stamped.withColumnRenamed("loaded_at", "restated_at").select(*RESTATED_LINES.names))
+    if days := distinct_values(changed, "order_date"):
+        changed.write.parquet(warehouse.path("restated_lines"), mode="append")
+        warehouse.facts.write(restated(warehouse.facts.read(days)))
+        refresh_rollups(warehouse, days)
+    return changed
+
+
+def restate_fact_categories(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Correct stored categories from the catalog and fill missing keys, so that blocked days return to the reports.
+
+    Returns the orders, units and revenue per date, region and category, and how many of those rows were ``restated``.
+    """
+    warehouse = open_with_history(spark, data_dir, location)
+    changed = restate_categories(warehouse, read_catalog(spark, data_dir))
+    restated = changed.groupBy(*DAILY_KEY).agg(F.count("*").alias("restated"))
+    groups = warehouse.facts.read().groupBy(*DAILY_KEY).agg(*measures())
+    return groups.join(restated, list(DAILY_KEY), "left").fillna(0, ["restated"])
+
+
 def remove_double_loads(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Remove the rows that reruns inserted again, and return the whole fact table."""
     warehouse = open_with_history(spark, data_dir, location)

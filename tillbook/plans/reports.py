@@ -10,8 +10,9 @@ from tillbook.operators import reports
 from tillbook.operators.quality import check_not_empty
 from tillbook.operators.rollups import agg_daily_sales, fully_keyed_days
 from tillbook.plans.loading import open_with_history
+from tillbook.plans.rollups import refresh_product_units
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import is_stored, read_facts, read_table
+from tillbook.sources.tables import is_stored, read_facts, read_table, table_path
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,11 @@ def write_standard_report(warehouse: Warehouse, daily: DataFrame, facts: DataFra
     warehouse.reports.replace(reports.chart_points(daily, facts), reports.CHARTS)
 
 
+def refresh_standard_report(warehouse: Warehouse) -> None:
+    """Write the report from the warehouse's rollups, reading only the facts that changed since the last one."""
+    write_standard_report(warehouse, warehouse.daily.read(), refresh_product_units(warehouse))
+
+
 def standard_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write and return the chart data: revenue by date, region and category, and the top products by units.
 
@@ -75,8 +81,15 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, count: int = rep
 
 
 def sql_region_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Open the warehouse to SQL by table name, and ask it for the revenue per region."""
-    return open_with_history(spark, data_dir, location).sql(REVENUE_PER_REGION)
+    """Open the warehouse to SQL by table name, and ask it for the revenue per region.
+
+    The facts are queried where they lie. Only a kept ``location`` takes over the days it lacks, as in other jobs.
+    """
+    if location:
+        return open_with_history(spark, data_dir, location).sql(REVENUE_PER_REGION)
+    if is_stored(spark, data_dir, "fact_sales"):
+        return Warehouse(spark, data_dir).sql(REVENUE_PER_REGION)
+    return Warehouse(spark).sql(REVENUE_PER_REGION, facts=table_path(spark, data_dir, "fact_sales"))
 
 
 def _daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keeping the rollups in step with the fact table, a whole day at a time.
 
 Parquet has no primary keys, so the keys are checked before each write. A date with a null in a key fails its
-refresh, keeps the rollup rows it had and is reported; other dates go ahead.
+refresh and is reported; other dates go ahead. It keeps the rollup rows it had, unless the whole table is rebuilt.
 """
 
 import logging
@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import among, month_of
+from tillbook.functions.money import total
 from tillbook.operators import rollups
-from tillbook.schemas import DAILY_KEY, MONTHLY_ROLLUP, TOTALS_KEY
+from tillbook.schemas import DAILY_KEY, DATE, MONTHLY_ROLLUP, PRODUCT_UNITS, TEXT, TOTALS_KEY, schema_of
 from tillbook.session import cached
 from tillbook.sources.partitioned import PartitionedTable, distinct_values
+from tillbook.sources.scratch import local_frame
 from tillbook.sources.tables import read_facts
 from tillbook.sources.warehouse import Warehouse
 
@@ -85,6 +87,24 @@ def refresh_monthly_rollup(
     return table
 
 
+def refresh_product_units(warehouse: Warehouse) -> DataFrame:
+    """The ``quantity`` per date and product, after recomputing the days whose fact files have changed.
+
+    Each row names the version of the day that it came from, so no job that changes facts has to know of this table.
+    """
+    table = warehouse.table("daily_product_sales", PRODUCT_UNITS, "month")
+    current = warehouse.facts.versions()
+    stored = dict(table.read().select("order_date", "version").distinct().collect())
+    if changed := {day for day in current.keys() | stored.keys() if current.get(day) != stored.get(day)}:
+        months = {day.replace(day=1) for day in changed}
+        versions = local_frame(warehouse.spark, current.items(), schema_of(order_date=DATE, version=TEXT))
+        units = warehouse.facts.read(changed).groupBy("order_date", "product").agg(total("quantity").alias("quantity"))
+        # There is one version per calendar day.
+        fresh = units.join(F.broadcast(versions), "order_date").withColumn("month", month_of())
+        table.replace(table.read(months).where(~among("order_date", changed)).unionByName(fresh), months)
+    return table.read()
+
+
 def rebuild_daily_rollup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the rollup by date, region and category from the whole fact table, and return it."""
     warehouse = Warehouse(spark, location)
@@ -121,5 +141,5 @@ def _store(
     if failed:
         log.warning("%s was not refreshed for dates with a null key: %s", table.name, ", ".join(map(str, failed)))
     table.write(groups.where(~among("order_date", {*failed, *held_back})))
-    table.clear((table.partitions() if days is None else set(days)) - rows.keys())
+    table.clear(table.partitions() - (rows.keys() - failed) if days is None else set(days) - rows.keys())
     return Refresh(rows, failed)

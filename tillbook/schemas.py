@@ -50,8 +50,9 @@ FIELDS = (
 )
 NUMERIC_FIELDS = ("quantity", "unit_price", "discount")
 
-# The region of a line that came without one.
+# The region of a line that came without one, and the category that restating gives a stored line without one.
 UNKNOWN_REGION = "Unknown"
+UNKNOWN_CATEGORY = "Unknown"
 
 RAW_FIELDS = schema_of(**dict.fromkeys(FIELDS, TEXT))
 RAW_LINES = schema_of(RAW_FIELDS, ds=DATE)
@@ -86,4 +87,5 @@ DAILY_ROLLUP = schema_of(schema_of(order_date=DATE, region=TEXT, category=TEXT),
 TOTALS_KEY = ("order_date", "region")
 REGION_TOTALS = schema_of(schema_of(order_date=DATE, region=TEXT), MEASURES)
 MONTHLY_ROLLUP = schema_of(schema_of(month=DATE, region=TEXT, category=TEXT), MEASURES, days=LONG)
+PRODUCT_UNITS = schema_of(order_date=DATE, product=TEXT, quantity=LONG, version=TEXT, month=DATE)
 CHART_POINTS = schema_of(chart=TEXT, position=INT, label=TEXT, value=MONEY_TOTAL)

@@ -1,0 +1,108 @@
+"""Finding broken CSV files, which Spark's reader would load in part without a word.
+
+A file is read as plain lines, by as many tasks as its size calls for. What a line does depends on whether it starts
+inside quotes, so both *effects* are worked out. Effects combine in order, first over a stretch of lines and then over
+a file's stretches, to whether the file ends inside quotes and how many fields its widest record has.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.functions.csv_text import complete_fields, has_open_quote, split_fields
+from tillbook.schemas import FIELDS
+
+EMPTY = "empty"
+OPEN_QUOTE = "open_quote"
+BAD_HEADER = "bad_header"
+LONG_RECORD = "long_record"
+LINE_BREAK = "line_break"
+
+_LINES_PER_STRETCH = 50_000
+
+
+@dataclass(frozen=True)
+class CsvShape:
+    """A file's header, and what its quotes and records look like. The default is that of a file without a line."""
+
+    header: tuple[str, ...] | None = None
+    ends_in_quotes: bool = False
+    widest_record: int = 0
+    has_line_breaks: bool = False
+
+    def defect(self, allow_line_breaks: bool = True) -> str | None:
+        """The first reason why the file can't be loaded, if there is one."""
+        if self.header is None:
+            return EMPTY
+        if self.ends_in_quotes:
+            return OPEN_QUOTE
+        if any(self.header.count(name) != 1 for name in FIELDS):
+            return BAD_HEADER
+        if self.widest_record > len(self.header):
+            return LONG_RECORD
+        return LINE_BREAK if self.has_line_breaks and not allow_line_breaks else None
+
+
+def csv_shapes(spark: SparkSession, paths: Sequence[str]) -> dict[str, CsvShape]:
+    """The shape of each file that has a line, by its URI. Only counts are shuffled, and a row per file is collected."""
+    if not paths:
+        return {}
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.regexp_replace("value", r"\r\z", "").alias("text"),
+    )
+    text = F.col("text")
+    # A line without quotes that no valid header is too short for changes nothing, inside quotes or out.
+    matters = text.contains('"') | (F.regexp_count(text, F.lit(",")) >= len(FIELDS))
+    outside, inside = _effect_of_line(text), _effect_of_line(F.concat(F.lit('"'), text))
+    effects = F.struct("place", outside.alias("outside"), inside.alias("inside"))
+    stretch = F.floor(F.col("place") / _LINES_PER_STRETCH).alias("stretch")
+    stretches = lines.select("*", F.when(matters, effects).alias("effects")).groupBy("file", "block", stretch).agg(
+        F.sort_array(F.collect_list("effects")).alias("effects"),
+        F.min_by(text, F.when(text != "", F.col("place"))).alias("first_line"),
+    )
+    place = F.struct("block", "stretch")
+    folded = F.struct(place.alias("place"), _fold(False).alias("outside"), _fold(True).alias("inside"))
+    files = stretches.groupBy("file").agg(
+        F.sort_array(F.collect_list(folded)).alias("effects"),
+        F.min_by("first_line", F.when(F.col("first_line").isNotNull(), place)).alias("first_line"),
+    )
+    found = files.where(F.col("first_line").isNotNull()).select("file", split_fields(F.col("first_line")), _fold(False))
+    return {
+        file: CsvShape(tuple(header), effect.quoted, effect.widest, effect.spans_lines)
+        for file, header, effect in found.collect()
+    }
+
+
+def _effect(quoted: Column, first: Column, widest: Column, rest: Column, spans_lines: Column) -> Column:
+    """``first`` counts the fields up to the first end of a record, or is null; ``rest`` those after the last."""
+    parts = {"quoted": quoted, "first": first, "widest": widest, "rest": rest, "spans_lines": spans_lines}
+    return F.struct(*[part.alias(name) for name, part in parts.items()])
+
+
+def _effect_of_line(text: Column) -> Column:
+    fields, yes, no, none = complete_fields(text), F.lit(True), F.lit(False), F.lit(0)
+    unfinished = _effect(yes, F.lit(None).cast("int"), none, fields, yes)
+    return F.when(has_open_quote(text), unfinished).otherwise(_effect(no, fields, fields, none, no))
+
+
+def _fold(starts_quoted: bool) -> Column:
+    """The effect of all of ``effects`` in turn."""
+
+    def then(before: Column, step: Column) -> Column:
+        after = F.when(before["quoted"], step["inside"]).otherwise(step["outside"])
+        ended = before["rest"] + after["first"]
+        return _effect(
+            after["quoted"],
+            F.coalesce(before["first"], ended),
+            F.greatest(before["widest"], after["widest"], ended),
+            F.when(ended.isNull(), before["rest"] + after["rest"]).otherwise(after["rest"]),
+            before["spans_lines"] | after["spans_lines"],
+        )
+
+    nothing = _effect(F.lit(starts_quoted), F.lit(None).cast("int"), F.lit(0), F.lit(0), F.lit(False))
+    return F.aggregate("effects", nothing, then)

@@ -1,5 +1,8 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+from datetime import datetime, timedelta
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import SparkSession
 
 from tillbook.session import java_class
@@ -61,18 +64,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 file that isn't empty, without a byte order mark."""
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, as a UTC time without a zone."""
+    system, location = _resolve(spark, path)
+    return datetime(1970, 1, 1) + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+
+
+def plain_path(uri: str) -> str:
+    """The path within its file system of a URI as Spark reports them."""
+    return unquote(urlsplit(uri).path)
+
+
+def path_within_system(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, as ``plain_path`` gives it."""
     system, location = _resolve(spark, path)
-    decoder = java_class(spark, "java.io.InputStreamReader")(system.open(location), "UTF-8")
-    reader = java_class(spark, "java.io.BufferedReader")(decoder)
-    try:
-        while (line := reader.readLine()) is not None:
-            if text := line.removeprefix("\ufeff"):
-                return text
-        return None
-    finally:
-        reader.close()
+    return system.makeQualified(location).toUri().getPath()
 
 
 def _resolve(spark: SparkSession, path: str):

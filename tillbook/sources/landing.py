@@ -1,28 +1,29 @@
 """The landing folder: each day's raw order lines as CSV with a header."""
 
-import csv
 import logging
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.schemas import FIELDS, RAW_LINES, TEXT, schema_of
 from tillbook.session import overridden
 from tillbook.sources import files
+from tillbook.sources.csv_checks import CsvShape, csv_shapes
 from tillbook.sources.partitioned import listing_settings, overwrite_partitions
 from tillbook.sources.scratch import local_frame
 
 log = logging.getLogger(__name__)
 
 _DAY = r"(\d{4}-\d\d-\d\d)"
-_DAY_FOLDER = re.compile(f"ds={_DAY}")
-_DAY_FILE = re.compile(rf"sales_{_DAY}\.csv")
+_DAY_ENTRY = re.compile(rf"ds={_DAY}|sales_{_DAY}\.csv")
+_DAY_OF_PATH = rf"/(?:ds=|sales_){_DAY}(?:\.csv|(?:/landed_at=[^/]*)?/[^/]*)\z"
+_STAMPED_FOLDER = "landed_at="
 
 # Quoting everything and fixing the line end keeps white space and line breaks inside values as they are.
 _WRITE_OPTIONS = {
@@ -38,44 +39,45 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def day_of_file(path: Column) -> Column:
-    """The day that a landed file is for, from its path; null for any other file."""
-    name = F.regexp_extract(path, rf"(?:/ds={_DAY}/[^/]*|/sales_{_DAY}\.csv)\z", 0)
-    return F.regexp_extract(name, _DAY, 1).try_cast("date")
-
-
-def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str], **options: object) -> DataFrame:
-    """The ten fields, as text and by name, of CSV files that share ``header``, and their ``ds``.
-
-    The paths are ``sales_<day>.csv`` files or, given a ``basePath`` option, the ``ds=<day>`` folders under it.
-    """
+def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str], multi_line: bool) -> DataFrame:
+    """The ten fields, as text and by name, of landed CSV files that share ``header``, and their ``ds``."""
     folded = [name.lower() for name in header]
     names = [
         name if name in FIELDS or (name and folded.count(name.lower()) == 1) else f"extra_{place}"
         for place, name in enumerate(header)
     ]
-    reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT))).options(**_READ_OPTIONS, **options)
+    reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT))).options(**_READ_OPTIONS, multiLine=multi_line)
     with overridden(spark, listing_settings(spark)):
         records = reader.csv(list(paths))
-    day = F.col("ds") if "basePath" in options else F.regexp_extract("_metadata.file_name", _DAY, 1)
-    return records.select(*FIELDS, day.cast("date").alias("ds"))
+    return records.select(*FIELDS, F.regexp_extract("_metadata.file_path", _DAY_OF_PATH, 1).cast("date").alias("ds"))
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """The files that together hold a whole day, by their names within the landing folder."""
+
+    landed_at: datetime
+    names: tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class LandedDays:
-    """What a landing folder holds for the days asked for."""
+    """The latest deliveries of some days: the lines of the ``readable`` ones, and why the others are ``broken``."""
 
     lines: DataFrame
+    deliveries: dict[date, Delivery]
     readable: list[date]
-    bad_header: list[date]
+    broken: dict[date, str]
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder with a sender's ``sales_<day>.csv`` files, or ``ds=<day>/`` subfolders of parts with one header.
+    """A folder into which whole days are delivered as CSV, each file with its own header.
 
-    A sender's file takes precedence over a subfolder for the same day. A file that may have line breaks inside
-    values can't be split between tasks; where senders promise there are none, turn ``multi_line`` off.
+    A delivery is a file ``sales_<day>.csv``, the files in ``ds=<day>/``, or those in a folder
+    ``ds=<day>/landed_at=<yyyyMMddTHHmmss>/``. Only a day's latest counts, by that UTC stamp or else by when its files
+    were written. A file that may have line breaks inside values is parsed by one task; where senders promise that a
+    ``sales_<day>.csv`` has none, turn ``multi_line`` off, and one that does is broken.
     """
 
     spark: SparkSession
@@ -83,51 +85,59 @@ class Landing:
     multi_line: bool = True
 
     def write(self, lines: DataFrame, grouped: bool = False) -> None:
-        """Replace the files of the days in ``lines``. If tasks hold them ``grouped`` by day, their order is kept."""
+        """Deliver the days in ``lines`` anew. If tasks hold them ``grouped`` by day, their order is kept."""
         overwrite_partitions(lines.select(*RAW_LINES.names), self.path, ["ds"], grouped, "csv", **_WRITE_OPTIONS)
 
+    def deliveries(self, days: Iterable[date] | None = None) -> dict[date, Delivery]:
+        """The latest delivery of these days, or of all, in date order."""
+        wanted, offered = None if days is None else set(days), defaultdict(list)
+        for match in filter(None, map(_DAY_ENTRY.fullmatch, files.child_names(self.spark, self.path))):
+            try:
+                day = date.fromisoformat(match[1] or match[2])
+            except ValueError:
+                log.warning("%s/%s is skipped: there is no such day", self.path, match[0])
+                continue
+            if wanted is None or day in wanted:
+                offered[day] += self._deliveries_in(match[0]) if match[1] else [self._as_written([match[0]])]
+        return {day: max(found, key=lambda one: one.landed_at) for day, found in sorted(offered.items()) if found}
+
     def read(self, days: Iterable[date] | None = None) -> LandedDays:
-        """The lines of these days, or of all. Days whose columns come in the same order are read together."""
-        paths = self._paths()
-        readable, bad_header = [], []
-        groups = defaultdict(list)
-        for day in sorted(paths if days is None else paths.keys() & set(days)):
-            header = self._header(paths[day])
-            if all(header.count(name) == 1 for name in FIELDS):
-                readable.append(day)
-                groups[header, paths[day].endswith(".csv")].append(paths[day])
+        """The lines of these days, or of all. One broken file breaks its day, of which no line is then read."""
+        deliveries = self.deliveries(days)
+        shapes = self._shapes([name for delivery in deliveries.values() for name in delivery.names])
+        broken, groups = {}, defaultdict(list)
+        for day, delivery in deliveries.items():
+            defects = [(name, shapes[name].defect(self._is_multi_line(name))) for name in delivery.names]
+            if reasons := [f"{defect} in {name}" for name, defect in defects if defect]:
+                broken[day] = reasons[0]
+                log.warning("The delivery for %s is broken: %s", day, "; ".join(reasons))
             else:
-                bad_header.append(day)
-                log.warning("The header of %s doesn't name each field once: %s", paths[day], header)
-        parts = [
-            read_raw_csv(self.spark, group, header, **self._dialect(single_files))
-            for (header, single_files), group in groups.items()
-        ]
+                for name in delivery.names:
+                    groups[shapes[name].header, self._is_multi_line(name)].append(f"{self.path}/{name}")
+        parts = [read_raw_csv(self.spark, paths, *dialect) for dialect, paths in groups.items()]
         lines = reduce(DataFrame.unionByName, parts) if parts else local_frame(self.spark, [], RAW_LINES)
-        return LandedDays(lines, readable, bad_header)
-
-    def _dialect(self, single_files: bool) -> dict[str, object]:
-        if single_files:
-            return {"multiLine": self.multi_line}
-        # Only the first part's header was read, so Spark must fail on a part that has another one.
-        return {"multiLine": True, "basePath": self.path, "enforceSchema": False}
-
-    def _paths(self) -> dict[date, str]:
-        names = files.child_names(self.spark, self.path)
-        paths = {}
-        for pattern in (_DAY_FOLDER, _DAY_FILE):
-            for match in filter(None, map(pattern.fullmatch, names)):
-                try:
-                    paths[date.fromisoformat(match[1])] = f"{self.path}/{match[0]}"
-                except ValueError:
-                    log.warning("%s/%s is skipped: there is no such day", self.path, match[0])
-        return paths
-
-    def _header(self, path: str) -> tuple[str, ...]:
-        """The column names in a day's file, or in the first of the parts that were written together."""
-        if not path.endswith(".csv"):
-            parts = files.child_names(self.spark, path)
-            if not parts:
-                return FIELDS
-            path = f"{path}/{parts[0]}"
-        return tuple(next(csv.reader([files.first_line(self.spark, path) or ""]), ()))
+        return LandedDays(lines, deliveries, [day for day in deliveries if day not in broken], broken)
+
+    def _is_multi_line(self, name: str) -> bool:
+        return self.multi_line or "/" in name
+
+    def _shapes(self, names: Sequence[str]) -> dict[str, CsvShape]:
+        with overridden(self.spark, listing_settings(self.spark)):
+            found = csv_shapes(self.spark, [f"{self.path}/{name}" for name in names])
+        by_path = {files.plain_path(uri): shape for uri, shape in found.items()}
+        root = files.path_within_system(self.spark, self.path)
+        return {name: by_path.get(f"{root}/{name}", CsvShape()) for name in names}
+
+    def _deliveries_in(self, folder: str) -> list[Delivery]:
+        found, loose = [], []
+        for name in files.child_names(self.spark, f"{self.path}/{folder}"):
+            if not name.startswith(_STAMPED_FOLDER):
+                loose.append(f"{folder}/{name}")
+            elif parts := files.child_names(self.spark, f"{self.path}/{folder}/{name}"):
+                seconds, _, fraction = name.removeprefix(_STAMPED_FOLDER).partition(".")
+                stamp = datetime.strptime(f"{seconds}.{fraction or 0}", "%Y%m%dT%H%M%S.%f")
+                found.append(Delivery(stamp, tuple(f"{folder}/{name}/{part}" for part in parts)))
+        return [self._as_written(loose), *found] if loose else found
+
+    def _as_written(self, names: Sequence[str]) -> Delivery:
+        return Delivery(max(files.modified_at(self.spark, f"{self.path}/{name}") for name in names), tuple(names))

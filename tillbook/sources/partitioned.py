@@ -1,20 +1,22 @@
 """Parquet tables whose unit of change is a whole partition, usually a day."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.schemas import DATE, INT, TEXT
+from tillbook.schemas import DATE, INT, LONG, TEXT
 from tillbook.session import java_class, overridden
 from tillbook.sources import files
 from tillbook.sources.scratch import local_frame
 
 Partition = date | int | str
 
-_FROM_FOLDER_NAME = {DATE: date.fromisoformat, INT: int, TEXT: str}
+_FROM_FOLDER_NAME = {DATE: date.fromisoformat, INT: int, LONG: int, TEXT: str}
 _TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _MIN_SPLIT_BYTES = 2**21
@@ -89,10 +91,8 @@ class PartitionedTable:
 
     def partitions(self) -> set[Partition]:
         """Every partition that was ever written, including those cleared since."""
-        prefix = f"{self.key}="
-        parse = _FROM_FOLDER_NAME[self.schema[self.key].dataType]
         names = files.child_names(self.spark, self.path)
-        return {parse(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        return {self._value_of(name) for name in names if name.startswith(f"{self.key}=")}
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, in which case no other folder is even listed."""
@@ -109,6 +109,11 @@ class PartitionedTable:
         columns = [name for name in self.schema.names if name in given]
         overwrite_partitions(rows.select(*columns), self.path, [self.key], grouped)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, leaving all stored ones alone."""
+        columns = [name for name in self.schema.names if name in rows.columns]
+        rows.select(*columns).hint("rebalance", self.key).write.partitionBy(self.key).parquet(self.path, mode="append")
+
     def clear(self, partitions: Iterable[Partition]) -> None:
         """Empty these partitions, which a partition overwrite without rows would leave as they are."""
         for value in sorted(self.partitions().intersection(partitions)):
@@ -116,12 +121,21 @@ class PartitionedTable:
             nothing.write.mode("overwrite").parquet(self._folder(value))
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None, grouped: bool = False) -> None:
-        """Make ``partitions``, or else the whole table, hold exactly ``rows``."""
-        stored = self.partitions()
-        at_stake = stored if partitions is None else stored.intersection(partitions)
-        emptied = at_stake.difference(distinct_values(rows, self.key)) if at_stake else ()
+        """Make ``partitions``, or else the whole table, hold exactly ``rows``, which are computed once."""
+        before = self.versions(partitions)
         self.write(rows, grouped)
-        self.clear(emptied)
+        self.clear(value for value, version in self.versions(before).items() if version == before[value])
+
+    def versions(self, partitions: Iterable[Partition] | None = None) -> dict[Partition, str]:
+        """For these partitions, or all, a digest of their file names. Every write to a partition changes it."""
+        names = defaultdict(list)
+        for uri in self.read(partitions).inputFiles():
+            *_, folder, name = files.plain_path(uri).split("/")
+            names[self._value_of(folder)].append(name)
+        return {value: sha256(" ".join(sorted(own)).encode()).hexdigest() for value, own in names.items()}
+
+    def _value_of(self, folder: str) -> Partition:
+        return _FROM_FOLDER_NAME[self.schema[self.key].dataType](folder.removeprefix(f"{self.key}="))
 
     def _folder(self, value: Partition) -> str:
         return f"{self.path}/{self.key}={value}"

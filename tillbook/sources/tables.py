@@ -31,7 +31,7 @@ def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by name. The shop's own tables have fixed schemas; any other is read as it is."""
-    path = _path_of(spark, data_dir, name)
+    path = table_path(spark, data_dir, name)
     return read_parquet(spark, _SCHEMAS[name], path) if name in _SCHEMAS else spark.read.parquet(path)
 
 
@@ -39,7 +39,7 @@ def read_table_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream of its files. Files may be added to it, but never changed."""
-    path = _path_of(spark, data_dir, name)
+    path = table_path(spark, data_dir, name)
     if not files.is_folder(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is given as the pattern that matches it.
         path = f"{data_dir}/{{{name}.parquet}}"
@@ -63,5 +63,6 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_catalog")
 
 
-def _path_of(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table of the data folder lies."""
     return f"{data_dir}/{name}" if is_stored(spark, data_dir, name) else f"{data_dir}/{name}.parquet"

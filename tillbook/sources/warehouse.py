@@ -1,5 +1,6 @@
 """A warehouse: the fact table, its rollups and the folders that feed them, all under one location."""
 
+import re
 from collections.abc import Iterable
 from datetime import date
 from hashlib import sha256
@@ -20,13 +21,16 @@ from tillbook.sources.scratch import scratch_folder
 class Warehouse:
     """The tables under ``location``. Without one, they go to a scratch folder, which makes any job a trial run.
 
-    Turn ``multi_line`` off if senders' files have no line breaks inside values: each can then be read by many tasks.
+    Day files arrive in ``landing``, by default a folder of the warehouse. Turn ``multi_line`` off if they have no line
+    breaks inside values: each can then be parsed by many tasks.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, multi_line: bool = True) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, multi_line: bool = True, landing: str | None = None
+    ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location or scratch_folder(spark, "warehouse"))
-        self.landing = Landing(spark, self.path("landing"), multi_line)
+        self.landing = Landing(spark, landing or self.path("landing"), multi_line)
         self.staged = self.table("staged_lines", schemas.CLEAN_LINES, "ds")
         self.facts = self.table("fact_sales", schemas.STORED_FACTS, "order_date")
         self.daily = self.table("agg_daily_sales", schemas.DAILY_ROLLUP, "order_date")
@@ -66,39 +70,59 @@ class Warehouse:
         for table in self._sales_tables():
             table.clear([day])
 
-    def register(self, database: str | None = None) -> str:
+    def register(self, database: str | None = None, mentioned_in: str | None = None, facts: str | None = None) -> str:
         """Name the fact table and both rollups in the catalog, keeping their data, and return the database.
 
-        Calling it again picks up the days and columns that were added since.
+        Calling it again picks up the days and columns that were added since: for all tables, or for those that are
+        ``mentioned_in`` a statement. Given the path of exported ``facts``, the fact table is those files, in place.
         """
-        database = database or f"tillbook_{sha256(self.location.encode()).hexdigest()[:12]}"
+        database = database or f"tillbook_{sha256(f'{self.location} {facts}'.encode()).hexdigest()[:12]}"
         self.create_tables()
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(self.location)}")
         for table in self._sales_tables():
-            self._register(table, f"`{database}`.`{table.name}`")
+            name = f"`{database}`.`{table.name}`"
+            if facts and table is self.facts:
+                self._register_export(facts, name)
+            elif mentioned_in is None or re.search(table.name, mentioned_in, re.IGNORECASE):
+                self._register(table, name)
+            else:
+                self._create(table, name)
         return database
 
-    def sql(self, text: str, database: str | None = None) -> DataFrame:
-        """Run SQL against ``fact_sales``, ``agg_daily_sales`` and ``total_daily_sales``."""
+    def sql(self, text: str, database: str | None = None, facts: str | None = None) -> DataFrame:
+        """Run SQL against ``fact_sales``, ``agg_daily_sales`` and ``total_daily_sales``; see ``register``."""
         catalog = self.spark.catalog
         previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.register(database))
+        catalog.setCurrentDatabase(self.register(database, text, facts))
         try:
             return self.spark.sql(text)
         finally:
             catalog.setCurrentDatabase(previous)
 
-    def _register(self, table: PartitionedTable, name: str) -> None:
-        columns = {field.name: f"{field.name} {field.dataType.simpleString()}" for field in table.schema}
+    def _register_export(self, path: str, name: str) -> None:
+        location = sql_text(files.qualified(self.spark, path))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {location}")
+        if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
+        self.spark.catalog.refreshTable(name)
+
+    def _create(self, table: PartitionedTable, name: str) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns.values())}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(_definitions(table).values())}) USING parquet "
             f"PARTITIONED BY ({table.key}) LOCATION {sql_text(table.path)}"
         )
+
+    def _register(self, table: PartitionedTable, name: str) -> None:
+        self._create(table, name)
         known = self.spark.table(name).columns
-        if added := [definition for column, definition in columns.items() if column not in known]:
+        if added := [definition for column, definition in _definitions(table).items() if column not in known]:
             self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
         with overridden(self.spark, {**listing_settings(self.spark), "spark.sql.hive.gatherFastStats": "false"}):
             self.spark.catalog.recoverPartitions(name)
 
     def _sales_tables(self) -> tuple[PartitionedTable, ...]:
         return self.facts, self.daily, self.totals
+
+
+def _definitions(table: PartitionedTable) -> dict[str, str]:
+    return {field.name: f"{field.name} {field.dataType.simpleString()}" for field in table.schema}

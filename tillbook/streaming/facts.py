@@ -1,7 +1,7 @@
 """Running totals over a stream of fact rows.
 
 The totals live in Spark's own streaming state, which sums within each task before it shuffles. Each batch yields
-the new totals of the keys it touched, and those are written over the stored ones.
+the new totals of the keys it touched, and only those are stored.
 """
 
 from datetime import date
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import with_customer
 from tillbook.functions.dates import among, month_of
-from tillbook.functions.hashing import bucket_of
 from tillbook.functions.money import is_high_value, money_total, total
 from tillbook.operators.ranking import top_per_group
 from tillbook.operators.reports import TOP_PRODUCTS
@@ -21,33 +20,26 @@ from tillbook.session import cached
 from tillbook.sources.partitioned import PartitionedTable, distinct_values
 from tillbook.sources.tables import read_table_stream
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.runner import drain, upsert
+from tillbook.streaming.runner import ChangeLog, drain, upsert
 
 WINDOW_DAYS = 7
 
-_CUSTOMER_TOTALS = schema_of(
-    schema_of(customer_id=LONG, first_date=DATE, last_date=DATE, active_days=LONG), MEASURES, bucket=INT
-)
-_HIGH_VALUE_ORDERS = schema_of(order_id=TEXT, order_date=DATE, lines=LONG, revenue=MONEY_TOTAL, month=DATE)
+_CUSTOMER_TOTALS = schema_of(schema_of(customer_id=LONG, first_date=DATE, last_date=DATE, active_days=LONG), MEASURES)
+_HIGH_VALUE_ORDERS = schema_of(order_id=TEXT, order_date=DATE, lines=LONG, revenue=MONEY_TOTAL)
 _DAILY_UNITS = schema_of(order_date=DATE, product=TEXT, units=LONG, month=DATE)
 _TOP_LISTS = schema_of(window_end=DATE, position=INT, product=TEXT, units=LONG, month=DATE)
 
 
 def store_customer_totals(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
     """Upsert the changed customers into ``customer_totals``."""
-    with cached(changed.withColumn("bucket", bucket_of("customer_id"))) as changes:
-        upsert(_customer_totals(warehouse), changes, ["customer_id"], distinct_values(changes, "bucket"), batch_id)
+    with cached(changed) as changes:
+        _customer_totals(warehouse).record(changes, batch_id)
 
 
 def store_high_value_orders(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
-    """Insert, update or remove the changed orders in ``high_value_orders``, which is stored by month."""
-    table = _high_value_orders(warehouse)
-    with cached(changed.withColumn("month", month_of())) as changes:
-        # A late line can move an order to an earlier month; it was stored under one of the months it spans.
-        spans = changes.select("month", month_of("last_date")).distinct().collect()
-        months = {month for month in table.partitions() if any(first <= month <= last for first, last in spans)}
-        months.update(first for first, _ in spans)
-        upsert(table, changes, ["order_id"], months, batch_id, keep=is_high_value(F.col("revenue")))
+    """Insert, update or remove the changed orders in ``high_value_orders``."""
+    with cached(changed) as changes:
+        _high_value_orders(warehouse).record(changes, batch_id)
 
 
 def store_top_products(warehouse: Warehouse, changed: DataFrame, batch_id: int) -> None:
@@ -90,7 +82,7 @@ def stream_customer_totals(
         )
     )
     drain(warehouse, "customer_totals", totals, store_customer_totals, mode="update")
-    return _customer_totals(warehouse).read().drop("bucket")
+    return _customer_totals(warehouse).read()
 
 
 def stream_high_value_orders(
@@ -104,13 +96,12 @@ def stream_high_value_orders(
         .groupBy("order_id")
         .agg(
             F.min("order_date").alias("order_date"),
-            F.max("order_date").alias("last_date"),
             F.count("*").alias("lines"),
             money_total().alias("revenue"),
         )
     )
     drain(warehouse, "high_value_orders", orders, store_high_value_orders, mode="update")
-    return _high_value_orders(warehouse).read().drop("month")
+    return _high_value_orders(warehouse).read()
 
 
 def stream_top_products(
@@ -134,12 +125,12 @@ def _month(day: date, shift: int = 0) -> date:
     return date.fromordinal(ordinal).replace(day=1)
 
 
-def _customer_totals(warehouse: Warehouse) -> PartitionedTable:
-    return warehouse.table("customer_totals", _CUSTOMER_TOTALS, "bucket")
+def _customer_totals(warehouse: Warehouse) -> ChangeLog:
+    return ChangeLog.of(warehouse, "customer_totals", _CUSTOMER_TOTALS, "customer_id")
 
 
-def _high_value_orders(warehouse: Warehouse) -> PartitionedTable:
-    return warehouse.table("high_value_orders", _HIGH_VALUE_ORDERS, "month")
+def _high_value_orders(warehouse: Warehouse) -> ChangeLog:
+    return ChangeLog.of(warehouse, "high_value_orders", _HIGH_VALUE_ORDERS, "order_id", is_high_value(F.col("revenue")))
 
 
 def _top_lists(warehouse: Warehouse) -> PartitionedTable:

@@ -1,7 +1,6 @@
 """Streams over whole files: CSV uploads and re-sent days.
 
-A batch is first recorded in journals. The days it touches are then rebuilt from those, so the result depends only
-on what has arrived, and the work only on the size of those days.
+The result depends only on what has arrived, and a batch's work only on the days that it touches.
 """
 
 import logging
@@ -54,9 +53,10 @@ _CLOSED_DAYS = schema_of(
 def load_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> None:
     """Load a batch of uploads into the facts and both rollups.
 
-    Broken files go to ``skipped_uploads``, and valid lines that can't load to ``skipped_lines``.
+    Broken files go to ``skipped_uploads``, and valid lines that can't load to ``skipped_lines``. Only lines whose key
+    isn't stored yet are added, so earlier facts keep their files and a repeated batch adds nothing.
     """
-    journal = Journal.of(warehouse, "uploaded_sales", _KEYED_SALES, "order_date")
+    warehouse.create_tables()
     unloadable = F.col("reason").isin(cleaning.UNDATED, cleaning.TOO_LARGE, cleaning.OTHER_DAY)
     with cached(parse_uploads(uploads)) as parsed:
         raw = upload_lines(parsed, keep=["ds"])
@@ -65,9 +65,9 @@ def load_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -
         Journal.of(warehouse, "skipped_lines", REJECTED_LINES).append(
             cleaning.judge_lines(raw).where(unloadable), batch_id
         )
-        journal.append_unseen(keyed_loadable_lines(raw).select(*_KEYED_SALES.names).distinct(), days, batch_id)
-    warehouse.create_tables()
-    warehouse.facts.write(cleaning.as_new_facts(journal.read(days)))
+        lines = keyed_loadable_lines(raw).select(*_KEYED_SALES.names).distinct()
+        unseen = lines.join(warehouse.facts.read(days), ["order_date", "line_key"], "left_anti")
+        warehouse.facts.append(cleaning.as_new_facts(unseen))
     _refresh_rollups(warehouse, days)
 
 

@@ -6,21 +6,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_literal, month_of
+from tillbook.functions.dates import among, day_literal, month_of
 from tillbook.functions.parsing import as_date
 from tillbook.operators import cleaning
-from tillbook.operators.rollups import agg_daily_sales
+from tillbook.operators.rollups import agg_daily_sales, combined_measures
 from tillbook.schemas import (
     BINARY,
     BOOLEAN,
+    DAILY_KEY,
     DAILY_ROLLUP,
     DATE,
     DOUBLE,
     FIELDS,
-    INT,
     LONG,
     NUMERIC_FIELDS,
-    REVENUE,
     TEXT,
     schema_of,
 )
@@ -35,7 +34,8 @@ log = logging.getLogger(__name__)
 # The percent of a day's lines that may have each defect: twice what is usual.
 DEFECT_LIMITS = {"region": 10, "quantity": 20, "unit_price": 6, "order_date": 0}
 
-_COUNTED_LINES = schema_of(order_date=DATE, line_key=BINARY, region=TEXT, category=TEXT, quantity=INT, revenue=REVENUE)
+_COUNTED_KEYS = schema_of(order_date=DATE, line_key=BINARY)
+_COUNTED_COLUMNS = ("line_key", *DAILY_KEY, "quantity", "revenue")
 _DISTINCT_LINES = schema_of(
     **{name: DOUBLE if name in NUMERIC_FIELDS else TEXT for name in FIELDS}, line_key=BINARY, day=DATE
 )
@@ -49,11 +49,15 @@ def keyed_loadable_lines(raw: DataFrame) -> DataFrame:
 
 def roll_up_batch(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
     """Add a batch's new lines to the daily rollup. Those without a category are counted in ``uncategorized_sales``."""
-    journal = Journal.of(warehouse, "counted_lines", _COUNTED_LINES, "order_date")
-    with cached(keyed_loadable_lines(raw).select(*_COUNTED_LINES.names).distinct()) as lines:
+    journal = Journal.of(warehouse, "counted_lines", _COUNTED_KEYS, "order_date")
+    batch_sums = Journal.of(warehouse, "counted_sums", schema_of(DAILY_ROLLUP, month=DATE), "month")
+    with cached(keyed_loadable_lines(raw).select(*_COUNTED_COLUMNS).distinct()) as lines:
         days = distinct_values(lines, "order_date")
-        journal.append_unseen(lines, days, batch_id)
-    with cached(agg_daily_sales(journal.read(days))) as groups:
+        with cached(journal.unseen(lines, days, batch_id)) as unseen:
+            batch_sums.append(agg_daily_sales(unseen).withColumn("month", month_of()), batch_id)
+            journal.append(unseen, batch_id)
+    sums = batch_sums.read({day.replace(day=1) for day in days}).where(among("order_date", days))
+    with cached(sums.groupBy(*DAILY_KEY).agg(*combined_measures())) as groups:
         warehouse.daily.write(groups.where(F.col("category").isNotNull()))
         uncategorized = groups.where(F.isnull("category"))
         if left_out := uncategorized.agg(F.sum("orders")).first()[0]:
@@ -68,7 +72,8 @@ def pass_on_new_lines(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> No
     # Equal lines write the same order date, so a line need only be looked for under that day.
     day = F.coalesce(as_date(F.col("order_date")), day_literal(date.min))
     with cached(lines.withColumn("day", day).select(*_DISTINCT_LINES.names)) as arrived:
-        _distinct_lines(warehouse).append_unseen(arrived, distinct_values(arrived, "day"), batch_id)
+        journal = _distinct_lines(warehouse)
+        journal.append(journal.unseen(arrived, distinct_values(arrived, "day"), batch_id), batch_id)
 
 
 def count_line_defects(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running a stream batch by batch, and the two kinds of table that a repeated batch can't harm."""
+"""Running a stream batch by batch, and the kinds of table that a repeated batch can't harm."""
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.operators.joins import join_back
+from tillbook.operators.ranking import top_per_group
 from tillbook.schemas import LONG, schema_of
 from tillbook.session import overridden
 from tillbook.sources import files
@@ -63,25 +64,65 @@ class Journal:
         entries = rows.withColumn("batch", F.lit(batch_id)).select(*self.table.schema.names)
         overwrite_partitions(entries, self.table.path, [self.table.key, "batch"])
 
-    def append_unseen(self, lines: DataFrame, days: Collection[date], batch_id: int) -> None:
-        """Record the lines whose ``line_key`` no earlier batch had. Only the keys of their ``days`` are read.
+    def unseen(self, lines: DataFrame, days: Collection[date], batch_id: int) -> DataFrame:
+        """The lines whose ``line_key`` no earlier batch had. Only the keys of their ``days`` are read.
 
         Unlike the stream's own ``dropDuplicates``, this keeps no state that grows with all history, and the
         caller can collapse copies before they are shuffled.
         """
         seen = self.table.read(days).where(F.col("batch") < batch_id)
-        self.append(lines.join(seen, [self.table.key, "line_key"], "left_anti"), batch_id)
+        return lines.join(seen, [self.table.key, "line_key"], "left_anti")
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A table with one current row per ``key``, stored as each batch's changed rows, so a batch writes only those.
+
+    Every ``snapshot_every`` batches, the rows that are still current are written along, and readers start from there.
+    A row that fails ``keep`` stands for its key's removal.
+    """
+
+    table: PartitionedTable
+    key: str
+    keep: Column | None = None
+    snapshot_every: int = 32
+
+    @classmethod
+    def of(
+        cls, warehouse: Warehouse, name: str, schema: StructType, key: str, keep: Column | None = None
+    ) -> "ChangeLog":
+        """The warehouse's change log of this name."""
+        return cls(warehouse.table(name, schema_of(schema, batch=LONG), "batch"), key, keep)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self._since_snapshot(self.table.partitions()))
+
+    def record(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changed rows, one per key. A repeated batch overwrites itself."""
+        rows = changes.select(*[name for name in self.table.schema.names if name != "batch"])
+        if batch_id % self.snapshot_every == 0:
+            earlier = self._since_snapshot({batch for batch in self.table.partitions() if batch < batch_id})
+            rows = rows.unionByName(self._current(earlier).join(changes, self.key, "left_anti"))
+            if earlier:
+                self.table.clear(range(min(earlier) - self.snapshot_every, min(earlier)))
+        self.table.write(rows.withColumn("batch", F.lit(batch_id)))
+
+    def _since_snapshot(self, batches: set[int]) -> set[int]:
+        snapshot = max((batch for batch in batches if batch % self.snapshot_every == 0), default=0)
+        return {batch for batch in batches if batch >= snapshot}
+
+    def _current(self, batches: set[int]) -> DataFrame:
+        rows = self.table.read(batches)
+        if len(batches) > 1:
+            rows = top_per_group(rows, [F.desc("batch")], [self.key], 1).drop("position")
+        return (rows if self.keep is None else rows.where(self.keep)).drop("batch")
 
 
 def upsert(
-    table: PartitionedTable,
-    changes: DataFrame,
-    keys: Sequence[str],
-    partitions: Collection[Partition],
-    batch_id: int,
-    keep: Column | None = None,
+    table: PartitionedTable, changes: DataFrame, keys: Sequence[str], partitions: Collection[Partition], batch_id: int
 ) -> None:
-    """Replace the stored rows that have the keys of ``changes``; a change that fails ``keep`` only removes its row.
+    """Replace the stored rows that have the keys of ``changes``, in a table of small summaries.
 
     ``partitions`` must cover where those rows are and will be; no others are rewritten. Their new content is first
     saved beside the table. A batch that is repeated after a stop publishes that copy again, so rows that it didn't
@@ -91,8 +132,7 @@ def upsert(
     saved_rows = f"{saved}/batch={batch_id}"
     if not (files.exists(spark, f"{saved}/_SUCCESS") and files.exists(spark, saved_rows)):
         untouched = join_back(table.read(partitions), changes.select(*keys), keys, "left_anti")
-        arriving = changes if keep is None else changes.where(keep)
-        merged = untouched.unionByName(arriving.select(*table.schema.names)).withColumn("batch", F.lit(batch_id))
+        merged = untouched.unionByName(changes.select(*table.schema.names)).withColumn("batch", F.lit(batch_id))
         merged.write.options(partitionOverwriteMode="static").partitionBy("batch").parquet(saved, mode="overwrite")
     if files.exists(spark, saved_rows):
         table.replace(read_parquet(spark, table.schema, saved_rows), partitions)
