@@ -57,8 +57,8 @@ def test_wrapping_comment_marks_spelling_and_copyright_lines_do_not_count(spark)
         4: "She said that the MIT License is shorter than the Apache License, Version 2.0.",
         5: "This work is licensed under the GNU General Public License, version 2.",
     }
-    found = {row.doc_id: (row.license, row.dice, row.licenses) for row in scan_licenses(documents(spark, texts.items())).collect()}
-    assert found == {
+    found = scan_licenses(documents(spark, texts.items())).collect()
+    assert {row.doc_id: (row.license, row.dice, row.licenses) for row in found} == {
         1: ("MIT", 1.0, ["MIT"]),
         2: ("LicenseRef-All-Rights-Reserved", 1.0, ["LicenseRef-All-Rights-Reserved"]),
         3: ("CC-BY-NC-4.0", 1.0, ["CC-BY-NC-4.0", "MIT"]),

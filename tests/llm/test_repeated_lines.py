@@ -49,7 +49,7 @@ def test_a_match_is_extended_to_its_whole_length_and_short_ones_stay(spark):
         3: "\n".join([*passage[:2], "own"]),
         4: "\n".join(["again"] * 7),
     }
-    assert {doc_id: text for doc_id, (text, _) in results(drop_repeated_lines(documents(spark, texts.items()))).items()} == {
+    assert dict(tuples(drop_repeated_lines(documents(spark, texts.items())), "doc_id", "text")) == {
         1: texts[1],
         2: "before\nafter",
         3: texts[3],

@@ -46,7 +46,9 @@ def test_a_single_shingle_is_its_own_hash(spark):
     assert ours == sparks
 
 
-@pytest.mark.parametrize("distance, key_bytes, block_size", [(4, 3, 2048), (4, 1, 64), (4, 4, 32), (7, 3, 2048), (0, 3, 64)])
+@pytest.mark.parametrize(
+    "distance, key_bytes, block_size", [(4, 3, 2048), (4, 1, 64), (4, 4, 32), (7, 3, 2048), (0, 3, 64)]
+)
 def test_the_index_connects_what_all_pairs_would(spark, distance, key_bytes, block_size):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(40)]
