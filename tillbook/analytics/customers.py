@@ -45,7 +45,9 @@ def is_known_region() -> Column:
 def summarize_customers(facts: DataFrame) -> DataFrame:
     """One row per customer: latest name, usual region, activity and measures."""
     lines = with_customer(facts)
-    days = lines.groupBy("customer_id", "order_date").agg(F.min("customer_name").alias("name"), *measures())
+    # The least of some texts can only be found by sorting, so the lines are first summed by name, which hashes.
+    named = lines.groupBy("customer_id", "order_date", "customer_name").agg(*measures())
+    days = named.groupBy("customer_id", "order_date").agg(F.min("customer_name").alias("name"), *combined_measures())
     gap = F.datediff("order_date", F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date")))
     activity = (
         days.withColumn("gap", gap)

@@ -7,9 +7,10 @@ from tillbook.functions import parsing
 from tillbook.functions.dates import month_of
 from tillbook.functions.money import total
 from tillbook.operators import cleaning
-from tillbook.operators.joins import join_back
+from tillbook.operators.joins import broadcast_if_small, join_back
 from tillbook.operators.ranking import exact_percentiles
 from tillbook.schemas import FIELDS, NUMERIC_FIELDS
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_raw_lines
 
 HEAVY_KEY_FIELDS = ("customer_id", "product", "order_id")
@@ -69,8 +70,11 @@ def find_order_id_conflicts(raw: DataFrame) -> DataFrame:
         parsing.as_id(F.col("customer_id")).alias("customer_id"),
         parsing.as_date(F.col("order_date")).alias("order_date"),
     ).where(F.col("order_id").isNotNull())
+    varies = [F.min(name) != F.max(name) for name in ("ds", "customer_id", "order_date")]
+    conflicting = lines.groupBy("order_id").agg(F.greatest(*varies).alias("conflict")).where("conflict")
+    suspects = lines.join(broadcast_if_small(materialize(conflicting.select("order_id"))), "order_id", "left_semi")
     # Sets of days are bounded by the calendar. Customers are not, so they are counted by shuffling on them.
-    orders = lines.groupBy("order_id").agg(
+    return suspects.groupBy("order_id").agg(
         F.count("*").alias("lines"),
         F.size(F.collect_set("ds")).cast("bigint").alias("files"),
         F.count_distinct("customer_id").alias("customers"),
@@ -78,7 +82,6 @@ def find_order_id_conflicts(raw: DataFrame) -> DataFrame:
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
     )
-    return orders.where(F.greatest("files", "customers", "dates") > 1)
 
 
 def classify_order_dates(raw: DataFrame) -> DataFrame:
