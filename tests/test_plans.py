@@ -5,10 +5,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import executed_plan, fact, fact_frame, june
+from tillbook.audits.sampling import draw_stratified_sample
 from tillbook.operators import reports, rollups
 from tillbook.plans.publishing import report_from_database
 from tillbook.session import overridden
-from tillbook.sources import database, scratch
+from tillbook.sources import database, files, scratch
 from tillbook.sources.tables import read_facts
 
 
@@ -56,3 +57,30 @@ def test_settings_are_put_back_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), overridden(spark, {set_before: 3, unset_before: 1}):
         raise ZeroDivisionError
     assert (spark.conf.get(set_before), spark.conf.get(unset_before, None)) == ("8", None)
+
+
+def test_a_loop_keeps_only_its_latest_pass_and_no_other_folder_can_be_freed(spark, tmp_path):
+    passes = scratch.LoopTable()
+    (first,) = passes.advance(spark.range(5, numPartitions=1)).inputFiles()
+    assert passes.advance(spark.range(3)).count() == 3 and not files.exists(spark, first)
+    with pytest.raises(ValueError):
+        files.remove_session_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
+def test_the_audit_sample_shuffles_whole_rows_only_from_its_shortlist(spark):
+    facts = fact_frame(spark, [fact(order_id=f"o{number}") for number in range(20_000)])
+    sample = draw_stratified_sample(scratch.materialize(facts))
+    assert len(sample.collect()) == 200
+    assert 200 <= max(shuffled_rows(sample._jdf.queryExecution().executedPlan())) < 1000
+
+
+def shuffled_rows(node):
+    """The rows written by each shuffle of a plan that has run."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec" or kind.endswith("QueryStageExec"):
+        yield from shuffled_rows(node.executedPlan() if kind == "AdaptiveSparkPlanExec" else node.plan())
+    if kind == "ShuffleExchangeExec":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    for child in range(node.children().size()):
+        yield from shuffled_rows(node.children().apply(child))

@@ -175,7 +175,8 @@ def test_compaction_merges_only_what_it_must_and_changes_no_row(scattered):
     target = compaction.footprints(scattered.facts)[june(1)].bytes * 6 // 10
     report = compaction.compact_facts(scattered, target)
     assert [(day.before.files, day.after.files) for day in report] == [(3, 2), (3, 1), (1, 1)]
-    assert rewritten(files, scattered.facts.path) == {"2026-06-01", "2026-06-02"} and bag(scattered.facts.read()) == rows
+    assert rewritten(files, scattered.facts.path) == {"2026-06-01", "2026-06-02"}
+    assert bag(scattered.facts.read()) == rows
     files = stored_files(scattered.facts.path)
     assert all(day.before == day.after for day in compaction.compact_facts(scattered, target))
     assert not rewritten(files, scattered.facts.path)
@@ -205,7 +206,8 @@ def test_refused_days_are_repaired_and_other_days_left_alone(spark, warehouse):
         spark, [*(line(order_date=text) for text in dates), line(quantity="1e12"), line(2, order_date="x"), line(3)]
     )
     for _ in range(2):
-        assert sorted(tuples(refused.repair_days(warehouse, raw))) == [(june(1), 2, 1, 1, 3, 2), (june(2), 1, 0, 0, 0, 0)]
+        counts = refused.repair_days(warehouse, raw)
+        assert sorted(tuples(counts)) == [(june(1), 2, 1, 1, 3, 2), (june(2), 1, 0, 0, 0, 0)]
         assert bag(warehouse.facts.read(), "order_id") == {("o1",): 3, ("f1",): 2}
         assert warehouse.table("unrepaired_lines", refused.UNREPAIRED_LINES, "ds").read().count() == 5
     assert tuples(warehouse.daily.read(), "orders") == tuples(warehouse.totals.read(), "orders") == [(3,)]
@@ -222,5 +224,5 @@ def test_restating_rewrites_only_changed_days_and_keeps_the_old_values(spark, wa
     assert rewritten(before, warehouse.facts.path) == {"2026-06-01", "2026-06-03"}
     assert tuples(warehouse.facts.read([june(1)]), "loaded_at") == [(loaded,)]
     assert bag(warehouse.daily.read(), "region", "category") == {("North", "Home"): 2, ("Unknown", "Unknown"): 1}
-    kept = spark.read.parquet(warehouse.path("restated_lines"))
-    assert bag(kept, "old_region", "old_category", "category") == {("North", "Toys", "Home"): 1, (None, None, "Unknown"): 1}
+    kept = bag(spark.read.parquet(warehouse.path("restated_lines")), "old_region", "old_category", "category")
+    assert kept == {("North", "Toys", "Home"): 1, (None, None, "Unknown"): 1}
