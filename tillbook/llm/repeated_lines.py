@@ -29,12 +29,16 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")
     hashed = materialize(docs.select(*document_key(), _hashed_lines().alias("lines")))
-    anchors = hashed.select(*DOCUMENT_KEY, F.inline(_anchors(F.col("lines"), min_lines, min_words)))
-    shared = materialize(anchors.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count"))
-    matched = join_back(anchors, shared, ["fingerprint"], "left_semi")
-    runs = materialize(matched.select(*DOCUMENT_KEY, "fingerprint", F.inline(_runs_around(min_lines, min_words))))
+    fingerprints = _fingerprints(F.col("lines"), min_lines, min_words)
+    positions = materialize(hashed.select(*DOCUMENT_KEY, F.inline(fingerprints)))
+    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    matched = _join_by_shuffle(positions, shared, ["fingerprint"], "left_semi").groupBy(*DOCUMENT_KEY)
+    anchored = _join_by_shuffle(hashed, matched.agg(F.collect_set("place").alias("places")), DOCUMENT_KEY)
+    extended = F.transform("places", lambda place: _runs_around(F.col("lines"), place, min_lines, min_words))
+    runs = materialize(anchored.select(*DOCUMENT_KEY, F.inline(F.flatten(extended))))
     firsts = runs.groupBy(*_RUN).agg(F.min(F.struct(*DOCUMENT_KEY, F.array_max("numbers"))).alias("first"))
-    later = join_back(runs, firsts, _RUN).where(F.struct(*DOCUMENT_KEY, F.array_min("numbers")) > F.col("first"))
+    start = F.struct(*DOCUMENT_KEY, F.array_min("numbers"))
+    later = _join_by_shuffle(runs, firsts, _RUN).where(start > F.col("first"))
     removed = later.select(*DOCUMENT_KEY, F.explode("numbers").alias("number")).groupBy(*DOCUMENT_KEY)
     return removed.agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
 
@@ -48,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     ``removed_lines`` is replaced. No rows give no rows.
     """
     repeats = materialize(find_repeated_lines(docs, min_lines, min_words))
-    marked = join_back(tuck_away(docs, *document_key()), repeats, DOCUMENT_KEY, "left")
+    marked = _join_by_shuffle(tuck_away(docs, *document_key()), repeats, DOCUMENT_KEY, "left")
     text, removed = F.col("given.text"), F.col("removed_lines")
 
     def remainder(all_lines: Column) -> Column:
@@ -60,6 +64,11 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     return bring_back(rewritten, "text", "removed_lines")
 
 
+def _join_by_shuffle(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """These summaries grow with the corpus, so they are never broadcast; hashing them saves sorting the wide side."""
+    return join_back(rows, summary.hint("shuffle_hash"), keys, how)
+
+
 def _hashed_lines() -> Column:
     """The lines that have a word, each with its ``number``, its ``words`` and two independent hashes."""
 
@@ -80,8 +89,8 @@ def _counts(run: Column, min_lines: int, min_words: int) -> Column:
     return (F.size(run) >= min_lines) | (words >= min_words)
 
 
-def _anchors(hashed: Column, min_lines: int, min_words: int) -> Column:
-    """Each selected ``fingerprint`` with the lines ``around`` it, of which it is number ``middle``, from 0."""
+def _fingerprints(hashed: Column, min_lines: int, min_words: int) -> Column:
+    """The least hash of every window, as ``fingerprint`` and its ``place`` among the hashed lines, from 0."""
 
     def minimum_from(_: Column, start: Column) -> Column:
         prefixes = F.array(*[F.slice(hashed, start + 1, length) for length in range(1, min_lines + 1)])
@@ -89,29 +98,23 @@ def _anchors(hashed: Column, min_lines: int, min_words: int) -> Column:
         least = bind(window["hash"], lambda hashes: F.array_position(hashes, F.array_min(hashes)))
         return start + least.cast("int") - 1
 
-    def with_surroundings(place: Column) -> Column:
-        middle = F.least(place, F.lit(min_lines - 1))
-        around = F.slice(hashed, place - middle + 1, middle + min_lines)
-        return F.struct(hashed[place]["hash"].alias("fingerprint"), around.alias("around"), middle.alias("middle"))
+    places = F.array_distinct(F.array_compact(F.transform(hashed, minimum_from)))
+    return F.transform(places, lambda place: F.struct(hashed[place]["hash"].alias("fingerprint"), place.alias("place")))
 
-    return F.transform(F.array_distinct(F.array_compact(F.transform(hashed, minimum_from))), with_surroundings)
 
+def _runs_around(hashed: Column, place: Column, min_lines: int, min_words: int) -> Column:
+    """The runs that count and reach some lines before and after a fingerprint, with their line ``numbers``."""
 
-def _runs_around(min_lines: int, min_words: int) -> Column:
-    """The runs that count and reach some lines before and after an anchor, as ``digest`` and line ``numbers``."""
-    around, middle = F.col("around"), F.col("middle")
-    reaches = [(before, after) for before in range(min_lines) for after in range(min_lines - before)]
-    extended = [
-        F.when(
-            (middle >= before) & (middle + after < F.size(around)),
-            F.slice(around, middle - before + 1, before + after + 1),
-        )
-        for before, after in reaches
-    ]
-    counting = F.filter(F.array_compact(F.array(*extended)), lambda run: _counts(run, min_lines, min_words))
-    return F.transform(
-        counting, lambda run: F.struct(F.xxhash64(run["check"]).alias("digest"), run["number"].alias("numbers"))
-    )
+    def reaching(before: int, after: int) -> Column:
+        fits = (place >= before) & (place + after < F.size(hashed))
+        return F.when(fits, F.slice(hashed, place - before + 1, before + after + 1))
+
+    def describe(run: Column) -> Column:
+        digest = F.xxhash64(run["check"]).alias("digest")
+        return F.struct(hashed[place]["hash"].alias("fingerprint"), digest, run["number"].alias("numbers"))
+
+    runs = F.array(*[reaching(before, after) for before in range(min_lines) for after in range(min_lines - before)])
+    return F.transform(F.filter(F.array_compact(runs), lambda run: _counts(run, min_lines, min_words)), describe)
 
 
 def winnowed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
