@@ -5,14 +5,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tillbook.functions.literals import constant
 from tillbook.llm.convnet import ConvNet, Texts, train_convnet
 from tillbook.llm.text import terms
 from tillbook.operators.joins import join_back
-from tillbook.operators.ranking import top_per_group
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
@@ -33,16 +33,11 @@ def train_toxicity(
     every score is near one half.
     """
     known = materialize(_clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
-    ticket = F.xxhash64(F.lit(seed), "doc_id")
-    drawn = materialize(top_per_group(known, [ticket, "doc_id"], ["toxic"], max_per_label))
-    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = materialize(examples.select("position", "toxic", _hashed_words().alias("words")))
-    distinct = examples.groupBy("toxic", "words").agg(F.min("position").alias("position"))
-    in_order = Window.partitionBy("toxic").orderBy("position", "words")
-    affordable = distinct.where(F.size("words") <= max_words).withColumn("spent", F.sum(F.size("words")).over(in_order))
-    # A word is two hashes and each label has half of the words, so the two factors cancel.
-    sample = affordable.where(F.col("spent") <= max_words).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in ("toxic", "position", "spent")])
+    ticketed = known.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id"))
+    clean, toxic = (ticketed.where(F.col("toxic") == label).orderBy("ticket").limit(max_per_label) for label in (0, 1))
+    examples = docs.select("doc_id", "text").join(F.broadcast(materialize(clean.union(toxic))), "doc_id")
+    examples = examples.groupBy("toxic", _hashed_words().alias("words")).agg(F.min("ticket").alias("ticket"))
+    sample = _within_budget(materialize(examples), max_words // 2)
     net = train_convnet(_as_texts(sample["words"].combine_chunks()), sample["toxic"].to_numpy(), seed=seed)
     totals = dict(known.groupBy("toxic").count().collect())
     net.weights["bias"] += np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
@@ -96,6 +91,18 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, max_per_label: int = 4000) ->
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
 
 
+def _within_budget(examples: DataFrame, words_per_label: int) -> pa.Table:
+    """Fetch examples in ticket order, passing over those for which their label has too few words left."""
+    numbered = examples.withColumn("example", F.xxhash64("ticket", "words"))
+    left, chosen = [words_per_label] * 2, []
+    for _, example, label, hashes in sorted(numbered.select("ticket", "example", "toxic", F.size("words")).collect()):
+        if hashes // 2 <= left[label]:
+            left[label] -= hashes // 2
+            chosen.append(example)
+    fetched = numbered.where(F.array_contains(constant(chosen, "array<long>"), F.col("example")))
+    return fetched.toArrow().sort_by("example")
+
+
 def _clean_labels(labels: DataFrame) -> DataFrame:
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(F.col("toxic").isin(0, 1))
     return usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
