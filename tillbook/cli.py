@@ -182,7 +182,7 @@ def _parser() -> argparse.ArgumentParser:
             "--split-files",
             dest="multi_line",
             action="store_false",
-            help="read each file with many tasks; only for files without line breaks inside values",
+            help="refuse a file with line breaks inside values, which only one task could parse",
         )
 
     refresh = command("refresh", _refresh, "recompute the daily and monthly rollups of some days, or all", "warehouse")

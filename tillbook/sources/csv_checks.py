@@ -64,17 +64,20 @@ def csv_shapes(spark: SparkSession, paths: Sequence[str]) -> dict[str, CsvShape]
     stretches = lines.select("*", F.when(matters, effects).alias("effects")).groupBy("file", "block", stretch).agg(
         F.sort_array(F.collect_list("effects")).alias("effects"),
         F.min_by(text, F.when(text != "", F.col("place"))).alias("first_line"),
+        F.bool_or(text.contains("\r")).alias("has_returns"),
     )
     place = F.struct("block", "stretch")
     folded = F.struct(place.alias("place"), _fold(False).alias("outside"), _fold(True).alias("inside"))
     files = stretches.groupBy("file").agg(
         F.sort_array(F.collect_list(folded)).alias("effects"),
         F.min_by("first_line", F.when(F.col("first_line").isNotNull(), place)).alias("first_line"),
+        F.bool_or("has_returns").alias("has_returns"),
     )
-    found = files.where(F.col("first_line").isNotNull()).select("file", split_fields(F.col("first_line")), _fold(False))
+    header = split_fields(F.col("first_line"))
+    found = files.where(F.col("first_line").isNotNull()).select("file", header, _fold(False), "has_returns")
     return {
-        file: CsvShape(tuple(header), effect.quoted, effect.widest, effect.spans_lines)
-        for file, header, effect in found.collect()
+        file: CsvShape(tuple(names), effect.quoted, effect.widest, effect.spans_lines or has_returns)
+        for file, names, effect, has_returns in found.collect()
     }
 
 

@@ -76,8 +76,8 @@ class Landing:
 
     A delivery is a file ``sales_<day>.csv``, the files in ``ds=<day>/``, or those in a folder
     ``ds=<day>/landed_at=<yyyyMMddTHHmmss>/``. Only a day's latest counts, by that UTC stamp or else by when its files
-    were written. A file that may have line breaks inside values is parsed by one task; where senders promise that a
-    ``sales_<day>.csv`` has none, turn ``multi_line`` off, and one that does is broken.
+    were written. A file is split between tasks unless it turns out to have line breaks inside values. With
+    ``multi_line`` off, a ``sales_<day>.csv`` that has some is broken instead of being parsed by one task.
     """
 
     spark: SparkSession
@@ -107,20 +107,17 @@ class Landing:
         shapes = self._shapes([name for delivery in deliveries.values() for name in delivery.names])
         broken, groups = {}, defaultdict(list)
         for day, delivery in deliveries.items():
-            defects = [(name, shapes[name].defect(self._is_multi_line(name))) for name in delivery.names]
+            defects = [(name, shapes[name].defect(self.multi_line or "/" in name)) for name in delivery.names]
             if reasons := [f"{defect} in {name}" for name, defect in defects if defect]:
                 broken[day] = reasons[0]
                 log.warning("The delivery for %s is broken: %s", day, "; ".join(reasons))
             else:
                 for name in delivery.names:
-                    groups[shapes[name].header, self._is_multi_line(name)].append(f"{self.path}/{name}")
+                    groups[shapes[name].header, shapes[name].has_line_breaks].append(f"{self.path}/{name}")
         parts = [read_raw_csv(self.spark, paths, *dialect) for dialect, paths in groups.items()]
         lines = reduce(DataFrame.unionByName, parts) if parts else local_frame(self.spark, [], RAW_LINES)
         return LandedDays(lines, deliveries, [day for day in deliveries if day not in broken], broken)
 
-    def _is_multi_line(self, name: str) -> bool:
-        return self.multi_line or "/" in name
-
     def _shapes(self, names: Sequence[str]) -> dict[str, CsvShape]:
         with overridden(self.spark, listing_settings(self.spark)):
             found = csv_shapes(self.spark, [f"{self.path}/{name}" for name in names])

@@ -21,8 +21,7 @@ from tillbook.sources.scratch import scratch_folder
 class Warehouse:
     """The tables under ``location``. Without one, they go to a scratch folder, which makes any job a trial run.
 
-    Day files arrive in ``landing``, by default a folder of the warehouse. Turn ``multi_line`` off if they have no line
-    breaks inside values: each can then be parsed by many tasks.
+    Day files arrive in ``landing``, by default a folder of the warehouse. For ``multi_line``, see ``Landing``.
     """
 
     def __init__(
