@@ -21,6 +21,9 @@ _BANDS_PER_E_FOLD = 32
 _LOG_DET_TOLERANCE = 0.01
 _MAX_STEPS = 30
 
+# The interquartile range of a standard normal distribution.
+_QUARTILES_APART = 1.349
+
 
 def fit_mcd(points: DataFrame, noise: Sequence[float], support: float = 0.75, min_points: int = 1) -> DataFrame:
     """Per ``scope`` with ``min_points`` or more, a ``model`` of the ``support`` share of its tightest ``point`` rows.
@@ -45,19 +48,21 @@ def squared_distance(point: Column, model: Column, dims: int) -> Column:
 
 
 def _median_start(points: DataFrame, noise: Sequence[float], min_points: int) -> DataFrame:
-    dims = len(noise)
-    quartiles = [F.percentile_approx(F.col("point")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in range(dims)]
-    described = points.groupBy("scope").agg(F.count("*").alias("points"), *quartiles)
-    spread = [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 for i in range(dims)]
-    precision = [
-        1 / (spread[i] * spread[i] + noise[i] ** 2) if i == j else F.lit(0.0) for i in range(dims) for j in range(dims)
-    ]
-    model = F.struct(
-        F.array(*[F.col(f"q{i}")[1] for i in range(dims)]).alias("center"),
-        F.array(*precision).alias("precision"),
-        F.lit(float("inf")).alias("log_det"),
-    )
-    return described.where(F.col("points") >= min_points).select("scope", model.alias("model"))
+    """Medians and interquartile ranges, read off each coordinate's histogram in steps of its noise."""
+    dims, step = len(noise), F.lit(list(noise))[F.col("dim")]
+    coordinates = points.select("scope", F.posexplode("point").alias("dim", "value"))
+    histogram = coordinates.groupBy("scope", "dim", (F.rint(F.col("value") / step) * step).alias("value")).count()
+    coordinate = Window.partitionBy("scope", "dim")
+    reached = F.sum("count").over(coordinate.orderBy("value")) / F.sum("count").over(coordinate)
+    low, median, high = (F.min(F.when(F.col("reached") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))
+    variance = F.pow((high - low) / _QUARTILES_APART, 2) + step * step
+    axis = F.struct("dim", median.alias("median"), variance.alias("variance")).alias("axis")
+    described = histogram.withColumn("reached", reached).groupBy("scope", "dim").agg(axis, F.sum("count").alias("n"))
+    scopes = described.where(F.col("n") >= min_points).groupBy("scope")
+    axes = F.sort_array(F.collect_list("axis"))
+    precision = [1 / axes[i]["variance"] if i == j else F.lit(0.0) for i in range(dims) for j in range(dims)]
+    parts = {"center": axes["median"], "precision": F.array(*precision), "log_det": F.lit(float("inf"))}
+    return scopes.agg(F.struct(*[part.alias(name) for name, part in parts.items()]).alias("model"))
 
 
 class _ConcentrationStep:
