@@ -126,7 +126,7 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> None:
         options["properties"] = _credentials()
     warehouse, started = Warehouse(spark, args.location), utc_now()
     # A trial run gets its scratch warehouse here, so that its days' outcomes can be read afterwards.
-    if "location" in accepted and job is not reports.sql_region_revenue:
+    if "location" in accepted:
         options["location"] = warehouse.location
     _deliver(job(spark, args.data, **options), args)
     for load in latest_outcomes(warehouse, since=started):

@@ -9,7 +9,6 @@ from tillbook.errors import EmptyRollupError
 from tillbook.operators import reports
 from tillbook.operators.quality import check_not_empty
 from tillbook.operators.rollups import agg_daily_sales, fully_keyed_days
-from tillbook.plans.loading import open_with_history
 from tillbook.plans.rollups import refresh_product_units
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import is_stored, read_facts, read_table, table_path
@@ -83,13 +82,14 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, count: int = rep
 def sql_region_revenue(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Open the warehouse to SQL by table name, and ask it for the revenue per region.
 
-    The facts are queried where they lie. Only a kept ``location`` takes over the days it lacks, as in other jobs.
+    The facts are queried where they lie. Only a ``location`` with facts of its own takes over the days that it lacks.
     """
-    if location:
-        return open_with_history(spark, data_dir, location).sql(REVENUE_PER_REGION)
+    warehouse = Warehouse(spark, location)
+    if warehouse.facts.partitions():
+        return warehouse.import_history(read_facts(spark, data_dir)).sql(REVENUE_PER_REGION)
     if is_stored(spark, data_dir, "fact_sales"):
         return Warehouse(spark, data_dir).sql(REVENUE_PER_REGION)
-    return Warehouse(spark).sql(REVENUE_PER_REGION, facts=table_path(spark, data_dir, "fact_sales"))
+    return warehouse.sql(REVENUE_PER_REGION, facts=table_path(spark, data_dir, "fact_sales"))
 
 
 def _daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
