@@ -1,6 +1,10 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and pack.
 
 Each stage is stored as Parquet and read again by the next, so a lost executor costs no more than its running tasks.
+
+Every stage reads whole texts of any length, turns no rows into no rows, and passes the columns it doesn't know through
+unchanged, whatever they are called. Only the last adds columns, and it replaces any called ``shard`` or ``slot``.
+A null id, language or source is a value like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +21,42 @@ SHARDS = 40
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive, or unlike the rest of their language and source."""
+    """Drop the documents that are too short, repetitive, or unlike the rest of their language and source.
+
+    Null and empty texts go, and repeated rows go or stay together.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose four-word SimHashes are linked at four bits or fewer."""
+    """Keep one document of each group whose four-word SimHashes are linked at four bits or fewer.
+
+    It is the one with the least id, and stays once even if its row is repeated. Null and empty texts form one group.
+    """
     return drop_near_duplicates(docs, width=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% or more of a benchmark item."""
+    """Drop the documents that hold 80% or more of a benchmark item.
+
+    Null and empty texts stay, and repeated rows go or stay together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources weigh 5, 2, 1 in turn, in 150% of the words."""
+    """Drop or repeat documents until the sources weigh 5, 2, 1 in turn, in 150% of the words.
+
+    A hash of the id breaks ties. Null and empty texts stay once if their source has words, and repeated rows are alike.
+    """
     return resample_sources(docs, repeating_weights(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` and a ``slot`` in it; shards hold near equal bytes, and copies stay together."""
+    """Give every row a ``shard`` and a ``slot`` in it; shards hold near equal bytes, and copies stay together.
+
+    Null texts are one group and empty ones another. Repeated rows get neighbouring slots.
+    """
     return pack_shards(docs, shards=SHARDS)
 
 
