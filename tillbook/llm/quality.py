@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.hashing import row_hash
 from tillbook.llm.robust_covariance import fit_mcd, squared_distance
 from tillbook.llm.rows import DOCUMENT_KEY, document_key, without
-from tillbook.llm.text import WORD, bind, lines, shingles, words
+from tillbook.llm.text import WORD, bind, lines, shingle_hashes, words
 from tillbook.operators.joins import join_back
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
@@ -38,7 +38,7 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
             "word_chars": F.length(F.array_join(all_words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": bind(worded_lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept))),
-            "n_repeat_words": bind(shingles(all_words, REPEAT_WINDOW), _words_in_repeats),
+            "n_repeat_words": bind(shingle_hashes(all_words, REPEAT_WINDOW), _words_in_repeats),
             "n_distinct_words": F.size(F.array_distinct(all_words)),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_marks": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]")),
@@ -49,12 +49,12 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """Sorting puts equal windows side by side; each then adds the words that the one before it didn't cover."""
+    """Sorting puts equal window hashes side by side; each adds the words that the one before it didn't cover."""
 
     def repeated(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
-            before, after = F.get(ordered, i - 1)["words"], F.get(ordered, i + 1)["words"]
-            return (before == window["words"]) | (after == window["words"])
+            before, after = F.get(ordered, i - 1)["hash"], F.get(ordered, i + 1)["hash"]
+            return (before == window["hash"]) | (after == window["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -62,7 +62,7 @@ def _words_in_repeats(windows: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    placed = F.transform(windows, lambda window, i: F.struct(window.alias("words"), i.alias("start")))
+    placed = F.transform(windows, lambda window, i: F.struct(window.alias("hash"), i.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
     return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), repeated), covered))
 
