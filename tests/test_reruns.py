@@ -76,8 +76,10 @@ def test_the_latest_delivery_is_read_whatever_its_form(spark, warehouse):
     land(warehouse, "sales_2026-06-01.csv", record(3))
     land(warehouse, "ds=2026-06-01/landed_at=20200101T000000/old.csv", record(4))
     assert landed() == [("o3",)]
-    land(warehouse, "ds=2026-06-01/landed_at=99990101T000000/new.csv", record(5))
+    land(warehouse, "ds=2026-06-01/landed_at=unreadable/new.csv", record(5))
     assert landed() == [("o5",)]
+    land(warehouse, "ds=2026-06-01/landed_at=99990101T000000/new.csv", record(6))
+    assert landed() == [("o6",)]
 
 
 def test_an_overwritten_file_or_an_added_part_is_a_new_delivery(warehouse):

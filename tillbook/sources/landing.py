@@ -75,8 +75,8 @@ class Landing:
     """A folder into which whole days are delivered as CSV, each file with its own header.
 
     A delivery is a file ``sales_<day>.csv``, the files in ``ds=<day>/``, or those in a folder
-    ``ds=<day>/landed_at=<yyyyMMddTHHmmss>/``. Only a day's latest counts, by that UTC stamp or else by when its files
-    were written. A file is split between tasks unless it turns out to have line breaks inside values. With
+    ``ds=<day>/landed_at=<yyyyMMddTHHmmss>/``. Only a day's latest counts, by a readable UTC stamp or else by when its
+    files were written. A file is split between tasks unless it turns out to have line breaks inside values. With
     ``multi_line`` off, a ``sales_<day>.csv`` that has some is broken instead of being parsed by one task.
     """
 
@@ -131,10 +131,17 @@ class Landing:
             if not name.startswith(_STAMPED_FOLDER):
                 loose.append(f"{folder}/{name}")
             elif parts := files.child_names(self.spark, f"{self.path}/{folder}/{name}"):
-                seconds, _, fraction = name.removeprefix(_STAMPED_FOLDER).partition(".")
-                stamp = datetime.strptime(f"{seconds}.{fraction or 0}", "%Y%m%dT%H%M%S.%f")
-                found.append(Delivery(stamp, tuple(f"{folder}/{name}/{part}" for part in parts)))
+                names, stamp = tuple(f"{folder}/{name}/{part}" for part in parts), _time_in(name)
+                found.append(Delivery(stamp, names) if stamp else self._as_written(names))
         return [self._as_written(loose), *found] if loose else found
 
     def _as_written(self, names: Sequence[str]) -> Delivery:
         return Delivery(max(files.modified_at(self.spark, f"{self.path}/{name}") for name in names), tuple(names))
+
+
+def _time_in(stamped_folder: str) -> datetime | None:
+    seconds, _, fraction = stamped_folder.removeprefix(_STAMPED_FOLDER).partition(".")
+    try:
+        return datetime.strptime(f"{seconds}.{fraction or 0}", "%Y%m%dT%H%M%S.%f")
+    except ValueError:
+        return None
