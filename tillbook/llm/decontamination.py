@@ -31,8 +31,9 @@ def find_contamination(
     ``shared_shingles`` and ``containment``. Case and punctuation don't count. An item shorter than ``width`` must occur
     whole; one under ``min_words`` words, which would match by chance, is not searched for.
 
-    Null and empty texts hold nothing. Null ids are ids like any other, and repeated rows on either side count once.
-    Other columns are ignored. If either side has no rows, neither has the result.
+    Null and empty texts hold nothing, and a very long one is searched to its end. Null ids are ids like any other,
+    repeated rows on either side count once, and items that tie are all listed. Other columns are ignored. If either
+    side has no rows, neither has the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

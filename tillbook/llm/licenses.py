@@ -39,7 +39,7 @@ def scan_licenses(
 
     Without a match, as for null and empty texts, ``license`` and ``dice`` are null and ``licenses`` is empty. Ties go
     to the licence that is first by name. Rows equal in id and text give one row, and a null id is an id like any other.
-    Other columns are ignored, and no rows give no rows.
+    A very long text is scanned to its end. Other columns are ignored, and no rows give no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -63,7 +63,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size: Col
 
     Null is a source like any other. A source without a positive weight is left out, and repeated weights add up. Rows
     without tokens are kept once if their source has a target. Rows that agree in id, source and size get equal copies.
-    Input columns named like the new ones are replaced. No rows give no rows.
+    A very long text is taken whole or not at all, which can keep a small source from its target. Input columns named
+    like the new ones are replaced. No rows give no rows.
     """
     return bring_back(_planned(docs, weights, mix, size), *MIX_COLUMNS)
 

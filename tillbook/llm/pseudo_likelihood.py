@@ -65,7 +65,8 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, settings:
     case, and one that the corpus lacks gets less than its rarest. Reruns agree if the input is partitioned alike.
 
     A null or wordless text has 0 words, a log-likelihood of 0 and a null perplexity. Rows with repeated or null ids are
-    each scored, and each count in training. Other columns are ignored, and no rows give no rows.
+    each scored, and each count in training. A very long text is scored to its end, in blocks. Other columns are
+    ignored, and no rows give no rows.
     """
     vocabulary = _count_words(docs if corpus is None else corpus, settings)
     ranks = np.arange(len(vocabulary.classes))

@@ -91,8 +91,9 @@ def judge_quality(docs: DataFrame, max_distance: float = 5.0, support: float = 0
     Copies count once in an estimate. A group of fewer than ``min_peers`` different texts borrows its language's, or
     else that of all documents; if those too are fewer, the distance is null and the fixed rules decide alone.
 
-    Null and empty texts fail. A null language or source is a group like any other. Repeated rows get the same answer,
-    and equal statistics are never told apart. Other columns are ignored, and no rows give no rows.
+    Null and empty texts fail; a very long one is measured whole, and length is no reason to reject it. A null language
+    or source is a group like any other. Repeated rows get the same answer, and equal statistics are never told apart.
+    Other columns are ignored, and no rows give no rows.
     """
     features, noise = zip(*_features())
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

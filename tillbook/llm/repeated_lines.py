@@ -49,7 +49,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     The first occurrence of a run always stays. A text that loses all of its lines becomes empty, and null and empty
     texts stay as they are. A null id comes before all others, equal ids are ordered by the text's hash, and rows equal
     in id and text are one document and get the same result. Other columns are kept, but an input column called
-    ``removed_lines`` is replaced. No rows give no rows.
+    ``removed_lines`` is replaced. A very long text is treated like any other, and no rows give no rows.
     """
     repeats = materialize(find_repeated_lines(docs, min_lines, min_words))
     marked = _join_by_shuffle(tuck_away(docs, *document_key()), repeats, DOCUMENT_KEY, "left")

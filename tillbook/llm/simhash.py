@@ -139,9 +139,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 4, max_distance: int = 4)
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is the
     least id that can be reached over links. Copies are one fingerprint to the search, however many there are.
 
-    Null, empty and blank texts share the fingerprint 0. Null ids are used only where a component has no other, and
-    equal ids are ordered by the text's hash. Repeated rows get the same answer. Other columns are ignored, and no
-    rows give no rows.
+    Null, empty and blank texts share the fingerprint 0, and a very long text is hashed whole. Null ids are used only
+    where a component has no other, and equal ids are ordered by the text's hash. Repeated rows get the same answer.
+    Other columns are ignored, and no rows give no rows.
     """
     hashed = materialize(docs.select(*document_key(), simhash(F.col("text"), width).alias("fingerprint")))
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), *DOCUMENT_KEY)

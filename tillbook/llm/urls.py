@@ -75,8 +75,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, model: UrlModel, threshold: f
     Without a rule, a URL is blocked from a ``risk`` of ``threshold``.
 
     A null URL, or one without ``://``, has an empty host and path and is left to the model. Rules with a null are
-    ignored. Repeated rows get the same answer, and input columns named like the new ones are replaced. No rows give
-    no rows.
+    ignored. A very long URL is read whole. Repeated rows get the same answer, and input columns named like the new ones
+    are replaced. No rows give no rows.
     """
     url = F.col("url")
     rows = tuck_away(pages, url, host_of(url).alias("host"), path_of(url).alias("path"), F.lit(-1).alias("fold"))
