@@ -118,7 +118,8 @@ def train_convnet(
     for label 1, so that pooling finds the telling words of a long text from the first step on.
     """
     random = np.random.default_rng(seed)
-    hashes, evidence = _evidence(texts, labels)
+    words = np.split(texts.words, np.cumsum(texts.lengths)[:-1])
+    hashes, evidence = _evidence(words, labels)
     embeddings = np.zeros((len(hashes) + 1, dims), np.float32)
     embeddings[1:, 0] = evidence
     spans = np.repeat(widths, filters_per_width)[:, None]
@@ -133,15 +134,14 @@ def train_convnet(
     }
     net = ConvNet(pd.Index(hashes), embeddings, taps, {name: w.astype(np.float32) for name, w in weights.items()})
     classes = [members for label in (0, 1) if len(members := np.flatnonzero(labels == label))]
-    rows = np.split(net.look_up(texts).words, np.cumsum(texts.lengths)[:-1])
     optimizer = Adam(net.weights)
     for step in range(steps if classes else 0):
         batch = np.concatenate([random.choice(members, _TEXTS_PER_STEP // 2) for members in classes])
-        words = np.concatenate([rows[text] for text in batch])
-        words[random.random(len(words)) < _STEM_ONLY, 0] = 0
+        rows, lengths = net.look_up(Texts(np.concatenate([words[text] for text in batch]), texts.lengths[batch]))
+        rows[random.random(len(rows)) < _STEM_ONLY, 0] = 0
         if step < _STEPS_WITH_DROPOUT * steps:
-            words[random.random(len(words)) < _WORD_DROPOUT] = 0
-        dense, touched, sparse = net.gradients(Texts(words, texts.lengths[batch]), labels[batch])
+            rows[random.random(len(rows)) < _WORD_DROPOUT] = 0
+        dense, touched, sparse = net.gradients(Texts(rows, lengths), labels[batch])
         for name in ("filters", "output"):
             dense[name] += _WEIGHT_DECAY * net.weights[name]
         remaining = 1 - step / steps
@@ -152,13 +152,16 @@ def train_convnet(
     return net
 
 
-def _evidence(texts: Texts, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _evidence(words: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes in two or more texts, and a lower confidence bound on how much likelier each is under label 1."""
-    owners = np.repeat(np.arange(len(labels), dtype=np.int64), 2 * texts.lengths)
-    occurrences = np.unique(texts.words.ravel().astype(np.int64) << 32 | owners)
-    hashes, index = np.unique(occurrences >> 32, return_inverse=True)
-    with_one = np.bincount(index, labels[occurrences & 0xFFFFFFFF], len(hashes))
-    with_zero = np.bincount(index, minlength=len(hashes)) - with_one
+
+    def texts_per_hash(label: int) -> pd.Series:
+        distinct = [np.unique(own) for own, given in zip(words, labels) if given == label]
+        hashes, counts = np.unique(np.concatenate([np.empty(0, np.int32), *distinct]), return_counts=True)
+        return pd.Series(counts, hashes)
+
+    zeros, ones = texts_per_hash(0).align(texts_per_hash(1), fill_value=0)
+    hashes, with_zero, with_one = zeros.index.to_numpy(), zeros.to_numpy(), ones.to_numpy()
     log_ratio = np.log((with_one + 0.5) / (labels.sum() + 1)) - np.log((with_zero + 0.5) / ((1 - labels).sum() + 1))
     error = np.sqrt(1 / (with_one + 0.5) + 1 / (with_zero + 0.5))
     known = with_one + with_zero >= 2
