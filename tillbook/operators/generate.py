@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import date_range, date_seed, day_literal
 from tillbook.functions.draws import Draws
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.operators.ranking import number_rows
+from tillbook.operators.ranking import running_totals
 from tillbook.schemas import FIELDS, PRICE
 from tillbook.session import task_count
 from tillbook.sources.scratch import materialize
@@ -73,15 +73,23 @@ def generate_sales(volumes: DataFrame, catalog: DataFrame | None = None, seed: i
 
 
 def _with_products(lines: DataFrame, catalog: DataFrame, draws: Draws) -> DataFrame:
-    """Draw a category and then a product of it, by joining on their numbers in name order."""
-    products = materialize(number_rows(catalog.select("category", "product").dropna(), ["category", "product"]))
-    spans = products.groupBy("category").agg(F.min("position").alias("first"), F.count("*").alias("choices"))
-    shelves = materialize(number_rows(spans, ["first"]).select(F.col("position").alias("shelf"), "first", "choices"))
-    if not (n_shelves := shelves.count()):
+    """Draw a category and then a product of it, by joining on their numbers in name order.
+
+    Each category gets a heading row before its products, so that one running count numbers both.
+    """
+    listed = catalog.select("category", "product").dropna()
+    headings = listed.groupBy("category").agg(F.count("*").alias("choices"))
+    is_heading = F.isnull("product")
+    counts = {"shelves": is_heading.cast("int"), "products": (~is_heading).cast("int")}
+    numbered = materialize(running_totals(listed.unionByName(headings, True), ["category", "product"], counts))
+    if not (totals := numbered.first()):
         raise ValueError("The generator needs a catalog with at least one product.")
-    shelved = lines.withColumn("shelf", draws.integer("category", 1, n_shelves))
+    shelf, number = F.col("shelves_so_far"), F.col("products_so_far")
+    shelves = numbered.where(is_heading).select(shelf.alias("shelf"), number.alias("before"), "choices")
+    products = numbered.where(~is_heading).select(number.alias("position"), "category", "product")
+    shelved = lines.withColumn("shelf", draws.integer("category", 1, totals.shelves_total))
     shelved = shelved.join(broadcast_if_small(shelves), "shelf")
-    placed = shelved.withColumn("position", F.col("first") + draws.integer("product", 0, F.col("choices") - 1))
+    placed = shelved.withColumn("position", F.col("before") + draws.integer("product", 1, F.col("choices")))
     return placed.join(broadcast_if_small(products), "position").select(*lines.columns, "category", "product")
 
 
