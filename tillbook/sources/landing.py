@@ -39,7 +39,9 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def read_raw_csv(spark: SparkSession, paths: Sequence[str], header: Sequence[str], multi_line: bool) -> DataFrame:
+def read_raw_csv(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], multi_line: bool = True
+) -> DataFrame:
     """The ten fields, as text and by name, of landed CSV files that share ``header``, and their ``ds``."""
     folded = [name.lower() for name in header]
     names = [
