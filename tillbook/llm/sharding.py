@@ -50,10 +50,12 @@ def pack_shards(
     members = materialize(rows.groupBy("group", "doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
     placed = join_back(members, _shards_of_groups(members, capacity, shards), ["group"])
     counted = running_totals(placed, ["group", "doc_id"], {"rows": F.col("rows")}, within=["shard"])
-    slots = counted.select("group", "doc_id", "shard", (F.col("rows_so_far") - F.col("rows")).alias("slot"))
-    packed = join_back(rows, slots, ["group", "doc_id"])
+    # Joining and numbering repeats on the same key, which is never null, moves the rows only once.
+    member = fingerprint("group", "doc_id").alias("member")
+    slots = counted.select(member, "shard", (F.col("rows_so_far") - F.col("rows")).alias("slot"))
+    packed = rows.select("given", "size", member).join(slots.hint("shuffle_hash"), "member")
     if not members.where(F.col("rows") > 1).isEmpty():
-        repeat = F.row_number().over(Window.partitionBy("group", "doc_id").orderBy("size")) - 1
+        repeat = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
         packed = packed.withColumn("slot", F.col("slot") + repeat)
     return bring_back(packed, "shard", "slot")
 
