@@ -18,7 +18,8 @@ def bigrams(text):
 
 
 def best_by_hand(text, templates, threshold):
-    passages = [bigrams(passage) for passage in {text, *text.split("\n"), *text.split("\n\n")}]
+    sentences = [sentence for part in (text, *text.split("\n")) for sentence in re.split(r"(?<=[.!?])\s", part)]
+    passages = [bigrams(passage) for passage in {text, *text.split("\n"), *text.split("\n\n"), *sentences}]
     scores = [
         (-2 * len(passage & wording) / (len(passage) + len(wording)), name)
         for name, wording in templates
@@ -67,6 +68,28 @@ def test_wrapping_comment_marks_spelling_and_copyright_lines_do_not_count(spark)
     }
 
 
+def test_a_notice_is_found_among_the_sentences_of_a_longer_line(spark):
+    before, after = prose(1, 45), prose(2, 45)
+    texts = {
+        1: f"{before} Licensed under the Apache License, Version 2.0. {after}",
+        2: f"{before} Released under\nthe MIT License. {after}",
+        3: f"{prose(3, 40)}\nAll rights reserved! {after}",
+        4: f"All rights {before} rights reserved {after}",
+    }
+    assert matches(scan_licenses(documents(spark, texts.items()))) == {
+        1: ("Apache-2.0", 1.0),
+        2: ("MIT", 1.0),
+        3: ("LicenseRef-All-Rights-Reserved", 1.0),
+        4: (None, None),
+    }
+
+
+def test_a_text_with_just_enough_of_a_template_is_still_compared(spark):
+    templates = [("L", "a b c d e f g"), ("One word", "a"), ("No words", None)]
+    found = scan_licenses(documents(spark, [(1, "a b c d e"), (2, "a b c d")]), templates)
+    assert matches(found) == {1: ("L", 0.8), 2: (None, None)}
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (20, f"{prose(6, 70_000)}\nSPDX-License-Identifier: ISC", None, None)]
     found = scan_licenses(with_clashing_columns(documents(spark, rows)))

@@ -1,31 +1,32 @@
 """Recognising licences by the Dice coefficient over word bigrams, in built-in functions only.
 
-Every line, every paragraph and the whole text are normalised and compared with the templates. Two sets with a Dice
-coefficient of ``t`` differ in size by a factor of at most ``(2 - t) / t``, so templates are filed under the sizes that
-could match them, and a passage meets only those filed under its own. Texts are never shuffled.
+Every sentence, line and paragraph and the whole text are normalised and compared with the templates. Two sets with a
+Dice coefficient of ``t`` differ in size by a factor of at most ``(2 - t) / t``, so templates are filed under the sizes
+that could match them, and a passage meets only those filed under its own. They also share at least ``t / (2 - t)`` of
+either, so a text that holds less than that of every template is not cut into passages. Texts are never shuffled.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillbook.functions.literals import constant
 from tillbook.llm.license_templates import standard_templates
 from tillbook.llm.rows import DOCUMENT_KEY, document_key
-from tillbook.llm.text import bind, shingle_hashes, terms
+from tillbook.llm.text import TERM, bind, shingle_hashes
 from tillbook.operators.joins import broadcast_if_small
-from tillbook.sources.scratch import local_frame, materialize
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
-_TEMPLATES = StructType().add("license", "string").add("text", "string")
-
 # Words that licences spell in several ways, and the spelling used for comparing.
 _SPELLINGS = {"licence": "license", "https": "http"}
 
 # The holder and year differ in every copy of a licence; the rest of such a line may still be a notice.
 _COPYRIGHT = r"(?im)^[^\p{L}\n]{0,8}copyright\s{0,3}(?:\(c\)|©|\d{4})[^\n]{0,200}?(?:\.(?=\s)|$)"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+
+# What separates paragraphs, lines, sentences, and the sentences within a line.
+_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s", r"\n|(?<=[.!?])\s")
 _SLACK = 1e-9
 
 
@@ -43,9 +44,10 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    wordings = local_frame(docs.sparkSession, standard_templates() if templates is None else templates, _TEMPLATES)
+    wordings = _hashed_templates(docs.sparkSession, standard_templates() if templates is None else templates)
     by_size = broadcast_if_small(materialize(_templates_by_size(wordings, threshold)), max_rows=10_000)
-    passages = docs.select(*document_key(), F.explode_outer(_passages(F.col("text"))).alias("passage"))
+    cut_up = _passages(F.col("text"), [row.bigrams for row in wordings.collect()], threshold)
+    passages = docs.select(*document_key(), F.explode_outer(cut_up).alias("passage"))
     sized = passages.select(*DOCUMENT_KEY, F.inline(F.transform(F.array(_bigrams(F.col("passage"))), _with_size)))
     compared = sized.join(by_size, "size", "left").select(*DOCUMENT_KEY, _best_match(threshold).alias("match"))
     found = compared.groupBy(*DOCUMENT_KEY).agg(F.collect_set("match").alias("matches"))
@@ -58,31 +60,54 @@ def scan_licenses(
     )
 
 
-def _passages(text: Column) -> Column:
+def _passages(text: Column, templates: list[list[int]], threshold: float) -> Column:
+    """A text's passages, or null if none of them can match: a passage has no bigram that the whole text lacks."""
+    known = constant(sorted({bigram for template in templates for bigram in template}), "array<long>")
+    least_share = threshold / (2 - threshold) - _SLACK
+
+    def could_match(present: Column) -> Column:
+        def holds_enough(template: Column) -> Column:
+            return F.size(F.array_intersect(template, present)) >= F.size(template) * least_share
+
+        return (F.size(present) > 0) & F.exists(constant(templates, "array<array<long>>"), holds_enough)
+
     def split_up(whole: Column) -> Column:
-        return F.array_distinct(F.concat(F.split(whole, "\n"), F.split(whole, _PARAGRAPH_BREAK), F.array(whole)))
+        passages = F.array_distinct(F.concat(*[F.split(whole, pattern) for pattern in _BREAKS], F.array(whole)))
+        return F.when(bind(F.array_intersect(_bigrams_in_order(whole), known), could_match), passages)
 
     return bind(F.regexp_replace(text, _COPYRIGHT, ""), split_up)
 
 
 def _bigrams(text: Column) -> Column:
-    spelt = F.lower(text)
+    return F.array_distinct(_bigrams_in_order(text))
+
+
+def _bigrams_in_order(text: Column) -> Column:
+    spelt = F.lower(F.coalesce(text, F.lit("")))
     for variant, usual in _SPELLINGS.items():
         spelt = F.replace(spelt, F.lit(variant), F.lit(usual))
-    return F.array_distinct(shingle_hashes(terms(spelt), 2))
+    return shingle_hashes(F.regexp_extract_all(spelt, F.lit(TERM), 0), 2)
 
 
 def _with_size(bigrams: Column) -> Column:
     return F.struct(bigrams.alias("bigrams"), F.size(bigrams).alias("size"))
 
 
+def _hashed_templates(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each wording's ``license`` and ``bigrams``; one of fewer than two words is left out."""
+    given = [{"license": name, "text": text} for name, text in templates]
+    rows = F.inline(constant(given, "array<struct<license: string, text: string>>"))
+    listed = spark.range(1, numPartitions=1).select(rows)
+    hashed = listed.select("license", _bigrams(F.regexp_replace("text", _COPYRIGHT, "")).alias("bigrams"))
+    return hashed.where(F.size("bigrams") > 0)
+
+
 def _templates_by_size(wordings: DataFrame, threshold: float) -> DataFrame:
     """For each ``size`` of passage, the ``templates`` that could reach the threshold with it."""
-    hashed = wordings.select("license", _bigrams(F.regexp_replace("text", _COPYRIGHT, "")).alias("bigrams"))
     own, factor = F.size("bigrams"), (2 - threshold) / threshold
     sizes = F.sequence(F.ceil(own / factor - _SLACK).cast("int"), F.floor(own * factor + _SLACK).cast("int"))
     template = F.struct("license", "bigrams").alias("template")
-    filed = hashed.where(own > 0).select(template, F.explode(sizes).alias("size"))
+    filed = wordings.select(template, F.explode(sizes).alias("size"))
     return filed.groupBy("size").agg(F.collect_set("template").alias("templates"))
 
 
@@ -99,5 +124,5 @@ def _best_match(threshold: float) -> Column:
 
 
 def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document's lines, paragraphs or whole text resemble."""
+    """The licences that each document's sentences, lines, paragraphs or whole text resemble."""
     return scan_licenses(read_table(spark, data_dir, "documents")).drop("text_hash")
