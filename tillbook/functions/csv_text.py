@@ -30,6 +30,11 @@ def has_open_quote(record: Column) -> Column:
     return ~record.rlike(_CLOSED_RECORD)
 
 
+def is_closed_within(record: Column, fields: int) -> Column:
+    """Whether a record closes all of its quotes and has at most so many fields, found in a single match."""
+    return record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,{fields - 1}}}+\z")
+
+
 def complete_fields(record: Column) -> Column:
     """How many fields a record has, not counting one that it leaves inside quotes."""
     return F.regexp_count(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD))

@@ -1,17 +1,18 @@
 """Finding broken CSV files, which Spark's reader would load in part without a word.
 
-A file is read as plain lines, by as many tasks as its size calls for. What a line does depends on whether it starts
-inside quotes, so both *effects* are worked out. Effects combine in order, first over a stretch of lines and then over
-a file's stretches, to whether the file ends inside quotes and how many fields its widest record has.
+A file is read as plain lines, by as many tasks as its size calls for. If no line leaves a quote open, each is a record
+and that settles it. Any other file is read once more. What a line of it does depends on whether it starts inside
+quotes, so both *effects* are worked out. Effects combine in order, first over a stretch of lines and then over a
+file's stretches, to whether the file ends inside quotes and how many fields its widest record has.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import complete_fields, has_open_quote, split_fields
+from tillbook.functions.csv_text import complete_fields, has_open_quote, is_closed_within, split_fields
 from tillbook.schemas import FIELDS
 
 EMPTY = "empty"
@@ -22,6 +23,9 @@ LINE_BREAK = "line_break"
 
 _LINES_PER_STRETCH = 50_000
 
+# Stands for the width of a line that leaves a quote open.
+_OPEN = -1
+
 
 @dataclass(frozen=True)
 class CsvShape:
@@ -52,33 +56,53 @@ def csv_shapes(spark: SparkSession, paths: Sequence[str]) -> dict[str, CsvShape]
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("place"),
         F.regexp_replace("value", r"\r\z", "").alias("text"),
     )
+    shapes = _shapes_line_by_line(lines)
+    if tangled := [file for file, shape in shapes.items() if shape.ends_in_quotes]:
+        for file, effect in _effects_of_files(lines.where(F.col("file").isin(tangled))).collect():
+            line_breaks = effect.spans_lines or shapes[file].has_line_breaks
+            shapes[file] = CsvShape(shapes[file].header, effect.quoted, effect.widest, line_breaks)
+    return shapes
+
+
+def _shapes_line_by_line(lines: DataFrame) -> dict[str, CsvShape]:
+    """The shapes if each line is a record. That holds unless one leaves a quote open, as ``ends_in_quotes`` tells."""
+    text = F.col("text")
+    # No valid header is too short for a line of up to ten fields, so only longer ones are counted.
+    width = F.when(has_open_quote(text), _OPEN).otherwise(complete_fields(text))
+    files = _placed(lines).groupBy("file").agg(
+        F.min_by(text, F.when(text != "", F.struct("block", "place"))).alias("first_line"),
+        F.collect_set(F.when(~is_closed_within(text, len(FIELDS)), width)).alias("widths"),
+        F.bool_or(text.contains("\r")).alias("has_returns"),
+    )
+    header = split_fields(F.col("first_line"))
+    found = files.where(F.col("first_line").isNotNull()).select("file", header, "widths", "has_returns")
+    return {
+        file: CsvShape(tuple(names), _OPEN in widths, max(widths, default=0), has_returns)
+        for file, names, widths, has_returns in found.collect()
+    }
+
+
+def _effects_of_files(lines: DataFrame) -> DataFrame:
+    """Each ``file`` with the effect of all of its lines."""
     text = F.col("text")
     # A line without quotes that no valid header is too short for changes nothing, inside quotes or out.
     matters = text.contains('"') | (F.regexp_count(text, F.lit(",")) >= len(FIELDS))
     outside, inside = _effect_of_line(text), _effect_of_line(F.concat(F.lit('"'), text))
     effects = F.struct("place", outside.alias("outside"), inside.alias("inside"))
     stretch = F.floor(F.col("place") / _LINES_PER_STRETCH).alias("stretch")
-    stretches = lines.select("*", F.when(matters, effects).alias("effects")).groupBy("file", "block", stretch).agg(
-        F.sort_array(F.collect_list("effects")).alias("effects"),
-        F.min_by(text, F.when(text != "", F.col("place"))).alias("first_line"),
-        F.bool_or(text.contains("\r")).alias("has_returns"),
-    )
+    stretches = _placed(lines).select("*", F.when(matters, effects).alias("effects")).groupBy("file", "block", stretch)
+    stretches = stretches.agg(F.sort_array(F.collect_list("effects")).alias("effects"))
     place = F.struct("block", "stretch")
     folded = F.struct(place.alias("place"), _fold(False).alias("outside"), _fold(True).alias("inside"))
-    files = stretches.groupBy("file").agg(
-        F.sort_array(F.collect_list(folded)).alias("effects"),
-        F.min_by("first_line", F.when(F.col("first_line").isNotNull(), place)).alias("first_line"),
-        F.bool_or("has_returns").alias("has_returns"),
-    )
-    header = split_fields(F.col("first_line"))
-    found = files.where(F.col("first_line").isNotNull()).select("file", header, _fold(False), "has_returns")
-    return {
-        file: CsvShape(tuple(names), effect.quoted, effect.widest, effect.spans_lines or has_returns)
-        for file, names, effect, has_returns in found.collect()
-    }
+    files = stretches.groupBy("file").agg(F.sort_array(F.collect_list(folded)).alias("effects"))
+    return files.select("file", _fold(False))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
+    """Add ``place``, which orders the lines within a block of a file."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
 
 
 def _effect(quoted: Column, first: Column, widest: Column, rest: Column, spans_lines: Column) -> Column:
