@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 # The percent of a day's lines that may have each defect: twice what is usual.
 DEFECT_LIMITS = {"region": 10, "quantity": 20, "unit_price": 6, "order_date": 0}
 
+# Lines without a readable date are filed under this many of the calendar's first days.
+_UNDATED_DAYS = 64
+
 _COUNTED_KEYS = schema_of(order_date=DATE, line_key=BINARY)
 _COUNTED_COLUMNS = ("line_key", *DAILY_KEY, "quantity", "revenue")
 _DISTINCT_LINES = schema_of(
@@ -69,8 +72,9 @@ def roll_up_batch(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
 def pass_on_new_lines(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
     """Append the valid lines of a batch that were never seen before to ``distinct_lines``."""
     lines = cleaning.with_line_key(cleaning.drop_exact_duplicates(cleaning.valid_lines(raw), within=()))
-    # Equal lines write the same order date, so a line need only be looked for under that day.
-    day = F.coalesce(as_date(F.col("order_date")), day_literal(date.min))
+    # Equal lines write the same order date, so a line need only be looked for under that day, or that text's hash.
+    stand_in = F.date_add(day_literal(date.min), F.pmod(F.hash("order_date"), _UNDATED_DAYS))
+    day = F.coalesce(as_date(F.col("order_date")), stand_in)
     with cached(lines.withColumn("day", day).select(*_DISTINCT_LINES.names)) as arrived:
         journal = _distinct_lines(warehouse)
         journal.append(journal.unseen(arrived, distinct_values(arrived, "day"), batch_id), batch_id)
