@@ -65,6 +65,13 @@ def test_odd_rows_and_clashing_columns_each_get_copies(spark):
     assert len(set(tuples(mixed.where("doc_id = 7"), "copies"))) == 1
 
 
+def test_rows_that_share_one_id_get_equal_copies_on_every_run(spark):
+    docs = documents(spark, [(None if i % 3 == 0 else i, "a b c d") for i in range(900)])
+    first, second = (bag(mixing.mix_sources(docs, mixing.repeating_weights(docs)), "doc_id", "copies") for _ in "12")
+    assert first == second and first.total() == 900
+    assert [rows for (doc_id, _), rows in first.items() if doc_id is None] == [300]
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert mixing.mix_sources(docs, mixing.repeating_weights(docs)).collect() == []

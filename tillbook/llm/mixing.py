@@ -78,12 +78,13 @@ def resample_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix(), size
 def _planned(docs: DataFrame, weights: DataFrame, mix: Mix, size: Column | None) -> DataFrame:
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("long")
     rows = tuck_away(docs, F.col("source"), size.alias("size"), F.xxhash64(F.lit(mix.seed), "doc_id").alias("ticket"))
-    tickets = materialize(rows.drop("given"))
+    # Rows that share an id share a ticket; their stored numbers let them be ranked by many tasks.
+    tickets = materialize(rows.drop("given").withColumn("row", F.monotonically_increasing_id()))
     cells = materialize(tickets.groupBy(*_CELL).agg(F.count("*").alias("documents")))
     sizes = cells.select("source", (F.col("size") * F.col("documents")).alias("size"))
     targets = source_targets(sizes, weights, mix.share, mix.max_copies)
     plan = materialize(_balance_sources(join_back(cells, targets, ["source"]), mix))
-    ranked = number_rows(tickets, ["ticket"], within=_CELL).withColumnRenamed("position", "rounded_up")
+    ranked = number_rows(tickets, ["ticket", "row"], within=_CELL).withColumnRenamed("position", "rounded_up")
     last_tickets = join_back(ranked, plan.select(*_CELL, "rounded_up"), [*_CELL, "rounded_up"], "left_semi")
     plan = join_back(plan, last_tickets.select(*_CELL, F.col("ticket").alias("last_ticket")), _CELL, "left")
     copies = F.floor("rate") + F.when(F.col("ticket") <= F.col("last_ticket"), 1).otherwise(0)
