@@ -85,6 +85,19 @@ def test_missing_or_one_sided_labels_still_give_scores(spark, labels):
     assert len(judged) == len(odd_rows()) and all(0 <= row.score <= 1 and row.threshold == 0.3 for row in judged)
 
 
+def test_the_sample_keeps_its_bound_when_many_texts_share_one_id(spark, monkeypatch):
+    fitted = []
+
+    def record(texts, labels, seed):
+        fitted.extend(labels)
+        return convnet.train_convnet(texts, labels, steps=0)
+
+    monkeypatch.setattr(toxicity, "train_convnet", record)
+    docs = documents(spark, [(i % 2, prose(i, 10)) for i in range(200)])
+    toxicity.train_toxicity(docs, table(spark, [(0, 0), (1, 1)], LABELS), max_per_label=5)
+    assert sorted(fitted) == [0] * 5 + [1] * 5
+
+
 def test_no_rows_give_no_rows(spark):
     assert toxicity.flag_toxic(documents(spark, []), table(spark, [(1, 1)], LABELS)).collect() == []
 

@@ -34,10 +34,10 @@ def train_toxicity(
     """
     known = materialize(_clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
     ticketed = known.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id"))
-    clean, toxic = (ticketed.where(F.col("toxic") == label).orderBy("ticket").limit(max_per_label) for label in (0, 1))
-    examples = docs.select("doc_id", "text").join(F.broadcast(materialize(clean.union(toxic))), "doc_id")
+    drawn = materialize(_first_of_each_label(ticketed, ["ticket"], max_per_label))
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = examples.groupBy("toxic", _hashed_words().alias("words")).agg(F.min("ticket").alias("ticket"))
-    sample = _within_budget(materialize(examples), max_words // 2)
+    sample = _within_budget(materialize(examples), max_per_label, max_words // 2)
     net = train_convnet(_as_texts(sample["words"].combine_chunks()), sample["toxic"].to_numpy(), seed=seed)
     totals = dict(known.groupBy("toxic").count().collect())
     net.weights["bias"] += np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
@@ -91,11 +91,21 @@ def flag_toxic(docs: DataFrame, labels: DataFrame, max_per_label: int = 4000) ->
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
 
 
-def _within_budget(examples: DataFrame, words_per_label: int) -> pa.Table:
-    """Fetch examples in ticket order, passing over those for which their label has too few words left."""
+def _first_of_each_label(rows: DataFrame, order_by: list[str], count: int) -> DataFrame:
+    clean, toxic = (rows.where(F.col("toxic") == label).orderBy(*order_by).limit(count) for label in (0, 1))
+    return clean.union(toxic)
+
+
+def _within_budget(examples: DataFrame, texts_per_label: int, words_per_label: int) -> pa.Table:
+    """Fetch examples in ticket order, passing over those for which their label has too few words left.
+
+    The texts are counted here once more, since any number of them may share one drawn id.
+    """
     numbered = examples.withColumn("example", F.xxhash64("ticket", "words"))
+    sized = numbered.select("ticket", "example", "toxic", F.size("words").alias("hashes"))
+    offered = _first_of_each_label(sized, ["ticket", "example"], texts_per_label).collect()
     left, chosen = [words_per_label] * 2, []
-    for _, example, label, hashes in sorted(numbered.select("ticket", "example", "toxic", F.size("words")).collect()):
+    for _, example, label, hashes in sorted(offered):
         if hashes // 2 <= left[label]:
             left[label] -= hashes // 2
             chosen.append(example)
