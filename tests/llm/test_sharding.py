@@ -12,6 +12,7 @@ from tests.llm.corpus import documents, odd_rows, table, with_clashing_columns
 from tests.support import bag, read_rows, tuples
 from tillbook.llm import best_fit
 from tillbook.llm.sharding import best_fit_shards, pack_shards, write_shards
+from tillbook.session import overridden
 
 
 def item_by_item(sizes, capacity):
@@ -78,6 +79,19 @@ def test_odd_rows_and_clashing_columns_keep_their_values_and_get_a_place(spark,
         assert slots == list(range(len(slots)))
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_numbered_by_several_tasks(spark):
+    third = 30_000
+    number = F.when(F.col("id") >= third, F.floor(F.col("id") / 2))
+    docs = spark.range(3 * third).select(number.alias("doc_id"), number.cast("string").alias("text"), "id")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = tuples(pack_shards(docs, shards=4).select("id", "shard", "slot", F.spark_partition_id()))
+    assert sorted(row for row, *_ in rows) == list(range(3 * third))
+    assert_gapless((shard, slot) for _, shard, slot, _ in rows)
+    shards, slots, tasks = zip(*[place for row, *place in rows if row < third])
+    assert len(set(shards)) == 1 and max(slots) - min(slots) == third - 1
+    assert max(Counter(tasks).values()) < 0.75 * third
+
+
 def test_no_rows_give_no_rows_and_a_missing_limit_is_refused(spark):
     assert pack_shards(documents(spark, []), shards=40).collect() == []
     with pytest.raises(ValueError):

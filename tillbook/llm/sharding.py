@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.hashing import fingerprint
 from tillbook.llm.best_fit import Run, best_fit_decreasing, even_capacity
 from tillbook.llm.rows import bring_back, tuck_away
-from tillbook.operators.joins import join_back
+from tillbook.operators.joins import broadcast_if_small, join_back
 from tillbook.operators.ranking import number_rows, running_totals
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
@@ -18,6 +18,9 @@ RECORD_OVERHEAD = 16
 # Sizes are rounded up to this many significant bits: by under 0.03%, and to under 220,000 different values.
 _SIZE_BITS = 13
 
+# The repeats of a row are spread over many tasks beyond this number. It changes no shard and no range of slots.
+_REPEATS_PER_TASK = 10_000
+
 
 def stored_bytes() -> Column:
     """The room that a document takes: its text in UTF-8, none if null, plus a record's overhead."""
@@ -40,7 +43,8 @@ def pack_shards(
 
     A group larger than a shard has one to itself, and with fewer groups than ``shards`` the last stay empty. Null
     is a group like any other, a null size counts as 0, and ties are ordered by group, then ``doc_id``. Repeated rows
-    each get a slot. Input columns called ``shard`` or ``slot`` are replaced. No rows give no rows.
+    each get a slot, however many they are. Input columns called ``shard`` or ``slot`` are replaced. No rows give no
+    rows.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive number of shards.")
@@ -50,14 +54,15 @@ def pack_shards(
     members = materialize(rows.groupBy("group", "doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
     placed = join_back(members, _shards_of_groups(members, capacity, shards), ["group"])
     counted = running_totals(placed, ["group", "doc_id"], {"rows": F.col("rows")}, within=["shard"])
-    # Joining and numbering repeats on the same key, which is never null, moves the rows only once.
     member = fingerprint("group", "doc_id").alias("member")
-    slots = counted.select(member, "shard", (F.col("rows_so_far") - F.col("rows")).alias("slot"))
-    packed = rows.select("given", "size", member).join(slots.hint("shuffle_hash"), "member")
-    if not members.where(F.col("rows") > 1).isEmpty():
-        repeat = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
-        packed = packed.withColumn("slot", F.col("slot") + repeat)
-    return bring_back(packed, "shard", "slot")
+    slots = counted.select(member, "rows", "shard", (F.col("rows_so_far") - F.col("rows")).alias("slot"))
+    rows = rows.select("given", "size", member)
+    most_repeats = members.agg(F.max("rows")).first()[0] or 1
+    if most_repeats <= _REPEATS_PER_TASK:
+        return _slotted_in_one_task(rows, slots, has_repeats=most_repeats > 1)
+    crowded = broadcast_if_small(materialize(slots.where(F.col("rows") > _REPEATS_PER_TASK)))
+    others = rows.join(crowded, "member", "left_anti")
+    return _slotted_in_one_task(others, slots, has_repeats=True).union(_slotted_in_ranges(rows, crowded))
 
 
 def write_shards(packed: DataFrame, path: str) -> None:
@@ -66,6 +71,22 @@ def write_shards(packed: DataFrame, path: str) -> None:
     in_order.write.partitionBy("shard").parquet(path)
 
 
+def _slotted_in_one_task(rows: DataFrame, slots: DataFrame, has_repeats: bool) -> DataFrame:
+    """Joining and numbering repeats on the same key, which is never null, moves the rows only once."""
+    packed = rows.join(slots.hint("shuffle_hash"), "member")
+    if has_repeats:
+        repeat = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
+        packed = packed.withColumn("slot", F.col("slot") + repeat)
+    return bring_back(packed, "shard", "slot")
+
+
+def _slotted_in_ranges(rows: DataFrame, slots: DataFrame) -> DataFrame:
+    """Equal rows are stored with a number each, so that they can be cut into ranges that a retry finds again."""
+    told_apart = materialize(rows.join(slots, "member").withColumn("row", F.monotonically_increasing_id()))
+    packed = number_rows(told_apart, ["size", "row"], within=["member"])
+    return bring_back(packed.withColumn("slot", F.col("slot") + F.col("position") - 1), "shard", "slot")
+
+
 def _shards_of_groups(members: DataFrame, capacity: int | None, shards: int | None) -> DataFrame:
     sized = members.groupBy("group").agg(F.greatest(F.sum("size"), F.lit(1)).cast("long").alias("size"))
     groups = materialize(sized.withColumn("size", _rounded_up(F.col("size"))))
