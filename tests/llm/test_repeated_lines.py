@@ -74,4 +74,24 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_documents_match_brute_force(spark, medium_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium_dir, "documents")}
-    assert results(winnowed_texts(spark, medium_dir)) == cleaned_by_hand(texts)
+    assert results(winnowed_texts(spark, medium_dir)) == cleaned_by_hand(texts, min_words=1)
+
+
+def test_the_job_deletes_boilerplate_and_copies_however_short(spark, tmp_path):
+    # All of these texts are made up for the test.
+    footer, two_lines = prose(1, 9), f"{prose(2, 23)}\n{prose(3, 23)}"
+    texts = {
+        1: f"Menu\n{prose(4, 20)}\n{footer}",
+        2: f"{prose(5, 20)}\n{footer}",
+        3: f"Menu\n{prose(6, 20)}",
+        4: two_lines,
+        5: two_lines,
+    }
+    documents(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    assert results(winnowed_texts(spark, str(tmp_path))) == {
+        1: (texts[1], []),
+        2: (prose(5, 20), [1]),
+        3: (prose(6, 20), [0]),
+        4: (two_lines, []),
+        5: ("", [0, 1]),
+    }

@@ -118,6 +118,7 @@ def _runs_around(hashed: Column, place: Column, min_lines: int, min_words: int)
 
 
 def winnowed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three lines, or of fifty words, that occurred before."""
-    cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Each document's text without any line that occurred before. Boilerplate can be one word, so every run counts."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = drop_repeated_lines(docs, min_lines=1, min_words=1)
     return cleaned.select("doc_id", "text", "removed_lines", F.size("removed_lines").alias("n_removed"))
