@@ -61,6 +61,19 @@ def test_held_out_text_scores_far_above_the_same_words_shuffled(spark):
     assert perplexity[1] < 2 and perplexity[2] > 30
 
 
+@pytest.mark.parametrize("common_words", [65_535, 602])
+def test_uncommon_words_of_one_class_are_told_apart_as_context(spark, common_words):
+    # Made-up texts: "salt" and "bread" are equally frequent, and rarer than 602 other words.
+    filler = " ".join(f"w{i}" for i in range(600))
+    texts = [filler] * 60 + ["pepper", "butter"] * 700 + ["salt pepper", "bread butter"] * 50
+    random.Random(0).shuffle(texts)
+    corpus = documents(spark, enumerate(texts)).coalesce(1)
+    docs = documents(spark, enumerate(["salt pepper", "bread pepper", "bread butter", "salt butter"]))
+    settings = Settings(common_words=common_words, mask_rate=1.0)
+    scores = dict(tuples(score_documents(docs, corpus, settings), "doc_id", "log_likelihood"))
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
 def test_common_rare_and_unseen_words_share_one_distribution(spark):
     corpus = documents(spark, [(1, "a a a a a b b b c c d e")])
     docs = documents(spark, list(enumerate(["a", "b", "c", "d", "e", "unseen"])))

@@ -1,5 +1,8 @@
 """The Adam optimizer (Kingma and Ba, 2015) for numpy arrays."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 
 Weights = dict[str, np.ndarray]
@@ -23,3 +26,16 @@ class Adam:
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SMOOTHING) * (gradient * gradient - square)
             self.weights[name] -= rate * mean / (np.sqrt(square) + _EPSILON)
+
+    @contextmanager
+    def only_rows(self, name: str, rows: np.ndarray) -> Iterator[None]:
+        """Narrow one array to some distinct ``rows`` for a while, so that a step costs nothing for its other rows."""
+        wholes = [(store, store[name]) for store in (self.weights, self._means, self._squares)]
+        for store, whole in wholes:
+            store[name] = whole.take(rows, axis=0)
+        try:
+            yield
+        finally:
+            for store, whole in wholes:
+                whole[rows] = store[name]
+                store[name] = whole

@@ -6,6 +6,7 @@ and are joined with the full vocabulary, where none can be a hot key. The networ
 epoch every partition trains a copy on words masked at random, and Spark averages the changes.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,9 +26,10 @@ from tillbook.operators.joins import join_back
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
-_RANK = np.uint16
+_RANK = np.uint32
 _LEARNING_RATE = 0.02
 _DOCUMENTS_PER_CHUNK = 1024
+_WEIGHTS_PER_BLOCK = 8192
 
 # Changes are summed as multiples of this, so that the order of summing doesn't matter.
 _CHANGE_UNIT = 2.0**-14
@@ -35,13 +37,13 @@ _CHANGE_UNIT = 2.0**-14
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's shape and training. Only the ``context_words`` commonest words have embeddings of their own."""
+    """The model's shape and training. Each common word has its own embeddings; the others are hashed into buckets."""
 
     radius: int = 2
     hidden: int = 24
     classes: int = 64
-    context_words: int = 512
     common_words: int = 65_535
+    rare_buckets: int = 4096
     epochs: int = 3
     mask_rate: float = 0.1
     seed: int = 0
@@ -49,7 +51,7 @@ class Settings:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``counts`` has every word's hash. The arrays are by rank in ``common``; one more rank stands for all others."""
+    """``counts`` has every word's hash. The arrays are by rank in ``common``; further ranks are the others' buckets."""
 
     counts: DataFrame
     common: np.ndarray
@@ -69,9 +71,7 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, settings:
     ignored, and no rows give no rows.
     """
     vocabulary = _count_words(docs if corpus is None else corpus, settings)
-    ranks = np.arange(len(vocabulary.classes))
-    symbols = np.where(ranks < settings.context_words, ranks, settings.context_words + vocabulary.classes)
-    network = WindowNetwork(symbols, vocabulary.classes, settings.radius)
+    network = WindowNetwork(np.arange(len(vocabulary.classes)), vocabulary.classes, settings.radius)
     encoded = _encode(docs, vocabulary)
     weights = _train(encoded if corpus is None else _encode(corpus, vocabulary), network, vocabulary, settings)
     scored = _score_classes(encoded, network, weights, vocabulary.log_shares)
@@ -88,7 +88,7 @@ def _word_hashes() -> Column:
 def _count_words(corpus: DataFrame, settings: Settings) -> Vocabulary:
     occurrences = corpus.select(F.explode(terms(F.col("text"))).alias("word"))
     counts = materialize(occurrences.groupBy(F.xxhash64("word").alias("hash")).count())
-    top = counts.orderBy(F.desc("count"), "hash").limit(min(settings.common_words, np.iinfo(_RANK).max)).toArrow()
+    top = counts.orderBy(F.desc("count"), "hash").limit(settings.common_words).toArrow()
     n_words, n_different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequencies = top["count"].to_numpy()
     classes = _frequency_classes(frequencies, settings.classes - 1)
@@ -97,6 +97,7 @@ def _count_words(corpus: DataFrame, settings: Settings) -> Vocabulary:
     frequencies, classes = np.append(frequencies, rare_total), np.append(classes, classes.max(initial=-1) + 1)
     class_totals = np.bincount(classes, frequencies)
     log_shares = np.log(frequencies / class_totals[classes])
+    classes, log_shares = (np.pad(array, (0, settings.rare_buckets - 1), "edge") for array in (classes, log_shares))
     return Vocabulary(counts, top["hash"].to_numpy(), classes, class_totals, log_shares)
 
 
@@ -112,14 +113,14 @@ def _frequency_classes(frequencies: np.ndarray, n_classes: int) -> np.ndarray:
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Store each ``row`` with the packed ``ranks`` of its words, and the hashes of its ``rare`` ones."""
-    common = vocabulary.common
+    common, n_buckets = vocabulary.common, len(vocabulary.classes) - len(vocabulary.common)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = pd.Index(common)
         for batch in _in_chunks(batches):
             hashes, ends = batch["hashes"].flatten(), np.cumsum(pc.list_value_length(batch["hashes"]).to_numpy())
             found = index.get_indexer(hashes.to_numpy())
-            ranks = np.where(found < 0, len(common), found).astype(_RANK)
+            ranks = np.where(found < 0, len(common) + hashes.to_numpy() % n_buckets, found).astype(_RANK)
             packed = pa.array([own.tobytes() for own in np.split(ranks, ends[:-1])], pa.binary())
             rare_offsets = np.searchsorted(np.flatnonzero(found < 0), np.append(0, ends)).astype(np.int32)
             rare = pa.ListArray.from_arrays(rare_offsets, hashes.filter(found < 0))
@@ -139,7 +140,7 @@ def _train(encoded: DataFrame, network: WindowNetwork, vocabulary: Vocabulary, s
 
 
 def _train_epoch(encoded: DataFrame, network: WindowNetwork, start: Weights, settings: Settings, epoch: int) -> Weights:
-    """One pass over all documents. Partitions weigh as many words as they masked; the last sum is their number."""
+    """One pass over all documents. Each partition sends only the weights that it changed, in blocks."""
     rate = _LEARNING_RATE * (1 - epoch / settings.epochs)
 
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,17 +152,41 @@ def _train_epoch(encoded: DataFrame, network: WindowNetwork, start: Weights, set
             network.learn(optimizer, ranks, lengths, masked, rate)
             seen += len(masked)
         changes = np.concatenate([(optimizer.weights[name] - start[name]).ravel() for name in start])
-        sums = np.append(np.rint(changes / _CHANGE_UNIT).astype(np.int64), 1) * seen
-        yield pa.record_batch({"cell": np.arange(len(sums), dtype=np.int32), "change": sums})
+        yield _pack_changes(changes, seen)
 
-    changes = encoded.select("ranks").mapInArrow(train_partition, "cell int, change long")
-    sums = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow().sort_by("cell")["change"].to_numpy()
-    if not len(sums) or not sums[-1]:
+    schema = "block long, seen long, changed binary, changes binary"
+    blocks = encoded.select("ranks").mapInArrow(train_partition, schema).repartition("block")
+    averaged = blocks.mapInArrow(_average_changes, "block long, means binary").toArrow().sort_by("block")
+    if not len(averaged):
         return start
-    means = np.split(sums[:-1] * _CHANGE_UNIT / sums[-1], np.cumsum([array.size for array in start.values()]))
+    cells = np.frombuffer(b"".join(averaged["means"].to_pylist()), np.float32)
+    means = np.split(cells, np.cumsum([array.size for array in start.values()]))
     return {name: (old + mean.reshape(old.shape)).astype(old.dtype) for (name, old), mean in zip(start.items(), means)}
 
 
+def _pack_changes(changes: np.ndarray, seen: int) -> pa.RecordBatch:
+    """Per block of weights: a bit for each that ``changed``, and their ``changes`` in half precision."""
+    blocks = np.split(changes, range(_WEIGHTS_PER_BLOCK, len(changes), _WEIGHTS_PER_BLOCK))
+    changed = [np.packbits(block != 0).tobytes() for block in blocks]
+    values = [block[block != 0].astype(np.float16).tobytes() for block in blocks]
+    numbers, seen_by_block = np.arange(len(blocks)), np.full(len(blocks), seen)
+    return pa.record_batch({"block": numbers, "seen": seen_by_block, "changed": changed, "changes": values})
+
+
+def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's mean changes, filled up with zeros. Partitions weigh as many words as they masked."""
+    sums, totals = defaultdict(lambda: np.zeros(_WEIGHTS_PER_BLOCK, np.int64)), Counter()
+    for batch in batches:
+        for block, seen, changed, changes in zip(*batch.to_pydict().values()):
+            cells = np.flatnonzero(np.unpackbits(np.frombuffer(changed, np.uint8)).view(bool))
+            units = np.rint(np.frombuffer(changes, np.float16).astype(np.float32) / _CHANGE_UNIT)
+            sums[block][cells] += units.astype(np.int64) * seen
+            totals[block] += seen
+    for block, summed in sums.items():
+        means = (summed * _CHANGE_UNIT / max(totals[block], 1)).astype(np.float32)
+        yield pa.record_batch({"block": [block], "means": [means.tobytes()]})
+
+
 def _score_classes(encoded: DataFrame, network: WindowNetwork, weights: Weights, log_shares: np.ndarray) -> DataFrame:
     """All of each row's log-likelihood but the shares of its rare words."""
 

@@ -1,7 +1,8 @@
 """A network, in numpy, that predicts a hidden word's class from the words on both sides of it.
 
-Each neighbour adds an embedding of its symbol at its offset to a hidden layer, which a softmax reads out. Texts come as
-one stream of word ranks with their lengths; beyond a text's ends there is a symbol of its own.
+Each neighbour adds embeddings of its symbol and of its class, at its offset, to a hidden layer, which a softmax reads
+out. Symbols start at zero, so a word that training never met acts as its class. Texts come as one stream of word ranks
+with their lengths; beyond a text's ends there is an embedding of its own.
 """
 
 from collections.abc import Iterator
@@ -26,8 +27,11 @@ class WindowNetwork:
     def initial_weights(self, class_shares: np.ndarray, hidden: int, seed: int) -> Weights:
         """Weights that start out predicting little more than how common each class is."""
         random = np.random.default_rng(seed)
+        context = np.zeros((2 * self.radius, self._rows_per_offset, hidden), np.float32)
+        shared = context[:, self._n_symbols :]
+        shared[:] = random.normal(0, 0.1, shared.shape)
         weights = {
-            "context": random.normal(0, 0.1, (2 * self.radius * self._n_symbols, hidden)),
+            "context": context.reshape(-1, hidden),
             "hidden_bias": np.full(hidden, 0.1),
             "output": random.normal(0, 0.05, (len(class_shares), hidden)),
             "output_bias": np.log(class_shares),
@@ -48,25 +52,36 @@ class WindowNetwork:
     ) -> None:
         """Take gradient steps on the words at the ``masked`` positions, in that order."""
         for words, contexts in self._windows(ranks, lengths, masked, _WORDS_PER_STEP):
-            optimizer.step(gradients(optimizer.weights, contexts, self.classes[ranks[words]]), rate)
+            rows, among_rows = np.unique(contexts, return_inverse=True)
+            with optimizer.only_rows("context", rows):
+                narrowed = among_rows.reshape(contexts.shape)
+                optimizer.step(gradients(optimizer.weights, narrowed, self.classes[ranks[words]]), rate)
 
     @property
     def _n_symbols(self) -> int:
-        return int(self.symbols.max()) + 2
+        return int(self.symbols.max()) + 1
+
+    @property
+    def _rows_per_offset(self) -> int:
+        """The symbols, then the classes, then what lies beyond a text's ends."""
+        return self._n_symbols + int(self.classes.max()) + 2
 
     def _windows(
         self, ranks: np.ndarray, lengths: np.ndarray, positions: np.ndarray, step: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Some of the positions at a time, with the ``context`` rows of their neighbours, a line per offset."""
-        n_symbols = self._n_symbols
+        """Some of the positions at a time, with the ``context`` rows of their neighbours, two lines per offset."""
+        n_rows = self._rows_per_offset
+        rows_by_rank = np.full((2, len(self.symbols) + 1), n_rows - 1, np.int32)
+        rows_by_rank[:, :-1] = self.symbols, self._n_symbols + self.classes
         places = np.arange(len(ranks)) + np.repeat(np.arange(1, len(lengths) + 1) * self.radius, lengths)
-        padded = np.full(len(ranks) + (len(lengths) + 1) * self.radius, n_symbols - 1, np.int32)
-        padded[places] = self.symbols[ranks]
+        padded = np.full(len(ranks) + (len(lengths) + 1) * self.radius, len(self.symbols), np.int32)
+        padded[places] = ranks
         offsets = np.r_[-self.radius : 0, 1 : self.radius + 1][:, None]
-        first_rows = np.arange(len(offsets))[:, None] * n_symbols
+        first_rows = np.arange(len(offsets))[:, None] * n_rows
         for start in range(0, len(positions), step):
             words = positions[start : start + step]
-            yield words, padded[places[words] + offsets] + first_rows
+            rows = rows_by_rank.take(padded[places[words] + offsets], axis=1) + first_rows
+            yield words, rows.reshape(-1, len(words))
 
 
 def gradients(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> Weights:
@@ -89,7 +104,9 @@ def gradients(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> We
 
 def _forward(weights: Weights, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hidden layer, a line per word, and the logits, a column per word, shifted so that the largest is 0."""
-    hidden = weights["context"].take(contexts, axis=0).sum(axis=0)
+    hidden = weights["context"].take(contexts[0], axis=0)
+    for rows in contexts[1:]:
+        hidden += weights["context"].take(rows, axis=0)
     hidden += weights["hidden_bias"]
     np.maximum(hidden, 0, out=hidden)
     logits = weights["output"] @ hidden.T
