@@ -7,6 +7,7 @@ import pytest
 from tests.support import executed_plan, fact, fact_frame, june
 from tillbook.audits.sampling import draw_stratified_sample
 from tillbook.operators import reports, rollups
+from tillbook.operators.joins import broadcast_if_small
 from tillbook.plans.publishing import report_from_database
 from tillbook.session import overridden
 from tillbook.sources import database, files, scratch
@@ -68,6 +69,13 @@ def test_a_loop_keeps_only_its_latest_pass_and_no_other_folder_can_be_freed(spar
     assert tmp_path.exists()
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 2000)", "array_repeat(id, 1000)"])
+def test_a_few_wide_rows_are_not_broadcast(spark, value):
+    wide = spark.range(10).selectExpr("id", f"{value} AS wide", "string(null) AS unknown")
+    assert broadcast_if_small(wide, max_bytes=15_000) is wide and broadcast_if_small(wide, max_rows=9) is wide
+    assert broadcast_if_small(wide, max_bytes=25_000) is not wide
+
+
 def test_the_audit_sample_shuffles_whole_rows_only_from_its_shortlist(spark):
     facts = fact_frame(spark, [fact(order_id=f"o{number}") for number in range(20_000)])
     sample = draw_stratified_sample(scratch.materialize(facts))

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -18,6 +19,19 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_small(stored: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a stored table of narrow rows for broadcasting if it has at most ``max_rows``; else it is shuffled."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+def broadcast_if_small(stored: DataFrame, max_rows: int = 1_000_000, max_bytes: int = 2**26) -> DataFrame:
+    """Mark a stored table for broadcasting if it measures within both bounds; else it is shuffled.
+
+    The bytes are those of its texts and nested values once unpacked, which can be far more than its files hold.
+    """
+    sizes = [size for field in stored.schema if (size := _unbounded_size(field)) is not None]
+    rows, size = stored.agg(F.count("*"), F.sum(sum(sizes, F.lit(0).cast("long")))).first()
+    return F.broadcast(stored) if rows <= max_rows and (size or 0) <= max_bytes else stored
+
+
+def _unbounded_size(field: StructField) -> Column | None:
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        return F.zeroifnull(F.octet_length(field.name))
+    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        return F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return None
