@@ -91,6 +91,37 @@ def read_csv(content: str | None) -> tuple[str, list[list[str]]]:
     return ("long_record" if any(len(record) > len(records[0]) for record in records) else "ok"), records
 
 
+def salvage_csv(content: str | None) -> list[tuple]:
+    """Every record after the header as its line number, its problem, its text and its fields by name."""
+    text, at, records = (content or "").removeprefix("\ufeff"), 0, []
+    while at < len(text):
+        start, fields, field_start, is_open = at, [""], at, False
+        while at < len(text) and not text.startswith(("\n", "\r\n"), at):
+            if at == field_start and text[at] == '"' and not is_open:
+                end = at + 1
+                while end < len(text) and (text[end] != '"' or text.startswith('""', end)):
+                    end += 2 if text[end] == '"' else 1
+                is_open = end >= len(text)
+                if not is_open:
+                    fields[-1], at = text[at + 1 : end].replace('""', '"'), end
+            elif text[at] == ",":
+                fields, field_start = [*fields, ""], at + 1
+            else:
+                fields[-1] += text[at]
+            at += 1
+        if at > start:
+            records.append((1 + text.count("\n", 0, start), is_open, text[start:at], fields))
+        at += 2 if text.startswith("\r\n", at) else 1
+    _, header_is_open, _, header = records[0] if records else (0, False, "", [])
+    bad_header = header_is_open or any(header.count(name) != 1 for name in FIELDS)
+    salvaged = []
+    for number, is_open, written, fields in records[1:]:
+        faults = {"bad_header": bad_header, "open_quote": is_open, "long_record": len(fields) > len(header)}
+        problem = next((name for name, found in faults.items() if found), None)
+        salvaged.append((number, problem, written, {} if problem else dict(zip(header, fields))))
+    return salvaged
+
+
 def upload_lines(uploads: Iterable[dict]) -> list[dict]:
     """The records of the readable uploads, each with its file's columns."""
     lines = []

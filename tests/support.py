@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillbook import schemas
 from tillbook.sources.scratch import local_frame
+from tillbook.sources.warehouse import Warehouse
 
 SCHEMAS = {
     "raw_order_lines": schemas.RAW_LINES,
@@ -24,6 +25,8 @@ SCHEMAS = {
     "raw_csv_files": schemas.UPLOADS,
     "fact_sales": schemas.FACTS,
     "product_catalog": schemas.CATALOG,
+    "agg_daily_sales": schemas.DAILY_ROLLUP,
+    "total_daily_sales": schemas.REGION_TOTALS,
 }
 
 
@@ -70,6 +73,21 @@ def fact(day: int | date = 1, **changes: object) -> dict:
     return {**row, **money}
 
 
+def record(number: int, day: int = 1, name: str = "Bo", price: str = "5", sold: str | None = None) -> str:
+    """A flawless line of CSV for that day in June."""
+    return f"o{number},{sold or june(day)},7,{name},North,Home,Mug,1,{price},0"
+
+
+def land(warehouse: Warehouse, name: str, *records: str, finished: bool = True) -> Path:
+    """Deliver a file as a sender does, who marks a folder of parts when it is ``finished``."""
+    path = Path(warehouse.landing.path.removeprefix("file:"), name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("\n".join([",".join(schemas.FIELDS), *records]))
+    if finished and "/" in name:
+        path.with_name("_SUCCESS").touch()
+    return path
+
+
 def frame(spark: SparkSession, rows: Iterable[dict], schema: StructType) -> DataFrame:
     return local_frame(spark, [[row[name] for name in schema.names] for row in rows], schema)
 

@@ -19,12 +19,47 @@ _NEXT_RECORD = rf"\G(?:\A\ufeff)?+(?:\r?\n)*+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD}
 _NEXT_FIELD = rf"\G({_ANY_FIELD}),"
 _QUOTED_PART = rf'\A"({_INSIDE_QUOTES})"'
 
+# The same grammar for skipping over fields: a whole quoted part, or a quote that opens none.
+_QUOTES = rf'(?<![^,\n])"{_INSIDE_QUOTES}"|(?<=[^,\n])"'
+_WHILE_CLOSED = rf'(?:[^"\r\n]++|\r(?!\n)|{_QUOTES})*+'
+_FIRST_RECORD = rf'\A(?:\r?\n)*+{_WHILE_CLOSED}(?:\r?\n|(?s:.*+))'
+_NEXT_LINE = rf"\G(?!\z)({_WHILE_CLOSED}(?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n)?+"
+
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text, without empty lines or a byte order mark. An open quote runs to the end."""
     return F.regexp_extract_all(text, F.lit(_NEXT_RECORD), 1)
 
 
+def records_by_line(text: Column) -> Column:
+    """For each line of a text, the record that starts on it, or else an empty string.
+
+    A record with a quote that never closes ends with the line that this quote is on.
+    """
+    records = F.regexp_extract_all(text, F.lit(_NEXT_LINE), 1)
+
+    def with_its_other_lines(record: Column) -> Column:
+        padded = F.array_prepend(F.array_repeat(F.lit(""), F.regexp_count(record, F.lit(r"\n"))), record)
+        return F.when(record.contains("\n"), padded).otherwise(F.array(record))
+
+    return F.flatten(F.transform(records, with_its_other_lines))
+
+
+def through_first_record(text: Column) -> Column:
+    """A text up to and including the line end of its first record; all of it if that record doesn't end."""
+    return F.regexp_extract(text, _FIRST_RECORD, 0)
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text of any number of records leaves a quote open."""
+    return ~text.rlike(rf'\A(?:[^"]++|{_QUOTES})*+\z')
+
+
+def can_close_a_quote(text: Column) -> Column:
+    """Whether a quote that is open at the start of a text closes in it."""
+    return ~text.rlike(rf"\A{_INSIDE_QUOTES}\z")
+
+
 def has_open_quote(record: Column) -> Column:
     """Whether a record ends inside quotes. Only the last record of a text can."""
     return ~record.rlike(_CLOSED_RECORD)
@@ -48,4 +83,8 @@ def split_fields(record: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_PART, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, _QUOTED_PART, ""))).otherwise(field)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(F.locate('"', field, 2) == F.length(field), F.substring(field, F.lit(2), F.length(field) - 2))
+        .otherwise(F.concat(inside, F.regexp_replace(field, _QUOTED_PART, "")))
+    )

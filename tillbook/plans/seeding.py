@@ -12,15 +12,14 @@ from tillbook.plans.backfill import stored_measures
 from tillbook.plans.daily import run_days
 from tillbook.schemas import FIELDS
 from tillbook.sources.landing import Landing
-from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_catalog, read_raw_lines
 from tillbook.sources.warehouse import Warehouse
 
 
-def land_generated_days(landing: Landing, volumes: DataFrame, catalog: DataFrame | None, seed: int = 0) -> None:
-    """Write a messy file for each ``ds`` of ``volumes``, replacing that day's earlier one."""
-    landing.write(generate.generate_messy_lines(volumes, catalog, seed), grouped=True)
+def land_generated_days(landing: Landing, volumes: DataFrame, catalog: DataFrame | None, seed: int = 0) -> list[date]:
+    """Write a messy file for each ``ds`` of ``volumes``, replacing that day's earlier one, and return the days."""
+    return landing.write(generate.generate_messy_lines(volumes, catalog, seed), grouped=True)
 
 
 def generate_range(
@@ -49,8 +48,7 @@ def seed_date_range(spark: SparkSession, data_dir: str, location: str | None = N
     calendar = span.select(date_range(F.col("first"), F.col("last")).alias("ds"))
     volumes = calendar.join(real_days, "ds", "left").fillna(generate.LINES_PER_DAY, ["lines"])
     landing = Warehouse(spark, location).landing
-    land_generated_days(landing, volumes, read_catalog(spark, data_dir))
-    return landing.read(distinct_values(volumes, "ds")).lines.select("ds", *FIELDS)
+    return landing.read_back(land_generated_days(landing, volumes, read_catalog(spark, data_dir))).select("ds", *FIELDS)
 
 
 def seed_and_load_days(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -60,14 +58,13 @@ def seed_and_load_days(spark: SparkSession, data_dir: str, location: str | None
     """
     warehouse = Warehouse(spark, location)
     volumes = materialize(volumes_like(read_raw_lines(spark, data_dir)))
-    days = distinct_values(volumes, "ds")
-    land_generated_days(warehouse.landing, volumes, read_catalog(spark, data_dir))
+    days = land_generated_days(warehouse.landing, volumes, read_catalog(spark, data_dir))
     run_days(warehouse, days)
 
     def revenue_in(rollup: DataFrame, name: str) -> DataFrame:
         return rollup.groupBy(F.col("order_date").alias("ds")).agg(money_total().alias(name))
 
-    copies = warehouse.landing.read(days).lines.groupBy("ds", *FIELDS).count()
+    copies = warehouse.landing.read_back(days).groupBy("ds", *FIELDS).count()
     return (
         copies.groupBy("ds")
         .agg(F.sum("count").alias("raw_lines"), F.count("*").alias("distinct_lines"))

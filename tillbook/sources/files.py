@@ -1,12 +1,21 @@
 """The few file system calls that Spark's readers and writers don't offer, on any Hadoop file system."""
 
+import re
+from contextlib import closing
 from datetime import datetime, timedelta
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.session import java_class
 
+EPOCH = datetime(1970, 1, 1)
+
+# What reading raises where a write was cut off before its checksums.
+_TORN = ("ChecksumException", "EOFException")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or a folder at ``path``."""
@@ -67,7 +76,45 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def modified_at(spark: SparkSession, path: str) -> datetime:
     """When a file was last written, as a UTC time without a zone."""
     system, location = _resolve(spark, path)
-    return datetime(1970, 1, 1) + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+    return EPOCH + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
+
+
+def child_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each entry of a folder last changed, in milliseconds, from one listing."""
+    system, location = _resolve(spark, path)
+    return {entry.getPath().getName(): entry.getModificationTime() for entry in system.listStatus(location)}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small file's text; none if it is missing, or if the file system finds it damaged."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    try:
+        with closing(system.open(location)) as stream:
+            return java_class(spark, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN:
+            return ""
+        raise
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def literally(path: str) -> str:
+    """A path as Spark's readers must be given it, which would take a name like ``part[1].csv`` for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def name_within(uri: Column, root: str) -> Column:
+    """The path below ``root``, as ``path_within_system`` gives that, of a column of URIs."""
+    path = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
+    return F.substr(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 2))
 
 
 def plain_path(uri: str) -> str:

@@ -1,29 +1,35 @@
 """The landing folder: each day's raw order lines as CSV with a header."""
 
 import logging
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date, datetime
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.schemas import FIELDS, RAW_LINES, TEXT, schema_of
+from tillbook.errors import DataQualityError
+from tillbook.functions.csv_text import has_open_quote
+from tillbook.functions.dates import among
+from tillbook.schemas import RAW_LINES, TEXT, schema_of
 from tillbook.session import overridden
 from tillbook.sources import files
-from tillbook.sources.csv_checks import CsvShape, csv_shapes
-from tillbook.sources.partitioned import listing_settings, overwrite_partitions
+from tillbook.sources.csv_records import BAD_HEADER, LONG_RECORD, OPEN_QUOTE, CsvFiles, read_csv_files
+from tillbook.sources.deliveries import MARKER, Delivery, day_of, is_finished, list_deliveries
+from tillbook.sources.partitioned import distinct_values, listing_settings, overwrite_partitions
 from tillbook.sources.scratch import local_frame
 
 log = logging.getLogger(__name__)
 
-_DAY = r"(\d{4}-\d\d-\d\d)"
-_DAY_ENTRY = re.compile(rf"ds={_DAY}|sales_{_DAY}\.csv")
-_DAY_OF_PATH = rf"/(?:ds=|sales_){_DAY}(?:\.csv|(?:/landed_at=[^/]*)?/[^/]*)\z"
-_STAMPED_FOLDER = "landed_at="
+EMPTY = "empty"
+LINE_BREAK = "line_break"
+
+# What can be wrong with a file, in the order in which it is named.
+_DEFECTS = (EMPTY, OPEN_QUOTE, BAD_HEADER, LONG_RECORD, LINE_BREAK)
+
+_DAY_OF_PATH = r".*/((?:ds=|sales_)\d{4}-\d\d-\d\d)"
+_MARKERS_AT_ONCE = 16
 
 # Quoting everything and fixing the line end keeps white space and line breaks inside values as they are.
 _WRITE_OPTIONS = {
@@ -36,38 +42,24 @@ _WRITE_OPTIONS = {
     "maxRecordsPerFile": 1_000_000,
 }
 # Left unset, the character that escapes the escape is NUL, which would then vanish from values with quotes.
-_READ_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
+_READ_BACK_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
-def read_raw_csv(
-    spark: SparkSession, paths: Sequence[str], header: Sequence[str], multi_line: bool = True
-) -> DataFrame:
-    """The ten fields, as text and by name, of landed CSV files that share ``header``, and their ``ds``."""
-    folded = [name.lower() for name in header]
-    names = [
-        name if name in FIELDS or (name and folded.count(name.lower()) == 1) else f"extra_{place}"
-        for place, name in enumerate(header)
-    ]
-    reader = spark.read.schema(schema_of(**dict.fromkeys(names, TEXT))).options(**_READ_OPTIONS, multiLine=multi_line)
-    with overridden(spark, listing_settings(spark)):
-        records = reader.csv(list(paths))
-    return records.select(*FIELDS, F.regexp_extract("_metadata.file_path", _DAY_OF_PATH, 1).cast("date").alias("ds"))
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """The files that together hold a whole day, by their names within the landing folder."""
 
-    landed_at: datetime
-    names: tuple[str, ...]
+def read_raw_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ten fields, as text and by name, of some day files, and the ``ds`` in their path. A broken file raises."""
+    csv = read_csv_files(spark, paths, {"ds": day_of(F.regexp_extract("file", _DAY_OF_PATH, 1))})
+    faults = csv.headers.select("problem", "file").union(csv.records.select("problem", "file"))
+    if fault := faults.dropna().first():
+        raise DataQualityError(f"{fault.problem} in {fault.file}")
+    return csv.records.select(*RAW_LINES.names)
 
 
 @dataclass(frozen=True)
 class LandedDays:
-    """The latest deliveries of some days: the lines of the ``readable`` ones, and why the others are ``broken``."""
+    """One delivery for each of some days: the lines of the ``readable`` ones, and why the others are ``broken``."""
 
     lines: DataFrame
-    deliveries: dict[date, Delivery]
+    deliveries: Mapping[date, Delivery]
     readable: list[date]
     broken: dict[date, str]
 
@@ -78,72 +70,78 @@ class Landing:
 
     A delivery is a file ``sales_<day>.csv``, the files in ``ds=<day>/``, or those in a folder
     ``ds=<day>/landed_at=<yyyyMMddTHHmmss>/``. Only a day's latest counts, by a readable UTC stamp or else by when its
-    files were written. A file is split between tasks unless it turns out to have line breaks inside values. With
-    ``multi_line`` off, a ``sales_<day>.csv`` that has some is broken instead of being parsed by one task.
+    files were written. A folder is read only once a file ``_SUCCESS`` was written into it after its last part; turn
+    ``markers`` off if senders move whole folders into place. With ``multi_line`` off, a line break inside a value
+    breaks a ``sales_<day>.csv``, as two stray quotes would otherwise swallow the lines between them.
     """
 
     spark: SparkSession
     path: str
     multi_line: bool = True
+    markers: bool = True
 
-    def write(self, lines: DataFrame, grouped: bool = False) -> None:
-        """Deliver the days in ``lines`` anew. If tasks hold them ``grouped`` by day, their order is kept."""
+    def write(self, lines: DataFrame, grouped: bool = False) -> list[date]:
+        """Deliver the days in ``lines`` anew, and return them. If tasks hold them ``grouped``, their order is kept."""
+        days = distinct_values(lines, "ds")
         overwrite_partitions(lines.select(*RAW_LINES.names), self.path, ["ds"], grouped, "csv", **_WRITE_OPTIONS)
-
-    def deliveries(self, days: Iterable[date] | None = None) -> dict[date, Delivery]:
-        """The latest delivery of these days, or of all, in date order."""
-        wanted, offered = None if days is None else set(days), defaultdict(list)
-        for match in filter(None, map(_DAY_ENTRY.fullmatch, files.child_names(self.spark, self.path))):
-            try:
-                day = date.fromisoformat(match[1] or match[2])
-            except ValueError:
-                log.warning("%s/%s is skipped: there is no such day", self.path, match[0])
+        with ThreadPoolExecutor(_MARKERS_AT_ONCE) as pool:
+            list(pool.map(lambda day: files.write_text(self.spark, f"{self.path}/ds={day}/{MARKER}", ""), days))
+        return days
+
+    def read_back(self, days: Iterable[date]) -> DataFrame:
+        """The lines that ``write`` has just delivered for these days. Its own files are bounded and need no check."""
+        if not (folders := [files.literally(f"{self.path}/ds={day}") for day in days]):
+            return local_frame(self.spark, [], RAW_LINES)
+        with overridden(self.spark, listing_settings(self.spark)):
+            return self.spark.read.schema(RAW_LINES).options(**_READ_BACK_OPTIONS, basePath=self.path).csv(folders)
+
+    def deliveries(
+        self, days: Iterable[date] | None = None, handled: Mapping[date, str] | None = None
+    ) -> dict[date, Delivery]:
+        """The latest delivery of these days, or of all, in date order, if it is finished and wasn't ``handled``.
+
+        A day whose latest is still arriving waits for it. It doesn't fall back on an earlier one, which may be older
+        than what is stored.
+        """
+        latest, ready = {one.ds: one for one in list_deliveries(self.spark, self.path, days)}, {}
+        for day, one in latest.items():
+            if handled and one.signature == handled.get(day):
                 continue
-            if wanted is None or day in wanted:
-                offered[day] += self._deliveries_in(match[0]) if match[1] else [self._as_written([match[0]])]
-        return {day: max(found, key=lambda one: one.landed_at) for day, found in sorted(offered.items()) if found}
+            if not self.markers or is_finished(self.spark, self.path, one):
+                ready[day] = one
+            else:
+                log.warning("%s/%s is left alone until %s follows its last part", self.path, one.name, MARKER)
+        return ready
 
     def read(self, days: Iterable[date] | None = None) -> LandedDays:
-        """The lines of these days, or of all. One broken file breaks its day, of which no line is then read."""
-        deliveries = self.deliveries(days)
-        shapes = self._shapes([name for delivery in deliveries.values() for name in delivery.names])
-        broken, groups = {}, defaultdict(list)
-        for day, delivery in deliveries.items():
-            defects = [(name, shapes[name].defect(self.multi_line or "/" in name)) for name in delivery.names]
-            if reasons := [f"{defect} in {name}" for name, defect in defects if defect]:
-                broken[day] = reasons[0]
-                log.warning("The delivery for %s is broken: %s", day, "; ".join(reasons))
-            else:
-                for name in delivery.names:
-                    groups[shapes[name].header, shapes[name].has_line_breaks].append(f"{self.path}/{name}")
-        parts = [read_raw_csv(self.spark, paths, *dialect) for dialect, paths in groups.items()]
-        lines = reduce(DataFrame.unionByName, parts) if parts else local_frame(self.spark, [], RAW_LINES)
+        """The lines of these days, or of all; see ``read_deliveries``."""
+        return self.read_deliveries(self.deliveries(days))
+
+    def read_deliveries(self, deliveries: Mapping[date, Delivery]) -> LandedDays:
+        """One broken file breaks its day, of which no line is then read. The records checked are those returned."""
+        names = [name for delivery in deliveries.values() for name in delivery.names]
+        csv = self.read_files(names)
+        reason = F.min_by(F.concat_ws(" in ", "problem", "file"), "file")
+        broken = dict(sorted(self.defects(csv, names).groupBy(day_of(F.col("file"))).agg(reason).collect()))
+        for day, why in broken.items():
+            log.warning("The delivery for %s is broken: %s", day, why)
+        lines = csv.records.where(~among("ds", broken)).select(*RAW_LINES.names)
         return LandedDays(lines, deliveries, [day for day in deliveries if day not in broken], broken)
 
-    def _shapes(self, names: Sequence[str]) -> dict[str, CsvShape]:
-        with overridden(self.spark, listing_settings(self.spark)):
-            found = csv_shapes(self.spark, [f"{self.path}/{name}" for name in names])
-        by_path = {files.plain_path(uri): shape for uri, shape in found.items()}
-        root = files.path_within_system(self.spark, self.path)
-        return {name: by_path.get(f"{root}/{name}", CsvShape()) for name in names}
-
-    def _deliveries_in(self, folder: str) -> list[Delivery]:
-        found, loose = [], []
-        for name in files.child_names(self.spark, f"{self.path}/{folder}"):
-            if not name.startswith(_STAMPED_FOLDER):
-                loose.append(f"{folder}/{name}")
-            elif parts := files.child_names(self.spark, f"{self.path}/{folder}/{name}"):
-                names, stamp = tuple(f"{folder}/{name}/{part}" for part in parts), _time_in(name)
-                found.append(Delivery(stamp, names) if stamp else self._as_written(names))
-        return [self._as_written(loose), *found] if loose else found
-
-    def _as_written(self, names: Sequence[str]) -> Delivery:
-        return Delivery(max(files.modified_at(self.spark, f"{self.path}/{name}") for name in names), tuple(names))
-
-
-def _time_in(stamped_folder: str) -> datetime | None:
-    seconds, _, fraction = stamped_folder.removeprefix(_STAMPED_FOLDER).partition(".")
-    try:
-        return datetime.strptime(f"{seconds}.{fraction or 0}", "%Y%m%dT%H%M%S.%f")
-    except ValueError:
-        return None
+    def read_files(self, names: Sequence[str]) -> CsvFiles:
+        """Some files of this folder, with their names as ``file``, and the ``ds`` that they are for."""
+        name = files.name_within(F.col("file"), files.path_within_system(self.spark, self.path))
+        return read_csv_files(self.spark, [f"{self.path}/{own}" for own in names], {"file": name, "ds": day_of(name)})
+
+    def defects(self, csv: CsvFiles, names: Sequence[str]) -> DataFrame:
+        """Each broken ``file`` among the named ones, with the first ``problem`` that keeps it from being loaded."""
+        is_open = F.col("problem").isNotNull() & has_open_quote(F.col("text"))
+        problem = F.when(is_open, OPEN_QUOTE).otherwise(F.col("problem"))
+        if not self.multi_line:
+            has_break = ~F.col("file").contains("/") & F.col("text").rlike(r"[\r\n]")
+            problem = F.coalesce(problem, F.when(has_break, LINE_BREAK))
+        named = local_frame(self.spark, [(name,) for name in names], schema_of(file=TEXT))
+        empty = named.join(csv.headers, "file", "left_anti").select("file", F.lit(EMPTY))
+        found = csv.headers.select("file", "problem").union(csv.records.select("file", problem)).union(empty)
+        precedence = F.array_position(F.lit(list(_DEFECTS)), F.col("problem"))
+        return found.dropna().groupBy("file").agg(F.min_by("problem", precedence).alias("problem"))
