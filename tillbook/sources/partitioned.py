@@ -1,12 +1,12 @@
 """Parquet tables whose unit of change is a whole partition, usually a day."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import DATE, INT, LONG, TEXT
@@ -41,14 +41,16 @@ def overwrite_partitions(
     by: Sequence[str],
     grouped: bool = False,
     file_format: str = "parquet",
+    last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     **options: object,
 ) -> None:
     """Replace the partitions that ``rows`` has rows for. If the job fails, the old files stay in place.
 
     Rows are first brought together by partition, so that files are few, and an oversized partition is split over
     many tasks. That shuffle is saved if they are ``grouped`` already: read partition by partition, or all in one.
+    ``last_step`` runs in the tasks that write.
     """
-    arranged = rows if grouped else rows.hint("rebalance", by[0])
+    arranged = last_step(rows if grouped else rows.hint("rebalance", by[0]))
     writer = arranged.write.format(file_format).options(partitionOverwriteMode="dynamic", **options)
     with overridden(rows.sparkSession, {} if grouped else _settings_to_use_every_core(rows)):
         writer.mode("overwrite").partitionBy(*by).save(path)
@@ -100,7 +102,7 @@ class PartitionedTable:
         wanted = stored if partitions is None else stored.intersection(partitions)
         if not wanted:
             return local_frame(self.spark, [], self.schema)
-        folders = [] if wanted == stored else [self._folder(value) for value in sorted(wanted)]
+        folders = [] if wanted == stored else [self.folder(value) for value in sorted(wanted)]
         return read_parquet(self.spark, self.schema, self.path, folders)
 
     def write(self, rows: DataFrame, grouped: bool = False) -> None:
@@ -109,6 +111,19 @@ class PartitionedTable:
         columns = [name for name in self.schema.names if name in given]
         overwrite_partitions(rows.select(*columns), self.path, [self.key], grouped)
 
+    def write_observed(self, rows: DataFrame, metrics: Sequence[Column], grouped: bool = False) -> dict[str, object]:
+        """Like ``write``, and return some named aggregates of the rows, taken on their way into the files.
+
+        They are measured after the last shuffle, where a task that is run again is still counted only once.
+        """
+        observation, columns = Observation(), [name for name in self.schema.names if name in rows.columns]
+
+        def observed(arranged: DataFrame) -> DataFrame:
+            return arranged.observe(observation, *metrics).select(*columns)
+
+        overwrite_partitions(rows, self.path, [self.key], grouped, last_step=observed)
+        return observation.get
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, leaving all stored ones alone."""
         columns = [name for name in self.schema.names if name in rows.columns]
@@ -118,7 +133,7 @@ class PartitionedTable:
         """Empty these partitions, which a partition overwrite without rows would leave as they are."""
         for value in sorted(self.partitions().intersection(partitions)):
             nothing = local_frame(self.spark, [], self.schema).drop(self.key)
-            nothing.write.mode("overwrite").parquet(self._folder(value))
+            nothing.write.mode("overwrite").parquet(self.folder(value))
 
     def replace(self, rows: DataFrame, partitions: Iterable[Partition] | None = None, grouped: bool = False) -> None:
         """Make ``partitions``, or else the whole table, hold exactly ``rows``, which are computed once."""
@@ -134,8 +149,14 @@ class PartitionedTable:
             names[self._value_of(folder)].append(name)
         return {value: sha256(" ".join(sorted(own)).encode()).hexdigest() for value, own in names.items()}
 
-    def _value_of(self, folder: str) -> Partition:
-        return _FROM_FOLDER_NAME[self.schema[self.key].dataType](folder.removeprefix(f"{self.key}="))
+    def changed_at(self) -> dict[Partition, int]:
+        """When each partition's folder last changed, in milliseconds. No folder is opened for it."""
+        times = files.child_times(self.spark, self.path)
+        return {self._value_of(name): time for name, time in times.items() if name.startswith(f"{self.key}=")}
 
-    def _folder(self, value: Partition) -> str:
+    def folder(self, value: Partition) -> str:
+        """Where a partition's files lie."""
         return f"{self.path}/{self.key}={value}"
+
+    def _value_of(self, folder: str) -> Partition:
+        return _FROM_FOLDER_NAME[self.schema[self.key].dataType](folder.removeprefix(f"{self.key}="))

@@ -11,25 +11,33 @@ from pyspark.sql.types import StructType
 from tillbook import schemas
 from tillbook.functions.dates import among
 from tillbook.functions.literals import sql_text
-from tillbook.session import overridden
-from tillbook.sources import files
+from tillbook.sources import catalog, files
+from tillbook.sources.deliveries import DeliveryCheckpoint
 from tillbook.sources.landing import Landing
-from tillbook.sources.partitioned import PartitionedTable, listing_settings
+from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.state import DayList, StateFile
 
 
 class Warehouse:
     """The tables under ``location``. Without one, they go to a scratch folder, which makes any job a trial run.
 
-    Day files arrive in ``landing``, by default a folder of the warehouse. For ``multi_line``, see ``Landing``.
+    Day files arrive in ``landing``, by default a folder of the warehouse. For the other options, see ``Landing``.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, multi_line: bool = True, landing: str | None = None
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        multi_line: bool = True,
+        landing: str | None = None,
+        markers: bool = True,
     ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location or scratch_folder(spark, "warehouse"))
-        self.landing = Landing(spark, landing or self.path("landing"), multi_line)
+        self.landing = Landing(spark, landing or self.path("landing"), multi_line, markers)
+        self.handled_deliveries = DeliveryCheckpoint(StateFile(spark, self.path("progress/handled_deliveries")))
+        self.owed_refreshes = DayList(StateFile(spark, self.path("progress/owed_refreshes")))
         self.staged = self.table("staged_lines", schemas.CLEAN_LINES, "ds")
         self.facts = self.table("fact_sales", schemas.STORED_FACTS, "order_date")
         self.daily = self.table("agg_daily_sales", schemas.DAILY_ROLLUP, "order_date")
@@ -66,8 +74,10 @@ class Warehouse:
 
     def clear_day(self, day: date) -> None:
         """Take one day out of the fact table and both rollups."""
+        self.owed_refreshes.add([day])
         for table in self._sales_tables():
             table.clear([day])
+        self.owed_refreshes.discard([day])
 
     def register(self, database: str | None = None, mentioned_in: str | None = None, facts: str | None = None) -> str:
         """Name the fact table and both rollups in the catalog, keeping their data, and return the database.
@@ -81,11 +91,11 @@ class Warehouse:
         for table in self._sales_tables():
             name = f"`{database}`.`{table.name}`"
             if facts and table is self.facts:
-                self._register_export(facts, name)
+                catalog.register_export(self.spark, facts, name)
             elif mentioned_in is None or re.search(table.name, mentioned_in, re.IGNORECASE):
-                self._register(table, name)
+                catalog.register_table(table, name)
             else:
-                self._create(table, name)
+                catalog.create_table(table, name)
         return database
 
     def sql(self, text: str, database: str | None = None, facts: str | None = None) -> DataFrame:
@@ -98,30 +108,5 @@ class Warehouse:
         finally:
             catalog.setCurrentDatabase(previous)
 
-    def _register_export(self, path: str, name: str) -> None:
-        location = sql_text(files.qualified(self.spark, path))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION {location}")
-        if any(column.isPartition for column in self.spark.catalog.listColumns(name)):
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-
-    def _create(self, table: PartitionedTable, name: str) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(_definitions(table).values())}) USING parquet "
-            f"PARTITIONED BY ({table.key}) LOCATION {sql_text(table.path)}"
-        )
-
-    def _register(self, table: PartitionedTable, name: str) -> None:
-        self._create(table, name)
-        known = self.spark.table(name).columns
-        if added := [definition for column, definition in _definitions(table).items() if column not in known]:
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
-        with overridden(self.spark, {**listing_settings(self.spark), "spark.sql.hive.gatherFastStats": "false"}):
-            self.spark.catalog.recoverPartitions(name)
-
     def _sales_tables(self) -> tuple[PartitionedTable, ...]:
         return self.facts, self.daily, self.totals
-
-
-def _definitions(table: PartitionedTable) -> dict[str, str]:
-    return {field.name: f"{field.name} {field.dataType.simpleString()}" for field in table.schema}
