@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import among
 from tillbook.functions.money import money_total
 from tillbook.operators import cleaning
+from tillbook.operators.date_formats import score_readings
 from tillbook.operators.joins import join_back
 from tillbook.operators.uploads import is_readable, parse_uploads
 from tillbook.schemas import FIELDS, REVENUE
@@ -84,3 +85,9 @@ def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each re-sent file would change."""
     return compare_deliveries(read_raw_lines(spark, data_dir), read_table(spark, data_dir, "resent_order_lines"))
+
+
+def infer_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how each first and re-sent file writes its order dates, and whether that is beyond doubt."""
+    resent = read_table(spark, data_dir, "resent_order_lines")
+    return score_readings(resent.unionByName(read_raw_lines(spark, data_dir), True), ["ds", "delivered_at"])

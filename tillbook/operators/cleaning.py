@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.hashing import fingerprint
 from tillbook.functions.parsing import MISSING_TOKENS, as_date, as_date_in, as_id, as_number, present
+from tillbook.operators.date_formats import DateFormats
 from tillbook.operators.evaluation import compute_once
 from tillbook.schemas import CLEAN_LINES, DISCOUNT, FIELDS, NUMERIC_FIELDS, PRICE, REVENUE, UNKNOWN_REGION
 
@@ -56,6 +57,11 @@ def drop_exact_duplicates(parsed: DataFrame, within: Sequence[str] = ("ds",)) ->
     return parsed.select(*within, *LINE_IDENTITY).distinct()
 
 
+def count_copies(parsed: DataFrame) -> DataFrame:
+    """Like ``drop_exact_duplicates``, with the number of ``copies`` that each line stands for."""
+    return parsed.groupBy("ds", *LINE_IDENTITY).agg(F.count("*").alias("copies"))
+
+
 def with_line_key(parsed: DataFrame) -> DataFrame:
     """Add ``line_key``, a digest that stands for the line where only its identity need be stored or shuffled."""
     return parsed.withColumn("line_key", fingerprint(*LINE_IDENTITY))
@@ -91,10 +97,14 @@ def net_revenue(lines: DataFrame) -> DataFrame:
     return lines.withColumn("revenue", money.line_revenue(F.col("quantity"), F.col("unit_price"), F.col("discount")))
 
 
-def normalize_date(lines: DataFrame, patterns: Sequence[str] = ()) -> DataFrame:
-    """Read ``order_date`` as an ISO day, or else by the first of some further datetime ``patterns``, or as null."""
+def normalize_date(lines: DataFrame, formats: Sequence[str] | DateFormats = ()) -> DataFrame:
+    """Read ``order_date`` as an ISO day, or else in further ``formats``, or as null.
+
+    Those are datetime patterns, of which the first that fits counts, or the ones inferred for each line's file.
+    """
     text = F.col("order_date")
-    return compute_once(lines, {"order_date": F.coalesce(as_date(text), *[as_date_in(text, p) for p in patterns])})
+    others = [formats.order_date()] if isinstance(formats, DateFormats) else [as_date_in(text, p) for p in formats]
+    return compute_once(lines, {"order_date": F.coalesce(as_date(text), *others)})
 
 
 def normalize_customer(lines: DataFrame) -> DataFrame:
@@ -102,13 +112,13 @@ def normalize_customer(lines: DataFrame) -> DataFrame:
     return lines.withColumn("customer_id", as_id(F.col("customer_id")))
 
 
-def repair_lines(parsed: DataFrame, date_patterns: Sequence[str] = ()) -> DataFrame:
+def repair_lines(parsed: DataFrame, date_formats: Sequence[str] | DateFormats = ()) -> DataFrame:
     """Parsed lines in clean form. Lines that only now are equal are different sales and both stay."""
     return (
         parsed.transform(fill_region)
         .transform(default_discount)
         .transform(net_revenue)
-        .transform(normalize_date, date_patterns)
+        .transform(normalize_date, date_formats)
         .transform(normalize_customer)
     )
 
@@ -118,9 +128,14 @@ def project_clean(lines: DataFrame) -> DataFrame:
     return lines.select(*CLEAN_LINES.names)
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, date_formats: DateFormats = DateFormats()) -> DataFrame:
     """Each file's distinct valid lines in clean form, with one shuffle."""
-    return valid_lines(raw).transform(drop_exact_duplicates).transform(repair_lines).transform(project_clean)
+    return project_clean(repair_lines(drop_exact_duplicates(valid_lines(raw)), date_formats))
+
+
+def counted_sales(raw: DataFrame, date_formats: DateFormats = DateFormats()) -> DataFrame:
+    """The lines of ``clean_sales`` with their ``copies``, so that a load can account for every line of a file."""
+    return repair_lines(count_copies(valid_lines(raw)), date_formats).select(*CLEAN_LINES.names, "copies")
 
 
 def fits_fact_table() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import cleaning
+from tillbook.operators.date_formats import DateFormats
 from tillbook.operators.uploads import is_readable, parse_uploads, upload_lines
 from tillbook.schemas import BROKEN_UPLOADS, DATE, LONG, RAW_FIELDS, REJECTED_LINES, schema_of
 from tillbook.session import cached
@@ -20,9 +21,11 @@ log = logging.getLogger(__name__)
 UPLOADED_LINES = schema_of(schema_of(file_id=LONG, ds=DATE), RAW_FIELDS)
 
 
-def stage_lines(warehouse: Warehouse, raw: DataFrame, days: Collection[date]) -> DataFrame:
+def stage_lines(
+    warehouse: Warehouse, raw: DataFrame, days: Collection[date], date_formats: DateFormats = DateFormats()
+) -> DataFrame:
     """Clean the files of these days into the staging table, replacing earlier output, and read them back."""
-    warehouse.staged.replace(cleaning.clean_sales(raw), days, grouped=len(days) == 1)
+    warehouse.staged.replace(cleaning.clean_sales(raw, date_formats), days, grouped=len(days) == 1)
     return warehouse.staged.read(days)
 
 
@@ -44,9 +47,7 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str, location: str
 def export_raw_day_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the raw lines to the landing folder as CSV per day, and return what reads back from there."""
     landing = Warehouse(spark, location).landing
-    raw = read_raw_lines(spark, data_dir)
-    landing.write(raw)
-    return landing.read(distinct_values(raw, "ds")).lines
+    return landing.read(landing.write(read_raw_lines(spark, data_dir))).lines
 
 
 def ingest_csv_files(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

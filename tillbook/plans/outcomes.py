@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tillbook.errors import ConstraintError, DataQualityError
 from tillbook.operators.quality import FileCheck, check_rows_loaded
-from tillbook.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
+from tillbook.schemas import BOOLEAN, DATE, LONG, TEXT, TIMESTAMP, schema_of
 from tillbook.sources import files
 from tillbook.sources.partitioned import read_parquet
 from tillbook.sources.scratch import local_frame
 from tillbook.sources.warehouse import Warehouse
 
-_FILE_CHECK = schema_of(loadable=LONG, other_day=LONG, undated=LONG, too_large=LONG, broken=TEXT)
+_FILE_CHECK = schema_of(loadable=LONG, other_day=LONG, undated=LONG, too_large=LONG, broken=TEXT, ambiguous=BOOLEAN)
 _OUTCOMES = schema_of(
     schema_of(run_at=TIMESTAMP, ds=DATE, status=TEXT, reason=TEXT, rows=LONG, landed_at=TIMESTAMP, files=LONG),
     _FILE_CHECK,
