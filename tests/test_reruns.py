@@ -7,7 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import add_file, bag, fact, fact_frame, june, line, raw_frame, rewritten, stored_files, tuples
+from tests.support import (
+    add_file,
+    bag,
+    fact,
+    fact_frame,
+    june,
+    land,
+    line,
+    raw_frame,
+    record,
+    rewritten,
+    stored_files,
+    tuples,
+)
 from tillbook.errors import DataQualityError
 from tillbook.jobs import all_jobs
 from tillbook.plans import compaction, refused, repairs, reports, rollups
@@ -15,22 +28,11 @@ from tillbook.plans.backfill import backfill
 from tillbook.plans.corrections import merge_lines
 from tillbook.plans.daily import load_new_days, run_day, run_days
 from tillbook.plans.outcomes import latest_outcomes
-from tillbook.schemas import CATALOG, FIELDS
+from tillbook.schemas import CATALOG
+from tillbook.session import overridden
 from tillbook.sources.scratch import local_frame
 from tillbook.sources.warehouse import Warehouse
 
-HEADER = ",".join(FIELDS)
-
-
-def record(number, day=1, name="Bo", price="5"):
-    return f"o{number},{june(day)},7,{name},North,Home,Mug,1,{price},0"
-
-
-def land(warehouse, name, *records):
-    path = Path(warehouse.landing.path.removeprefix("file:"), name)
-    path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("\n".join([HEADER, *records]))
-
 
 def sales_files(warehouse, day):
     return [stored_files(table.path)[str(day)] for table in (warehouse.facts, warehouse.daily, warehouse.totals)]
@@ -201,6 +203,23 @@ def test_compaction_refuses_a_wrong_copy_and_restores_a_day_lost_in_mid_commit(s
     assert bag(scattered.facts.read()) == rows
 
 
+def test_compaction_ends_when_a_row_limit_keeps_a_day_in_as_many_files(spark, scattered):
+    rows, files = bag(scattered.facts.read()), stored_files(scattered.facts.path)
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": 1500}):
+        report = compaction.compact_facts(scattered)
+    assert [(day.before.files, day.after.files) for day in report] == [(3, 3), (3, 1), (1, 1)]
+    assert rewritten(files, scattered.facts.path) == {"2026-06-02"} and bag(scattered.facts.read()) == rows
+
+
+def test_merging_a_restated_line_again_neither_doubles_nor_reverts_it(spark, warehouse):
+    raw = raw_frame(spark, [line(category="Toys", ds=june(3))])
+    merge_lines(warehouse, raw)
+    repairs.restate_categories(warehouse, local_frame(spark, [("Lamp", "Home")], CATALOG))
+    merge_lines(warehouse, raw.union(raw_frame(spark, [line(category="Toys", ds=june(2))])))
+    assert tuples(warehouse.facts.read(), "category", "first_ds") == [("Home", june(2))]
+    assert tuples(warehouse.daily.read(), "category", "revenue") == [("Home", 20)]
+
+
 def test_refused_days_are_repaired_and_other_days_left_alone(spark, warehouse):
     warehouse.import_history(fact_frame(spark, [fact(1), fact(2), fact(3)]))
     dates = ["06/01/2026", "06/01/2026", "01.06.2026", "2026-06-01", "6/1/2026", "06/01/0000", "02.06.2026"]

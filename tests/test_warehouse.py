@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.support import add_file, bag, fact, fact_frame, frame, june, line, raw_frame, rewritten, stored_files, tuples
 from tillbook.audits.facts import check_rollup_keys, reconcile_rollups
-from tillbook.errors import ConstraintError, DataQualityError, EmptyLoadError, EmptyRollupError
+from tillbook.errors import ConstraintError, DataQualityError, EmptyLoadError, EmptyRollupError, LoadCountError
 from tillbook.functions.dates import days_from
-from tillbook.operators.cleaning import clean_sales
-from tillbook.plans import intake, repairs, reports, rollups
+from tillbook.operators.cleaning import clean_sales, counted_sales
+from tillbook.plans import compaction, intake, repairs, reports, rollups
 from tillbook.plans.backfill import backfill, resume_backfill
 from tillbook.plans.corrections import apply_deliveries, merge_lines
 from tillbook.plans.daily import run_day, run_days
 from tillbook.plans.loading import check_raw_files, load_fact, replace_fact_days
 from tillbook.schemas import REJECTED_LINES, RESENT_LINES, SALE_COLUMNS
+from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -135,6 +136,21 @@ def test_a_failed_write_leaves_the_earlier_rows_readable(spark, warehouse):
     assert contents(warehouse) == before
 
 
+def test_a_load_counts_its_rows_as_it_writes_them(spark, warehouse, monkeypatch):
+    raw = raw_frame(spark, [line(day, order_id=f"o{n}") for day in range(1, 31) for n in range(day)] * 2)
+    monkeypatch.delattr(PartitionedTable, "read")
+    for clean in (clean_sales(raw), counted_sales(raw)):
+        assert [outcome.rows for outcome in load_fact(warehouse, clean, check_raw_files(raw))] == list(range(1, 31))
+
+
+@pytest.mark.parametrize("lost", ["order_id = 'o2'", "ds = '2026-06-02'", "quantity = '2'"])
+def test_a_load_fails_if_it_writes_other_lines_than_were_checked(spark, warehouse, lost):
+    raw = raw_frame(spark, [line(1), line(1), line(1, order_id="o2"), line(2)])
+    with pytest.raises(LoadCountError):
+        load_fact(warehouse, counted_sales(raw.where(f"NOT {lost}")), check_raw_files(raw))
+    assert warehouse.owed_refreshes.days() == {june(1), june(2)}
+
+
 def test_importing_history_never_overwrites_a_load(spark, warehouse):
     load(warehouse, line(1), line(2))
     warehouse.clear_day(june(2))
@@ -278,6 +294,26 @@ def test_sql_sees_each_new_load_by_table_name(spark, warehouse):
     assert spark.catalog.currentDatabase() == "default"
 
 
+def test_a_statement_after_a_one_day_load_registers_and_measures_only_that_day(spark, warehouse, monkeypatch):
+    def statements_and_size():
+        statements.clear()
+        rows = warehouse.sql("SELECT * FROM fact_sales", "measured_shop")
+        size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        assert size == sum(day.bytes for day in compaction.footprints(warehouse.facts).values())
+        return [text.partition("`fact_sales` ")[2] for text in statements if "PARTITION (" in text or "ANALYZE" in text]
+
+    run_sql, statements = spark.sql, []
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run_sql(text))
+    warehouse.import_history(fact_frame(spark, [fact(day) for day in range(1, 21)]))
+    assert len(statements_and_size()) == 2 and statements_and_size() == []
+    load(warehouse, line(21))
+    day = "PARTITION (order_date = '2026-06-21')"
+    added = f"ADD IF NOT EXISTS {day} LOCATION '{warehouse.facts.folder(june(21))}'"
+    assert statements_and_size() == [added, f"{day} COMPUTE STATISTICS NOSCAN"]
+    load(warehouse, *[line(21, order_id=f"o{number}") for number in range(99)])
+    assert statements_and_size() == [f"{day} COMPUTE STATISTICS NOSCAN", "COMPUTE STATISTICS NOSCAN"]
+
+
 def test_a_table_named_before_the_flag_existed_gains_the_column(spark, warehouse):
     load(warehouse, line(unit_price="900"))
     spark.sql(f"CREATE DATABASE older_shop LOCATION '{warehouse.location}'")

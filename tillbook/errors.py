@@ -17,5 +17,9 @@ class ConstraintError(DataQualityError):
     """A key is null or repeated."""
 
 
+class LoadCountError(DataQualityError):
+    """A load wrote other rows than the check of its files had counted."""
+
+
 class PublishError(RuntimeError):
     """The rows that arrived in a database are not the rows that were sent."""

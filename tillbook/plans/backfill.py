@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import among, day_literal, days_from
 from tillbook.operators import cleaning
+from tillbook.operators.date_formats import DateFormats, infer_formats
 from tillbook.operators.quality import Checksum, FileCheck, day_checksums
 from tillbook.operators.rollups import measures
 from tillbook.plans import loading
@@ -35,22 +36,24 @@ class ResumedDay:
 
 
 def backfill(
-    warehouse: Warehouse, raw: DataFrame, start: date | None = None, end: date | None = None
+    warehouse: Warehouse, raw: DataFrame, start: date | None = None, end: date | None = None, infer_dates: bool = False
 ) -> list[DayLoad]:
     """Reload every day from ``start`` to ``end``, which default to the first and the last file.
 
     All days share one scan and one write per table, but each has its own outcome. A reversed range does nothing.
+    With ``infer_dates``, each file's dates are also read in the format that fits that file.
     """
     if start:
         raw = raw.where(F.col("ds") >= day_literal(start))
     if end:
         raw = raw.where(F.col("ds") <= day_literal(end))
-    checks = loading.check_raw_files(raw)
+    formats = infer_formats(raw) if infer_dates else DateFormats()
+    checks = loading.check_raw_files(raw, formats)
     if checks:
         start, end = start or checks[0].ds, end or checks[-1].ds
     if not (start and end) or start > end:
         return []
-    loads = loading.load_and_refresh(warehouse, cleaning.clean_sales(raw), checks)
+    loads = loading.load_and_refresh(warehouse, cleaning.counted_sales(raw, formats), checks)
     return record_outcomes(warehouse, loading.with_days_without_file(loads, days_from(start, end)))
 
 
@@ -66,7 +69,7 @@ def resume_backfill(warehouse: Warehouse, raw: DataFrame) -> list[ResumedDay]:
     expected = day_checksums(cleaning.loadable_lines(cleaning.clean_sales(raw.where(among("ds", comparable)))))
     states = {check.ds: _state(check, stored.get(check.ds), expected.get(check.ds)) for check in checks}
     outdated = [check for check in checks if states[check.ds] in (MISSING, STALE)]
-    loading.replace_fact_days(warehouse, cleaning.clean_sales(raw), outdated)
+    loading.replace_fact_days(warehouse, cleaning.counted_sales(raw), outdated)
     after = refresh_rollups(warehouse, days, together=True).rows
     return [ResumedDay(day, states[day], stored[day].rows if day in stored else 0, after.get(day, 0)) for day in days]
 
@@ -77,14 +80,20 @@ def stored_measures(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
 
 
 def backfill_date_range(
-    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    start: date | None = None,
+    end: date | None = None,
+    location: str | None = None,
+    infer_dates: bool = False,
 ) -> DataFrame:
     """Reload a range of days from their raw lines, by default all; one bad day doesn't stop the others.
 
     Returns each calendar day's status, and the orders, units and revenue that it holds afterwards.
     """
     warehouse = loading.open_with_history(spark, data_dir, location)
-    statuses = {load.ds: load.status for load in backfill(warehouse, read_raw_lines(spark, data_dir), start, end)}
+    loads = backfill(warehouse, read_raw_lines(spark, data_dir), start, end, infer_dates)
+    statuses = {load.ds: load.status for load in loads}
     return (
         local_frame(spark, statuses.items(), schema_of(ds=DATE, status=TEXT))
         .join(stored_measures(warehouse, statuses), "ds", "left")

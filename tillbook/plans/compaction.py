@@ -46,16 +46,20 @@ def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> lis
     if lost := staging.partitions() - warehouse.facts.partitions():
         log.warning("Restoring %d days that an earlier compaction left unfinished", len(lost))
         _copy_file_by_file(staging, warehouse.facts, lost, target_bytes)
-    before = now = footprints(warehouse.facts)
-    # Merged files compress better, so a day may turn out to need still fewer.
-    while wanted := {day: count for day, own in now.items() if (count := -(-own.bytes // target_bytes)) < own.files}:
+    before = footprints(warehouse.facts)
+    now, shrunk = dict(before), before
+    # Merged files compress better, so a day that shrank may turn out to need still fewer.
+    while wanted := {day: count for day, own in shrunk.items() if (count := -(-own.bytes // target_bytes)) < own.files}:
         _overwrite_whole(staging, _dealt_out(warehouse.facts.read(wanted), wanted))
         old, new = (day_checksums(table.read(wanted), STORED_FACTS.names) for table in (warehouse.facts, staging))
         if old != new:
             raise DataQualityError("The merged files don't hold the same rows; the fact table was left as it is.")
-        _copy_file_by_file(staging, warehouse.facts, wanted.keys(), target_bytes)
+        # A limit on the rows per file can keep a day in as many files as before; it then keeps those.
+        fewer = [day for day, own in footprints(staging).items() if own.files < now[day].files]
+        _copy_file_by_file(staging, warehouse.facts, fewer, target_bytes)
         warehouse.facts.clear(wanted.keys() - new.keys())
-        now = footprints(warehouse.facts)
+        shrunk = {day: own for day, own in footprints(warehouse.facts).items() if own.files < now[day].files}
+        now.update(shrunk)
     if staging.partitions():
         _overwrite_whole(staging, staging.read([]))
     return [CompactedDay(day, before[day], now[day]) for day in sorted(before)]

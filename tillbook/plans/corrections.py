@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def apply_deliveries(warehouse: Warehouse, raw: DataFrame, resent: DataFrame) ->
     winners = top_per_group(defects, [refused, F.desc_nulls_last("delivered_at")], ["ds"], 1)
     # There is one winner per calendar day.
     lines = join_back(versions, F.broadcast(winners.select(*DELIVERY)), DELIVERY, "left_semi")
-    loads = load_and_refresh(warehouse, cleaning.clean_sales(lines), file_checks(winners), together=False)
+    loads = load_and_refresh(warehouse, cleaning.counted_sales(lines), file_checks(winners), together=False)
     return record_outcomes(warehouse, loads)
 
 
@@ -49,8 +50,8 @@ def merge_lines(warehouse: Warehouse, raw: DataFrame) -> list[date]:
     """File each valid line under its own order date, once, whichever files it comes in. Returns the days touched.
 
     Merged rows keep a digest of their raw line and the earliest file it was seen in, so files can be merged in
-    any order, or again. Each line merged for the first time takes the place of one row, and only one, that an
-    ordinary load stored with the same values.
+    any order, or again; a line that is stored already keeps its stored values, restated or not. Each line merged for
+    the first time takes the place of one row, and only one, that an ordinary load stored with the same values.
     Valid lines that are undated or don't fit are set aside in ``unmergeable_lines``.
     """
     warehouse.create_tables()
@@ -62,6 +63,7 @@ def merge_lines(warehouse: Warehouse, raw: DataFrame) -> list[date]:
         merged = cleaning.stamp_loaded_at(lines)
         if warehouse.facts.partitions().intersection(days):
             merged = _merged_with(warehouse.facts.read(days), merged)
+        warehouse.owed_refreshes.add(days)
         warehouse.facts.write(cleaning.flag_high_value(merged))
     refresh_rollups(warehouse, days)
     return days
@@ -100,15 +102,11 @@ def merge_late_lines(spark: SparkSession, data_dir: str, location: str | None =
 
 def _merged_with(stored: DataFrame, lines: DataFrame) -> DataFrame:
     has_key = F.col("line_key").isNotNull()
-    keyed = (
-        stored.where(has_key)
-        .select(*lines.columns)
-        .unionByName(lines)
-        .groupBy("line_key", *SALE_COLUMNS)
-        .agg(F.min("first_ds").alias("first_ds"), F.min("loaded_at").alias("loaded_at"))
-    )
+    seen_again = stored.where(has_key).join(lines.select("line_key", F.col("first_ds").alias("ds")), "line_key", "left")
+    known = seen_again.withColumn("first_ds", F.least("first_ds", "ds"))
     new_lines = lines.join(stored.select("line_key"), "line_key", "left_anti")
-    return keyed.unionByName(_without_one_each(stored.where(~has_key), new_lines).select(*keyed.columns))
+    parts = (known, new_lines, _without_one_each(stored.where(~has_key), new_lines))
+    return reduce(DataFrame.union, [part.select(*lines.columns) for part in parts])
 
 
 def _without_one_each(stored: DataFrame, lines: DataFrame) -> DataFrame:

@@ -8,52 +8,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import among
+from tillbook.operators.date_formats import DateFormats, infer_formats
 from tillbook.operators.quality import FileCheck, count_defects, file_checks
 from tillbook.operators.rollups import measures
 from tillbook.plans.intake import stage_lines
 from tillbook.plans.loading import load_and_refresh, open_with_history, with_days_without_file
 from tillbook.plans.outcomes import OK, DayLoad, latest_outcomes, record_outcomes
 from tillbook.plans.reports import refresh_standard_report
+from tillbook.plans.rollups import settle_refreshes
 from tillbook.schemas import DAILY_ROLLUP
+from tillbook.sources.deliveries import Delivery
+from tillbook.sources.landing import LandedDays
 from tillbook.sources.tables import read_raw_lines
 from tillbook.sources.warehouse import Warehouse
 
 
-def run_days(warehouse: Warehouse, days: Sequence[date]) -> list[DayLoad]:
+def run_days(warehouse: Warehouse, days: Sequence[date], infer_dates: bool = False) -> list[DayLoad]:
     """Take the landed files of these days through the whole flow, all days in the same Spark jobs.
 
     Each day passes or fails by itself. The report is rewritten only if a day passed every check; a day that
-    loaded nothing is still cleared from all three tables first. A broken or refused day stays as it was.
+    loaded nothing is still cleared from all three tables first. A broken or refused day stays as it was. With
+    ``infer_dates``, a delivery's dates are also read in the format that fits it, unless two fit equally well.
     """
-    if not days:
-        return []
-    landed = warehouse.landing.read(days)
-    staged = stage_lines(warehouse, landed.lines, landed.readable)
-    found = {check.ds: check for check in file_checks(count_defects(staged))}
-    checks = [found.get(day, FileCheck(day)) for day in landed.readable]
-    checks += [FileCheck(day, broken=reason) for day, reason in landed.broken.items()]
-    loads = load_and_refresh(warehouse, staged, checks, staged=True)
-    if any(load.status == OK for load in loads):
-        refresh_standard_report(warehouse)
-    came_in = landed.deliveries
-    loads = [replace(load, landed_at=came_in[load.ds].landed_at, files=len(came_in[load.ds].names)) for load in loads]
-    return record_outcomes(warehouse, with_days_without_file(loads, days))
+    return _run(warehouse, days, warehouse.landing.deliveries(days), infer_dates)
 
 
-def load_new_days(warehouse: Warehouse) -> list[DayLoad]:
-    """Run the days whose latest delivery hasn't been run yet, and return their outcomes.
+def load_new_days(warehouse: Warehouse, infer_dates: bool = False) -> list[DayLoad]:
+    """Run the days whose latest finished delivery hasn't been run yet, and return their outcomes.
 
-    Outcomes are stored last, so days that a stop interrupted are run again. A file that is overwritten, or a part that
-    is added to a delivery, makes it a new one.
+    The checkpoint is written last, so days that a stop interrupted are run again. A file that is overwritten, or a part
+    that is added to a delivery, makes it a new one.
     """
-    handled = {load.ds: (load.landed_at, load.files) for load in latest_outcomes(warehouse, landed_only=True)}
-    offered = {day: (latest.landed_at, len(latest.names)) for day, latest in warehouse.landing.deliveries().items()}
-    return run_days(warehouse, [day for day in offered if offered[day] != handled.get(day)])
+    checkpoint = warehouse.handled_deliveries
+    handled = checkpoint.signatures()
+    arrived = warehouse.landing.deliveries(handled=handled)
+    # Where the checkpoint lacks a day, its outcome may still show that it was run; running it again would undo repairs.
+    recorded = {(load.ds, load.landed_at, load.files) for load in latest_outcomes(warehouse, landed_only=True)}
+    done = {day for day, one in arrived.items() if (day, one.landed_at, len(one.names)) in recorded}
+    checkpoint.commit([arrived.pop(day) for day in done - handled.keys()])
+    return _run(warehouse, list(arrived), arrived, infer_dates)
 
 
-def run_day(warehouse: Warehouse, day: date) -> DayLoad:
+def run_day(warehouse: Warehouse, day: date, infer_dates: bool = False) -> DayLoad:
     """Take one day's landed file through the whole flow."""
-    return run_days(warehouse, [day])[0]
+    return run_days(warehouse, [day], infer_dates)[0]
+
+
+def _run(warehouse: Warehouse, days: Sequence[date], came_in: dict[date, Delivery], infer_dates: bool) -> list[DayLoad]:
+    loads = _load(warehouse, warehouse.landing.read_deliveries(came_in), infer_dates) if came_in else []
+    settle_refreshes(warehouse)
+    if any(load.status == OK for load in loads):
+        refresh_standard_report(warehouse)
+    loads = [replace(load, landed_at=came_in[load.ds].landed_at, files=len(came_in[load.ds].names)) for load in loads]
+    outcomes = record_outcomes(warehouse, with_days_without_file(loads, days))
+    warehouse.handled_deliveries.commit(came_in.values())
+    return outcomes
+
+
+def _load(warehouse: Warehouse, landed: LandedDays, infer_dates: bool) -> list[DayLoad]:
+    formats = infer_formats(landed.lines) if infer_dates else DateFormats()
+    staged = stage_lines(warehouse, landed.lines, landed.readable, formats)
+    found = {check.ds: check for check in file_checks(count_defects(staged))}
+    checks = [replace(found.get(day, FileCheck(day)), ambiguous=day in formats.ambiguous) for day in landed.readable]
+    checks += [FileCheck(day, broken=reason) for day, reason in landed.broken.items()]
+    return load_and_refresh(warehouse, staged.withColumn("copies", F.lit(1)), checks, staged=True)
 
 
 def daily_sales_run(

@@ -1,61 +1,79 @@
 """Loading day files into the fact table. A file replaces its whole day, so a rerun never counts a line twice."""
 
 import logging
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.errors import LoadCountError
 from tillbook.functions.dates import among
+from tillbook.functions.money import total
 from tillbook.operators import cleaning
+from tillbook.operators.date_formats import DateFormats
 from tillbook.operators.quality import FileCheck, count_defects, file_checks
 from tillbook.plans.outcomes import BROKEN, EMPTY, NO_FILE, OK, REFUSED, ROLLUP_FAILED, DayLoad, record_outcomes
 from tillbook.plans.rollups import refresh_rollups
 from tillbook.schemas import SALE_COLUMNS
+from tillbook.sources.files import EPOCH
 from tillbook.sources.tables import read_facts, read_raw_lines
 from tillbook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def check_raw_files(raw: DataFrame) -> list[FileCheck]:
+def check_raw_files(raw: DataFrame, date_formats: DateFormats = DateFormats()) -> list[FileCheck]:
     """Check the file of every ``ds`` before anything is written."""
-    return file_checks(count_defects(cleaning.repair_lines(cleaning.parse_lines(raw))))
+    repaired = cleaning.repair_lines(cleaning.parse_lines(raw), date_formats)
+    return file_checks(count_defects(repaired), date_formats.ambiguous)
 
 
 def replace_fact_days(
     warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck], staged: bool = False
-) -> list[date]:
-    """Replace the days whose file isn't refused with their loadable lines, even if none, and return those days.
+) -> dict[date, int]:
+    """Replace the days whose file isn't refused with their loadable lines, even if none; return the rows of each.
 
-    Lines that are ``staged`` lie day by day already, so they reach the fact table without a shuffle.
+    The days are owed a refresh from then on. Lines that are ``staged`` lie day by day already, so they reach the fact
+    table without a shuffle. Rows are counted as they are written, and a count that the checks don't explain raises.
     """
-    accepted = [check for check in checks if not check.refused]
-    warehouse.create_tables()
-    if filled := [check.ds for check in accepted if check.loadable]:
-        lines = cleaning.loadable_lines(clean.where(among("ds", filled)))
-        warehouse.facts.write(cleaning.as_new_facts(lines), grouped=staged or len(filled) == 1)
-    warehouse.facts.clear(check.ds for check in accepted if not check.loadable)
-    return [check.ds for check in accepted]
-
-
-def stored_rows(warehouse: Warehouse, days: Collection[date]) -> dict[date, int]:
-    """How many fact rows each of these days holds; days without any are left out."""
-    return dict(warehouse.facts.read(days).groupBy("order_date").count().collect())
+    accepted = {check.ds: check.loadable for check in checks if not check.refused}
+    expected, written = {day: lines for day, lines in accepted.items() if lines}, {}
+    warehouse.create_tables().owed_refreshes.add(accepted)
+    if expected:
+        lines = cleaning.loadable_lines(clean.where(among("ds", expected)))
+        written = _write_counted(warehouse, cleaning.as_new_facts(lines), expected, staged or len(expected) == 1)
+    warehouse.facts.clear(accepted.keys() - expected.keys())
+    return {day: written.get(day, 0) for day in accepted}
+
+
+def _write_counted(warehouse: Warehouse, facts: DataFrame, expected: Mapping[date, int], grouped: bool) -> Counter:
+    """Each day must get at least one row and at most its checked lines; any ``copies`` must add up to all of those."""
+    # With a bin for every day, the histogram is an exact count per day, at the cost of one lookup per row.
+    per_day = F.histogram_numeric(F.unix_date("order_date").cast("double"), F.lit(len(expected) + 1)).alias("per_day")
+    lines = [total("copies").alias("lines")] if "copies" in facts.columns else []
+    observed, written = warehouse.facts.write_observed(facts, [per_day, *lines], grouped), Counter()
+    for day, rows in observed["per_day"] or ():
+        written[EPOCH.date() + timedelta(days=round(day))] += round(rows)
+    if off := [day for day in expected if not 0 < written[day] <= expected[day]]:
+        raise LoadCountError(f"{written[off[0]]} rows were written for {off[0]}, of {expected[off[0]]} checked lines.")
+    if lines and observed["lines"] != sum(expected.values()):
+        raise LoadCountError(f"{observed['lines']} lines were written, but {sum(expected.values())} were checked.")
+    return written
 
 
 def load_fact(warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck]) -> list[DayLoad]:
-    """Load the checked days into the fact table alone."""
-    days = replace_fact_days(warehouse, clean, checks)
-    return _outcomes(checks, stored_rows(warehouse, days), failed_rollups=())
+    """Load the checked days into the fact table alone. The next refresh, of whichever days, covers them too."""
+    return _outcomes(checks, replace_fact_days(warehouse, clean, checks), failed_rollups=())
 
 
 def load_and_refresh(
     warehouse: Warehouse, clean: DataFrame, checks: Sequence[FileCheck], *, staged: bool = False, together: bool = True
 ) -> list[DayLoad]:
     """Load the checked days with ``replace_fact_days``, then bring their rollups in step with ``refresh_rollups``."""
-    refresh = refresh_rollups(warehouse, replace_fact_days(warehouse, clean, checks, staged), together)
-    return _outcomes(checks, refresh.rows, refresh.failed)
+    written = replace_fact_days(warehouse, clean, checks, staged)
+    return _outcomes(checks, written, refresh_rollups(warehouse, written, together).failed)
 
 
 def with_days_without_file(loads: Sequence[DayLoad], days: Sequence[date]) -> list[DayLoad]:
@@ -73,7 +91,7 @@ def load_fact_table(spark: SparkSession, data_dir: str, location: str | None = N
     """Load each raw day into the fact table, replacing what that day held, and return the whole table."""
     warehouse = open_with_history(spark, data_dir, location)
     raw = read_raw_lines(spark, data_dir)
-    record_outcomes(warehouse, load_fact(warehouse, cleaning.clean_sales(raw), check_raw_files(raw)))
+    record_outcomes(warehouse, load_fact(warehouse, cleaning.counted_sales(raw), check_raw_files(raw)))
     return warehouse.facts.read().select(*SALE_COLUMNS)
 
 
@@ -82,7 +100,7 @@ def _outcomes(checks: Sequence[FileCheck], rows: Mapping[date, int], failed_roll
     for check in checks:
         if check.refused:
             status = BROKEN if check.broken else REFUSED
-        elif check.ds not in rows:
+        elif not rows[check.ds]:
             status = EMPTY
         else:
             status = ROLLUP_FAILED if check.ds in failed_rollups else OK
@@ -92,5 +110,7 @@ def _outcomes(checks: Sequence[FileCheck], rows: Mapping[date, int], failed_roll
             "%s: %s, %d rows loaded; left out: %d dated another day, %d undated, %d too large",
             *(check.ds, status, load.rows, check.other_day, check.undated, check.too_large),
         )
+        if check.ambiguous:
+            log.warning("%s: some dates fit day-first and month-first equally well, and were not read", check.ds)
         loads.append(load)
     return loads

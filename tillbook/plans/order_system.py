@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import finite
 from tillbook.operators import cleaning
 from tillbook.operators.rollups import agg_daily_sales
+from tillbook.plans.rollups import settle_refreshes
 from tillbook.schemas import SALE_COLUMNS
+from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.tables import read_table
 from tillbook.sources.warehouse import Warehouse
 
@@ -54,8 +56,15 @@ def order_system_sales(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_from_order_tables(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Replace the whole fact table with the order system's sales, and return their daily rollup."""
+    """Replace the whole fact table with the order system's sales, and return their daily rollup.
+
+    If the warehouse keeps rollups, they are refreshed for every day that it held or that has an order.
+    """
     warehouse = Warehouse(spark, location).create_tables()
-    sales = order_system_sales({name: read_table(spark, data_dir, name) for name in TABLES})
-    warehouse.facts.replace(cleaning.as_new_facts(sales))
+    tables = {name: read_table(spark, data_dir, name) for name in TABLES}
+    if warehouse.daily.partitions() or warehouse.totals.partitions():
+        ordered_on = distinct_values(tables["orders"].dropna(subset="o_orderdate"), F.col("o_orderdate").cast("date"))
+        warehouse.owed_refreshes.add([*warehouse.facts.partitions(), *ordered_on])
+    warehouse.facts.replace(cleaning.as_new_facts(order_system_sales(tables)))
+    settle_refreshes(warehouse)
     return agg_daily_sales(warehouse.facts.read())

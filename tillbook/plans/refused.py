@@ -34,7 +34,7 @@ def repair_days(warehouse: Warehouse, raw: DataFrame, date_patterns: Sequence[st
     judged = materialize(repaired.withColumn("reason", cleaning.rejection_reason()).select(*UNREPAIRED_LINES.names))
     reason, is_loadable = F.col("reason"), F.isnull("reason")
     warehouse.table("unrepaired_lines", UNREPAIRED_LINES, "ds").replace(judged.where(~is_loadable), days)
-    loadable = judged.where(is_loadable)
+    loadable = judged.where(is_loadable).withColumn("copies", F.lit(1))
     record_outcomes(warehouse, load_and_refresh(warehouse, loadable, file_checks(count_defects(loadable))))
     left_out = (cleaning.UNDATED, cleaning.TOO_LARGE, cleaning.OTHER_DAY)
     return judged.groupBy("ds").agg(

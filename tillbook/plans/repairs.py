@@ -10,7 +10,7 @@ from tillbook.operators.cleaning import flag_high_value, stamp_loaded_at
 from tillbook.operators.joins import join_back
 from tillbook.operators.rollups import measures
 from tillbook.plans.loading import open_with_history
-from tillbook.plans.rollups import refresh_rollups
+from tillbook.plans.rollups import settle_refreshes
 from tillbook.schemas import DAILY_KEY, SALE, SALE_COLUMNS, TEXT, TIMESTAMP, UNKNOWN_CATEGORY, UNKNOWN_REGION, schema_of
 from tillbook.sources.partitioned import distinct_values
 from tillbook.sources.scratch import materialize
@@ -42,9 +42,10 @@ def drop_later_loads(warehouse: Warehouse) -> list[date]:
     reloaded = materialize(reloaded_lines(warehouse.facts.read()))
     days = distinct_values(reloaded, "order_date")
     if days:
+        warehouse.owed_refreshes.add(days)
         marked = join_back(_with_digest(warehouse.facts.read(days)), reloaded, _SALE_KEY, "left")
         warehouse.facts.write(marked.where(F.isnull("first_load") | (F.col("loaded_at") == F.col("first_load"))))
-        refresh_rollups(warehouse, days)
+    settle_refreshes(warehouse)
     return days
 
 
@@ -78,8 +79,9 @@ def restate_categories(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     changed = materialize(stamped.withColumnRenamed("loaded_at", "restated_at").select(*RESTATED_LINES.names))
     if days := distinct_values(changed, "order_date"):
         changed.write.parquet(warehouse.path("restated_lines"), mode="append")
+        warehouse.owed_refreshes.add(days)
         warehouse.facts.write(restated(warehouse.facts.read(days)))
-        refresh_rollups(warehouse, days)
+    settle_refreshes(warehouse)
     return changed
 
 

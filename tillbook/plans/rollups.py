@@ -2,6 +2,10 @@
 
 Parquet has no primary keys, so the keys are checked before each write. A date with a null in a key fails its
 refresh and is reported; other dates go ahead. It keeps the rollup rows it had, unless the whole table is rebuilt.
+
+No write covers two tables. A job therefore lists its days in the warehouse's ``owed_refreshes`` before it changes their
+facts. Every refresh of both rollups takes the listed days along and only then strikes them off, so whichever job runs
+after a stop finishes the work, even if it finds nothing to change itself.
 """
 
 import logging
@@ -37,6 +41,11 @@ class Refresh:
         """The dates that were written."""
         return sorted(self.rows.keys() - set(self.failed))
 
+    def of(self, days: Collection[date] | None) -> "Refresh":
+        """The outcome of only these days, or of all."""
+        wanted = self.rows.keys() if days is None else self.rows.keys() & days
+        return Refresh({day: self.rows[day] for day in wanted}, [day for day in self.failed if day in wanted])
+
 
 def refresh_daily_aggregate(warehouse: Warehouse, facts: DataFrame, days: Collection[date] | None = None) -> Refresh:
     """Recompute these days of the daily rollup from ``facts``, or all of it."""
@@ -51,18 +60,26 @@ def refresh_total_daily(warehouse: Warehouse, facts: DataFrame, days: Collection
 
 
 def refresh_rollups(warehouse: Warehouse, days: Collection[date] | None = None, together: bool = False) -> Refresh:
-    """Recompute both rollups in one scan of the stored days, and return the daily rollup's outcome.
+    """Recompute both rollups in one scan of these days and any owed ones; return the daily rollup's outcome of these.
 
     With ``together``, a date that fails the daily rollup keeps its old totals too, so the two never disagree.
     """
-    if days is not None and not days:
+    owed = warehouse.owed_refreshes.days()
+    due = None if days is None else owed.union(days)
+    if due is not None and not due:
         return Refresh({}, [])
-    with cached(rollups.agg_daily_sales(warehouse.facts.read(days))) as groups:
-        daily = _store(warehouse.daily, groups, DAILY_KEY, days)
-        _store(warehouse.totals, rollups.totals_from_daily(groups), TOTALS_KEY, days, daily.failed if together else ())
+    with cached(rollups.agg_daily_sales(warehouse.facts.read(due))) as groups:
+        daily = _store(warehouse.daily, groups, DAILY_KEY, due).of(days)
+        _store(warehouse.totals, rollups.totals_from_daily(groups), TOTALS_KEY, due, daily.failed if together else ())
+    warehouse.owed_refreshes.discard(owed)
     return daily
 
 
+def settle_refreshes(warehouse: Warehouse) -> Refresh:
+    """Refresh the days that are owed it, if there are any."""
+    return refresh_rollups(warehouse, warehouse.owed_refreshes.days())
+
+
 def days_loaded_since(facts: DataFrame, since: datetime) -> list[date]:
     """The order dates that got a row at or after ``since``, a UTC time without a zone."""
     new_rows = facts.where(F.col("loaded_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))

@@ -67,6 +67,7 @@ def load_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -
         )
         lines = keyed_loadable_lines(raw).select(*_KEYED_SALES.names).distinct()
         unseen = lines.join(warehouse.facts.read(days), ["order_date", "line_key"], "left_anti")
+        warehouse.owed_refreshes.add(days)
         warehouse.facts.append(cleaning.as_new_facts(unseen))
     _refresh_rollups(warehouse, days)
 
@@ -112,7 +113,7 @@ def apply_delivery_batch(warehouse: Warehouse, resent: DataFrame, batch_id: int)
             lines = keyed_loadable_lines(resent).join(newest, newest.columns, "left_semi")
             sales.append(lines.select(*_DELIVERED_SALES.names).distinct(), batch_id)
             facts = sales.read(days).join(newest, newest.columns, "left_semi").distinct()
-            warehouse.create_tables()
+            warehouse.create_tables().owed_refreshes.add(days)
             warehouse.facts.replace(cleaning.as_new_facts(facts), days)
     if emptied := set(days) - _refresh_rollups(warehouse, days).rows.keys():
         log.warning("The newest delivery loads nothing, so far, for %s", ", ".join(map(str, sorted(emptied))))
