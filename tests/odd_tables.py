@@ -22,6 +22,7 @@ DISCOUNTS = ["0", "0.0", "0.1", "0.15", "0.05", ".125", "1", "1.5", "-0.1", "10%
 TOO_LARGE = [{"quantity": "2147483647.5"}, {"unit_price": "99999999.995"}, {"discount": "99.995"}]
 TOO_LARGE += [{"quantity": "1e200", "unit_price": "1e200"}, {"quantity": "1000", "unit_price": "1e7", "discount": "0"}]
 UNDATED = ["06/04/2026", "04.06.2026", "02/30/2026", "2026-02-30", "0000-01-01", "2026-6-4", "2026-06-04x", "NA", None]
+ROLLUPS = ("agg_daily_sales", "total_daily_sales")
 
 
 def odd_line(rng: random.Random, day: int) -> dict:
@@ -133,6 +134,19 @@ def odd_facts(rng: random.Random) -> list[dict]:
     return [*rows, *rng.choices(rows, k=30), *loaded_again, only_nulls, *outliers, *extremes]
 
 
+def odd_rollups(rng: random.Random, facts: list[dict]) -> list[dict]:
+    """A row for each fact with a whole key, so that rows add up; then four dates go wrong, each in its own way."""
+    keyed = [row for row in facts if None not in (row["region"], row["category"])]
+    rows = [{**row, "orders": 1, "units": row["quantity"]} for row in keyed]
+    never_refreshed, by_a_cent, renamed, padded = rng.sample(sorted({row["order_date"] for row in rows}), 4)
+    on = {row["order_date"]: row for row in rows}
+    on[by_a_cent]["revenue"] = (on[by_a_cent]["revenue"] or 0) - Decimal("0.01")
+    on[renamed]["region"] += " "
+    nothing = {**on[padded], "region": "Nowhere", "orders": None, "units": None, "revenue": None}
+    without_facts = {**rows[0], "order_date": date(2024, 2, 29)}
+    return [row for row in rows if row["order_date"] != never_refreshed] + [nothing, without_facts]
+
+
 def write_order_system(folder: Path, rng: random.Random) -> None:
     nan, inf = float("nan"), float("inf")
     items = [
@@ -171,15 +185,18 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
     add_file(folder, "raw_order_lines", raw)
     add_file(folder, "resent_order_lines", odd_deliveries(rng, raw))
     add_file(folder, "raw_csv_files", odd_uploads(rng))
-    add_file(folder, "fact_sales", odd_facts(rng))
+    facts = odd_facts(rng)
+    add_file(folder, "fact_sales", facts)
     add_file(folder, "product_catalog", [{"product": name, "category": kind} for name, kind in CATALOG.items()])
     write_order_system(folder, rng)
+    for table in ROLLUPS:
+        add_file(folder, table, odd_rollups(rng, facts))
 
 
 def write_empty_tables(folder: Path) -> None:
     """Every table without a row, except the catalog."""
     write_order_system(folder, random.Random(0))
     pq.write_table(pq.read_table(folder / "lineitem.parquet").slice(0, 0), folder / "lineitem.parquet")
-    for table in ("raw_order_lines", "resent_order_lines", "raw_csv_files", "fact_sales"):
+    for table in ("raw_order_lines", "resent_order_lines", "raw_csv_files", "fact_sales", *ROLLUPS):
         add_file(folder, table, [])
     add_file(folder, "product_catalog", [{"product": "Lamp", "category": "Home"}])

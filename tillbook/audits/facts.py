@@ -1,6 +1,6 @@
 """Audits of the stored facts: their keys, their arithmetic, their timing and their daily revenue."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +13,7 @@ from tillbook.operators.ranking import top_per_group
 from tillbook.operators.rollups import agg_daily_sales, fully_keyed_days, measures, totals_from_daily
 from tillbook.schemas import DAILY_KEY, MEASURES, MONEY_TOTAL, TOTALS_KEY
 from tillbook.sources.scratch import materialize
-from tillbook.sources.tables import is_stored, read_facts, read_table
+from tillbook.sources.tables import has_table, is_stored, read_facts, read_table
 
 # Either way of rounding to cents stays within this much of the exact revenue.
 _ROUNDING_SLACK = Decimal("0.01")
@@ -88,7 +88,7 @@ def check_rollup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     groups = materialize(agg_daily_sales(read_facts(spark, data_dir)))
     check_constraints(groups, "fact_sales", ["order_date"], unique=False)
-    for name, keys, _, rollup in _rollups(spark, data_dir, groups):
+    for name, keys, _, rollup in _rollups(spark, data_dir, groups, is_stored):
         check_constraints(rollup, name, keys)
     return null_key_groups(groups)
 
@@ -98,7 +98,7 @@ def reconcile_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = materialize(agg_daily_sales(read_facts(spark, data_dir)))
     daily, totals = (
         compare_rollup(expected, rollup, keys).select(F.lit(name).alias("rollup_table"), "*")
-        for name, keys, expected, rollup in _rollups(spark, data_dir, groups)
+        for name, keys, expected, rollup in _rollups(spark, data_dir, groups, has_table)
     )
     return daily.union(totals)
 
@@ -124,12 +124,12 @@ def late_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rollups(
-    spark: SparkSession, data_dir: str, daily_groups: DataFrame
+    spark: SparkSession, data_dir: str, daily_groups: DataFrame, is_kept: Callable[[SparkSession, str, str], bool]
 ) -> Iterator[tuple[str, Sequence[str], DataFrame, DataFrame]]:
     """Each rollup's name, key, groups according to the facts, and rows: stored ones, or those a refresh would store."""
     for name, keys, groups in (
         ("agg_daily_sales", DAILY_KEY, daily_groups),
         ("total_daily_sales", TOTALS_KEY, totals_from_daily(daily_groups)),
     ):
-        stored = is_stored(spark, data_dir, name)
+        stored = is_kept(spark, data_dir, name)
         yield name, keys, groups, read_table(spark, data_dir, name) if stored else fully_keyed_days(groups, keys)

@@ -29,6 +29,11 @@ def is_stored(spark: SparkSession, data_dir: str, name: str) -> bool:
     return files.is_folder(spark, f"{data_dir}/{name}")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has this table, in either form."""
+    return files.exists(spark, table_path(spark, data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table by name. The shop's own tables have fixed schemas; any other is read as it is."""
     path = table_path(spark, data_dir, name)
