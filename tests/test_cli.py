@@ -4,8 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import add_file, fact, june, line
+from tests.support import add_file, fact, fact_frame, june, land, line, record
 from tillbook.cli import main
+from tillbook.sources.database import open_database
 
 
 @pytest.fixture
@@ -65,3 +66,19 @@ def test_catching_up_from_another_folder_runs_all_days_before_it_fails(tillbook,
     assert (status, [row.split("\t")[1] for row in printed.splitlines()]) == (1, ["broken", "ok"])
     assert tillbook("catch-up", shop, "--landing", inbox) == (0, "")
     assert tillbook("compact", shop)[1].startswith("2026-06-02")
+
+
+def test_a_refused_file_is_salvaged_or_loaded_with_its_own_date_format(tillbook, warehouse):
+    land(warehouse, "ds=2026-06-13/a.csv", record(1, sold="13/06/2026"), finished=False)
+    assert tillbook("catch-up", warehouse.location) == (0, "")
+    assert tillbook("catch-up", warehouse.location, "--no-markers") == (1, "2026-06-13\trefused\t0\n")
+    assert "ds=2026-06-13/a.csv|    1|     0|" in tillbook("salvage", warehouse.location)[1]
+    assert tillbook("run", warehouse.location, june(13), "--no-markers", "--infer-dates") == (0, "2026-06-13\tok\t1\n")
+
+
+def test_a_database_is_taken_over_and_a_spoilt_rollup_repaired(spark, tillbook, warehouse):
+    with open_database(spark) as database:
+        database.replace_days("fact_sales", fact_frame(spark, [fact(1)]))
+        assert tillbook("import", database.url, warehouse.location) == (0, "2026-06-01\tcopied\n")
+    warehouse.totals.clear([june(1)])
+    assert tillbook("repair-rollups", warehouse.location) == (0, "totals\t2026-06-01\treplaced\n")

@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,18 @@ from tillbook.errors import DataQualityError
 from tillbook.functions.dates import days_from
 from tillbook.jobs import all_jobs
 from tillbook.operators.generate import LINES_PER_DAY
-from tillbook.plans import compaction, daily, publishing, repairs, reports, rollups, seeding
+from tillbook.plans import (
+    compaction,
+    daily,
+    importing,
+    publishing,
+    repairs,
+    reports,
+    rollup_repair,
+    rollups,
+    salvage,
+    seeding,
+)
 from tillbook.plans.outcomes import OK, DayLoad, latest_outcomes, utc_now
 from tillbook.session import build_session
 from tillbook.sources.database import Database
@@ -23,7 +35,7 @@ log = logging.getLogger(__name__)
 
 # Database credentials are read from these variables, to keep them off the command line.
 _CREDENTIALS = {"user": "TILLBOOK_DB_USER", "password": "TILLBOOK_DB_PASSWORD"}
-_JOB_OPTIONS = ("location", "url", "files_per_batch", "day", "start", "end", "date_patterns")
+_JOB_OPTIONS = ("location", "url", "files_per_batch", "day", "start", "end", "date_patterns", "infer_dates")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -44,16 +56,25 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
     seeding.generate_range(spark, args.folder, args.start, args.end or args.start, args.rows, seed=args.seed)
 
 
+def _with_landing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.multi_line, args.landing, args.markers)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, args.warehouse, args.multi_line, args.landing)
+    warehouse = _with_landing(spark, args)
     end = args.end or args.start
     if args.generate:
         seeding.generate_range(spark, warehouse.landing.path, args.start, end, args.generate)
-    return _print_outcomes(daily.run_days(warehouse, days_from(args.start, end)))
+    return _print_outcomes(daily.run_days(warehouse, days_from(args.start, end), args.infer_dates))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
-    return _print_outcomes(daily.load_new_days(Warehouse(spark, args.warehouse, args.multi_line, args.landing)))
+    return _print_outcomes(daily.load_new_days(_with_landing(spark, args), args.infer_dates))
+
+
+def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
+    report = salvage.salvage_files(Warehouse(spark, args.warehouse, landing=args.landing), args.days or None)
+    _deliver(report.orderBy("ds", "file"), args)
 
 
 def _print_outcomes(loads: Sequence[DayLoad]) -> int:
@@ -71,6 +92,26 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(bool(refresh.failed))
 
 
+def _repair_rollups(spark: SparkSession, args: argparse.Namespace) -> int:
+    repaired = rollup_repair.repair_rollups(Warehouse(spark, args.warehouse))
+    for name, repair in repaired.items():
+        _print_days(repair, name)
+    return int(any(repair.failed for repair in repaired.values()))
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> int:
+    imported = importing.import_warehouse(Database(spark, args.url, _credentials()), Warehouse(spark, args.warehouse))
+    _print_days(imported)
+    return int(bool(imported.failed or imported.postponed))
+
+
+def _print_days(lists: object, *labels: str) -> None:
+    """A line for each day in a dataclass of lists of days, with the name of its list."""
+    for outcome, days in asdict(lists).items():
+        for day in days:
+            print(*labels, day, outcome, sep="\t")
+
+
 def _clear(spark: SparkSession, args: argparse.Namespace) -> None:
     Warehouse(spark, args.warehouse).clear_day(args.day)
 
@@ -176,19 +217,30 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--generate", type=int, metavar="ROWS", help="first land made-up files of this many lines")
 
     catch_up = command("catch-up", _catch_up, "run the days whose files have landed since the last call", "warehouse")
-    for subparser in (run, catch_up):
+    rescue = command("salvage", _salvage, "keep the sound records of all landed files, and list the rest", "warehouse")
+    rescue.add_argument("days", type=date.fromisoformat, nargs="*")
+    add_output(rescue)
+    for subparser in (run, catch_up, rescue):
         subparser.add_argument("--landing", help="the folder that day files arrive in; by default <warehouse>/landing")
+    for subparser in (run, catch_up):
         subparser.add_argument(
+            "--no-line-breaks",
             "--split-files",
             dest="multi_line",
             action="store_false",
-            help="refuse a file with line breaks inside values, which only one task could parse",
+            help="refuse a file with line breaks inside values",
         )
+        subparser.add_argument(
+            "--no-markers", dest="markers", action="store_false", help="load folders without waiting for _SUCCESS"
+        )
+        subparser.add_argument("--infer-dates", action="store_true", help="work out each delivery's date format")
 
     refresh = command("refresh", _refresh, "recompute the daily and monthly rollups of some days, or all", "warehouse")
     refresh.add_argument("days", type=date.fromisoformat, nargs="*")
     refresh.add_argument("--since", type=datetime.fromisoformat, help="the days that got rows from this UTC time on")
 
+    command("repair-rollups", _repair_rollups, "rewrite the rollup dates that differ from the facts", "warehouse")
+
     clear = command("clear", _clear, "take a day out of the facts and both daily rollups", "warehouse")
     clear.add_argument("day", type=date.fromisoformat)
 
@@ -196,6 +248,7 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact, "merge small fact files, and print each day's before and after", "warehouse")
     compact.add_argument("--target-mb", type=int, default=compaction.TARGET_BYTES // 2**20, help="the file size")
     command("publish", _publish, "bring a SQL database up to date with the facts and rollups", "warehouse", "url")
+    command("import", _import, "copy the days that changed in a SQL database's fact table", "url", "warehouse")
     command("report", _report, "rewrite the four chart datasets", "warehouse")
     add_output(command("adhoc", _adhoc, "show top products, revenue and trend; also takes a JDBC address", "warehouse"))
 
@@ -211,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--url", help="JDBC address, for the database jobs")
     job.add_argument("--files-per-batch", type=int, help="for the streaming jobs")
     job.add_argument("--date-patterns", nargs="+", help="further date formats, for repairing refused days")
+    job.add_argument("--infer-dates", action="store_true", default=None, help="for a backfill")
     for option in ("--day", "--start", "--end"):
         job.add_argument(option, type=date.fromisoformat, help="for the jobs that run one day or a range")
     add_output(job)
