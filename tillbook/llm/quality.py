@@ -1,10 +1,10 @@
 """Quality rules: two fixed ones, then robust outlier rejection per language and source. Built-in functions only."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.hashing import row_hash
-from tillbook.llm.robust_covariance import fit_mcd, squared_distance
+from tillbook.llm.robust_covariance import fit_mcd, pool_models, squared_distance
 from tillbook.llm.rows import DOCUMENT_KEY, document_key, without
 from tillbook.llm.text import WORD, bind, lines, shingle_hashes, words
 from tillbook.operators.joins import join_back
@@ -16,12 +16,9 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 BASE_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-# Whom a document is compared with: the first of these that has enough documents.
+# Whom a document is compared with, from its own group outwards.
 _PEERS = (("lang", "source"), ("lang",), ())
 
-# Ratios measured on this many words vary twice as much as those of a long text.
-_NOISY_BELOW_WORDS = 50
-
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """Per row, the ``carried`` columns and counts over the whole text, which are all 0 for a null or blank one.
@@ -83,13 +80,18 @@ def _features() -> list[tuple[Column, float]]:
     ]
 
 
-def judge_quality(docs: DataFrame, max_distance: float = 5.0, support: float = 0.75, min_peers: int = 50) -> DataFrame:
-    """Per row: its key, ``BASE_STATISTICS``, ``base_failed``, its Mahalanobis ``distance`` and whether it is ``kept``.
+def judge_quality(
+    docs: DataFrame, max_distance: float = 5.0, support: float = 0.75, prior_texts: float = 50, noisy_words: float = 50
+) -> DataFrame:
+    """Per row: its key, ``BASE_STATISTICS``, ``base_failed``, its ``distance`` and whether it is ``kept``.
 
     A document fails at once if it has under 20 words, or over 30% of them in repeats. The others are compared with
     the minimum-covariance-determinant estimate of their ``lang`` and ``source``, and kept up to ``max_distance``.
-    Copies count once in an estimate. A group of fewer than ``min_peers`` different texts borrows its language's, or
-    else that of all documents; if those too are fewer, the distance is null and the fixed rules decide alone.
+    Every group is fitted, with copies counted once. Of ``n`` texts, its estimate weighs ``n / (n + prior_texts)``; the
+    rest goes to its language's, which is shrunk towards that of all documents in the same way.
+
+    Ratios vary more in short texts, so the covariance is widened by ``1 + noisy_words / n_words`` for each document.
+    ``distance`` is the Mahalanobis distance under that covariance, and the plain one if ``noisy_words`` is 0.
 
     Null and empty texts fail; a very long one is measured whole, and length is no reason to reject it. A null language
     or source is a group like any other. Repeated rows get the same answer, and equal statistics are never told apart.
@@ -101,13 +103,16 @@ def judge_quality(docs: DataFrame, max_distance: float = 5.0, support: float = 0
     measured = measured.withColumns({"base_failed": failed, "point": F.when(~failed, F.array(*features))})
     scopes = F.array(*[row_hash(*peers, seed=level) for level, peers in enumerate(_PEERS)])
     passing = measured.where(~F.col("base_failed")).select(F.explode(scopes).alias("scope"), "text_hash", "point")
-    models = fit_mcd(materialize(passing.distinct().drop("text_hash")), noise, support, min_peers)
+    points = materialize(passing.distinct().drop("text_hash"))
+    models = fit_mcd(points, noise, support).join(points.groupBy("scope").count(), "scope")
 
     groups = measured.select("lang", "source").distinct().select("*", F.posexplode(scopes).alias("level", "scope"))
-    offered = join_back(groups, models, ["scope"])
-    nearest = offered.groupBy("lang", "source").agg(F.min_by("model", "level").alias("model"))
-    modelled = join_back(measured, materialize(nearest), ["lang", "source"], "left")
-    allowance = 1 + F.try_divide(F.lit(_NOISY_BELOW_WORDS), "n_words")
+    trust = F.when(F.col("level") + 1 < len(_PEERS), F.col("count") / (F.col("count") + prior_texts)).otherwise(1.0)
+    narrower = Window.partitionBy("lang", "source").orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
+    weight = trust * F.coalesce(F.product(1 - trust).over(narrower), F.lit(1.0))
+    pooled = pool_models(join_back(groups, models, ["scope"]).withColumn("weight", weight), _PEERS[0], len(noise))
+    modelled = join_back(measured, materialize(pooled), _PEERS[0], "left")
+    allowance = 1 + F.try_divide(F.lit(noisy_words), "n_words")
     distance = F.sqrt(F.abs(squared_distance(F.col("point"), F.col("model"), len(noise))) / allowance)
     judged = modelled.select(*DOCUMENT_KEY, *BASE_STATISTICS, "base_failed", distance.alias("distance"))
     return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True)))

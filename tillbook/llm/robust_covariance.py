@@ -6,6 +6,7 @@ into narrow bands of distance, and the innermost bands make up the new core, so
 Matrices are flat arrays, row by row.
 """
 
+import logging
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 from math import sqrt
@@ -17,29 +18,48 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import join_back
 from tillbook.sources.scratch import LoopTable
 
+log = logging.getLogger(__name__)
+
 _BANDS_PER_E_FOLD = 32
 _LOG_DET_TOLERANCE = 0.01
-_MAX_STEPS = 30
 
 # The interquartile range of a standard normal distribution.
 _QUARTILES_APART = 1.349
 
 
-def fit_mcd(points: DataFrame, noise: Sequence[float], support: float = 0.75, min_points: int = 1) -> DataFrame:
-    """Per ``scope`` with ``min_points`` or more, a ``model`` of the ``support`` share of its tightest ``point`` rows.
+def fit_mcd(points: DataFrame, noise: Sequence[float], support: float = 0.75, max_steps: int = 100) -> DataFrame:
+    """Per ``scope``, however small, a ``model`` of the ``support`` share of its tightest ``point`` rows.
 
     A model has ``center``, ``precision`` and ``log_det``. ``noise`` is the least standard deviation of each coordinate,
-    and is added to the covariance, which keeps it invertible where most points agree (Boudt et al., 2020).
+    and is added to the covariance, which keeps it invertible where most points agree (Boudt et al., 2020). A fit that
+    is still improving after ``max_steps`` ends there with a warning.
     """
     passes, step = LoopTable(), _ConcentrationStep(noise, support)
-    models = passes.advance(_median_start(points, noise, min_points))
-    for _ in range(_MAX_STEPS):
+    models = passes.advance(_median_start(points, noise))
+    for _ in range(max_steps):
         models = passes.advance(step(join_back(points, models.select("scope", "model"), ["scope"])))
         if models.where(F.col("gain") > _LOG_DET_TOLERANCE).isEmpty():
             break
+    else:
+        log.warning("Some covariance estimates had not settled after %d steps", max_steps)
     return models.select("scope", "model")
 
 
+def pool_models(weighted: DataFrame, keys: Sequence[str], dims: int) -> DataFrame:
+    """Per key, one ``model`` from several whose ``weight`` adds up to 1: the weighted product of their densities.
+
+    Precisions are averaged, not covariances, so an estimate that outliers have widened loses its say.
+    """
+    weight, center, precision = F.col("weight"), F.col("model.center"), F.col("model.precision")
+    cells = [F.sum(weight * precision[cell]) for cell in range(dims * dims)]
+    pulls = [F.sum(weight * value) for value in _times(precision, center, dims)]
+    summed = weighted.groupBy(*keys).agg(F.array(*cells).alias("precision"), F.array(*pulls).alias("pull"))
+    inverted = summed.withColumn("inverse", _invert(F.col("precision"), dims))
+    pooled_center = F.array(*_times(F.col("inverse.precision"), F.col("pull"), dims)).alias("center")
+    model = F.struct(pooled_center, "precision", (-F.col("inverse.log_det")).alias("log_det"))
+    return inverted.select(*keys, model.alias("model"))
+
+
 def squared_distance(point: Column, model: Column, dims: int) -> Column:
     """The squared Mahalanobis distance of a point from a model; null without a model."""
     offset = [point[i] - model["center"][i] for i in range(dims)]
@@ -47,7 +67,11 @@ def squared_distance(point: Column, model: Column, dims: int) -> Column:
     return sum(precision[i * dims + j] * offset[i] * offset[j] * (1 if i == j else 2) for i, j in _pairs(dims))
 
 
-def _median_start(points: DataFrame, noise: Sequence[float], min_points: int) -> DataFrame:
+def _times(matrix: Column, vector: Column, dims: int) -> list[Column]:
+    return [sum(matrix[i * dims + j] * vector[j] for j in range(dims)) for i in range(dims)]
+
+
+def _median_start(points: DataFrame, noise: Sequence[float]) -> DataFrame:
     """Medians and interquartile ranges, read off each coordinate's histogram in steps of its noise."""
     dims, step = len(noise), F.lit(list(noise))[F.col("dim")]
     coordinates = points.select("scope", F.posexplode("point").alias("dim", "value"))
@@ -57,8 +81,7 @@ def _median_start(points: DataFrame, noise: Sequence[float], min_points: int) ->
     low, median, high = (F.min(F.when(F.col("reached") >= share, F.col("value"))) for share in (0.25, 0.5, 0.75))
     variance = F.pow((high - low) / _QUARTILES_APART, 2) + step * step
     axis = F.struct("dim", median.alias("median"), variance.alias("variance")).alias("axis")
-    described = histogram.withColumn("reached", reached).groupBy("scope", "dim").agg(axis, F.sum("count").alias("n"))
-    scopes = described.where(F.col("n") >= min_points).groupBy("scope")
+    scopes = histogram.withColumn("reached", reached).groupBy("scope", "dim").agg(axis).groupBy("scope")
     axes = F.sort_array(F.collect_list("axis"))
     precision = [1 / axes[i]["variance"] if i == j else F.lit(0.0) for i in range(dims) for j in range(dims)]
     parts = {"center": axes["median"], "precision": F.array(*precision), "log_det": F.lit(float("inf"))}
