@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from tests.support import assert_matches_sql, bag, executed_plan, tuples
+from tillbook.llm import bloom
 from tillbook.llm.decontamination import benchmark_leaks, drop_contaminated, find_contamination
 from tillbook.sql_definitions import sql_definition
 
@@ -18,8 +19,10 @@ def shingle_set(text, width):
     return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
 
 
-@pytest.mark.parametrize("threshold", [0.8, 0.5, 1.0])
-def test_every_partly_quoted_item_is_found_exactly_from_the_threshold_on(spark, threshold):
+@pytest.mark.parametrize(("threshold", "broadcasts"), [(0.8, True), (0.5, True), (1.0, True), (0.8, False)])
+def test_every_partly_quoted_item_is_found_exactly_from_the_threshold_on(spark, monkeypatch, threshold, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr(bloom, "broadcast_if_small", lambda stored: stored)
     draw = random.Random(1)
     stock = "which of the following is true of"
     items = [(i, f"{stock} {prose(i, length)}") for i, length in enumerate((3, 7, 12, 13, 29, 30, 61, 200))]
@@ -51,11 +54,19 @@ def test_odd_rows_on_both_sides_and_clashing_columns(spark):
     ]
     docs, tests = with_clashing_columns(documents(spark, odd_rows())), with_clashing_columns(table(spark, items, ITEMS))
     assert bag(find_contamination(docs, tests), "doc_id", "item_id") == dict.fromkeys(
-        [(9, 4), (7, 5), (None, None), (-3, 6), (8, 7)], 1
+        [(4, 3), (9, 4), (7, 5), (None, None), (-3, 6), (8, 7)], 1
     )
     kept = drop_contaminated(docs, tests)
     assert kept.columns == docs.columns
-    assert sorted(tuples(kept, "doc_id")) == [(doc_id,) for doc_id in (1, 2, 3, 4, 5, 6, 8)]
+    assert sorted(tuples(kept, "doc_id")) == [(doc_id,) for doc_id in (1, 2, 3, 5, 6, 8)]
+    assert drop_contaminated(docs, tests, min_words=3).count() == 7
+
+
+def test_the_bloom_filter_passes_every_key_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_WORD_BITS", 10)
+    rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS hash")
+    passed = bloom.bloom_filtered(rows, rows.where("id < 4900").select("hash"), "hash")
+    assert passed.where("id < 4900").count() == 4900 and passed.count() < 4900 + 0.012 * 200_000
 
 
 def test_an_empty_side_finds_nothing(spark):

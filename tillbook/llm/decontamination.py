@@ -12,9 +12,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillbook.llm.bloom import join_rare_hashes
 from tillbook.llm.rows import DOCUMENT_KEY, document_key, only, without
 from tillbook.llm.text import bind, shingle_hashes, shingles, terms
-from tillbook.operators.joins import broadcast_if_small, join_back
+from tillbook.operators.joins import join_back
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
@@ -23,13 +24,13 @@ _SPARE_HASHES = 3
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5, min_words: int = 3
+    docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5, min_words: int = 1
 ) -> DataFrame:
     """A row for each document that holds at least ``threshold`` of an item's distinct ``width``-word shingles.
 
     ``items`` has ``item_id`` and ``text``. The result has the document's key, ``item_id``, ``item_shingles``,
     ``shared_shingles`` and ``containment``. Case and punctuation don't count. An item shorter than ``width`` must occur
-    whole; one under ``min_words`` words, which would match by chance, is not searched for.
+    whole. Every item with a word is searched for, unless ``min_words`` is raised to skip those that match by chance.
 
     Null and empty texts hold nothing, and a very long one is searched to its end. Null ids are ids like any other,
     repeated rows on either side count once, and items that tie are all listed. Other columns are ignored. If either
@@ -39,14 +40,15 @@ def find_contamination(
         raise ValueError("The threshold must be above 0 and at most 1.")
     tests = materialize(_shingled_items(items, threshold, width, max(min_words, 1)))
     widths = sorted(row.width for row in tests.select("width").distinct().collect()) or [width]
-    sketches = broadcast_if_small(materialize(_sketches(tests, threshold)))
-    candidates = materialize(_candidates(docs, sketches, widths))
+    candidates = materialize(_candidates(docs, materialize(_sketches(tests, threshold)), widths))
     return _verified(only(docs.select("doc_id", "text"), candidates), candidates, tests, widths)
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.8, width: int = 5, min_words: int = 1
+) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds no item, unchanged."""
-    return without(docs, find_contamination(docs, items, threshold, width))
+    return without(docs, find_contamination(docs, items, threshold, width, min_words))
 
 
 def _shingled_items(items: DataFrame, threshold: float, width: int, min_words: int) -> DataFrame:
@@ -84,7 +86,7 @@ def _candidates(docs: DataFrame, sketches: DataFrame, widths: list[int]) -> Data
     # A plain explode would add a filter on the array, and with it a second pass over the text.
     probes = hashed.select(*DOCUMENT_KEY, F.size("hashes").alias("size"), "hashes")
     probes = probes.select(*DOCUMENT_KEY, "size", F.explode_outer("hashes").alias("hash"))
-    hits = probes.join(sketches, "hash").where(F.col("size") >= F.col("needed"))
+    hits = join_rare_hashes(probes, sketches, "hash").where(F.col("size") >= F.col("needed"))
     tallied = hits.groupBy(*DOCUMENT_KEY, "item", "min_hits").count()
     return tallied.where(F.col("count") >= F.col("min_hits")).select(*DOCUMENT_KEY, "item")
 

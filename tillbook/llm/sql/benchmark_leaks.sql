@@ -4,7 +4,7 @@ WITH item_terms AS (
 item_shingles AS (
     SELECT DISTINCT item_id, terms, least(len(terms), 5) AS width, array_to_string(terms[i:i + 4], ' ') AS shingle
     FROM item_terms, unnest(range(1, greatest(len(terms) - 4, 1) + 1)) AS starts(i)
-    WHERE len(terms) >= 3
+    WHERE len(terms) >= 1
 ),
 sized AS (
     SELECT *, count(*) OVER (PARTITION BY item_id, terms) AS item_shingles FROM item_shingles
