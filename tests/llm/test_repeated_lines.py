@@ -2,15 +2,17 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import bag, executed_plan, read_rows, tuples
+from tillbook.llm import repeated_lines
 from tillbook.llm.repeated_lines import drop_repeated_lines, winnowed_texts
 
 
-def cleaned_by_hand(texts, min_lines=3, min_words=50):
+def cleaned_by_hand(texts, min_lines=3, min_words=50, boilerplate=()):
     """Every run that counts, of any length, is looked up among all runs that ended before it."""
     first_end, cleaned = {}, {}
     for doc_id, text in sorted(texts.items()):
@@ -20,7 +22,7 @@ def cleaned_by_hand(texts, min_lines=3, min_words=50):
         for start in range(len(worded)):
             for end in range(start + 1, min(start + min_lines + 3, len(worded)) + 1):
                 numbers, run = zip(*worded[start:end])
-                if len(run) >= min_lines or sum(len(line.split()) for line in run) >= min_words:
+                if len(run) >= min_lines or sum(len(line.split()) for line in run) >= min_words or run in boilerplate:
                     if first_end.setdefault(run, (doc_id, numbers[-1])) < (doc_id, numbers[0]):
                         removed.update(numbers)
         cleaned[doc_id] = "\n".join(line for number, line in enumerate(lines) if number not in removed), sorted(removed)
@@ -57,11 +59,12 @@ def test_a_match_is_extended_to_its_whole_length_and_short_ones_stay(spark):
     }
 
 
-def test_odd_rows_and_clashing_columns(spark):
+@pytest.mark.parametrize("settings", [(), (3, 8, 0.01)])
+def test_odd_rows_and_clashing_columns(spark, settings):
     many_lines = "\n".join(f"line {i % 15_000}" for i in range(30_000))
     rows = [*odd_rows(), (20, prose(5, 90), "en", "web"), (21, many_lines, "en", "web")]
     docs = with_clashing_columns(documents(spark, rows))
-    cleaned = drop_repeated_lines(docs)
+    cleaned = drop_repeated_lines(docs, *settings)
     assert bag(cleaned.drop("text", "removed_lines")) == bag(docs.drop("text", "removed_lines"))
     changed = {6: "", 20: "", 21: "\n".join(many_lines.split("\n")[:15_000])}
     expected = documents(spark, [(doc_id, changed.get(doc_id, text)) for doc_id, text, *_ in rows])
@@ -72,9 +75,15 @@ def test_no_rows_give_no_rows(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
 
 
-def test_the_documents_match_brute_force(spark, medium_dir):
+def test_the_documents_match_brute_force_with_fewer_fingerprints_than_lines(spark, medium_dir, monkeypatch):
     texts = {row["doc_id"]: row["text"] for row in read_rows(medium_dir, "documents")}
-    assert results(winnowed_texts(spark, medium_dir)) == cleaned_by_hand(texts, min_words=1)
+    lines = [[line.encode().strip() for line in text.split("\n") if line.encode().strip()] for text in texts.values()]
+    spread = Counter(line for own in lines for line in set(own))
+    boilerplate = {(line,) for line, documents in spread.items() if documents >= len(texts) / 100}
+    store, stored = repeated_lines.materialize, []
+    monkeypatch.setattr(repeated_lines, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    assert results(winnowed_texts(spark, medium_dir)) == cleaned_by_hand(texts, 3, 8, boilerplate)
+    assert next(rows for rows in stored if "place" in rows.columns).count() < sum(map(len, lines))
 
 
 def test_the_job_deletes_boilerplate_and_copies_however_short(spark, tmp_path):

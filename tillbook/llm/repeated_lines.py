@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.rows import DOCUMENT_KEY, bring_back, document_key, tuck_away
 from tillbook.llm.text import WORD, bind, lines
-from tillbook.operators.joins import join_back
+from tillbook.operators.joins import broadcast_if_small, join_back
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 _RUN = ["fingerprint", "digest"]
 
 
-def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def find_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, boilerplate_share: float | None = None
+) -> DataFrame:
     """Per document that repeats something: its key and ``removed_lines``, the line numbers from 0, ascending.
 
     A line is listed if it lies in a run of ``min_lines`` lines, or of ``min_words`` words, that occurs in a document
     with a lower id or ends earlier in the same one. Lines are compared by 128 bits of hashes, without the white space
     around them. Blank lines are skipped over and never listed.
+
+    A line too short to count by itself may repeat by chance. With ``boilerplate_share``, its later occurrences are
+    listed too if that share of all documents has it, and at least two.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")
@@ -39,11 +44,15 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     firsts = runs.groupBy(*_RUN).agg(F.min(F.struct(*DOCUMENT_KEY, F.array_max("numbers"))).alias("first"))
     start = F.struct(*DOCUMENT_KEY, F.array_min("numbers"))
     later = _join_by_shuffle(runs, firsts, _RUN).where(start > F.col("first"))
-    removed = later.select(*DOCUMENT_KEY, F.explode("numbers").alias("number")).groupBy(*DOCUMENT_KEY)
-    return removed.agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
+    removed = later.select(*DOCUMENT_KEY, F.explode("numbers").alias("number"))
+    if boilerplate_share is not None:
+        removed = removed.union(_later_boilerplate(hashed, min_words, max(boilerplate_share * hashed.count(), 2)))
+    return removed.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, boilerplate_share: float | None = None
+) -> DataFrame:
     """Every row, with the lines that ``find_repeated_lines`` lists cut from ``text`` and named in ``removed_lines``.
 
     The first occurrence of a run always stays. A text that loses all of its lines becomes empty, and null and empty
@@ -51,7 +60,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     in id and text are one document and get the same result. Other columns are kept, but an input column called
     ``removed_lines`` is replaced. A very long text is treated like any other, and no rows give no rows.
     """
-    repeats = materialize(find_repeated_lines(docs, min_lines, min_words))
+    repeats = materialize(find_repeated_lines(docs, min_lines, min_words, boilerplate_share))
     marked = _join_by_shuffle(tuck_away(docs, *document_key()), repeats, DOCUMENT_KEY, "left")
     text, removed = F.col("given.text"), F.col("removed_lines")
 
@@ -64,6 +73,16 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     return bring_back(rewritten, "text", "removed_lines")
 
 
+def _later_boilerplate(hashed: DataFrame, min_words: int, min_documents: float) -> DataFrame:
+    """All but the first occurrence of each short line that so many documents have, as its key and ``number``."""
+    short = hashed.select(*DOCUMENT_KEY, F.inline("lines")).where(F.col("words") < min_words)
+    place = F.struct(*DOCUMENT_KEY, "number")
+    per_document = short.groupBy("hash", "check", *DOCUMENT_KEY).agg(F.min("number").alias("number"))
+    spread = per_document.groupBy("hash", "check").agg(F.count("*").alias("documents"), F.min(place).alias("first"))
+    common = broadcast_if_small(materialize(spread.where(F.col("documents") >= min_documents)))
+    return short.join(common, ["hash", "check"]).where(place > F.col("first")).select(*DOCUMENT_KEY, "number")
+
+
 def _join_by_shuffle(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """These summaries grow with the corpus, so they are never broadcast; hashing them saves sorting the wide side."""
     return join_back(rows, summary.hint("shuffle_hash"), keys, how)
@@ -118,7 +137,10 @@ def _runs_around(hashed: Column, place: Column, min_lines: int, min_words: int)
 
 
 def winnowed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without any line that occurred before. Boilerplate can be one word, so every run counts."""
+    """Each document's text without the runs of three lines or eight words that occurred before.
+
+    A shorter line goes only as boilerplate, if one document in a hundred has it.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    cleaned = drop_repeated_lines(docs, min_lines=1, min_words=1)
+    cleaned = drop_repeated_lines(docs, min_lines=3, min_words=8, boilerplate_share=0.01)
     return cleaned.select("doc_id", "text", "removed_lines", F.size("removed_lines").alias("n_removed"))
