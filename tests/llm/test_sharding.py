@@ -67,6 +67,13 @@ def test_capacity_gives_the_fewest_shards_that_best_fit_finds(spark):
     assert sorted(load for _, load in tuples(packed.groupBy("shard").sum("weight"))) == [10, 10, 10, 10, 14]
 
 
+def test_exact_sizes_fill_a_shard_to_the_last_byte(spark):
+    rows = table(spark, [(1, 600_001), (2, 399_999)], "doc_id long, weight long")
+    for size_bits, shards in ((63, 1), (13, 2)):
+        packed = pack_shards(rows, capacity=10**6, size=F.col("weight"), group=F.col("doc_id"), size_bits=size_bits)
+        assert len(bag(packed, "shard")) == shards
+
+
 def test_odd_rows_and_clashing_columns_keep_their_values_and_get_a_place(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     packed = pack_shards(docs, shards=4)

@@ -15,9 +15,6 @@ from tillbook.sources.tables import read_table
 
 RECORD_OVERHEAD = 16
 
-# Sizes are rounded up to this many significant bits: by under 0.03%, and to under 220,000 different values.
-_SIZE_BITS = 13
-
 # The repeats of a row are spread over many tasks beyond this number. It changes no shard and no range of slots.
 _REPEATS_PER_TASK = 10_000
 
@@ -34,12 +31,14 @@ def pack_shards(
     shards: int | None = None,
     size: Column | None = None,
     group: Column | None = None,
+    size_bits: int = 13,
 ) -> DataFrame:
     """Add ``shard`` and ``slot``, both gapless from 0. Rows with equal ``group`` are neighbours in one shard.
 
     Give ``capacity`` to fill as few shards of that size as best-fit-decreasing can, or ``shards`` to fill that many
     evenly. By default the size is ``stored_bytes`` and equal texts form a group. Only a histogram of group sizes is
-    collected; the groups find their shard by their rank in the packing order.
+    collected; the groups find their shard by their rank in the packing order. Sizes are rounded up to ``size_bits``
+    significant bits for it: 13 add under 0.03% and leave under 220,000 different values, and 63 pack exact sizes.
 
     A group larger than a shard has one to itself, and with fewer groups than ``shards`` the last stay empty. Null
     is a group like any other, a null size counts as 0, and ties are ordered by group, then ``doc_id``. Repeated rows
@@ -52,7 +51,7 @@ def pack_shards(
     group = fingerprint("text") if group is None else group
     rows = tuck_away(docs, group.alias("group"), F.col("doc_id"), F.coalesce(size, F.lit(0)).alias("size"))
     members = materialize(rows.groupBy("group", "doc_id").agg(F.sum("size").alias("size"), F.count("*").alias("rows")))
-    placed = join_back(members, _shards_of_groups(members, capacity, shards), ["group"])
+    placed = join_back(members, _shards_of_groups(members, capacity, shards, size_bits), ["group"])
     counted = running_totals(placed, ["group", "doc_id"], {"rows": F.col("rows")}, within=["shard"])
     member = fingerprint("group", "doc_id").alias("member")
     slots = counted.select(member, "rows", "shard", (F.col("rows_so_far") - F.col("rows")).alias("slot"))
@@ -87,17 +86,17 @@ def _slotted_in_ranges(rows: DataFrame, slots: DataFrame) -> DataFrame:
     return bring_back(packed.withColumn("slot", F.col("slot") + F.col("position") - 1), "shard", "slot")
 
 
-def _shards_of_groups(members: DataFrame, capacity: int | None, shards: int | None) -> DataFrame:
+def _shards_of_groups(members: DataFrame, capacity: int | None, shards: int | None, size_bits: int) -> DataFrame:
     sized = members.groupBy("group").agg(F.greatest(F.sum("size"), F.lit(1)).cast("long").alias("size"))
-    groups = materialize(sized.withColumn("size", _rounded_up(F.col("size"))))
+    groups = materialize(sized.withColumn("size", _rounded_up(F.col("size"), size_bits)))
     histogram = [tuple(row) for row in groups.groupBy("size").count().collect()]
     runs = best_fit_decreasing(histogram, capacity or even_capacity(histogram, shards), shards)
     ranked = number_rows(groups, [F.desc("size"), "group"])
     return materialize(ranked.select("group", _shard_at(F.col("position"), runs).alias("shard")))
 
 
-def _rounded_up(size: Column) -> Column:
-    step = F.pow(2, F.greatest(F.length(F.bin(size)) - _SIZE_BITS, F.lit(0))).cast("long")
+def _rounded_up(size: Column, bits: int) -> Column:
+    step = F.pow(2, F.greatest(F.length(F.bin(size)) - bits, F.lit(0))).cast("long")
     return size + F.pmod(-size, step)
 
 
