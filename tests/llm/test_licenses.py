@@ -68,6 +68,25 @@ def test_wrapping_comment_marks_spelling_and_copyright_lines_do_not_count(spark)
     }
 
 
+def test_common_notices_get_their_own_licence(spark):
+    # The holder is made up.
+    commons = "This work is licensed under a Creative Commons Attribution-NonCommercial"
+    notices = {
+        "LicenseRef-All-Rights-Reserved": "Copyright (c) 2020 Acme, all rights reserved.",
+        "Apache-2.0": "Copyright 2020 Acme - Licensed under the Apache License, Version 2.0",
+        "CC-BY-NC-ND-4.0": "This work is licensed under CC BY-NC-ND 4.0",
+        "CC-BY-NC-ND-4.0 in full": f"{commons}-NoDerivatives 4.0 International License.",
+        "CC-BY-NC-3.0": f"{commons} 3.0 Unported License.",
+        "CC-BY-NC-ND-3.0": f"{commons}-NoDerivs 3.0 Unported License.",
+        "LGPL-2.1": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.""",
+    }
+    found = matches(scan_licenses(documents(spark, enumerate(notices.values()))))
+    assert found == {number: (name.split()[0], 1.0) for number, name in enumerate(notices)}
+
+
 def test_a_notice_is_found_among_the_sentences_of_a_longer_line(spark):
     before, after = prose(1, 45), prose(2, 45)
     texts = {

@@ -10,20 +10,18 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons CC0 1.0 Universal Public Domain Dedication"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
 }
 _LEADS = ("Licensed under", "Released under", "This work is licensed under")
 
+# The Creative Commons licences combine these conditions. Each version has its own word for its scope.
+_CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
@@ -77,6 +75,7 @@ _TEXTS = {
     ],
     "GPL-2.0": [_GPL_GRANT.format(kind="General", version=2)],
     "GPL-3.0": [_GPL_GRANT.format(kind="General", version=3)],
+    "LGPL-2.1": [_GPL_GRANT.format(kind="Lesser General", version=2.1).replace("program", "library")],
     "LGPL-3.0": [_GPL_GRANT.format(kind="Lesser General", version=3)],
     "AGPL-3.0": [_GPL_GRANT.format(kind="Affero General", version=3)],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
@@ -86,12 +85,20 @@ _TEXTS = {
 
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one of its wordings."""
-    notices = [
-        (spdx, f"{lead} {name}" if name.startswith("CC") else f"{lead} the {name}")
-        for spdx, names in _NAMES.items()
-        for name in names
-        for lead in _LEADS
-    ]
-    tags = [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES]
+    named = {spdx: [own if own.startswith("CC") else f"the {own}" for own in names] for spdx, names in _NAMES.items()}
+    named |= _creative_commons_names()
+    notices = [(spdx, f"{lead} {name}") for spdx, names in named.items() for name in names for lead in _LEADS]
+    tags = [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in named]
     texts = [(spdx, text) for spdx, parts in _TEXTS.items() for text in (parts[0], " ".join(parts))]
     return list(dict.fromkeys([*notices, *tags, *texts]))
+
+
+def _creative_commons_names() -> dict[str, list[str]]:
+    named = {}
+    for short in _CC_COMBINATIONS:
+        for version, scope in _CC_VERSIONS.items():
+            spelt = "-".join(_CC_CONDITIONS[condition] for condition in short.split("-"))
+            spelt = spelt if version == "4.0" else spelt.replace("Derivatives", "Derivs")
+            in_full = [f"{article} Creative Commons {spelt} {version} {scope} License" for article in ("a", "the")]
+            named[f"CC-{short}-{version}"] = [f"CC {short} {version}", *in_full]
+    return named

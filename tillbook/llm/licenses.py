@@ -22,8 +22,10 @@ from tillbook.sources.tables import read_table
 # Words that licences spell in several ways, and the spelling used for comparing.
 _SPELLINGS = {"licence": "license", "https": "http"}
 
-# The holder and year differ in every copy of a licence; the rest of such a line may still be a notice.
-_COPYRIGHT = r"(?im)^[^\p{L}\n]{0,8}copyright\s{0,3}(?:\(c\)|©|\d{4})[^\n]{0,200}?(?:\.(?=\s)|$)"
+# The holder and year differ in every copy of a licence. They end with their sentence, or where a notice begins.
+_NOTICE = r"\b(?:all rights|(?:licen[sc]ed|released) under|spdx-|this (?:work|program|library|source)|permission)"
+_HOLDER = r"^[^\p{L}\n]{0,8}copyright\s{0,3}(?:\(c\)|©|\d{4})[^\n]{0,200}?"
+_COPYRIGHT = rf"(?im){_HOLDER}(?:\.(?=\s)|$|(?={_NOTICE}))"
 
 # What separates paragraphs, lines, sentences, and the sentences within a line.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"(?<=[.!?])\s", r"\n|(?<=[.!?])\s")
