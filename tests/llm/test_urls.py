@@ -1,12 +1,17 @@
 """Splitting URLs, the order of rules, and the trees on held-out URLs. All URLs are made up."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import prose, table, with_clashing_columns
-from tests.support import bag, tuples
+from tests.support import bag, executed_plan, tuples
+from tillbook.llm import urls
 from tillbook.llm.urls import judge_urls, train_url_model
+from tillbook.session import overridden
 
 PAGES = "page_id long, url string"
 LABELLED = "url string, blocked boolean"
@@ -35,6 +40,28 @@ def test_the_trees_judge_held_out_urls(spark, model):
     assert sum(blocked == (verdict == "block") for blocked, verdict in outcomes) >= 0.98 * len(outcomes)
 
 
+def lexical_features_by_hand(url):
+    found = re.search(r"(?s)://([^/?#]*)([^?#]*)\??([^#]*)", url)
+    host, path, query = (found[1].encode().lower().decode(), found[2], found[3]) if found else ("", "", "")
+    pieces = [len(list(filter(None, re.split(marks, text)))) for marks, text in (("/", path), (r"\.", host))]
+    counts = [host.count("-"), len(list(filter(None, re.split("[&;]", query)))), url.count("%") + url.count("@")]
+    digits = [sum(map(text.count, "0123456789")) / max(len(text), 1) for text in (url, host)]
+    bits = [-sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values()) for text in (url, host)]
+    return [len(url), len(host), len(path), *pieces, *counts, *digits, *bits]
+
+
+def test_the_lexical_features_are_those_counted_by_hand(spark):
+    given = [made_up_url(seed)[0] for seed in range(40)] + ["", "x", "A://É-1..b/%20//c?d;e&&f#g?h", "u://@\n/😀"]
+    found = table(spark, enumerate(given), PAGES).select("url", *urls._lexical_features()).collect()
+    assert all(features == pytest.approx(lexical_features_by_hand(url)) for url, *features in found)
+
+
+def test_pages_are_not_shuffled_on_suffixes_with_few_values(spark, model):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = executed_plan(judge_urls(table(spark, [(1, "http://a.com/b")], PAGES), table(spark, [], RULES), model))
+    assert not re.search("hashpartitioning.*(top_level|extension)", plan)
+
+
 def test_hosts_paths_and_the_longest_rule_on_odd_rows(spark, model):
     rules = [
         ("net", "/", "block"), ("Example.net", "/en/", "allow"), ("example.net", "/en/", "allow"),

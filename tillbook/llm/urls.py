@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.rows import bring_back, tuck_away
 from tillbook.llm.text import bind
-from tillbook.operators.joins import join_back
+from tillbook.operators.joins import broadcast_if_small, join_back
 from tillbook.sources.scratch import materialize
 
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
@@ -23,9 +23,13 @@ _SMOOTHING = 10
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``suffixes`` counts the labelled URLs per suffix and fold. There are no ``trees`` unless both labels occurred."""
+    """``suffixes`` counts the labelled URLs per suffix and fold. There are no ``trees`` unless both labels occurred.
 
-    suffixes: DataFrame
+    Each kind of suffix has its own table, so that the few top levels and extensions are broadcast however many domains
+    there are, and pages are never shuffled on a handful of values.
+    """
+
+    suffixes: dict[str, DataFrame]
     block_rate: float
     trees: GBTClassificationModel | None
 
@@ -53,11 +57,12 @@ def train_url_model(
     known = materialize(known.withColumn("fold", F.pmod(F.hash("url"), _FOLDS)))
     by_suffix = known.select("fold", "label", F.explode(F.array(*_suffixes().values())).alias("suffix"))
     in_fold = [F.col("fold") == fold for fold in range(_FOLDS)]
-    suffixes = by_suffix.groupBy("suffix").agg(
+    counts = by_suffix.groupBy("suffix").agg(
         F.array(*[F.count_if(own) for own in in_fold]).alias("seen"),
         F.array(*[F.count_if(own & (F.col("label") == 1)) for own in in_fold]).alias("blocked"),
     )
-    suffixes, block_rate = materialize(suffixes), known.agg(F.avg("label")).first()[0] or 0.0
+    counts, block_rate = materialize(counts), known.agg(F.avg("label")).first()[0] or 0.0
+    suffixes = {kind: broadcast_if_small(counts.where(F.col("suffix").startswith(kind))) for kind in _SUFFIX_KINDS}
     sample = known.orderBy(F.xxhash64(F.lit(seed), "url"), "url").limit(max_examples)
     examples = _with_features(materialize(sample), suffixes, block_rate).select("url", "features", "label")
     examples = materialize(examples.repartition(1).sortWithinPartitions("url"))
@@ -108,11 +113,11 @@ def _with_risk(rows: DataFrame, model: UrlModel) -> DataFrame:
     return model.trees.transform(described).withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
-def _with_features(rows: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
+def _with_features(rows: DataFrame, suffixes: dict[str, DataFrame], block_rate: float) -> DataFrame:
     """Add ``features``: the lexical ones, then each suffix's block rate and frequency outside the row's ``fold``."""
     features = _lexical_features()
     for kind, suffix in _suffixes().items():
-        counts = suffixes.select(F.col("suffix").alias(kind), F.struct("seen", "blocked").alias(f"{kind}_counts"))
+        counts = suffixes[kind].select("suffix", F.struct("seen", "blocked")).toDF(kind, f"{kind}_counts")
         rows = join_back(rows.withColumn(kind, suffix), counts, [kind], "left")
         seen, blocked = (_other_folds(F.col(f"{kind}_counts.{name}")) for name in ("seen", "blocked"))
         features += [(blocked + _SMOOTHING * block_rate) / (seen + _SMOOTHING), F.log1p(seen)]
