@@ -48,8 +48,17 @@ def test_planted_cases_go_at_their_own_stage_and_clean_documents_stay(spark, dat
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_dir):
     docs = with_clashing_columns(documents(spark, odd_rows()))
+    ids = Counter((row[0],) for row in odd_rows())
+    dropped = {"quality_rules": [1, 2, 3, 4, 9], "simhash_dedup": [2, 3, 6, 7], "decontamination": [], "sharding": []}
+    expected = {name: ids - Counter(zip(gone)) for name, gone in dropped.items()}
     for name, stage in corpus_pipeline.STAGES:
-        result = stage(spark, docs, data_dir)
+        result = materialize(stage(spark, docs, data_dir))
+        if name == "source_mixing":
+            # The small sources are taken twice, which is the most, and texts without a word once.
+            copies = bag(result.where("doc_id IN (1, 2, 3, 4, 5, 6, 9)"), "doc_id")
+            assert copies == Counter(zip([1, 2, 3] + [4, 5, 6, 9] * 2))
+        else:
+            assert bag(result, "doc_id") == expected[name]
         assert result.columns == docs.columns or name == "sharding"
         assert bag(result.drop("shard", "slot")).keys() <= bag(docs.drop("shard", "slot")).keys()
 
