@@ -1,6 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and pack.
 
 Each stage is stored as Parquet and read again by the next, so a lost executor costs no more than its running tasks.
+A stage's files are freed once the next is written, so no more than two copies of the corpus are ever stored.
 
 Every stage reads whole texts of any length, turns no rows into no rows, and passes the columns it doesn't know through
 unchanged, whatever they are called. Only the last adds columns, and it replaces any called ``shard`` or ``slot``.
@@ -14,7 +15,7 @@ from tillbook.llm.mixing import repeating_weights, resample_sources
 from tillbook.llm.quality import drop_low_quality
 from tillbook.llm.sharding import pack_shards
 from tillbook.llm.simhash import drop_near_duplicates
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import LoopTable
 from tillbook.sources.tables import read_table
 
 SHARDS = 40
@@ -71,7 +72,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a data folder, and return the last one's rows."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, stored = read_table(spark, sf_dir, "documents"), LoopTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = stored.advance(stage(spark, docs, sf_dir))
     return docs
