@@ -12,7 +12,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashing_columns
 from tests.support import assert_matches_sql, bag, tuples
 from tillbook.llm.lexical_search import benchmark_rankings, build_index, open_index, search
-from tillbook.llm.posting_blocks import Layout, Scoring, Segment, block_postings, count_terms
+from tillbook.llm.posting_blocks import Layout, Scoring, Segment, block_postings, split_terms
 from tillbook.sql_definitions import sql_definition
 
 ITEMS = "item_id long, text string"
@@ -63,7 +63,7 @@ def test_every_layout_gives_the_exact_ranking(spark, layout):
 
 def test_blocks_hold_similar_documents_and_most_are_skipped():
     draw, scoring = random.Random(2), Scoring()
-    bags = [count_terms(topical_text(draw, doc % 7, 40).encode()) for doc in range(2000)]
+    bags = [Counter(split_terms(topical_text(draw, doc % 7, 40).encode())) for doc in range(2000)]
     norms = np.full(len(bags), 100)
     lists = pa.record_batch(block_postings(pa.array(range(len(bags))), bags, norms, scoring, Layout())[1])
     rows, terms = lists.to_pylist(), lists["term"].to_pylist()

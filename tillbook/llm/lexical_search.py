@@ -8,6 +8,7 @@ Segments are cut from the scan itself, so no text is shuffled, and a term that e
 of them. Queries go in batches of bounded size, and nothing but two totals reaches the driver.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillbook.functions.text import fold_name
-from tillbook.llm.posting_blocks import HEADER_TERM, Layout, Scoring, Segment, block_postings, count_terms
+from tillbook.llm.posting_blocks import HEADER_TERM, Layout, Scoring, Segment, block_postings, split_terms
 from tillbook.operators.joins import broadcast_if_small
 from tillbook.operators.ranking import running_totals, top_per_group
 from tillbook.session import task_count
@@ -56,7 +57,8 @@ def build_index(
     columns are ignored, and no rows give an index that finds nothing.
     """
     spark, length = docs.sparkSession, F.col("length")
-    lengths = docs.select(F.regexp_count("text", F.lit(_TERM)).alias("length"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    lengths = texts.mapInArrow(_lengths, "length long")
     documents, terms = lengths.agg(F.count_if(length > 0), F.sum(length)).first()
     schema = to_arrow_schema(StructType.fromDDL(_LISTS))
 
@@ -71,7 +73,6 @@ def build_index(
                 yield pa.record_batch({**nulls, **columns, "segment": pa.array(np.full(count, number))}, schema=schema)
 
     path = path or scratch_folder(spark, "index")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     texts.mapInArrow(index_segments, _LISTS).write.parquet(f"{path}/lists")
     settings = local_frame(spark, [(documents, scoring.k1_tenths, scoring.b_percent)], StructType.fromDDL(_SETTINGS))
     settings.write.parquet(f"{path}/settings")
@@ -111,12 +112,17 @@ def search(index: SearchIndex, items: DataFrame, top: int = 10, batch_terms: int
     return named.select("item_id", F.col("position").alias("rank"), "doc_id", "score")
 
 
+def _lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"length": [len(split_terms(text.as_py())) for text in batch["text"]]})
+
+
 def _segments(batches: Iterator[pa.RecordBatch], layout: Layout) -> Iterator[list[tuple]]:
     """The ids and term counts of a task's documents that have a term, a bounded run at a time."""
     rows, size = [], 0
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            if bag := count_terms(text := text.as_py() or b""):
+            if bag := Counter(split_terms(text := text.as_py())):
                 rows.append((doc_id, bag))
                 size += len(text)
             if len(rows) >= layout.segment_docs or size >= layout.segment_bytes:

@@ -55,9 +55,9 @@ class Layout:
     summary_terms: int = 512
 
 
-def count_terms(text: bytes) -> Counter:
-    """How often each term occurs in a UTF-8 text."""
-    return Counter(text.translate(_FOLDED).split())
+def split_terms(text: bytes | None) -> list[bytes]:
+    """The terms of a UTF-8 text, in order."""
+    return (text or b"").translate(_FOLDED).split()
 
 
 def block_postings(
