@@ -57,6 +57,8 @@ def test_odd_texts_get_the_packages_ids_and_decoding(spark, name):
         assert ids == package.encode(text or "", add_special_tokens=False).ids, repr(text)[:200]
         assert decoded == package.decode(ids, skip_special_tokens=False)
         assert name != BYTE_VOCABULARY or decoded == (text or "")
+    plan = executed_plan(rows.where("doc_id < 9"))
+    assert plan.count("encode_texts") == 1 and "Exchange" not in plan
 
 
 def test_unknown_ids_are_skipped_and_half_a_character_is_replaced(spark):
@@ -89,13 +91,10 @@ def test_a_file_that_needs_more_is_refused(spark, tmp_path):
         BytePairCodec(spark, tmp_path / "other.json")
 
 
-def test_the_job_digests_every_document_in_one_pass(spark, medium_dir):
+def test_the_job_digests_every_document(spark, medium_dir):
     package, expected = Tokenizer.from_file(str(vocabulary_file(byte_pairs.WORD_VOCABULARY))), {}
     for row in read_rows(medium_dir, "documents"):
         ids = package.encode(row["text"], add_special_tokens=False).ids
         spelt = (" ".join(map(str, ids)), package.decode(ids, skip_special_tokens=False))
         expected[(row["doc_id"], len(ids), *[sha256(text.encode()).hexdigest() for text in spelt])] = 1
-    digests = token_digests(spark, medium_dir)
-    assert bag(digests) == expected
-    plan = executed_plan(digests)
-    assert plan.count("encode_texts") == 1 and "Exchange" not in plan
+    assert bag(token_digests(spark, medium_dir)) == expected

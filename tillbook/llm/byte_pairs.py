@@ -23,10 +23,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillbook.session import overridden
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
+# Ids and their text take several times the room of the input, in both the JVM and Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**21}
+
 _MAX_FILE_BYTES = 2**26
 _REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 48
 
@@ -64,7 +69,7 @@ class BytePairCodec:
     """Column functions for one tokenizer file, which is read here and sent to the executors if under 64 MB.
 
     No token is added to a text, and the file's truncation and padding are not applied. A file that asks for anything
-    this codec doesn't do is refused.
+    this codec doesn't do is refused. Where memory is tight, run with the settings in ``SMALL_BATCHES``.
     """
 
     def __init__(self, spark: SparkSession, path: str | Path) -> None:
@@ -89,7 +94,8 @@ class BytePairCodec:
                     ends.append(len(ids))
                 yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(ids, np.int32))
 
-        return encode_texts(text)
+        # Otherwise the optimizer may copy the call into each use of the ids, and encode every text again.
+        return encode_texts.asNondeterministic()(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of some token ids, special ones included. Null and unknown ids are skipped, and no list is no text.
@@ -222,9 +228,11 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     """
     codec = BytePairCodec(spark, tokenizer or Path(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return decode_documents(encode_documents(docs, codec), codec).select(
+    digests = decode_documents(encode_documents(docs, codec), codec).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+    with overridden(spark, SMALL_BATCHES):
+        return materialize(digests)
