@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, odd_rows, table, with_clashing_columns
 from tests.support import bag, executed_plan, read_rows, tuples
 from tillbook.llm import byte_pairs
-from tillbook.llm.byte_pairs import BytePairCodec, decode_documents, encode_documents, merge_symbols, token_digests
+from tillbook.llm.byte_pairs import BytePairCodec, Merges, decode_documents, encode_documents, token_digests
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -30,6 +30,7 @@ def vocabulary_file(name):
 def noisy_texts():
     draw = random.Random(1)
     texts = ["".join(draw.choices(MARKS, k=draw.randrange(14))) for _ in range(5000)]
+    texts += ["".join(draw.choices([*map(chr, range(0x260)), *" " * 150], k=200)) for _ in range(200)]
     anywhere = [chr(point) for point in range(0, 0x32400, 3) if not 0xD800 <= point < 0xE000]
     texts += [" a".join(anywhere[start : start + 500]) for start in range(0, len(anywhere), 500)]
     return texts + [text for _, text, *_ in odd_rows()] + ["ab" * 100_000, "a" * 100_001, " " * 50_000]
@@ -44,7 +45,7 @@ def test_the_queue_merges_as_trying_every_pair_does():
         while offers := [(ranks[pair], left) for left, pair in enumerate(pairwise(expected)) if pair in ranks]:
             rank, left = min(offers)
             expected = [*expected[:left], merged[rank], *expected[left + 2 :]]
-        assert merge_symbols(symbols, ranks, merged) == expected
+        assert Merges([(*pair, new) for pair, new in zip(pairs, merged)], 6).apply(symbols) == expected
 
 
 @pytest.mark.parametrize("name", [byte_pairs.WORD_VOCABULARY, BYTE_VOCABULARY])

@@ -12,13 +12,14 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from heapq import heapify, heappop, heappush
+from collections.abc import Callable, Iterator, Sequence
+from heapq import heappop, heappush
 from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,36 +34,53 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**21}
 
 _MAX_FILE_BYTES = 2**26
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 48
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 800_000, 48
+_GONE = -1
+_END_OF_LATIN = 0x250
 
-# Unicode's white space, and a word with the white space before it.
+# Unicode's white space, and a word with the white space before it. Punctuation that follows letters begins another.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_SPACED_WORD = re.compile(f"[{_SPACE}]*(?:[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[ -&(-/:-@])|[^{_SPACE}]+)|[{_SPACE}]+")
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
-def merge_symbols(symbols: Sequence[int], ranks: Mapping[tuple[int, int], int], merged: Sequence[int]) -> list[int]:
-    """Merge neighbours, the least rank first and the leftmost on ties. ``merged`` has each rank's new symbol."""
-    rank_of, end = ranks.get, len(symbols)
-    queue = [(rank, left) for left, rank in enumerate(map(rank_of, pairwise(symbols))) if rank is not None]
-    heapify(queue)
-    # One empty place lies both after the last symbol and, as index -1, before the first.
-    symbols, before, after = [*symbols, None], list(range(-1, end)), list(range(1, end + 1))
-    while queue:
-        rank, left = heappop(queue)
-        right = after[left]
-        if rank_of((symbols[left], symbols[right])) != rank:
-            continue
-        symbol, previous, following = merged[rank], before[left], after[right]
-        symbols[left], symbols[right] = symbol, None
-        after[left], before[following] = following, left
-        if (rank := rank_of((symbols[previous], symbol))) is not None:
-            heappush(queue, (rank, previous))
-        if (rank := rank_of((symbol, symbols[following]))) is not None:
-            heappush(queue, (rank, left))
-    return [symbol for symbol in symbols if symbol is not None]
+class Merges:
+    """A vocabulary's merges in the order of their ranks, each as its left, right and merged symbol."""
+
+    def __init__(self, merges: Sequence[tuple[int, int, int]], symbols: int) -> None:
+        self._merged = [merged for *_, merged in merges]
+        # The last entry is for _GONE, which merges with nothing.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(symbols + 1)]
+        for rank, (left, right, _) in enumerate(merges):
+            self._ranks[left][right] = rank
+
+    def apply(self, symbols: Sequence[int]) -> list[int]:
+        """Merge neighbours, the least rank first and the leftmost on ties."""
+        # One empty place lies both after the last symbol and, as index -1, before the first.
+        symbols, ranks, merged = [*symbols, _GONE], self._ranks, self._merged
+        places = len(symbols)
+        before, after = list(range(-1, places)), list(range(1, places))
+        # A queue entry is a rank and a place in one number. It is stale unless that is still the place's rank.
+        current = [ranks[left].get(right) for left, right in pairwise(symbols)] + [None]
+        queue = sorted([rank * places + left for left, rank in enumerate(current) if rank is not None])
+        while queue:
+            rank, left = divmod(heappop(queue), places)
+            if current[left] != rank:
+                continue
+            previous, right = before[left], after[left]
+            following = after[left] = after[right]
+            before[following] = left
+            symbol = symbols[left] = merged[rank]
+            symbols[right], current[right] = _GONE, None
+            rank = current[previous] = ranks[symbols[previous]].get(symbol)
+            if rank is not None:
+                heappush(queue, rank * places + previous)
+            rank = current[left] = ranks[symbol].get(symbols[following])
+            if rank is not None:
+                heappush(queue, rank * places + left)
+        return [symbol for symbol in symbols if symbol != _GONE]
 
 
 class BytePairCodec:
@@ -107,15 +125,13 @@ class BytePairCodec:
         @F.arrow_udf("string")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             spellings, separator = _spellings(definition.value)
-            is_known = np.not_equal(spellings, None)
-
-            def spelt(row: pa.ListScalar) -> str:
-                found = row.values.drop_null().to_numpy() if row.is_valid else np.zeros(0, int)
-                found = found[(found >= 0) & (found < len(spellings))]
-                return separator.join(spellings[found[is_known[found]]].tolist()).decode(errors="replace")
-
             for rows in batches:
-                yield pa.array(map(spelt, rows), pa.string(), size=len(rows))
+                found = rows.flatten().fill_null(-1).to_numpy()
+                spelt = spellings.take(pa.array(found, mask=(found < 0) | (found >= len(spellings))))
+                ends = np.r_[0, np.cumsum(rows.value_lengths().fill_null(0))]
+                ends -= np.searchsorted(np.flatnonzero(spelt.is_null()), ends)
+                joined = pc.binary_join(pa.ListArray.from_arrays(ends, spelt.drop_null()), separator)
+                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
         return decode_ids(ids)
 
@@ -152,19 +168,20 @@ class _Encoder:
     """One task's encoder. Most words come again and again, so each is prepared and merged only once."""
 
     def __init__(self, definition: dict) -> None:
-        model, pieces_of = definition["model"], _preparation(definition)
+        model, pieces_of = definition["model"], _with_shortcut(_preparation(definition))
         vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
-        merged = [vocabulary[left + right] for left, right in pairs]
+        numbered = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
+        merges = Merges(numbered, max(vocabulary.values()) + 1)
 
-        def encode_piece(piece: str) -> bytes:
-            letters = (*piece[:-1], piece[-1] + suffix)
-            symbols = [vocabulary[letter] for letter in letters if letter in vocabulary]
-            return array("i", merge_symbols(symbols, ranks, merged)).tobytes()
+        def encode_word(word: str) -> bytes:
+            ids = []
+            for piece in pieces_of(word):
+                letters = (*piece[:-1], piece[-1] + suffix)
+                ids += merges.apply([vocabulary[letter] for letter in letters if letter in vocabulary])
+            return array("i", ids).tobytes()
 
-        pieces = _Memory(encode_piece)
-        self._words = _Memory(lambda word: b"".join(map(pieces.__getitem__, pieces_of(word))))
+        self._words = _Memory(encode_word)
         self._added = {token["content"]: array("i", [token["id"]]).tobytes() for token in definition["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_token = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
@@ -185,16 +202,30 @@ def _preparation(definition: dict) -> Callable[[str], list[str]]:
     return lambda text: [piece for piece, _ in split(normalize(text))]
 
 
-def _spellings(definition: dict) -> tuple[np.ndarray, bytes]:
-    """The bytes of each id, None where there is no such token, and what goes between two tokens."""
+def _with_shortcut(pieces_of: Callable[[str], list[str]]) -> Callable[[str], list[str]]:
+    """The same, but a space followed by nothing but Latin letters is spelt from a table of what becomes of each."""
+    start, table = "".join(pieces_of(" a")), {}
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+        pieces = pieces_of(f" a{letter}a")
+        if len(pieces) == 1 and pieces[0].startswith(start):
+            table[ord(letter)] = pieces[0][len(start) : -1]
+    if not table:
+        return pieces_of
+    is_plain = re.compile(f" [{''.join(map(chr, table))}]+").fullmatch
+    table[ord(" ")] = start[:-1]
+    return lambda word: [word.translate(table)] if is_plain(word) else pieces_of(word)
+
+
+def _spellings(definition: dict) -> tuple[pa.Array, bytes]:
+    """The bytes of each id, null where there is no such token, and what goes between two tokens."""
     tokens = {number: token for token, number in definition["model"]["vocab"].items()}
     tokens.update({token["id"]: token["content"] for token in definition["added_tokens"]})
     alphabet = _byte_alphabet() if definition["decoder"] else {}
-    spellings = np.full(max(tokens) + 1, None, object)
+    spellings = [None] * (max(tokens) + 1)
     for number, token in tokens.items():
         values = list(map(alphabet.get, token))
         spellings[number] = token.encode() if None in values else bytes(values)
-    return spellings, b"" if definition["decoder"] else b" "
+    return pa.array(spellings, pa.binary()), b"" if definition["decoder"] else b" "
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -217,7 +248,7 @@ def _unsupported(definition: dict) -> list[str]:
 
 
 def _cuts_after_words(pieces_of: Callable[[str], list[str]]) -> bool:
-    sample = "One two,  three.\n\n4 5\tsix's ! \n"
+    sample = "One two,  three.\n\n4 5\tsix's seven-up ! \n"
     return pieces_of(sample) == [piece for word in _SPACED_WORD.findall(sample) for piece in pieces_of(word)]
 
 
