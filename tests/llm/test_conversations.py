@@ -17,6 +17,13 @@ TURNS = "conv_id long, turn long, role string, text string"
 ROLES = ["user"] * 4 + ["assistant"] * 4 + ["system", "system", "tool", "admin", "", None]
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    """Merging small shuffles into one task would hide rows that were sent to the wrong one."""
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def random_rows(draw, length):
     texts = [f"Say {draw.randrange(3 * length)}{draw.choice(['.', '!', '? ', '', ', '])}" for _ in range(length)]
     return [(draw.choice(ROLES), draw.choice([text] * 12 + ["", " \n", None])) for text in texts]
@@ -101,9 +108,8 @@ def test_odd_conversations_are_repaired_alike_whole_and_in_pieces(spark):
 def test_a_huge_conversation_with_a_much_repeated_row_is_shared_between_tasks(spark):
     rows = [(1, turn, *row) for turn, row in enumerate(random_rows(random.Random(4), 4000))]
     rows += [(1, 50, "user", "Again.")] * 4000
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        edits = plan_repairs(table(spark, rows, TURNS), piece_rows=100)
-        assert max(count for _, count in edits.groupBy(F.spark_partition_id()).count().collect()) < len(rows) / 3
+    edits = plan_repairs(table(spark, rows, TURNS), piece_rows=100)
+    assert max(count for _, count in edits.groupBy(F.spark_partition_id()).count().collect()) < len(rows) / 3
     assert bag(summarize_repairs(edits)) == summaries_by_hand(rows)
 
 

@@ -105,15 +105,16 @@ def summarize_repairs(edits: DataFrame) -> DataFrame:
 
 
 def _with_faults(pieces: DataFrame) -> DataFrame:
-    """Bring each piece together and add ``fault``. ``first_piece`` is the first that holds the row's role and text."""
+    """Add ``fault``, in a window that leaves each piece in one task. ``first_piece`` is the first with such a row."""
     ending = F.right(F.btrim(F.coalesce("text", F.lit("")), F.lit(_WHITE_SPACE)), F.lit(1))
-    copy_number = F.row_number().over(Window.partitionBy(*_PIECE, "role", "text").orderBy("turn"))
+    said = F.struct("role", "text")
+    is_copy = F.lag(said).over(Window.partitionBy(*_PIECE).orderBy("role", "text", "turn")) == said
     fault = (
         F.when(F.col("ending") == "", BLANK)
-        .when((copy_number > 1) | (F.col("first_piece") < F.col("piece")), DUPLICATE)
+        .when(is_copy | (F.col("first_piece") < F.col("piece")), DUPLICATE)
         .when(~F.col("ending").isin(*_SENTENCE_ENDS), TRUNCATED)
     )
-    return pieces.withColumn("ending", ending).repartition(*_PIECE).withColumn("fault", fault)
+    return pieces.withColumn("ending", ending).withColumn("fault", fault)
 
 
 def _in_pieces(rows: DataFrame, costs: Costs, piece_rows: int) -> DataFrame:
