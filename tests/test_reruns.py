@@ -220,6 +220,15 @@ def test_merging_a_restated_line_again_neither_doubles_nor_reverts_it(spark, war
     assert tuples(warehouse.daily.read(), "category", "revenue") == [("Home", 20)]
 
 
+def test_a_loaded_line_is_recognised_by_a_merge_however_often_it_was_restated(spark, warehouse):
+    raw = raw_frame(spark, [line(category="Toys"), line(category="Toys", order_id="o2")])
+    backfill(warehouse, raw)
+    for category, order_id in (("Home", "o1"), ("Garden", "o2")):
+        repairs.restate_categories(warehouse, local_frame(spark, [("Lamp", category)], CATALOG))
+        merge_lines(warehouse, raw.where(F.col("order_id") == order_id))
+        assert tuples(warehouse.totals.read(), "orders", "revenue") == [(2, 40)]
+
+
 def test_refused_days_are_repaired_and_other_days_left_alone(spark, warehouse):
     warehouse.import_history(fact_frame(spark, [fact(1), fact(2), fact(3)]))
     dates = ["06/01/2026", "06/01/2026", "01.06.2026", "2026-06-01", "6/1/2026", "06/01/0000", "02.06.2026"]

@@ -105,15 +105,16 @@ def _merged_with(stored: DataFrame, lines: DataFrame) -> DataFrame:
     seen_again = stored.where(has_key).join(lines.select("line_key", F.col("first_ds").alias("ds")), "line_key", "left")
     known = seen_again.withColumn("first_ds", F.least("first_ds", "ds"))
     new_lines = lines.join(stored.select("line_key"), "line_key", "left_anti")
-    parts = (known, new_lines, _without_one_each(stored.where(~has_key), new_lines))
-    return reduce(DataFrame.union, [part.select(*lines.columns) for part in parts])
+    others = _without_one_each(stored.where(~has_key), new_lines)
+    parts = (known, new_lines.withColumn("loaded_as", F.lit(None).cast("binary")), others)
+    return reduce(DataFrame.union, [part.select(*lines.columns, "loaded_as") for part in parts])
 
 
 def _without_one_each(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored rows, less one with the same values for each line; the earliest loaded go first."""
+    """The stored rows, less one that was loaded with the same values for each line; the earliest loaded go first."""
     sale = fingerprint(*SALE_COLUMNS).alias("sale")
     claims = materialize(lines.groupBy(sale).agg(F.count("*").alias("claims")))
-    marked = join_back(stored.select("*", sale), claims, ["sale"], "left")
+    marked = join_back(stored.withColumn("sale", F.coalesce("loaded_as", sale)), claims, ["sale"], "left")
     contested = number_rows(marked.where(F.col("claims").isNotNull()), ["loaded_at"], within=["sale"])
     surplus = contested.where(F.col("position") > F.col("claims")).drop("position")
     return marked.where(F.isnull("claims")).unionByName(surplus)

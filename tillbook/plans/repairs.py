@@ -67,6 +67,7 @@ def restate_categories(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     def restated(facts: DataFrame) -> DataFrame:
         return facts.join(listed, "product", "left").withColumns(
             {
+                "old_sale": fingerprint(*SALE_COLUMNS),
                 "old_region": F.col("region"),
                 "old_category": F.col("category"),
                 "region": F.coalesce("region", F.lit(UNKNOWN_REGION)),
@@ -80,7 +81,8 @@ def restate_categories(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
     if days := distinct_values(changed, "order_date"):
         changed.write.parquet(warehouse.path("restated_lines"), mode="append")
         warehouse.owed_refreshes.add(days)
-        warehouse.facts.write(restated(warehouse.facts.read(days)))
+        loaded_as = F.coalesce("loaded_as", F.when(differs, F.col("old_sale")))
+        warehouse.facts.write(restated(warehouse.facts.read(days)).withColumn("loaded_as", loaded_as))
     settle_refreshes(warehouse)
     return changed
 

@@ -79,7 +79,8 @@ SALE_COLUMNS = tuple(SALE.names)
 FACTS = schema_of(SALE, loaded_at=TIMESTAMP)
 
 # On disk, imported history may lack the flag, and only merged lines have a key and a first file day.
-STORED_FACTS = schema_of(FACTS, is_high_value=BOOLEAN, line_key=BINARY, first_ds=DATE)
+# Only restated rows have ``loaded_as``, a digest of the values that they were loaded with.
+STORED_FACTS = schema_of(FACTS, is_high_value=BOOLEAN, line_key=BINARY, first_ds=DATE, loaded_as=BINARY)
 
 MEASURES = schema_of(orders=LONG, units=LONG, revenue=MONEY_TOTAL)
 DAILY_KEY = ("order_date", "region", "category")
