@@ -66,8 +66,9 @@ def has_open_quote(record: Column) -> Column:
 
 
 def is_closed_within(record: Column, fields: int) -> Column:
-    """Whether a record closes all of its quotes and has at most so many fields, found in a single match."""
-    return record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,{fields - 1}}}+\z")
+    """Whether a record closes all of its quotes and has at most so many fields. Most have no quote to match."""
+    in_one_match = record.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD}){{0,{fields - 1}}}+\z")
+    return F.when(record.contains('"'), in_one_match).otherwise(F.substring_index(record, ",", fields) == record)
 
 
 def complete_fields(record: Column) -> Column:
