@@ -41,6 +41,20 @@ def test_a_word_is_predicted_from_both_sides_but_not_from_itself_or_other_texts(
     assert third_word([5, 0, 1, 2, 4, 4], (1, 0, 3, 2), start=1) == pytest.approx(third_word([0, 1, 2], (3,)))
 
 
+def test_log_probabilities_are_those_of_a_plain_loop(network, weights):
+    weights["context"] = np.random.default_rng(1).normal(size=weights["context"].shape)
+    texts, tables, expected = [[0, 3, 3, 5], [], [1], [2, 4, 0]], weights["context"].reshape(4, 13, 5), []
+    for text in texts:
+        for place, word in enumerate(text):
+            hidden = weights["hidden_bias"].copy()
+            for table, other in zip(tables, (place - 2, place - 1, place + 1, place + 2)):
+                hidden += table[text[other]] + table[6 + text[other]] if 0 <= other < len(text) else 2 * table[12]
+            logits = weights["output"] @ np.maximum(hidden, 0) + weights["output_bias"]
+            expected.append(logits[word] - math.log(sum(map(math.exp, logits))))
+    found = network.log_probabilities(weights, np.array(sum(texts, [])), np.array(list(map(len, texts))))
+    assert found == pytest.approx(expected, abs=1e-4)
+
+
 def test_gradients_match_finite_differences(network, weights):
     ranks, lengths = np.array([0, 3, 3, 5, 1, 2, 4]), np.array([4, 3])
     ((_, contexts),) = network._windows(ranks, lengths, np.arange(7), 7)

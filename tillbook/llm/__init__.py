@@ -1,6 +1,6 @@
-"""Preparing text for language-model training: filters, deduplication, scoring, mixing and sharding.
+"""Preparing text for language-model training: filters, deduplication, scoring, search, tokens, mixing and sharding.
 
-The operators take a frame with ``doc_id`` and ``text``. They read every text whole, however long, in time and memory
+Most operators take a frame with ``doc_id`` and ``text``. They read every text whole, however long, in time and memory
 that grow with its length and never with its square. Nothing else in the library depends on this package.
 """
 
