@@ -9,6 +9,7 @@ from tests.support import bag, june, land, record, tuples
 from tillbook.plans import daily, salvage
 from tillbook.plans.daily import load_new_days, run_day
 from tillbook.sources import files
+from tillbook.sources.deliveries import DeliveryCheckpoint
 
 
 def caught_up(warehouse):
@@ -42,13 +43,16 @@ def test_an_overwritten_file_is_noticed_even_if_its_time_is_kept_or_it_is_emptie
 
 
 def test_a_run_that_stopped_is_repeated_and_one_that_was_recorded_is_not(warehouse, monkeypatch):
+    def stop_unless_nothing_is_stored(_, entries):
+        if entries:
+            raise InterruptedError
+
     land(warehouse, "sales_2026-06-01.csv", record(1))
-    for owner, step in ((daily, "record_outcomes"), (type(warehouse.handled_deliveries.state), "write")):
-        assert warehouse.landing.deliveries(handled=warehouse.handled_deliveries.signatures())
-        with monkeypatch.context() as patch, pytest.raises(TypeError):
-            patch.setattr(type(warehouse.owed_refreshes), "add", lambda *_: None)
-            patch.setattr(owner, step, None)
+    for owner, step in ((daily, "record_outcomes"), (DeliveryCheckpoint, "commit")):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(owner, step, stop_unless_nothing_is_stored)
             load_new_days(warehouse)
+        assert not warehouse.handled_deliveries.signatures()
     assert caught_up(warehouse) == [] and warehouse.handled_deliveries.signatures().keys() == {june(1)}
 
 
