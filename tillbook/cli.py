@@ -84,7 +84,7 @@ def _print_outcomes(loads: Sequence[DayLoad]) -> int:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse).open_for_writing()
     facts = warehouse.facts.read()
     days = {*args.days, *rollups.days_loaded_since(facts, args.since)} if args.since else args.days or None
     refresh = rollups.refresh_rollups(warehouse, days)

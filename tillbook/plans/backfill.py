@@ -64,7 +64,7 @@ def resume_backfill(warehouse: Warehouse, raw: DataFrame) -> list[ResumedDay]:
     """
     checks = loading.check_raw_files(raw)
     days = [check.ds for check in checks]
-    stored = day_checksums(warehouse.facts.read(days))
+    stored = day_checksums(warehouse.open_for_writing().facts.read(days))
     comparable = [check.ds for check in checks if check.ds in stored and not check.refused]
     expected = day_checksums(cleaning.loadable_lines(cleaning.clean_sales(raw.where(among("ds", comparable)))))
     states = {check.ds: _state(check, stored.get(check.ds), expected.get(check.ds)) for check in checks}

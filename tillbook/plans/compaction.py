@@ -1,7 +1,7 @@
 """Merging the small files that daily and late loads leave in the fact table."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
@@ -16,6 +16,7 @@ from tillbook.operators.quality import day_checksums
 from tillbook.schemas import DATE, INT, STORED_FACTS, schema_of
 from tillbook.session import overridden, task_count
 from tillbook.sources.partitioned import PartitionedTable, listing_settings
+from tillbook.sources.redo import RedoLog
 from tillbook.sources.scratch import local_frame
 from tillbook.sources.warehouse import Warehouse
 
@@ -39,29 +40,25 @@ class CompactedDay:
 def compact_facts(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> list[CompactedDay]:
     """Rewrite each day that would fit in fewer files of ``target_bytes``, and report on all days.
 
-    New files are first written to ``compaction`` and checked against the old ones. They stay there until they have
-    replaced those, so a day that a stop catches in between is restored by the next run.
+    New files are first saved beside the table and checked against the old ones. They stay there until they have
+    replaced those, so a day that a stop catches in between is restored by the next job that writes.
     """
-    staging = warehouse.table("compaction", STORED_FACTS, "order_date")
-    if lost := staging.partitions() - warehouse.facts.partitions():
-        log.warning("Restoring %d days that an earlier compaction left unfinished", len(lost))
-        _copy_file_by_file(staging, warehouse.facts, lost, target_bytes)
+    rewrites = warehouse.open_for_writing().fact_rewrites
+    staging = rewrites.saved
     before = footprints(warehouse.facts)
     now, shrunk = dict(before), before
     # Merged files compress better, so a day that shrank may turn out to need still fewer.
     while wanted := {day: count for day, own in shrunk.items() if (count := -(-own.bytes // target_bytes)) < own.files}:
-        _overwrite_whole(staging, _dealt_out(warehouse.facts.read(wanted), wanted))
+        rewrites.save(_dealt_out(warehouse.facts.read(wanted), wanted), grouped=True)
         old, new = (day_checksums(table.read(wanted), STORED_FACTS.names) for table in (warehouse.facts, staging))
         if old != new:
             raise DataQualityError("The merged files don't hold the same rows; the fact table was left as it is.")
         # A limit on the rows per file can keep a day in as many files as before; it then keeps those.
-        fewer = [day for day, own in footprints(staging).items() if own.files < now[day].files]
-        _copy_file_by_file(staging, warehouse.facts, fewer, target_bytes)
+        rewrites.pending.add(day for day, own in footprints(staging).items() if own.files < now[day].files)
+        _copy_file_by_file(rewrites, target_bytes)
         warehouse.facts.clear(wanted.keys() - new.keys())
         shrunk = {day: own for day, own in footprints(warehouse.facts).items() if own.files < now[day].files}
         now.update(shrunk)
-    if staging.partitions():
-        _overwrite_whole(staging, staging.read([]))
     return [CompactedDay(day, before[day], now[day]) for day in sorted(before)]
 
 
@@ -86,14 +83,8 @@ def _dealt_out(rows: DataFrame, files_per_day: Mapping[date, int]) -> DataFrame:
     return spread.select(*STORED_FACTS.names)
 
 
-def _overwrite_whole(table: PartitionedTable, rows: DataFrame) -> None:
-    rows.write.options(partitionOverwriteMode="static").partitionBy(table.key).parquet(table.path, mode="overwrite")
-
-
-def _copy_file_by_file(
-    source: PartitionedTable, target: PartitionedTable, days: Collection[date], target_bytes: int
-) -> None:
+def _copy_file_by_file(rewrites: RedoLog, target_bytes: int) -> None:
     """With these settings a task reads exactly one whole file, and so writes one."""
-    size = max(8 * target_bytes, 2**30)
-    with overridden(source.spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}):
-        target.write(source.read(days), grouped=True)
+    spark, size = rewrites.table.spark, max(8 * target_bytes, 2**30)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": size, "spark.sql.files.openCostInBytes": size}):
+        rewrites.commit()

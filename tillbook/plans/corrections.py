@@ -54,17 +54,18 @@ def merge_lines(warehouse: Warehouse, raw: DataFrame) -> list[date]:
     the first time takes the place of one row, and only one, that an ordinary load stored with the same values.
     Valid lines that are undated or don't fit are set aside in ``unmergeable_lines``.
     """
-    warehouse.create_tables()
+    warehouse.open_for_writing()
     _set_aside_unstorable(warehouse, raw)
     clean = cleaning.repair_lines(cleaning.with_line_key(cleaning.valid_lines(raw)))
     storable = cleaning.conform_fact(clean.where(F.col("order_date").isNotNull() & cleaning.fits_fact_table()))
     with cached(storable.groupBy("line_key", *SALE_COLUMNS).agg(F.min("ds").alias("first_ds"))) as lines:
         days = distinct_values(lines, "order_date")
         merged = cleaning.stamp_loaded_at(lines)
-        if warehouse.facts.partitions().intersection(days):
-            merged = _merged_with(warehouse.facts.read(days), merged)
         warehouse.owed_refreshes.add(days)
-        warehouse.facts.write(cleaning.flag_high_value(merged))
+        if warehouse.facts.partitions().intersection(days):
+            warehouse.fact_rewrites.rewrite(cleaning.flag_high_value(_merged_with(warehouse.facts.read(days), merged)))
+        else:
+            warehouse.facts.write(cleaning.flag_high_value(merged))
     refresh_rollups(warehouse, days)
     return days
 

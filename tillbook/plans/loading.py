@@ -40,7 +40,7 @@ def replace_fact_days(
     """
     accepted = {check.ds: check.loadable for check in checks if not check.refused}
     expected, written = {day: lines for day, lines in accepted.items() if lines}, {}
-    warehouse.create_tables().owed_refreshes.add(accepted)
+    warehouse.open_for_writing().owed_refreshes.add(accepted)
     if expected:
         lines = cleaning.loadable_lines(clean.where(among("ds", expected)))
         written = _write_counted(warehouse, cleaning.as_new_facts(lines), expected, staged or len(expected) == 1)
@@ -84,7 +84,7 @@ def with_days_without_file(loads: Sequence[DayLoad], days: Sequence[date]) -> li
 
 def open_with_history(spark: SparkSession, data_dir: str, location: str | None) -> Warehouse:
     """The warehouse at ``location``, after it has taken over the days it lacks from the data folder's facts."""
-    return Warehouse(spark, location).import_history(read_facts(spark, data_dir))
+    return Warehouse(spark, location).open_for_writing().import_history(read_facts(spark, data_dir))
 
 
 def load_fact_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def load_from_order_tables(spark: SparkSession, data_dir: str, location: str | N
 
     If the warehouse keeps rollups, they are refreshed for every day that it held or that has an order.
     """
-    warehouse = Warehouse(spark, location).create_tables()
+    warehouse = Warehouse(spark, location).open_for_writing()
     tables = {name: read_table(spark, data_dir, name) for name in TABLES}
     if warehouse.daily.partitions() or warehouse.totals.partitions():
         ordered_on = distinct_values(tables["orders"].dropna(subset="o_orderdate"), F.col("o_orderdate").cast("date"))

@@ -1,4 +1,4 @@
-"""Changes to facts that are already stored. Each rewrites only the days it must, and is harmless to repeat."""
+"""Changes to facts that are already stored. Each rewrites only the days it must, and is safe to stop or repeat."""
 
 from datetime import date
 
@@ -39,21 +39,22 @@ def reloaded_lines(facts: DataFrame) -> DataFrame:
 
 def drop_later_loads(warehouse: Warehouse) -> list[date]:
     """Keep only the first load of each line, with all the copies that load held. Returns the days rewritten."""
-    reloaded = materialize(reloaded_lines(warehouse.facts.read()))
+    reloaded = materialize(reloaded_lines(warehouse.open_for_writing().facts.read()))
     days = distinct_values(reloaded, "order_date")
     if days:
         warehouse.owed_refreshes.add(days)
         marked = join_back(_with_digest(warehouse.facts.read(days)), reloaded, _SALE_KEY, "left")
-        warehouse.facts.write(marked.where(F.isnull("first_load") | (F.col("loaded_at") == F.col("first_load"))))
+        is_first = F.isnull("first_load") | (F.col("loaded_at") == F.col("first_load"))
+        warehouse.fact_rewrites.rewrite(marked.where(is_first))
     settle_refreshes(warehouse)
     return days
 
 
 def add_high_value_flag(warehouse: Warehouse) -> list[date]:
     """Fill ``is_high_value`` on the days stored without it, as every load now does. Returns the days rewritten."""
-    days = distinct_values(warehouse.facts.read().where(F.isnull("is_high_value")), "order_date")
+    days = distinct_values(warehouse.open_for_writing().facts.read().where(F.isnull("is_high_value")), "order_date")
     if days:
-        warehouse.facts.write(flag_high_value(warehouse.facts.read(days)), grouped=True)
+        warehouse.fact_rewrites.rewrite(flag_high_value(warehouse.facts.read(days)), grouped=True)
     return days
 
 
@@ -76,13 +77,13 @@ def restate_categories(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
         )
 
     differs = F.isnull("old_region") | ~F.col("category").eqNullSafe(F.col("old_category"))
-    stamped = stamp_loaded_at(restated(warehouse.facts.read()).where(differs))
+    stamped = stamp_loaded_at(restated(warehouse.open_for_writing().facts.read()).where(differs))
     changed = materialize(stamped.withColumnRenamed("loaded_at", "restated_at").select(*RESTATED_LINES.names))
     if days := distinct_values(changed, "order_date"):
         changed.write.parquet(warehouse.path("restated_lines"), mode="append")
         warehouse.owed_refreshes.add(days)
         loaded_as = F.coalesce("loaded_as", F.when(differs, F.col("old_sale")))
-        warehouse.facts.write(restated(warehouse.facts.read(days)).withColumn("loaded_as", loaded_as))
+        warehouse.fact_rewrites.rewrite(restated(warehouse.facts.read(days)).withColumn("loaded_as", loaded_as))
     settle_refreshes(warehouse)
     return changed
 

@@ -39,7 +39,7 @@ def repair_rollups(warehouse: Warehouse) -> dict[str, RollupRepair]:
     Each rollup is judged by itself. A null measure counts as 0, a key that is stored twice is a difference, and a
     failed date keeps its rows. Nothing is remembered between runs, so a stopped one is finished by the next.
     """
-    warehouse.create_tables()
+    warehouse.open_for_writing()
     with cached(rollups.agg_daily_sales(warehouse.facts.read())) as groups:
         repairs = {
             "daily": _repair(warehouse.daily, groups, DAILY_KEY),

@@ -64,6 +64,7 @@ def refresh_rollups(warehouse: Warehouse, days: Collection[date] | None = None,
 
     With ``together``, a date that fails the daily rollup keeps its old totals too, so the two never disagree.
     """
+    warehouse.fact_rewrites.recover()
     owed = warehouse.owed_refreshes.days()
     due = None if days is None else owed.union(days)
     if due is not None and not due:

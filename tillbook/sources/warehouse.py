@@ -15,6 +15,7 @@ from tillbook.sources import catalog, files
 from tillbook.sources.deliveries import DeliveryCheckpoint
 from tillbook.sources.landing import Landing
 from tillbook.sources.partitioned import PartitionedTable
+from tillbook.sources.redo import RedoLog
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.state import DayList, StateFile
 
@@ -40,6 +41,7 @@ class Warehouse:
         self.owed_refreshes = DayList(StateFile(spark, self.path("progress/owed_refreshes")))
         self.staged = self.table("staged_lines", schemas.CLEAN_LINES, "ds")
         self.facts = self.table("fact_sales", schemas.STORED_FACTS, "order_date")
+        self.fact_rewrites = RedoLog.of(self.facts)
         self.daily = self.table("agg_daily_sales", schemas.DAILY_ROLLUP, "order_date")
         self.totals = self.table("total_daily_sales", schemas.REGION_TOTALS, "order_date")
         self.reports = self.table("reports", schemas.CHART_POINTS, "chart")
@@ -58,9 +60,14 @@ class Warehouse:
             table.create()
         return self
 
+    def open_for_writing(self) -> "Warehouse":
+        """Create the tables, and finish a rewrite of the facts that a stop cut short. Every writer starts with this."""
+        self.fact_rewrites.recover()
+        return self.create_tables()
+
     def import_history(self, facts: DataFrame) -> "Warehouse":
         """Take over the days of an exported fact table. A day that was ever stored here is left alone."""
-        self.create_tables()
+        self.open_for_writing()
         self.facts.write(facts.where(~among("order_date", self.facts.partitions())))
         return self
 
@@ -74,7 +81,7 @@ class Warehouse:
 
     def clear_day(self, day: date) -> None:
         """Take one day out of the fact table and both rollups."""
-        self.owed_refreshes.add([day])
+        self.open_for_writing().owed_refreshes.add([day])
         for table in self._sales_tables():
             table.clear([day])
         self.owed_refreshes.discard([day])

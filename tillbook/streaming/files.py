@@ -56,7 +56,7 @@ def load_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -
     Broken files go to ``skipped_uploads``, and valid lines that can't load to ``skipped_lines``. Only lines whose key
     isn't stored yet are added, so earlier facts keep their files and a repeated batch adds nothing.
     """
-    warehouse.create_tables()
+    warehouse.open_for_writing()
     unloadable = F.col("reason").isin(cleaning.UNDATED, cleaning.TOO_LARGE, cleaning.OTHER_DAY)
     with cached(parse_uploads(uploads)) as parsed:
         raw = upload_lines(parsed, keep=["ds"])
@@ -113,7 +113,7 @@ def apply_delivery_batch(warehouse: Warehouse, resent: DataFrame, batch_id: int)
             lines = keyed_loadable_lines(resent).join(newest, newest.columns, "left_semi")
             sales.append(lines.select(*_DELIVERED_SALES.names).distinct(), batch_id)
             facts = sales.read(days).join(newest, newest.columns, "left_semi").distinct()
-            warehouse.create_tables().owed_refreshes.add(days)
+            warehouse.open_for_writing().owed_refreshes.add(days)
             warehouse.facts.replace(cleaning.as_new_facts(facts), days)
     if emptied := set(days) - _refresh_rollups(warehouse, days).rows.keys():
         log.warning("The newest delivery loads nothing, so far, for %s", ", ".join(map(str, sorted(emptied))))
