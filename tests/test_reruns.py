@@ -227,6 +227,7 @@ def test_a_loaded_line_is_recognised_by_a_merge_however_often_it_was_restated(sp
         repairs.restate_categories(warehouse, local_frame(spark, [("Lamp", category)], CATALOG))
         merge_lines(warehouse, raw.where(F.col("order_id") == order_id))
         assert tuples(warehouse.totals.read(), "orders", "revenue") == [(2, 40)]
+        assert tuples(warehouse.daily.read(), "category", "orders") == [(category, 2)]
 
 
 def test_refused_days_are_repaired_and_other_days_left_alone(spark, warehouse):

@@ -51,8 +51,8 @@ def merge_lines(warehouse: Warehouse, raw: DataFrame) -> list[date]:
 
     Merged rows keep a digest of their raw line and the earliest file it was seen in, so files can be merged in
     any order, or again; a line that is stored already keeps its stored values, restated or not. Each line merged for
-    the first time takes the place of one row, and only one, that an ordinary load stored with the same values.
-    Valid lines that are undated or don't fit are set aside in ``unmergeable_lines``.
+    the first time takes the place of one row, and only one, that an ordinary load stored with the same values, and
+    inherits that row's restatement. Valid lines that are undated or don't fit are set aside in ``unmergeable_lines``.
     """
     warehouse.open_for_writing()
     _set_aside_unstorable(warehouse, raw)
@@ -107,10 +107,19 @@ def _merged_with(stored: DataFrame, lines: DataFrame) -> DataFrame:
     known = seen_again.withColumn("first_ds", F.least("first_ds", "ds"))
     new_lines = lines.join(stored.select("line_key"), "line_key", "left_anti")
     others = _without_one_each(stored.where(~has_key), new_lines)
-    parts = (known, new_lines.withColumn("loaded_as", F.lit(None).cast("binary")), others)
+    parts = (known, _restated_like(stored, new_lines), others)
     return reduce(DataFrame.union, [part.select(*lines.columns, "loaded_as") for part in parts])
 
 
+def _restated_like(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each line the region and category of a stored row that was loaded with its values and restated since."""
+    restated = stored.where(F.col("loaded_as").isNotNull())
+    labels = restated.groupBy("loaded_as").agg(F.min(F.struct("region", "category")).alias("labels"))
+    found = lines.withColumn("loaded_as", fingerprint(*SALE_COLUMNS)).join(labels, "loaded_as", "left")
+    kept = {name: F.coalesce(f"labels.{name}", name) for name in ("region", "category")}
+    return found.withColumns({**kept, "loaded_as": F.when(F.col("labels").isNotNull(), F.col("loaded_as"))})
+
+
 def _without_one_each(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """The stored rows, less one that was loaded with the same values for each line; the earliest loaded go first."""
     sale = fingerprint(*SALE_COLUMNS).alias("sale")
