@@ -1,6 +1,8 @@
 """Which deliveries a catch-up runs, and what is salvaged of those that it can't. Files are corrupted on purpose."""
 
 import os
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,8 @@ from tillbook.plans import daily, salvage
 from tillbook.plans.daily import load_new_days, run_day
 from tillbook.sources import files
 from tillbook.sources.deliveries import DeliveryCheckpoint
+from tillbook.sources.landing import Landing
+from tillbook.sources.warehouse import Warehouse
 
 
 def caught_up(warehouse):
@@ -32,6 +36,36 @@ def test_a_delivery_that_is_still_arriving_replaces_nothing(warehouse):
     assert caught_up(warehouse) == [(1, "ok", 1)]
 
 
+@pytest.mark.parametrize("name", ["sales_2026-06-01.csv", "ds=2026-06-01/a.csv"])
+def test_a_delivery_that_grows_while_it_is_read_replaces_nothing(warehouse, monkeypatch, name):
+    def read_as_the_sender_goes_on(landing, names):
+        csv = read_files(landing, names)
+        land(warehouse, name, record(3), record(4), record(5))
+        return csv
+
+    land(warehouse, name, record(1), record(2))
+    assert caught_up(warehouse) == [(1, "ok", 2)]
+    land(warehouse, name, record(3))
+    land(warehouse, "sales_2026-06-02.csv", record(9, 2))
+    with monkeypatch.context() as patch:
+        read_files = Landing.read_files
+        patch.setattr(Landing, "read_files", read_as_the_sender_goes_on)
+        assert caught_up(warehouse) == [(1, "no_file", 0), (2, "ok", 1)]
+    assert sorted(tuples(warehouse.facts.read(), "order_id")) == [("o1",), ("o2",), ("o9",)]
+    assert caught_up(warehouse) == [(1, "ok", 3)]
+
+
+def test_only_what_has_no_marker_waits_until_it_is_quiet(spark, tmp_path):
+    def ready(markers):
+        return list(Warehouse(spark, str(tmp_path), markers=markers, quiet=timedelta(hours=1)).landing.deliveries())
+
+    warehouse, earlier = Warehouse(spark, str(tmp_path)), time.time() - 3700
+    os.utime(land(warehouse, "sales_2026-06-01.csv", record(1)), (earlier, earlier))
+    land(warehouse, "sales_2026-06-02.csv", record(1, 2))
+    land(warehouse, "ds=2026-06-03/a.csv", record(1, 3))
+    assert ready(markers=True) == [june(1), june(3)] and ready(markers=False) == [june(1)]
+
+
 def test_an_overwritten_file_is_noticed_even_if_its_time_is_kept_or_it_is_emptied(warehouse):
     written = land(warehouse, "sales_2026-06-01.csv", record(1)).stat().st_mtime_ns
     assert run_day(warehouse, june(1)).rows == 1 and caught_up(warehouse) == []

@@ -6,7 +6,7 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,7 +57,8 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _with_landing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.multi_line, args.landing, args.markers)
+    quiet = timedelta(seconds=args.quiet_seconds)
+    return Warehouse(spark, args.warehouse, args.multi_line, args.landing, args.markers, quiet)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -233,6 +234,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument(
             "--no-markers", dest="markers", action="store_false", help="load folders without waiting for _SUCCESS"
         )
+        subparser.add_argument(
+            "--quiet-seconds", type=int, default=0, help="wait until a delivery without a marker is unchanged this long"
+        )
         subparser.add_argument("--infer-dates", action="store_true", help="work out each delivery's date format")
 
     refresh = command("refresh", _refresh, "recompute the daily and monthly rollups of some days, or all", "warehouse")

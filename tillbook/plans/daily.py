@@ -55,7 +55,10 @@ def run_day(warehouse: Warehouse, day: date, infer_dates: bool = False) -> DayLo
 
 
 def _run(warehouse: Warehouse, days: Sequence[date], came_in: dict[date, Delivery], infer_dates: bool) -> list[DayLoad]:
-    loads = _load(warehouse, warehouse.landing.read_deliveries(came_in), infer_dates) if came_in else []
+    loads = []
+    if came_in:
+        landed = warehouse.landing.read_deliveries(came_in)
+        came_in, loads = landed.deliveries, _load(warehouse, landed, infer_dates)
     settle_refreshes(warehouse)
     if any(load.status == OK for load in loads):
         refresh_standard_report(warehouse)

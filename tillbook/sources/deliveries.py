@@ -7,6 +7,7 @@ checkpoint of signatures therefore notices a file that was overwritten.
 
 import logging
 import re
+import time
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
@@ -82,9 +83,9 @@ def list_deliveries(spark: SparkSession, folder: str, days: Iterable[date] | Non
     names, root = defaultdict(list), files.path_within_system(spark, folder)
     for name in sorted(files.plain_path(uri).removeprefix(f"{root}/") for uri in listing.inputFiles()):
         names[re.match(_DELIVERY_OF_FILE, name)[0]].append(name)
-    name, time = files.name_within(F.col("_metadata.file_path"), root), F.unix_millis("modificationTime")
+    name, at = files.name_within(F.col("_metadata.file_path"), root), F.unix_millis("modificationTime")
     summed = listing.groupBy(F.regexp_extract(name, _DELIVERY_OF_FILE, 0))
-    stamps = {row[0]: row[1:] for row in summed.agg(F.max(time), F.bit_xor(F.xxhash64(name, "length", time))).collect()}
+    stamps = {row[0]: row[1:] for row in summed.agg(F.max(at), F.bit_xor(F.xxhash64(name, "length", at))).collect()}
 
     def described(delivery: str, own: list[str]) -> Delivery:
         if delivery in stamps:
@@ -99,13 +100,16 @@ def list_deliveries(spark: SparkSession, folder: str, days: Iterable[date] | Non
 
 
 def is_finished(spark: SparkSession, folder: str, delivery: Delivery) -> bool:
-    """A single file is. One in parts is once it has a marker that no part is newer than."""
-    if not delivery.is_in_parts:
-        return True
+    """Whether a delivery in parts has a marker that no part is newer than."""
     marker = f"{folder}/{delivery.name}/{MARKER}"
     return files.exists(spark, marker) and files.modified_at(spark, marker) >= delivery.written_at
 
 
+def is_quiet(delivery: Delivery, quiet: timedelta) -> bool:
+    """Whether nothing was written to a delivery for so long. With no time asked for, the clocks needn't agree."""
+    return not quiet or delivery.written_at + quiet <= files.EPOCH + timedelta(seconds=time.time())
+
+
 def _day_entries(spark: SparkSession, folder: str, wanted: set[date] | None) -> dict[str, date]:
     entries = {}
     for match in filter(None, map(_DAY_ENTRY.fullmatch, files.child_names(spark, folder))):

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tillbook.schemas import RAW_LINES, TEXT, schema_of
 from tillbook.session import overridden
 from tillbook.sources import files
 from tillbook.sources.csv_records import BAD_HEADER, LONG_RECORD, OPEN_QUOTE, CsvFiles, read_csv_files
-from tillbook.sources.deliveries import MARKER, Delivery, day_of, is_finished, list_deliveries
+from tillbook.sources.deliveries import MARKER, Delivery, day_of, is_finished, is_quiet, list_deliveries
 from tillbook.sources.partitioned import distinct_values, listing_settings, overwrite_partitions
 from tillbook.sources.scratch import local_frame
 
@@ -73,12 +73,15 @@ class Landing:
     files were written. A folder is read only once a file ``_SUCCESS`` was written into it after its last part; turn
     ``markers`` off if senders move whole folders into place. With ``multi_line`` off, a line break inside a value
     breaks a ``sales_<day>.csv``, as two stray quotes would otherwise swallow the lines between them.
+
+    What no marker vouches for, such as a single file, is read only once nothing was written to it for a ``quiet`` time.
     """
 
     spark: SparkSession
     path: str
     multi_line: bool = True
     markers: bool = True
+    quiet: timedelta = timedelta()
 
     def write(self, lines: DataFrame, grouped: bool = False) -> list[date]:
         """Deliver the days in ``lines`` anew, and return them. If tasks hold them ``grouped``, their order is kept."""
@@ -107,10 +110,12 @@ class Landing:
         for day, one in latest.items():
             if handled and one.signature == handled.get(day):
                 continue
-            if not self.markers or is_finished(self.spark, self.path, one):
+            marked = self.markers and one.is_in_parts
+            if is_finished(self.spark, self.path, one) if marked else is_quiet(one, self.quiet):
                 ready[day] = one
             else:
-                log.warning("%s/%s is left alone until %s follows its last part", self.path, one.name, MARKER)
+                awaited = f"{MARKER} follows its last part" if marked else f"it has not changed for {self.quiet}"
+                log.warning("%s/%s is left alone until %s", self.path, one.name, awaited)
         return ready
 
     def read(self, days: Iterable[date] | None = None) -> LandedDays:
@@ -118,15 +123,22 @@ class Landing:
         return self.read_deliveries(self.deliveries(days))
 
     def read_deliveries(self, deliveries: Mapping[date, Delivery]) -> LandedDays:
-        """One broken file breaks its day, of which no line is then read. The records checked are those returned."""
+        """One broken file breaks its day, of which no line is then read. The records checked are those returned.
+
+        The files are listed again once they are copied. A delivery that has changed by then may have been caught half
+        written, so it is left out altogether, as if it were unfinished.
+        """
         names = [name for delivery in deliveries.values() for name in delivery.names]
         csv = self.read_files(names)
+        steady = self._unchanged(deliveries)
         reason = F.min_by(F.concat_ws(" in ", "problem", "file"), "file")
-        broken = dict(sorted(self.defects(csv, names).groupBy(day_of(F.col("file"))).agg(reason).collect()))
+        faulty = self.defects(csv, names).groupBy(day_of(F.col("file"))).agg(reason)
+        broken = {day: why for day, why in sorted(faulty.collect()) if day in steady}
         for day, why in broken.items():
             log.warning("The delivery for %s is broken: %s", day, why)
-        lines = csv.records.where(~among("ds", broken)).select(*RAW_LINES.names)
-        return LandedDays(lines, deliveries, [day for day in deliveries if day not in broken], broken)
+        readable = [day for day in steady if day not in broken]
+        lines = csv.records.where(~among("ds", deliveries.keys() - readable)).select(*RAW_LINES.names)
+        return LandedDays(lines, steady, readable, broken)
 
     def read_files(self, names: Sequence[str]) -> CsvFiles:
         """Some files of this folder, with their names as ``file``, and the ``ds`` that they are for."""
@@ -145,3 +157,9 @@ class Landing:
         found = csv.headers.select("file", "problem").union(csv.records.select("file", problem)).union(empty)
         precedence = F.array_position(F.lit(list(_DEFECTS)), F.col("problem"))
         return found.dropna().groupBy("file").agg(F.min_by("problem", precedence).alias("problem"))
+
+    def _unchanged(self, deliveries: Mapping[date, Delivery]) -> dict[date, Delivery]:
+        current = set(list_deliveries(self.spark, self.path, deliveries))
+        for one in sorted(set(deliveries.values()) - current):
+            log.warning("%s/%s changed while it was read, and is left for the next run", self.path, one.name)
+        return {day: one for day, one in deliveries.items() if one in current}

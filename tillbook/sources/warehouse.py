@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +33,11 @@ class Warehouse:
         multi_line: bool = True,
         landing: str | None = None,
         markers: bool = True,
+        quiet: timedelta = timedelta(),
     ) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location or scratch_folder(spark, "warehouse"))
-        self.landing = Landing(spark, landing or self.path("landing"), multi_line, markers)
+        self.landing = Landing(spark, landing or self.path("landing"), multi_line, markers, quiet)
         self.handled_deliveries = DeliveryCheckpoint(StateFile(spark, self.path("progress/handled_deliveries")))
         self.owed_refreshes = DayList(StateFile(spark, self.path("progress/owed_refreshes")))
         self.staged = self.table("staged_lines", schemas.CLEAN_LINES, "ds")
