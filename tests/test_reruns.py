@@ -30,6 +30,7 @@ from tillbook.plans.daily import load_new_days, run_day, run_days
 from tillbook.plans.outcomes import latest_outcomes
 from tillbook.schemas import CATALOG
 from tillbook.session import overridden
+from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.scratch import local_frame
 from tillbook.sources.warehouse import Warehouse
 
@@ -149,6 +150,27 @@ def test_the_report_reads_only_the_facts_that_changed(spark, warehouse):
     assert rewritten(before, str(table)) == {"2026-06-01"}
 
 
+def test_product_units_list_only_the_days_that_jobs_changed_unless_asked_for_all(spark, warehouse, monkeypatch):
+    def units(**options):
+        listed.clear()
+        return dict(tuples(rollups.refresh_product_units(warehouse, **options), "order_date", "quantity"))
+
+    def watched(table, days=None):
+        if table.name == "fact_sales":
+            listed.update(table.partitions() if days is None else days)
+        return read(table, days)
+
+    read, listed = PartitionedTable.read, set()
+    monkeypatch.setattr(PartitionedTable, "read", watched)
+    warehouse.import_history(fact_frame(spark, [fact(1), fact(1, loaded_at=None), fact(2)]))
+    assert units() == {june(1): 2, june(2): 1}
+    repairs.drop_later_loads(warehouse.import_history(fact_frame(spark, [fact(3)])))
+    assert units() == {june(1): 1, june(2): 1, june(3): 1} and listed == {june(1), june(3)}
+    warehouse.facts.write(fact_frame(spark, [fact(2, quantity=8)]))
+    assert units()[june(2)] == 1 and not listed
+    assert units(every_day=True)[june(2)] == 8
+
+
 def test_sql_over_exported_facts_reads_them_where_they_lie(spark, tmp_path):
     add_file(tmp_path, "fact_sales", [fact(1), fact(2)])
     answer = reports.sql_region_revenue(spark, str(tmp_path))

@@ -139,7 +139,7 @@ def _credentials() -> dict[str, str]:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
-    reports.refresh_standard_report(warehouse)
+    reports.refresh_standard_report(warehouse, every_day=True)
     print(warehouse.reports.path)
 
 

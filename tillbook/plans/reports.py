@@ -25,9 +25,9 @@ def write_standard_report(warehouse: Warehouse, daily: DataFrame, facts: DataFra
     warehouse.reports.replace(reports.chart_points(daily, facts), reports.CHARTS)
 
 
-def refresh_standard_report(warehouse: Warehouse) -> None:
+def refresh_standard_report(warehouse: Warehouse, every_day: bool = False) -> None:
     """Write the report from the warehouse's rollups, reading only the facts that changed since the last one."""
-    write_standard_report(warehouse, warehouse.daily.read(), refresh_product_units(warehouse))
+    write_standard_report(warehouse, warehouse.daily.read(), refresh_product_units(warehouse, every_day))
 
 
 def standard_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -105,21 +105,26 @@ def refresh_monthly_rollup(
     return table
 
 
-def refresh_product_units(warehouse: Warehouse) -> DataFrame:
+def refresh_product_units(warehouse: Warehouse, every_day: bool = False) -> DataFrame:
     """The ``quantity`` per date and product, after recomputing the days whose fact files have changed.
 
-    Each row names the version of the day that it came from, so no job that changes facts has to know of this table.
+    Each row names the version of the day that it came from. Only the files of new days, and of those that jobs have
+    changed since, are listed to compare it. ``every_day`` lists all of history, and so notices edits by hand too.
     """
     table = warehouse.table("daily_product_sales", PRODUCT_UNITS, "month")
-    current = warehouse.facts.versions()
+    listed, held = warehouse.unreported_days.days(), warehouse.facts.partitions()
     stored = dict(table.read().select("order_date", "version").distinct().collect())
-    if changed := {day for day in current.keys() | stored.keys() if current.get(day) != stored.get(day)}:
+    doubtful = held | stored.keys() if every_day else listed | (held ^ stored.keys())
+    current = warehouse.facts.versions(doubtful)
+    if changed := {day for day in doubtful if current.get(day) != stored.get(day)}:
         months = {day.replace(day=1) for day in changed}
         versions = local_frame(warehouse.spark, current.items(), schema_of(order_date=DATE, version=TEXT))
         units = warehouse.facts.read(changed).groupBy("order_date", "product").agg(total("quantity").alias("quantity"))
         # There is one version per calendar day.
         fresh = units.join(F.broadcast(versions), "order_date").withColumn("month", month_of())
         table.replace(table.read(months).where(~among("order_date", changed)).unionByName(fresh), months)
+    # A day that is still owed a refresh may belong to a job that hasn't put its facts in place yet.
+    warehouse.unreported_days.discard(listed - warehouse.owed_refreshes.days())
     return table.read()
 
 

@@ -42,9 +42,10 @@ class StateFile:
 
 @dataclass(frozen=True)
 class DayList:
-    """A stored set of days."""
+    """A stored set of days. Those added are also added to the ``follower``, which strikes them off in its own time."""
 
     state: StateFile
+    follower: "DayList | None" = None
 
     def days(self) -> set[date]:
         """The days that are listed now."""
@@ -52,8 +53,10 @@ class DayList:
 
     def add(self, days: Iterable[date]) -> None:
         """List these days too."""
-        listed = self.days()
-        self._change(listed, listed.union(days))
+        listed, days = self.days(), set(days)
+        if self.follower:
+            self.follower.add(days)
+        self._change(listed, listed | days)
 
     def discard(self, days: Iterable[date]) -> None:
         """Strike these days off."""

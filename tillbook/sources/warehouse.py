@@ -39,7 +39,8 @@ class Warehouse:
         self.location = files.qualified(spark, location or scratch_folder(spark, "warehouse"))
         self.landing = Landing(spark, landing or self.path("landing"), multi_line, markers, quiet)
         self.handled_deliveries = DeliveryCheckpoint(StateFile(spark, self.path("progress/handled_deliveries")))
-        self.owed_refreshes = DayList(StateFile(spark, self.path("progress/owed_refreshes")))
+        self.unreported_days = DayList(StateFile(spark, self.path("progress/unreported_days")))
+        self.owed_refreshes = DayList(StateFile(spark, self.path("progress/owed_refreshes")), self.unreported_days)
         self.staged = self.table("staged_lines", schemas.CLEAN_LINES, "ds")
         self.facts = self.table("fact_sales", schemas.STORED_FACTS, "order_date")
         self.fact_rewrites = RedoLog.of(self.facts)
