@@ -57,14 +57,14 @@ def load_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -
     isn't stored yet are added, so earlier facts keep their files and a repeated batch adds nothing.
     """
     warehouse.open_for_writing()
+    skipped_uploads = Journal.of(warehouse, "skipped_uploads", BROKEN_UPLOADS).begin(batch_id)
+    skipped_lines = Journal.of(warehouse, "skipped_lines", REJECTED_LINES).begin(batch_id)
     unloadable = F.col("reason").isin(cleaning.UNDATED, cleaning.TOO_LARGE, cleaning.OTHER_DAY)
     with cached(parse_uploads(uploads)) as parsed:
         raw = upload_lines(parsed, keep=["ds"])
         days = distinct_values(parsed.where(is_readable()), "ds")
-        Journal.of(warehouse, "skipped_uploads", BROKEN_UPLOADS).append(parsed.where(~is_readable()), batch_id)
-        Journal.of(warehouse, "skipped_lines", REJECTED_LINES).append(
-            cleaning.judge_lines(raw).where(unloadable), batch_id
-        )
+        skipped_uploads.append(parsed.where(~is_readable()), batch_id)
+        skipped_lines.append(cleaning.judge_lines(raw).where(unloadable), batch_id)
         lines = keyed_loadable_lines(raw).select(*_KEYED_SALES.names).distinct()
         unseen = lines.join(warehouse.facts.read(days), ["order_date", "line_key"], "left_anti")
         warehouse.owed_refreshes.add(days)
@@ -74,8 +74,8 @@ def load_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -
 
 def close_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int) -> None:
     """Book a batch of uploads in ``closed_days``. A line is on time if any file that holds it is."""
-    files = Journal.of(warehouse, "closing_files", _CLOSING_FILES)
-    lines = Journal.of(warehouse, "closing_lines", _CLOSING_LINES)
+    files = Journal.of(warehouse, "closing_files", _CLOSING_FILES).begin(batch_id)
+    lines = Journal.of(warehouse, "closing_lines", _CLOSING_LINES).begin(batch_id)
     late = F.col("late")
     timed = uploads.withColumn("late", F.col("arrived_at") > F.col("ds").cast(TIMESTAMP) + F.lit(CLOSING_TIME))
     with cached(parse_uploads(timed).where(is_readable()).drop("content")) as parsed:
@@ -101,8 +101,8 @@ def close_upload_batch(warehouse: Warehouse, uploads: DataFrame, batch_id: int)
 
 def apply_delivery_batch(warehouse: Warehouse, resent: DataFrame, batch_id: int) -> None:
     """Rebuild the days whose newest delivery has lines in this batch. Lines of older deliveries change nothing."""
-    deliveries = Journal.of(warehouse, "deliveries", _DELIVERIES)
-    sales = Journal.of(warehouse, "delivered_sales", _DELIVERED_SALES, "order_date")
+    deliveries = Journal.of(warehouse, "deliveries", _DELIVERIES).begin(batch_id)
+    sales = Journal.of(warehouse, "delivered_sales", _DELIVERED_SALES, "order_date").begin(batch_id)
     with cached(resent.select(*_DELIVERIES.names).distinct()) as arrived:
         deliveries.append(arrived, batch_id)
         known = _latest_deliveries(deliveries.read(distinct_values(arrived, "ds")))

@@ -52,8 +52,8 @@ def keyed_loadable_lines(raw: DataFrame) -> DataFrame:
 
 def roll_up_batch(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> None:
     """Add a batch's new lines to the daily rollup. Those without a category are counted in ``uncategorized_sales``."""
-    journal = Journal.of(warehouse, "counted_lines", _COUNTED_KEYS, "order_date")
-    batch_sums = Journal.of(warehouse, "counted_sums", schema_of(DAILY_ROLLUP, month=DATE), "month")
+    journal = Journal.of(warehouse, "counted_lines", _COUNTED_KEYS, "order_date").begin(batch_id)
+    batch_sums = Journal.of(warehouse, "counted_sums", schema_of(DAILY_ROLLUP, month=DATE), "month").begin(batch_id)
     with cached(keyed_loadable_lines(raw).select(*_COUNTED_COLUMNS).distinct()) as lines:
         days = distinct_values(lines, "order_date")
         with cached(journal.unseen(lines, days, batch_id)) as unseen:
@@ -76,7 +76,7 @@ def pass_on_new_lines(warehouse: Warehouse, raw: DataFrame, batch_id: int) -> No
     stand_in = F.date_add(day_literal(date.min), F.pmod(F.hash("order_date"), _UNDATED_DAYS))
     day = F.coalesce(as_date(F.col("order_date")), stand_in)
     with cached(lines.withColumn("day", day).select(*_DISTINCT_LINES.names)) as arrived:
-        journal = _distinct_lines(warehouse)
+        journal = _distinct_lines(warehouse).begin(batch_id)
         journal.append(journal.unseen(arrived, distinct_values(arrived, "day"), batch_id), batch_id)
 
 

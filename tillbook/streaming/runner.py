@@ -14,6 +14,7 @@ from tillbook.schemas import LONG, schema_of
 from tillbook.session import overridden
 from tillbook.sources import files
 from tillbook.sources.partitioned import Partition, PartitionedTable, overwrite_partitions, read_parquet
+from tillbook.sources.redo import RedoLog
 from tillbook.sources.warehouse import Warehouse
 
 # State that grows with the orders or customers belongs on disk, not on the executors' heaps.
@@ -46,15 +47,30 @@ def drain(warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandl
 
 @dataclass(frozen=True)
 class Journal:
-    """A table that only grows, with a folder per day and batch, so that a repeated batch overwrites itself."""
+    """A table that only grows, with a folder per day and batch, so that a repeated batch overwrites itself.
+
+    Every ``merge_every`` batches, each day with that many folders has them merged into one, so none has twice as many.
+    """
 
     table: PartitionedTable
+    merge_every: int = 16
 
     @classmethod
     def of(cls, warehouse: Warehouse, name: str, schema: StructType, key: str = "ds") -> "Journal":
         """The warehouse's journal of this name."""
         return cls(warehouse.table(name, schema_of(schema, batch=LONG), key))
 
+    def begin(self, batch_id: int) -> "Journal":
+        """Make the journal ready for a batch, before that reads it. Earlier batches are final, and so can be merged."""
+        if batch_id and batch_id % self.merge_every == 0:
+            # A stop in here has this same batch run again, so no other needs to look for unfinished work.
+            rewrites, batch = RedoLog.of(self.table, _replace_all_batches), F.col("batch")
+            rewrites.recover()
+            if crowded := [day for day in self.table.partitions() if self._folders(day) >= self.merge_every]:
+                merged = self.table.read(crowded).withColumn("batch", F.greatest(batch, F.lit(batch_id - 1)))
+                rewrites.rewrite(merged)
+        return self
+
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All entries, or those of some days."""
         return self.table.read(days).drop("batch")
@@ -73,6 +89,16 @@ class Journal:
         seen = self.table.read(days).where(F.col("batch") < batch_id)
         return lines.join(seen, [self.table.key, "line_key"], "left_anti")
 
+    def _folders(self, day: date) -> int:
+        return len(files.child_names(self.table.spark, self.table.folder(day)))
+
+
+def _replace_all_batches(saved: PartitionedTable, table: PartitionedTable, days: Collection[date]) -> None:
+    """Only a write to the day's own folder replaces the batches that it has no rows for."""
+    for day in sorted(days):
+        writer = saved.read([day]).drop(table.key).write.options(partitionOverwriteMode="static")
+        writer.partitionBy("batch").parquet(table.folder(day), mode="overwrite")
+
 
 @dataclass(frozen=True)
 class ChangeLog:
