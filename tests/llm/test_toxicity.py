@@ -35,6 +35,28 @@ def trained(spark):
     return toxicity.train_toxicity(with_clashing_columns(documents(spark, rows)), table(spark, labels, LABELS))
 
 
+def test_probabilities_are_those_of_a_plain_loop(random_net):
+    texts, weights, expected = random_texts([0, 1, 7, 30], seed=4), random_net.weights, []
+    embedding, nothing = dict(zip(random_net.hashes, random_net.embeddings[1:])), np.zeros(4)
+    for words in np.split(texts.words, np.cumsum(texts.lengths)[:-1]):
+        vectors = [embedding.get(word, nothing) + embedding.get(stem, nothing) for word, stem in words]
+        padded, logit = [nothing, nothing, *vectors, nothing, nothing], weights["bias"][0]
+        for number, taps in enumerate(weights["filters"].reshape(12, 3, 4)):
+            width = number // 4 + 1
+            peak = max(sum(taps[at] @ padded[start + at] for at in range(width)) for start in range(len(padded) - 2))
+            logit += weights["output"][number] * max(peak + weights["filter_bias"][number], 0)
+        expected.append(1 / (1 + np.exp(-logit)))
+    assert random_net.probabilities(texts) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_cross_fitted_score_does_not_depend_on_the_texts_own_label():
+    texts, labels = random_texts([6, 7, 8] * 30), np.arange(90) % 2
+    texts.words[np.cumsum(texts.lengths)[labels == 1] - 1] = 99
+    flipped = np.where(texts.lengths % 3 == 0, 1 - labels, labels)
+    before, after = (toxicity.Sample(texts, own, 0.0).cross_fit().probabilities(texts) for own in (labels, flipped))
+    assert ((before == after) == (labels != flipped)).all()
+
+
 def test_gradients_match_finite_differences(random_net):
     texts, labels = random_texts([5, 0, 12], seed=2), np.array([1, 0, 0])
 

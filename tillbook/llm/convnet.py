@@ -36,6 +36,10 @@ class Texts(NamedTuple):
     words: np.ndarray
     lengths: np.ndarray
 
+    def where(self, chosen: np.ndarray) -> "Texts":
+        """The texts that a mask marks."""
+        return Texts(self.words.compress(np.repeat(chosen, self.lengths), axis=0), self.lengths[chosen])
+
 
 @dataclass
 class ConvNet:

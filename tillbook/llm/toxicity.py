@@ -1,6 +1,7 @@
 """Scoring toxicity with a small convolutional network, and calibrating its threshold for each language."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,48 @@ DEFAULT_THRESHOLD = 0.3
 
 _STEM_LENGTH = 4
 _SCORE_STEPS = 100
+_FOLDS = 3
+
+
+@dataclass(frozen=True)
+class CrossFit:
+    """Networks that were each fitted without one fold of a sample. A text is scored by the one that can't know it.
+
+    A text's fold follows from its number of words, so copies share theirs.
+    """
+
+    nets: Sequence[ConvNet]
+
+    def probabilities(self, texts: Texts) -> np.ndarray:
+        """Each whole text's probability of label 1."""
+        result = np.empty(len(texts.lengths))
+        for fold, net in enumerate(self.nets):
+            own = texts.lengths % len(self.nets) == fold
+            result[own] = net.probabilities(texts.where(own))
+        return result
+
+
+@dataclass(frozen=True)
+class Sample:
+    """Labelled texts to fit to, and the ``log_odds`` of being toxic among all labels, drawn or not."""
+
+    texts: Texts
+    labels: np.ndarray
+    log_odds: float
+    seed: int = 0
+
+    def fit(self) -> ConvNet:
+        """The network of all texts."""
+        return self._fit(np.full(len(self.labels), True))
+
+    def cross_fit(self, folds: int = _FOLDS) -> CrossFit:
+        """One network for each fold, of the texts in the others."""
+        return CrossFit([self._fit(self.texts.lengths % folds != fold) for fold in range(folds)])
+
+    def _fit(self, chosen: np.ndarray) -> ConvNet:
+        net = train_convnet(self.texts.where(chosen), self.labels[chosen], seed=self.seed)
+        net.weights["bias"] += self.log_odds
+        return net
 
 
 def train_toxicity(
@@ -32,16 +75,22 @@ def train_toxicity(
     toxic texts among all labels. Null labels are skipped, and an id with both labels is toxic. Without any labels
     every score is near one half.
     """
+    return draw_sample(docs, labels, max_per_label, max_words, seed).fit()
+
+
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, max_per_label: int = 4000, max_words: int = 4_000_000, seed: int = 0
+) -> Sample:
+    """The bounded sample that ``train_toxicity`` describes."""
     known = materialize(_clean_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
     ticketed = known.withColumn("ticket", F.xxhash64(F.lit(seed), "doc_id"))
     drawn = materialize(_first_of_each_label(ticketed, ["ticket"], max_per_label))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = examples.groupBy("toxic", _hashed_words().alias("words")).agg(F.min("ticket").alias("ticket"))
     sample = _within_budget(materialize(examples), max_per_label, max_words // 2)
-    net = train_convnet(_as_texts(sample["words"].combine_chunks()), sample["toxic"].to_numpy(), seed=seed)
     totals = dict(known.groupBy("toxic").count().collect())
-    net.weights["bias"] += np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
-    return net
+    log_odds = np.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1))
+    return Sample(_as_texts(sample["words"].combine_chunks()), sample["toxic"].to_numpy(), log_odds, seed)
 
 
 def score_toxicity(docs: DataFrame, net: ConvNet, *carried: str) -> DataFrame:
@@ -50,15 +99,7 @@ def score_toxicity(docs: DataFrame, net: ConvNet, *carried: str) -> DataFrame:
     Whole texts are read, however long. Null, empty and wordless texts all get the score of no words. Repeated rows get
     equal scores, other columns are ignored, and no rows give no rows.
     """
-    kept = docs.select("doc_id", *carried).schema
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = net.probabilities(_as_texts(batch.column(len(kept))))
-            yield batch.select(range(len(kept))).append_column("score", pa.array(scores))
-
-    schema = StructType([*kept, StructField("score", DoubleType())])
-    return docs.select("doc_id", *carried, _hashed_words()).mapInArrow(score, schema)
+    return _scored(docs, {"score": net}, carried)
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int = 10) -> DataFrame:
@@ -84,13 +125,33 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
 
 
 def flag_toxic(docs: DataFrame, labels: DataFrame, max_per_label: int = 4000) -> DataFrame:
-    """Train, score and calibrate: per row ``doc_id``, ``lang``, ``score``, its ``threshold`` and ``flagged``."""
-    scored = materialize(score_toxicity(docs, train_toxicity(docs, labels, max_per_label), "lang"))
-    judged = join_back(scored, materialize(calibrate_thresholds(scored, labels)), ["lang"], "left")
+    """Train, score and calibrate: per row ``doc_id``, ``lang``, ``score``, its ``threshold`` and ``flagged``.
+
+    A network is too sure of the texts that it was fitted to, so the thresholds are set on cross-fitted scores.
+    """
+    sample = draw_sample(docs, labels, max_per_label)
+    scored = materialize(_scored(docs, {"score": sample.fit(), "unseen": sample.cross_fit()}, ["lang"]))
+    thresholds = calibrate_thresholds(scored.withColumn("score", F.col("unseen")), labels)
+    judged = join_back(scored.drop("unseen"), materialize(thresholds), ["lang"], "left")
     judged = judged.withColumn("threshold", F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD)))
     return judged.withColumn("flagged", F.col("score") >= F.col("threshold"))
 
 
+def _scored(docs: DataFrame, models: Mapping[str, ConvNet | CrossFit], carried: Sequence[str]) -> DataFrame:
+    """A column for each model, from one pass over the texts."""
+    kept = docs.select("doc_id", *carried).schema
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, rows = _as_texts(batch.column(len(kept))), batch.select(range(len(kept)))
+            for name, model in models.items():
+                rows = rows.append_column(name, pa.array(model.probabilities(texts)))
+            yield rows
+
+    schema = StructType([*kept, *[StructField(name, DoubleType()) for name in models]])
+    return docs.select("doc_id", *carried, _hashed_words()).mapInArrow(score, schema)
+
+
 def _first_of_each_label(rows: DataFrame, order_by: list[str], count: int) -> DataFrame:
     clean, toxic = (rows.where(F.col("toxic") == label).orderBy(*order_by).limit(count) for label in (0, 1))
     return clean.union(toxic)
