@@ -4,12 +4,15 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import read_rows, tuples
 from tillbook.llm import window_network
 from tillbook.llm.pseudo_likelihood import Settings, pseudo_likelihood_scores, score_documents
+from tillbook.llm.vector_sums import as_blocks, sum_blocks
+from tillbook.session import overridden
 
 
 @pytest.fixture
@@ -75,6 +78,25 @@ def test_held_out_text_scores_far_above_the_same_words_shuffled(spark):
     assert perplexity[1] < 2 and perplexity[2] > 30
 
 
+def test_scores_follow_neither_the_partitions_nor_the_number_of_tasks(spark):
+    def scores(partitions):
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            scored = score_documents(docs.repartition(partitions), settings=Settings(group_words=700, rounds=2))
+            return [score for _, score in sorted(tuples(scored, "doc_id", "log_likelihood"))]
+
+    docs = documents(spark, [(i, " ".join(walk(i, 100))) for i in [*range(100), *[0] * 50]])
+    in_one = pytest.approx(scores(1), rel=1e-6)
+    assert scores(8) == in_one and scores(32) == in_one
+
+
+def test_a_tree_of_sums_gives_the_plain_sum(spark):
+    draw = np.random.default_rng(0)
+    vectors = draw.integers(-(2**17), 2**17, (5, 20_000)) * (draw.random((5, 20_000)) < 0.3)
+    vectors[0], vectors[1], vectors[2] = 0, 128, -128
+    sent = pa.Table.from_batches(batch for sender, own in enumerate(vectors) for batch in as_blocks(own, sender))
+    assert (sum_blocks(spark.createDataFrame(sent), 6, 20_000, fan_in=2) == vectors.sum(axis=0)).all()
+
+
 @pytest.mark.parametrize("common_words", [65_535, 602])
 def test_uncommon_words_of_one_class_are_told_apart_as_context(spark, common_words):
     # Made-up texts: "salt" and "bread" are equally frequent, and rarer than 602 other words.

@@ -2,13 +2,17 @@
 
 A word's probability is that of its frequency class, from a window network, times its share of that class, from counts
 over the whole corpus (Mikolov et al., 2011). Tasks hold only the 65,535 commonest words. All others form one class,
-and are joined with the full vocabulary, where none can be a hot key. The network learns from every document: in each
-epoch every partition trains a copy on words masked at random, and Spark averages the changes.
+and are joined with the full vocabulary, where none can be a hot key.
+
+The network learns from every document. A hash of its id and words deals each into a group of bounded size, and fixes
+its place there. The groups take turns in a few rounds: those of one round each train a copy on words masked at random,
+and the mean of their changes starts the next. Nothing in this depends on how the input is cut into files or tasks.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -21,23 +25,27 @@ from pyspark.sql.types import StructType
 
 from tillbook.llm.adam import Adam, Weights
 from tillbook.llm.text import terms
+from tillbook.llm.vector_sums import BLOCKS, as_blocks, sum_blocks
 from tillbook.llm.window_network import WindowNetwork
-from tillbook.operators.joins import join_back
+from tillbook.operators.joins import broadcast_if_small, join_back
+from tillbook.session import task_count
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_table
 
 _RANK = np.uint32
 _LEARNING_RATE = 0.02
 _DOCUMENTS_PER_CHUNK = 1024
-_WEIGHTS_PER_BLOCK = 8192
 
 # Changes are summed as multiples of this, so that the order of summing doesn't matter.
-_CHANGE_UNIT = 2.0**-14
+_CHANGE_UNIT = 2.0**-11
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The model's shape and training. Each common word has its own embeddings; the others are hashed into buckets."""
+    """The model's shape and training. Each common word has its own embeddings; the others are hashed into buckets.
+
+    A task holds one group of about ``group_words`` at a time, and reads it ``epochs`` times, each with new masks.
+    """
 
     radius: int = 2
     hidden: int = 24
@@ -46,6 +54,8 @@ class Settings:
     rare_buckets: int = 4096
     epochs: int = 3
     mask_rate: float = 0.1
+    group_words: int = 5_000_000
+    rounds: int = 4
     seed: int = 0
 
 
@@ -54,6 +64,7 @@ class Vocabulary:
     """``counts`` has every word's hash. The arrays are by rank in ``common``; further ranks are the others' buckets."""
 
     counts: DataFrame
+    n_words: int
     common: np.ndarray
     classes: np.ndarray
     class_totals: np.ndarray
@@ -64,11 +75,11 @@ def score_documents(docs: DataFrame, corpus: DataFrame | None = None, settings:
     """Per row: ``doc_id``, ``n_words``, the summed ``log_likelihood`` of all words, and ``pseudo_perplexity``.
 
     The model is trained on ``corpus``, by default on ``docs`` themselves. Words are runs of letters and digits in lower
-    case, and one that the corpus lacks gets less than its rarest. Reruns agree if the input is partitioned alike.
+    case, and one that the corpus lacks gets less than its rarest. Any partitioning gives the same model.
 
     A null or wordless text has 0 words, a log-likelihood of 0 and a null perplexity. Rows with repeated or null ids are
-    each scored, and each count in training. A very long text is scored to its end, in blocks. Other columns are
-    ignored, and no rows give no rows.
+    each scored and counted; the network trains once on those equal in id and words. A very long text is scored to its
+    end, in blocks. Other columns are ignored, and no rows give no rows.
     """
     vocabulary = _count_words(docs if corpus is None else corpus, settings)
     network = WindowNetwork(np.arange(len(vocabulary.classes)), vocabulary.classes, settings.radius)
@@ -98,7 +109,7 @@ def _count_words(corpus: DataFrame, settings: Settings) -> Vocabulary:
     class_totals = np.bincount(classes, frequencies)
     log_shares = np.log(frequencies / class_totals[classes])
     classes, log_shares = (np.pad(array, (0, settings.rare_buckets - 1), "edge") for array in (classes, log_shares))
-    return Vocabulary(counts, top["hash"].to_numpy(), classes, class_totals, log_shares)
+    return Vocabulary(counts, n_words, top["hash"].to_numpy(), classes, class_totals, log_shares)
 
 
 def _frequency_classes(frequencies: np.ndarray, n_classes: int) -> np.ndarray:
@@ -134,57 +145,73 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _train(encoded: DataFrame, network: WindowNetwork, vocabulary: Vocabulary, settings: Settings) -> Weights:
     shares = vocabulary.class_totals / vocabulary.class_totals.sum()
     weights = network.initial_weights(shares, settings.hidden, settings.seed)
-    for epoch in range(settings.epochs):
-        weights = _train_epoch(encoded, network, weights, settings, epoch)
+    n_groups = -(-vocabulary.n_words // settings.group_words)
+    if not (n_groups and settings.epochs):
+        return weights
+    grouped = _ticketed(encoded, settings.seed).withColumn("group", F.pmod("ticket", F.lit(n_groups)))
+    rounds = min(settings.rounds, n_groups)
+    rates = np.linspace(_LEARNING_RATE, 0, rounds * settings.epochs, endpoint=False).reshape(rounds, -1)
+    for turn in range(rounds):
+        groups = range(turn * n_groups // rounds, (turn + 1) * n_groups // rounds)
+        weights = _Round(network, weights, settings, rates[turn].tolist()).train(grouped, groups)
     return weights
 
 
-def _train_epoch(encoded: DataFrame, network: WindowNetwork, start: Weights, settings: Settings, epoch: int) -> Weights:
-    """One pass over all documents. Each partition sends only the weights that it changed, in blocks."""
-    rate = _LEARNING_RATE * (1 - epoch / settings.epochs)
+def _ticketed(encoded: DataFrame, seed: int) -> DataFrame:
+    """The ``ranks`` of each different row and its ``ticket``. Repeats are left out, or they could crowd one group."""
+    rows = encoded.select("row", "ranks", F.xxhash64(F.lit(seed), "doc_id", "ranks").alias("ticket"))
+    firsts = rows.groupBy("ticket").agg(F.min("row").alias("first"), F.count("*").alias("repeats"))
+    repeated = broadcast_if_small(materialize(firsts.where(F.col("repeats") > 1)))
+    marked = rows.join(repeated, "ticket", "left")
+    return marked.where(F.coalesce("first", "row") == F.col("row")).select("ticket", "ranks")
 
-    def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-        optimizer, seen = Adam({name: array.copy() for name, array in start.items()}), 0
-        for batch in _in_chunks(batches):
-            ranks, lengths = _unpack(batch["ranks"])
-            masked = random.permutation(np.flatnonzero(random.random(len(ranks)) < settings.mask_rate))
-            network.learn(optimizer, ranks, lengths, masked, rate)
-            seen += len(masked)
-        changes = np.concatenate([(optimizer.weights[name] - start[name]).ravel() for name in start])
-        yield _pack_changes(changes, seen)
-
-    schema = "block long, seen long, changed binary, changes binary"
-    blocks = encoded.select("ranks").mapInArrow(train_partition, schema).repartition("block")
-    averaged = blocks.mapInArrow(_average_changes, "block long, means binary").toArrow().sort_by("block")
-    if not len(averaged):
-        return start
-    cells = np.frombuffer(b"".join(averaged["means"].to_pylist()), np.float32)
-    means = np.split(cells, np.cumsum([array.size for array in start.values()]))
-    return {name: (old + mean.reshape(old.shape)).astype(old.dtype) for (name, old), mean in zip(start.items(), means)}
-
-
-def _pack_changes(changes: np.ndarray, seen: int) -> pa.RecordBatch:
-    """Per block of weights: a bit for each that ``changed``, and their ``changes`` in half precision."""
-    blocks = np.split(changes, range(_WEIGHTS_PER_BLOCK, len(changes), _WEIGHTS_PER_BLOCK))
-    changed = [np.packbits(block != 0).tobytes() for block in blocks]
-    values = [block[block != 0].astype(np.float16).tobytes() for block in blocks]
-    numbers, seen_by_block = np.arange(len(blocks)), np.full(len(blocks), seen)
-    return pa.record_batch({"block": numbers, "seen": seen_by_block, "changed": changed, "changes": values})
-
-
-def _average_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's mean changes, filled up with zeros. Partitions weigh as many words as they masked."""
-    sums, totals = defaultdict(lambda: np.zeros(_WEIGHTS_PER_BLOCK, np.int64)), Counter()
-    for batch in batches:
-        for block, seen, changed, changes in zip(*batch.to_pydict().values()):
-            cells = np.flatnonzero(np.unpackbits(np.frombuffer(changed, np.uint8)).view(bool))
-            units = np.rint(np.frombuffer(changes, np.float16).astype(np.float32) / _CHANGE_UNIT)
-            sums[block][cells] += units.astype(np.int64) * seen
-            totals[block] += seen
-    for block, summed in sums.items():
-        means = (summed * _CHANGE_UNIT / max(totals[block], 1)).astype(np.float32)
-        yield pa.record_batch({"block": [block], "means": [means.tobytes()]})
+
+@dataclass(frozen=True)
+class _Round:
+    """Groups that each train a copy of the ``start`` weights, with one of the learning ``rates`` per epoch."""
+
+    network: WindowNetwork
+    start: Weights
+    settings: Settings
+    rates: Sequence[float]
+
+    def train(self, grouped: DataFrame, groups: range) -> Weights:
+        """The weights after the mean of these groups' changes."""
+        tasks, group = min(len(groups), task_count(grouped.sparkSession)), F.col("group")
+        dealt = grouped.where(group.between(groups[0], groups[-1])).repartitionById(tasks, (group % tasks).cast("int"))
+        blocks = dealt.sortWithinPartitions("group", "ticket").mapInArrow(self._summed_changes, BLOCKS)
+        means = sum_blocks(blocks, tasks, self._size)
+        means *= _CHANGE_UNIT / len(groups)
+        return {name: self.start[name] + mean for name, mean in self._shaped(means).items()}
+
+    @property
+    def _size(self) -> int:
+        return sum(array.size for array in self.start.values())
+
+    def _shaped(self, cells: np.ndarray) -> Weights:
+        pieces = np.split(cells, np.cumsum([array.size for array in self.start.values()]))
+        return {name: piece.reshape(array.shape) for (name, array), piece in zip(self.start.items(), pieces)}
+
+    def _summed_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["group"].to_pylist(), batch["ranks"].to_pylist()))
+        total = np.zeros(self._size, np.int64)
+        sums = self._shaped(total)
+        for group, own in groupby(rows, itemgetter(0)):
+            for name, change in self._trained(group, [ranks for _, ranks in own]).items():
+                change -= self.start[name]
+                change /= _CHANGE_UNIT
+                sums[name] += np.rint(change, out=change).astype(np.int32)
+        yield from as_blocks(total, TaskContext.get().partitionId())
+
+    def _trained(self, group: int, texts: Sequence[bytes]) -> Weights:
+        random = np.random.default_rng([self.settings.seed, group])
+        optimizer = Adam({name: array.copy() for name, array in self.start.items()})
+        for rate in self.rates:
+            for first in range(0, len(texts), _DOCUMENTS_PER_CHUNK):
+                ranks, lengths = _unpack(texts[first : first + _DOCUMENTS_PER_CHUNK])
+                masked = random.permutation(np.flatnonzero(random.random(len(ranks)) < self.settings.mask_rate))
+                self.network.learn(optimizer, ranks, lengths, masked, rate)
+        return optimizer.weights
 
 
 def _score_classes(encoded: DataFrame, network: WindowNetwork, weights: Weights, log_shares: np.ndarray) -> DataFrame:
@@ -192,7 +219,7 @@ def _score_classes(encoded: DataFrame, network: WindowNetwork, weights: Weights,
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_chunks(batches):
-            ranks, lengths = _unpack(batch["ranks"])
+            ranks, lengths = _unpack(batch["ranks"].to_pylist())
             per_word = network.log_probabilities(weights, ranks, lengths) + log_shares[ranks]
             totals = np.bincount(np.repeat(np.arange(len(lengths)), lengths), per_word, len(lengths))
             added = {"n_words": lengths, "log_likelihood": totals.astype(float)}
@@ -216,9 +243,9 @@ def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _DOCUMENTS_PER_CHUNK)
 
 
-def _unpack(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // np.dtype(_RANK).itemsize
-    return np.frombuffer(b"".join(packed.to_pylist()), _RANK), lengths
+def _unpack(packed: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.fromiter(map(len, packed), np.int64) // np.dtype(_RANK).itemsize
+    return np.frombuffer(b"".join(packed), _RANK), lengths
 
 
 def pseudo_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
