@@ -2,14 +2,17 @@
 
 import math
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
 from tests.support import read_rows, tuples
-from tillbook.llm import window_network
+from tillbook.llm import pseudo_likelihood, window_network
 from tillbook.llm.pseudo_likelihood import Settings, pseudo_likelihood_scores, score_documents
 from tillbook.llm.vector_sums import as_blocks, sum_blocks
 from tillbook.session import overridden
@@ -89,6 +92,11 @@ def test_scores_follow_neither_the_partitions_nor_the_number_of_tasks(spark):
     assert scores(8) == in_one and scores(32) == in_one
 
 
+def test_the_trainer_reaches_an_executor_that_lacks_the_library():
+    unpickle = "import pickle, sys; sys.modules['tillbook'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", unpickle], input=cloudpickle.dumps(pseudo_likelihood._Trainer), check=True)
+
+
 def test_a_tree_of_sums_gives_the_plain_sum(spark):
     draw = np.random.default_rng(0)
     vectors = draw.integers(-(2**17), 2**17, (5, 20_000)) * (draw.random((5, 20_000)) < 0.3)

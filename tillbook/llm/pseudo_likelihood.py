@@ -153,7 +153,7 @@ def _train(encoded: DataFrame, network: WindowNetwork, vocabulary: Vocabulary, s
     rates = np.linspace(_LEARNING_RATE, 0, rounds * settings.epochs, endpoint=False).reshape(rounds, -1)
     for turn in range(rounds):
         groups = range(turn * n_groups // rounds, (turn + 1) * n_groups // rounds)
-        weights = _Round(network, weights, settings, rates[turn].tolist()).train(grouped, groups)
+        weights = _train_round(grouped, groups, _Trainer(network, weights, settings, rates[turn].tolist()))
     return weights
 
 
@@ -167,35 +167,29 @@ def _ticketed(encoded: DataFrame, seed: int) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Round:
-    """Groups that each train a copy of the ``start`` weights, with one of the learning ``rates`` per epoch."""
+class _Trainer:
+    """Trains a copy of the ``start`` weights on each group, with one of the learning ``rates`` per epoch.
+
+    It travels with the tasks, so its methods may use nothing of the library outside this package.
+    """
 
     network: WindowNetwork
     start: Weights
     settings: Settings
     rates: Sequence[float]
 
-    def train(self, grouped: DataFrame, groups: range) -> Weights:
-        """The weights after the mean of these groups' changes."""
-        tasks, group = min(len(groups), task_count(grouped.sparkSession)), F.col("group")
-        dealt = grouped.where(group.between(groups[0], groups[-1])).repartitionById(tasks, (group % tasks).cast("int"))
-        blocks = dealt.sortWithinPartitions("group", "ticket").mapInArrow(self._summed_changes, BLOCKS)
-        means = sum_blocks(blocks, tasks, self._size)
-        means *= _CHANGE_UNIT / len(groups)
-        return {name: self.start[name] + mean for name, mean in self._shaped(means).items()}
-
     @property
-    def _size(self) -> int:
+    def size(self) -> int:
         return sum(array.size for array in self.start.values())
 
-    def _shaped(self, cells: np.ndarray) -> Weights:
+    def shaped(self, cells: np.ndarray) -> Weights:
         pieces = np.split(cells, np.cumsum([array.size for array in self.start.values()]))
         return {name: piece.reshape(array.shape) for (name, array), piece in zip(self.start.items(), pieces)}
 
-    def _summed_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed_changes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["group"].to_pylist(), batch["ranks"].to_pylist()))
-        total = np.zeros(self._size, np.int64)
-        sums = self._shaped(total)
+        total = np.zeros(self.size, np.int64)
+        sums = self.shaped(total)
         for group, own in groupby(rows, itemgetter(0)):
             for name, change in self._trained(group, [ranks for _, ranks in own]).items():
                 change -= self.start[name]
@@ -214,6 +208,16 @@ class _Round:
         return optimizer.weights
 
 
+def _train_round(grouped: DataFrame, groups: range, trainer: _Trainer) -> Weights:
+    """The weights after the mean of these groups' changes."""
+    tasks, group = min(len(groups), task_count(grouped.sparkSession)), F.col("group")
+    dealt = grouped.where(group.between(groups[0], groups[-1])).repartitionById(tasks, (group % tasks).cast("int"))
+    blocks = dealt.sortWithinPartitions("group", "ticket").mapInArrow(trainer.summed_changes, BLOCKS)
+    means = sum_blocks(blocks, tasks, trainer.size)
+    means *= _CHANGE_UNIT / len(groups)
+    return {name: trainer.start[name] + mean for name, mean in trainer.shaped(means).items()}
+
+
 def _score_classes(encoded: DataFrame, network: WindowNetwork, weights: Weights, log_shares: np.ndarray) -> DataFrame:
     """All of each row's log-likelihood but the shares of its rare words."""
 
