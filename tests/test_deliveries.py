@@ -55,6 +55,36 @@ def test_a_delivery_that_grows_while_it_is_read_replaces_nothing(warehouse, monk
     assert caught_up(warehouse) == [(1, "ok", 3)]
 
 
+def test_a_manifest_holds_a_copied_folder_back_until_every_byte_is_there(warehouse, caplog):
+    def is_held_until(awaited):
+        caplog.clear()
+        return not warehouse.landing.deliveries() and awaited in caplog.text
+
+    first, second = (land(warehouse, f"ds=2026-06-01/part {number}.csv", record(number)) for number in (1, 2))
+    whole, manifest = second.read_bytes(), first.with_name("_MANIFEST")
+    manifest.write_text(f" {len(whole)} part 1.csv\r\n {len(whole)} ./part 2.csv\r\n {2 * len(whole)} total\r\n")
+    # A copying tool has brought the marker first, with a time later than any part's.
+    os.utime(first.with_name("_SUCCESS"), (time.time() + 3600,) * 2)
+    second.unlink()
+    assert is_held_until("part 2.csv has arrived")
+    second.write_bytes(b"")
+    assert is_held_until(f"{2 * len(whole)} bytes, not {len(whole)}")
+    second.write_bytes(whole[:-1])
+    assert is_held_until(f"not {2 * len(whole) - 1}")
+    second.write_bytes(whole)
+    stale = land(warehouse, "ds=2026-06-01/part 3.csv", record(3))
+    assert is_held_until("lists part 3.csv")
+    stale.unlink()
+    first.with_name("_SUCCESS").unlink()
+    assert caught_up(warehouse) == [(1, "ok", 2)] and caught_up(warehouse) == []
+
+
+@pytest.mark.parametrize("manifest", ["", "a.csv", "12"])
+def test_a_manifest_that_cannot_be_read_vouches_for_nothing(warehouse, manifest):
+    land(warehouse, "ds=2026-06-01/a.csv", record(1)).with_name("_MANIFEST").write_text(manifest)
+    assert not warehouse.landing.deliveries()
+
+
 def test_only_what_has_no_marker_waits_until_it_is_quiet(spark, tmp_path):
     def ready(markers):
         return list(Warehouse(spark, str(tmp_path), markers=markers, quiet=timedelta(hours=1)).landing.deliveries())

@@ -151,6 +151,21 @@ def test_a_load_fails_if_it_writes_other_lines_than_were_checked(spark, warehous
     assert warehouse.owed_refreshes.days() == {june(1), june(2)}
 
 
+def test_a_load_that_is_audited_first_replaces_nothing_if_its_count_is_off(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), audit_first=True)
+    warehouse.import_history(fact_frame(spark, [fact(day, region="Old") for day in (1, 2, 3)]))
+    raw = raw_frame(spark, [line(1), line(1, order_id="o2"), line(2), line(3, quantity="0")])
+    before = stored_files(warehouse.facts.path)
+    with pytest.raises(LoadCountError):
+        load_fact(warehouse, counted_sales(raw.where("order_id = 'o1'")), check_raw_files(raw))
+    assert stored_files(warehouse.open_for_writing().facts.path) == before
+
+    # The second day is still in the refused copy, and must not come in with the next load.
+    assert load(warehouse, line(1), line(3, quantity="0")) == {1: "ok", 2: "no_file", 3: "empty"}
+    assert regions(warehouse.facts) == regions(warehouse.totals) == [(1, "North"), (2, "Old")]
+    assert not warehouse.fact_rewrites.saved.partitions()
+
+
 def test_importing_history_never_overwrites_a_load(spark, warehouse):
     load(warehouse, line(1), line(2))
     warehouse.clear_day(june(2))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import DataQualityError
 from tillbook.functions.dates import days_from
+from tillbook.functions.encodings import alphabet_of
 from tillbook.jobs import all_jobs
 from tillbook.operators.generate import LINES_PER_DAY
 from tillbook.plans import (
@@ -58,7 +59,8 @@ def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _with_landing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     quiet = timedelta(seconds=args.quiet_seconds)
-    return Warehouse(spark, args.warehouse, args.multi_line, args.landing, args.markers, quiet)
+    options = {"fallback_encoding": args.fallback_encoding, "audit_first": args.audit_first}
+    return Warehouse(spark, args.warehouse, args.multi_line, args.landing, args.markers, quiet, **options)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -74,7 +76,8 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _salvage(spark: SparkSession, args: argparse.Namespace) -> None:
-    report = salvage.salvage_files(Warehouse(spark, args.warehouse, landing=args.landing), args.days or None)
+    warehouse = Warehouse(spark, args.warehouse, landing=args.landing, fallback_encoding=args.fallback_encoding)
+    report = salvage.salvage_files(warehouse, args.days or None)
     _deliver(report.orderBy("ds", "file"), args)
 
 
@@ -188,6 +191,14 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.show, truncate=40)
 
 
+def _one_byte_encoding(name: str) -> str:
+    try:
+        alphabet_of(name)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from None
+    return name
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="A daily sales warehouse on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
@@ -223,6 +234,9 @@ def _parser() -> argparse.ArgumentParser:
     add_output(rescue)
     for subparser in (run, catch_up, rescue):
         subparser.add_argument("--landing", help="the folder that day files arrive in; by default <warehouse>/landing")
+        subparser.add_argument(
+            "--fallback-encoding", type=_one_byte_encoding, help="read files that are not UTF-8 in this, e.g. cp1252"
+        )
     for subparser in (run, catch_up):
         subparser.add_argument(
             "--no-line-breaks",
@@ -238,6 +252,9 @@ def _parser() -> argparse.ArgumentParser:
             "--quiet-seconds", type=int, default=0, help="wait until a delivery without a marker is unchanged this long"
         )
         subparser.add_argument("--infer-dates", action="store_true", help="work out each delivery's date format")
+        subparser.add_argument(
+            "--audit-first", action="store_true", help="count a load in a copy before it replaces any stored day"
+        )
 
     refresh = command("refresh", _refresh, "recompute the daily and monthly rollups of some days, or all", "warehouse")
     refresh.add_argument("days", type=date.fromisoformat, nargs="*")

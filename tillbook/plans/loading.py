@@ -18,6 +18,7 @@ from tillbook.plans.outcomes import BROKEN, EMPTY, NO_FILE, OK, REFUSED, ROLLUP_
 from tillbook.plans.rollups import refresh_rollups
 from tillbook.schemas import SALE_COLUMNS
 from tillbook.sources.files import EPOCH
+from tillbook.sources.partitioned import PartitionedTable
 from tillbook.sources.tables import read_facts, read_raw_lines
 from tillbook.sources.warehouse import Warehouse
 
@@ -43,17 +44,18 @@ def replace_fact_days(
     warehouse.open_for_writing().owed_refreshes.add(accepted)
     if expected:
         lines = cleaning.loadable_lines(clean.where(among("ds", expected)))
-        written = _write_counted(warehouse, cleaning.as_new_facts(lines), expected, staged or len(expected) == 1)
+        with warehouse.load_target() as table:
+            written = _write_counted(table, cleaning.as_new_facts(lines), expected, staged or len(expected) == 1)
     warehouse.facts.clear(accepted.keys() - expected.keys())
     return {day: written.get(day, 0) for day in accepted}
 
 
-def _write_counted(warehouse: Warehouse, facts: DataFrame, expected: Mapping[date, int], grouped: bool) -> Counter:
+def _write_counted(table: PartitionedTable, facts: DataFrame, expected: Mapping[date, int], grouped: bool) -> Counter:
     """Each day must get at least one row and at most its checked lines; any ``copies`` must add up to all of those."""
     # With a bin for every day, the histogram is an exact count per day, at the cost of one lookup per row.
     per_day = F.histogram_numeric(F.unix_date("order_date").cast("double"), F.lit(len(expected) + 1)).alias("per_day")
     lines = [total("copies").alias("lines")] if "copies" in facts.columns else []
-    observed, written = warehouse.facts.write_observed(facts, [per_day, *lines], grouped), Counter()
+    observed, written = table.write_observed(facts, [per_day, *lines], grouped), Counter()
     for day, rows in observed["per_day"] or ():
         written[EPOCH.date() + timedelta(days=round(day))] += round(rows)
     if off := [day for day in expected if not 0 < written[day] <= expected[day]]:

@@ -5,6 +5,9 @@ are read as plain lines and cut into *stretches*. What a stretch means depends o
 where it ends is worked out for both cases. A prefix scan over those two bits hands every stretch its true start. One
 that starts inside a record passes the rest of that record back to the stretch in which it began. Every stretch then
 holds whole records, and is split by itself with ``functions.csv_text``.
+
+Bytes that are not UTF-8 would all read as the same replacement character, which makes different lines equal. They are
+therefore a fault of their record, unless a fallback encoding is named in which the whole file is then read.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,15 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillbook.functions import csv_text
+from tillbook.functions.encodings import REPLACEMENT, decode_bytes
 from tillbook.schemas import FIELDS, INT, LONG, TEXT, schema_of
 from tillbook.session import overridden, task_count
-from tillbook.sources import files
+from tillbook.sources import archives, files
 from tillbook.sources.partitioned import listing_settings
 from tillbook.sources.scratch import local_frame, materialize
 
 BAD_HEADER = "bad_header"
 OPEN_QUOTE = "open_quote"
 LONG_RECORD = "long_record"
+BAD_ENCODING = "bad_encoding"
+DAMAGED = "damaged"
 
 _LINES_PER_STRETCH = 4000
 _LINES = schema_of(file=TEXT, file_bytes=LONG, block=LONG, line=TEXT)
@@ -34,24 +40,35 @@ class CsvFiles:
 
     ``headers`` has each ``file``, its ``header`` and that one's ``problem``, if any. ``records`` has every record after
     the header: its ``file``, the ``line_number`` it starts on, its ``text`` as written, its ``problem``, and the ten
-    fields, bound by header name and null where empty or absent. The fields mean nothing if there is a problem.
+    fields, bound by header name and null where empty or absent. The fields mean nothing if there is a problem. A
+    compressed file that can't be unpacked has a problem, but neither a header nor records.
     """
 
     headers: DataFrame
     records: DataFrame
 
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], labels: Mapping[str, Column]) -> CsvFiles:
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], labels: Mapping[str, Column], fallback_encoding: str | None = None
+) -> CsvFiles:
     """Read the files once, into the scratch folder. A quote that never closes spoils only the record that it is in.
 
     ``labels`` are columns to add to both frames, worked out from ``file`` once per stretch and not for every record.
+    A ``fallback_encoding`` costs a second scan, which finds the files that need it.
     """
-    stretches = materialize(_stretches(_lines(spark, paths)))
+
+    def store_stretches(readable: Sequence[str]) -> DataFrame:
+        return materialize(_stretches(_lines(spark, readable), fallback_encoding))
+
+    stretches, damaged = archives.without_damaged(spark, paths, store_stretches)
     starts = materialize(_true_starts(stretches.drop("text")))
     texts = stretches.select("stretch", "text")
     completed = starts.join(_passed_back(texts, starts), "stretch", "left")
     outline, carried = materialize(_with_header(completed).withColumns(dict(labels))), sorted({"file", *labels})
     headers = outline.where(F.col("header").isNotNull() & (F.col("first_line") == 1))
+    if damaged:
+        unread = local_frame(spark, [(uri, DAMAGED) for uri in damaged], schema_of(file=TEXT, problem=TEXT))
+        headers = headers.unionByName(unread.withColumns(dict(labels)), allowMissingColumns=True)
     return CsvFiles(headers.select(*carried, "header", "problem"), _records(texts.join(outline, "stretch"), carried))
 
 
@@ -64,19 +81,19 @@ def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return placed.toDF(*_LINES.names)
 
 
-def _stretches(lines: DataFrame) -> DataFrame:
+def _stretches(lines: DataFrame, fallback_encoding: str | None) -> DataFrame:
     """Runs of lines as one ``text`` each, with all that the scan needs to know of it."""
     numbered = lines.withColumns({"place": F.monotonically_increasing_id(), "reader": F.spark_partition_id()})
     run = (F.col("reader") + F.floor(F.col("place") % 2**33 / _LINES_PER_STRETCH)).cast(INT)
     dealt = numbered.withColumn("run", run).repartitionById(task_count(lines.sparkSession), "run")
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n")
     stretches = dealt.groupBy("file", "file_bytes", "block", "run").agg(
-        F.min("place").alias("stretch"), F.count("*").alias("lines"), F.concat(joined, F.lit("\n")).alias("text")
+        F.min("place").alias("stretch"), F.count("*").alias("lines"), F.concat(joined, F.lit("\n")).alias("raw")
     )
+    decoded = _decoded(stretches.withColumn("bytes", F.octet_length("raw")), lines, fallback_encoding)
     text = F.col("text")
-    return stretches.drop("run").withColumns(
+    return decoded.drop("run", "raw").withColumns(
         {
-            "bytes": F.octet_length(text),
             "from_outside": csv_text.ends_inside_quotes(text),
             "from_inside": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
             "closes": csv_text.can_close_a_quote(text),
@@ -87,6 +104,23 @@ def _stretches(lines: DataFrame) -> DataFrame:
     )
 
 
+def _decoded(stretches: DataFrame, lines: DataFrame, fallback_encoding: str | None) -> DataFrame:
+    """Add the ``text`` of the ``raw`` bytes, and whether it is ``garbled``. A file has one encoding throughout."""
+    raw = F.col("raw")
+    text, garbled = F.make_valid_utf8(raw), ~F.is_valid_utf8(raw)
+    if fallback_encoding:
+        others = lines.where(~F.is_valid_utf8("line")).select("file", F.lit(True).alias("falls_back")).distinct()
+        stretches, fallback = stretches.join(materialize(others), "file", "left"), decode_bytes(raw, fallback_encoding)
+        text = F.when(F.col("falls_back"), fallback).otherwise(text)
+        garbled = F.when(F.col("falls_back"), F.col("text").contains(REPLACEMENT)).otherwise(garbled)
+    return stretches.withColumn("text", text).withColumn("garbled", garbled).drop("falls_back")
+
+
+def _is_garbled(record: Column) -> Column:
+    """A replacement character is plain text, except in a file where it may stand for bytes that couldn't be read."""
+    return F.col("garbled") & record.contains(REPLACEMENT)
+
+
 def _in_file(first: int = Window.unboundedPreceding, last: int = Window.unboundedFollowing) -> WindowSpec:
     """Some of a file's stretches, counted from the current one. Their texts never enter such a window."""
     return Window.partitionBy("file").orderBy("block", "stretch").rowsBetween(first, last)
@@ -104,16 +138,19 @@ def _true_starts(stretches: DataFrame) -> DataFrame:
     settled = F.coalesce(F.last(F.when(outside == inside, outside != flipped), True).over(earlier), F.lit(False))
     will_close = F.count_if("closes").over(whole_file) > F.count_if("closes").over(earlier)
     # Each line was given a line feed. If the file's last had none, that is a byte too many, less a byte order mark.
+    # The size of a compressed file doesn't tell, so its last line counts as ended.
     surplus = F.sum("bytes").over(whole_file) - F.col("file_bytes")
+    is_unended = surplus.isin(1, -2) & ~F.col("file").rlike(f"{archives.EXTENSION}$")
     started = counted.withColumns(
         {
             "skipped": F.when((settled != flipped) & will_close, F.col("rest_length")).otherwise(0),
             "first_line": F.zeroifnull(F.sum("lines").over(earlier)) + 1,
-            "true_length": F.col("length") - ((F.count("*").over(following) == 0) & surplus.isin(1, -2)).cast(INT),
+            "true_length": F.col("length") - ((F.count("*").over(following) == 0) & is_unended).cast(INT),
+            "garbled": F.bool_or("garbled").over(whole_file),
         }
     )
     owner = F.last(F.when(F.col("skipped") < F.col("length"), F.col("stretch")), True).over(earlier)
-    kept = ("file", "block", "stretch", "opening", "skipped", "first_line", "true_length")
+    kept = ("file", "block", "stretch", "opening", "skipped", "first_line", "true_length", "garbled")
     return started.select(*kept, owner.alias("owner"))
 
 
@@ -134,10 +171,14 @@ def _with_header(starts: DataFrame) -> DataFrame:
     first = F.first(F.when(blank_lines >= 0, F.struct(line, text)), True).over(_in_file())
     found = starts.withColumn("leading", csv_text.records_by_line(opening)).withColumn("first", first)
     named = F.array_sort(F.filter("header", lambda name: name.isin(*FIELDS)))
-    is_open = csv_text.has_open_quote(F.col("first.text"))
+    problem = (
+        F.when(_is_garbled(F.col("first.text")), BAD_ENCODING)
+        .when(csv_text.has_open_quote(F.col("first.text")), OPEN_QUOTE)
+        .when(named != F.lit(sorted(FIELDS)), BAD_HEADER)
+    )
     return (
         found.withColumns({"header": csv_text.split_fields(F.col("first.text")), "header_line": F.col("first.line")})
-        .withColumn("problem", F.when(is_open, OPEN_QUOTE).when(named != F.lit(sorted(FIELDS)), BAD_HEADER))
+        .withColumn("problem", problem)
         .drop("opening", "leading", "first")
     )
 
@@ -153,10 +194,11 @@ def _records(stretches: DataFrame, carried: Sequence[str]) -> DataFrame:
         }
     )
     by_line = F.posexplode_outer(csv_text.records_by_line(F.col("text"))).alias("offset", "text")
-    lines = whole.select(*carried, "first_line", "header_line", "problem", "places", "width", by_line)
+    lines = whole.select(*carried, "first_line", "header_line", "problem", "garbled", "places", "width", by_line)
     text, line_number = F.col("text"), (F.col("first_line") + F.col("offset")).alias("line_number")
     problem = (
         F.when(F.col("problem").isNotNull(), BAD_HEADER)
+        .when(_is_garbled(text), BAD_ENCODING)
         .when(csv_text.is_closed_within(text, len(FIELDS)), None)
         .when(csv_text.has_open_quote(text), OPEN_QUOTE)
         .when(csv_text.complete_fields(text) > F.col("width"), LONG_RECORD)

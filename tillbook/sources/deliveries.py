@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.session import overridden
-from tillbook.sources import files
+from tillbook.sources import archives, files
 from tillbook.sources.partitioned import listing_settings
 from tillbook.sources.state import StateFile
 
@@ -27,8 +27,12 @@ log = logging.getLogger(__name__)
 # The file that a sender writes last into a delivery's folder, as Hadoop and Spark jobs do by themselves.
 MARKER = "_SUCCESS"
 
+# The file that lists a delivery's parts, a line each with its bytes and its name, as ``wc -c`` prints them.
+MANIFEST = "_MANIFEST"
+
 _DAY = r"\d{4}-\d\d-\d\d"
-_DAY_ENTRY = re.compile(rf"ds=({_DAY})|sales_({_DAY})\.csv")
+_DAY_ENTRY = re.compile(rf"ds=({_DAY})|sales_({_DAY})\.csv(?:{archives.EXTENSION})?")
+_MANIFEST_LINE = re.compile(r"\s*([0-9]+)\s+(?:\./)?(.+)")
 _STAMP = "/landed_at="
 _DELIVERY_OF_FILE = rf"\A[^/]+(?:{_STAMP}[^/]*(?=/))?"
 
@@ -43,6 +47,7 @@ class Delivery:
     names: tuple[str, ...]
     written_at: datetime
     signature: str
+    size: int
 
     @property
     def is_in_parts(self) -> bool:
@@ -85,7 +90,8 @@ def list_deliveries(spark: SparkSession, folder: str, days: Iterable[date] | Non
         names[re.match(_DELIVERY_OF_FILE, name)[0]].append(name)
     name, at = files.name_within(F.col("_metadata.file_path"), root), F.unix_millis("modificationTime")
     summed = listing.groupBy(F.regexp_extract(name, _DELIVERY_OF_FILE, 0))
-    stamps = {row[0]: row[1:] for row in summed.agg(F.max(at), F.bit_xor(F.xxhash64(name, "length", at))).collect()}
+    rows = summed.agg(F.max(at), F.bit_xor(F.xxhash64(name, "length", at)), F.sum("length")).collect()
+    stamps, sizes = {row[0]: row[1:3] for row in rows}, {row[0]: row[3] for row in rows}
 
     def described(delivery: str, own: list[str]) -> Delivery:
         if delivery in stamps:
@@ -94,15 +100,22 @@ def list_deliveries(spark: SparkSession, folder: str, days: Iterable[date] | Non
             written_at = max(files.modified_at(spark, f"{folder}/{name}") for name in own)
         signature = sha256(repr((own, written_at, stamps.get(delivery))).encode()).hexdigest()[:32]
         day, landed_at = entries[delivery.partition("/")[0]], _stamped_time(delivery) or written_at
-        return Delivery(day, landed_at, delivery, tuple(own), written_at, signature)
+        return Delivery(day, landed_at, delivery, tuple(own), written_at, signature, sizes.get(delivery, 0))
 
     return sorted(described(delivery, own) for delivery, own in names.items())
 
 
-def is_finished(spark: SparkSession, folder: str, delivery: Delivery) -> bool:
-    """Whether a delivery in parts has a marker that no part is newer than."""
-    marker = f"{folder}/{delivery.name}/{MARKER}"
-    return files.exists(spark, marker) and files.modified_at(spark, marker) >= delivery.written_at
+def still_awaited(spark: SparkSession, folder: str, delivery: Delivery) -> str | None:
+    """What must yet happen before a delivery in parts is finished; nothing if it is.
+
+    It is finished by a marker that no part is newer than. Tools that copy folders keep neither the order nor always the
+    times of their files, so a manifest overrules the marker: then it needs just the listed parts, and all their bytes.
+    """
+    manifest, marker = (f"{folder}/{delivery.name}/{name}" for name in (MANIFEST, MARKER))
+    if files.exists(spark, manifest):
+        return _against_manifest(delivery, files.read_text(spark, manifest))
+    is_marked = files.exists(spark, marker) and files.modified_at(spark, marker) >= delivery.written_at
+    return None if is_marked else f"{MARKER} follows its last part"
 
 
 def is_quiet(delivery: Delivery, quiet: timedelta) -> bool:
@@ -110,6 +123,20 @@ def is_quiet(delivery: Delivery, quiet: timedelta) -> bool:
     return not quiet or delivery.written_at + quiet <= files.EPOCH + timedelta(seconds=time.time())
 
 
+def _against_manifest(delivery: Delivery, manifest: str) -> str | None:
+    entries = [_MANIFEST_LINE.fullmatch(line) for line in manifest.removeprefix("\ufeff").splitlines() if line.strip()]
+    if not entries or not all(entries):
+        return f"its {MANIFEST} gives a size and a name on every line"
+    present = {name.removeprefix(f"{delivery.name}/") for name in delivery.names}
+    listed = {entry[2]: int(entry[1]) for entry in entries if entry[2] not in ("total", MANIFEST, MARKER)}
+    if missing := listed.keys() - present:
+        return f"{min(missing)} has arrived"
+    if unlisted := present - listed.keys():
+        return f"its {MANIFEST} lists {min(unlisted)}"
+    size = sum(listed.values())
+    return None if delivery.size == size else f"its parts have {size} bytes, not {delivery.size}"
+
+
 def _day_entries(spark: SparkSession, folder: str, wanted: set[date] | None) -> dict[str, date]:
     entries = {}
     for match in filter(None, map(_DAY_ENTRY.fullmatch, files.child_names(spark, folder))):

@@ -15,8 +15,16 @@ from tillbook.functions.dates import among
 from tillbook.schemas import RAW_LINES, TEXT, schema_of
 from tillbook.session import overridden
 from tillbook.sources import files
-from tillbook.sources.csv_records import BAD_HEADER, LONG_RECORD, OPEN_QUOTE, CsvFiles, read_csv_files
-from tillbook.sources.deliveries import MARKER, Delivery, day_of, is_finished, is_quiet, list_deliveries
+from tillbook.sources.csv_records import (
+    BAD_ENCODING,
+    BAD_HEADER,
+    DAMAGED,
+    LONG_RECORD,
+    OPEN_QUOTE,
+    CsvFiles,
+    read_csv_files,
+)
+from tillbook.sources.deliveries import MARKER, Delivery, day_of, is_quiet, list_deliveries, still_awaited
 from tillbook.sources.partitioned import distinct_values, listing_settings, overwrite_partitions
 from tillbook.sources.scratch import local_frame
 
@@ -26,7 +34,7 @@ EMPTY = "empty"
 LINE_BREAK = "line_break"
 
 # What can be wrong with a file, in the order in which it is named.
-_DEFECTS = (EMPTY, OPEN_QUOTE, BAD_HEADER, LONG_RECORD, LINE_BREAK)
+_DEFECTS = (EMPTY, DAMAGED, BAD_ENCODING, OPEN_QUOTE, BAD_HEADER, LONG_RECORD, LINE_BREAK)
 
 _DAY_OF_PATH = r".*/((?:ds=|sales_)\d{4}-\d\d-\d\d)"
 _MARKERS_AT_ONCE = 16
@@ -45,9 +53,9 @@ _WRITE_OPTIONS = {
 _READ_BACK_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
 
-def read_raw_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_raw_csv(spark: SparkSession, paths: Sequence[str], fallback_encoding: str | None = None) -> DataFrame:
     """The ten fields, as text and by name, of some day files, and the ``ds`` in their path. A broken file raises."""
-    csv = read_csv_files(spark, paths, {"ds": day_of(F.regexp_extract("file", _DAY_OF_PATH, 1))})
+    csv = read_csv_files(spark, paths, {"ds": day_of(F.regexp_extract("file", _DAY_OF_PATH, 1))}, fallback_encoding)
     faults = csv.headers.select("problem", "file").union(csv.records.select("problem", "file"))
     if fault := faults.dropna().first():
         raise DataQualityError(f"{fault.problem} in {fault.file}")
@@ -75,6 +83,10 @@ class Landing:
     breaks a ``sales_<day>.csv``, as two stray quotes would otherwise swallow the lines between them.
 
     What no marker vouches for, such as a single file, is read only once nothing was written to it for a ``quiet`` time.
+    A folder with a ``_MANIFEST`` needs no marker, and its files may arrive in any order; see ``still_awaited``.
+
+    Any file may be compressed, as in ``sales_<day>.csv.gz``. One that is not UTF-8 is broken, unless it can be read in
+    the one-byte ``fallback_encoding``, such as ``cp1252``.
     """
 
     spark: SparkSession
@@ -82,6 +94,7 @@ class Landing:
     multi_line: bool = True
     markers: bool = True
     quiet: timedelta = timedelta()
+    fallback_encoding: str | None = None
 
     def write(self, lines: DataFrame, grouped: bool = False) -> list[date]:
         """Deliver the days in ``lines`` anew, and return them. If tasks hold them ``grouped``, their order is kept."""
@@ -110,12 +123,10 @@ class Landing:
         for day, one in latest.items():
             if handled and one.signature == handled.get(day):
                 continue
-            marked = self.markers and one.is_in_parts
-            if is_finished(self.spark, self.path, one) if marked else is_quiet(one, self.quiet):
-                ready[day] = one
-            else:
-                awaited = f"{MARKER} follows its last part" if marked else f"it has not changed for {self.quiet}"
+            if awaited := self._awaited(one):
                 log.warning("%s/%s is left alone until %s", self.path, one.name, awaited)
+            else:
+                ready[day] = one
         return ready
 
     def read(self, days: Iterable[date] | None = None) -> LandedDays:
@@ -143,7 +154,8 @@ class Landing:
     def read_files(self, names: Sequence[str]) -> CsvFiles:
         """Some files of this folder, with their names as ``file``, and the ``ds`` that they are for."""
         name = files.name_within(F.col("file"), files.path_within_system(self.spark, self.path))
-        return read_csv_files(self.spark, [f"{self.path}/{own}" for own in names], {"file": name, "ds": day_of(name)})
+        paths = [f"{self.path}/{own}" for own in names]
+        return read_csv_files(self.spark, paths, {"file": name, "ds": day_of(name)}, self.fallback_encoding)
 
     def defects(self, csv: CsvFiles, names: Sequence[str]) -> DataFrame:
         """Each broken ``file`` among the named ones, with the first ``problem`` that keeps it from being loaded."""
@@ -158,6 +170,11 @@ class Landing:
         precedence = F.array_position(F.lit(list(_DEFECTS)), F.col("problem"))
         return found.dropna().groupBy("file").agg(F.min_by("problem", precedence).alias("problem"))
 
+    def _awaited(self, delivery: Delivery) -> str | None:
+        if self.markers and delivery.is_in_parts:
+            return still_awaited(self.spark, self.path, delivery)
+        return None if is_quiet(delivery, self.quiet) else f"it has not changed for {self.quiet}"
+
     def _unchanged(self, deliveries: Mapping[date, Delivery]) -> dict[date, Delivery]:
         current = set(list_deliveries(self.spark, self.path, deliveries))
         for one in sorted(set(deliveries.values()) - current):

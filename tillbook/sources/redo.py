@@ -7,7 +7,8 @@ that list, and finishes the work from the copy.
 """
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -45,15 +46,20 @@ class RedoLog:
 
     def rewrite(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the days that ``rows`` has rows for: none if the job fails while it saves them, else in the end all."""
-        self.save(rows, grouped)
+        with self.draft() as saved:
+            saved.write(rows, grouped)
+
+    @contextmanager
+    def draft(self) -> Iterator[PartitionedTable]:
+        """The emptied copy, for the block to fill and check. Its days then replace the table's, unless that raises."""
+        self._start_afresh()
+        yield self.saved
         self.pending.add(self.saved.partitions())
         self.commit()
 
     def save(self, rows: DataFrame, grouped: bool = False) -> None:
         """Make the copy hold just these rows. The table stays as it is, so they can still be checked against it."""
-        if self.pending.days():
-            raise RuntimeError(f"An earlier rewrite of {self.table.path} must be finished first.")
-        self.forget()
+        self._start_afresh()
         self.saved.write(rows, grouped)
 
     def commit(self) -> None:
@@ -77,3 +83,8 @@ class RedoLog:
         if self.saved.partitions():
             writer = self.saved.read([]).write.options(partitionOverwriteMode="static")
             writer.partitionBy(self.saved.key).parquet(self.saved.path, mode="overwrite")
+
+    def _start_afresh(self) -> None:
+        if self.pending.days():
+            raise RuntimeError(f"An earlier rewrite of {self.table.path} must be finished first.")
+        self.forget()

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import date, timedelta
 from hashlib import sha256
 
@@ -23,7 +24,8 @@ from tillbook.sources.state import DayList, StateFile
 class Warehouse:
     """The tables under ``location``. Without one, they go to a scratch folder, which makes any job a trial run.
 
-    Day files arrive in ``landing``, by default a folder of the warehouse. For the other options, see ``Landing``.
+    Day files arrive in ``landing``, by default a folder of the warehouse. For ``audit_first``, see ``load_target``, and
+    for the other options ``Landing``.
     """
 
     def __init__(
@@ -34,10 +36,13 @@ class Warehouse:
         landing: str | None = None,
         markers: bool = True,
         quiet: timedelta = timedelta(),
+        fallback_encoding: str | None = None,
+        audit_first: bool = False,
     ) -> None:
         self.spark = spark
+        self.audit_first = audit_first
         self.location = files.qualified(spark, location or scratch_folder(spark, "warehouse"))
-        self.landing = Landing(spark, landing or self.path("landing"), multi_line, markers, quiet)
+        self.landing = Landing(spark, landing or self.path("landing"), multi_line, markers, quiet, fallback_encoding)
         self.handled_deliveries = DeliveryCheckpoint(StateFile(spark, self.path("progress/handled_deliveries")))
         self.unreported_days = DayList(StateFile(spark, self.path("progress/unreported_days")))
         self.owed_refreshes = DayList(StateFile(spark, self.path("progress/owed_refreshes")), self.unreported_days)
@@ -67,6 +72,14 @@ class Warehouse:
         self.fact_rewrites.recover()
         return self.create_tables()
 
+    def load_target(self) -> AbstractContextManager[PartitionedTable]:
+        """The table that a load writes its days into, for a block that also checks them.
+
+        With ``audit_first`` it is a copy, which replaces those days only after the block. A load that fails its check
+        then leaves the facts as they were, at the price of writing every day twice.
+        """
+        return self.fact_rewrites.draft() if self.audit_first else nullcontext(self.facts)
+
     def import_history(self, facts: DataFrame) -> "Warehouse":
         """Take over the days of an exported fact table. A day that was ever stored here is left alone."""
         self.open_for_writing()
