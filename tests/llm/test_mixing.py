@@ -1,5 +1,7 @@
 """Targets, tilted rates and their rounding into copies."""
 
+import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -24,6 +26,43 @@ def shared_out(sizes, weights, share, ceiling):
         fixed |= above
 
 
+def rates_by_bisection(sizes, target, ceiling):
+    """Each size's rate, at the multiplier that halving an interval finds."""
+    low, high = -5.0, 5.0
+    for _ in range(100):
+        middle = (low + high) / 2
+        rates = {size: min(ceiling, math.exp(middle * size)) for size in sizes}
+        low, high = (low, middle) if sum(size * rates[size] for size in sizes) > target else (middle, high)
+    return rates
+
+
+def copies_one_by_one(sizes, rates):
+    """Take the documents longest first, and give one a further copy whenever over half of its words are owed."""
+    owed = 0.0
+    for size in sorted(sizes, reverse=True):
+        whole, fraction = divmod(rates[size], 1)
+        owed += fraction * size
+        is_rounded_up = fraction > 0 and owed > size / 2
+        owed -= size * is_rounded_up
+        yield size, int(whole) + is_rounded_up
+
+
+@pytest.mark.parametrize("share", [0.4, 1.5])
+def test_rates_and_copies_are_those_of_plain_loops_over_the_documents(spark, share):
+    draw, weights = random.Random(5), {"a": 5, "b": 2, "c": 1, "d": 5}
+    counts = {"a": 400, "b": 300, "c": 200, "d": 30}
+    sizes = {name: [draw.randint(1, 60) for _ in range(count)] for name, count in counts.items()}
+    targets = shared_out({name: sum(own) for name, own in sizes.items()}, weights, share, 2)
+    rates = {name: rates_by_bisection(own, targets[name], 2) for name, own in sizes.items()}
+    expected = Counter((name, *taken) for name, own in sizes.items() for taken in copies_one_by_one(own, rates[name]))
+
+    rows = [("w " * size, "en", name) for name, own in sizes.items() for size in own]
+    docs = documents(spark, [(doc_id, *row) for doc_id, row in enumerate(rows)])
+    mixed = mixing.mix_sources(docs, mixing.repeating_weights(docs), mixing.Mix(share=share)).collect()
+    assert [row.rate for row in mixed] == pytest.approx([rates[row.source][row.size] for row in mixed])
+    assert Counter((row.source, row.size, row.copies) for row in mixed) == expected
+
+
 @pytest.mark.parametrize("ratio", [1e-6, 0.3, 1, 1.4, 1.999999])
 def test_rates_meet_the_target_and_are_exponential_in_size_below_the_bound(ratio):
     sizes = np.array([20_000.0, 900, 300, 40, 1, 0])
