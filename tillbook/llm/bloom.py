@@ -22,11 +22,17 @@ def join_rare_hashes(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 
 def bloom_filtered(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """All rows whose hash is in ``stored``, and a few others. A key's bits share one word, for a single lookup."""
+    """All rows whose hash is in ``stored``, and a few others."""
+    return bloom_split(rows, stored, key)[0]
+
+
+def bloom_split(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash may be in ``stored``, and the rest. A key's bits share one word, for a single lookup."""
     word = F.shiftrightunsigned(key, 64 - _WORD_BITS).alias("bloom_word")
     places = [F.shiftright(key, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_KEY)]
     single = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
     bits = reduce(lambda one, other: one.bitwiseOR(other), single)
     words = F.broadcast(stored.groupBy(word).agg(F.bit_or(bits).alias("bloom_bits")))
-    looked_up = rows.select("*", word).join(words, "bloom_word")
-    return looked_up.where(F.col("bloom_bits").bitwiseAND(bits) == bits).select(*rows.columns)
+    looked_up = rows.select("*", word).join(words, "bloom_word", "left")
+    passes = F.col("bloom_bits").bitwiseAND(bits) == bits
+    return looked_up.where(passes).select(*rows.columns), looked_up.where(~passes.eqNullSafe(True)).select(*rows.columns)

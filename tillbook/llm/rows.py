@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.llm.bloom import bloom_split
 from tillbook.operators.joins import broadcast_if_small, join_back
 from tillbook.sources.scratch import materialize
 
@@ -37,5 +38,11 @@ def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _filter_by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keys = broadcast_if_small(materialize(listed.select(*DOCUMENT_KEY).distinct()))
-    return bring_back(join_back(tuck_away(docs, *document_key()), keys, DOCUMENT_KEY, how))
+    """If the keys are too many to broadcast, a Bloom filter of them is, and only the texts it flags are shuffled."""
+    keys, rows = materialize(listed.select(*DOCUMENT_KEY).distinct()), tuck_away(docs, *document_key())
+    if (marked := broadcast_if_small(keys)) is not keys:
+        return bring_back(join_back(rows, marked, DOCUMENT_KEY, how))
+    key_hash = F.xxhash64(*DOCUMENT_KEY).alias("key_hash")
+    suspects, unlisted = bloom_split(rows.select("*", key_hash), keys.select(key_hash), "key_hash")
+    decided = join_back(suspects, keys, DOCUMENT_KEY, how)
+    return bring_back(decided.union(unlisted) if how == "left_anti" else decided)
