@@ -27,7 +27,7 @@ def without_damaged(
 ) -> tuple[DataFrame, list[str]]:
     """What ``store`` makes of the files that can be unpacked, and the URIs of the others, which cost a new try each.
 
-    ``store`` must read the files to their end. A failure of anything but a decompressor, such as the storage, is raised.
+    ``store`` must read the files to their end. Any failure but a decompressor's, such as the storage's, is raised.
     """
     damaged = []
     while True:
