@@ -35,4 +35,5 @@ def bloom_split(rows: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame
     words = F.broadcast(stored.groupBy(word).agg(F.bit_or(bits).alias("bloom_bits")))
     looked_up = rows.select("*", word).join(words, "bloom_word", "left")
     passes = F.col("bloom_bits").bitwiseAND(bits) == bits
-    return looked_up.where(passes).select(*rows.columns), looked_up.where(~passes.eqNullSafe(True)).select(*rows.columns)
+    flagged, rest = looked_up.where(passes), looked_up.where(~passes.eqNullSafe(True))
+    return flagged.select(*rows.columns), rest.select(*rows.columns)

@@ -84,8 +84,8 @@ def _later_boilerplate(hashed: DataFrame, min_words: int, min_documents: float)
 
 
 def _join_by_shuffle(rows: DataFrame, summary: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """These summaries grow with the corpus, so they are never broadcast; hashing them saves sorting the wide side."""
-    return join_back(rows, summary.hint("shuffle_hash"), keys, how)
+    """These summaries grow with the corpus, so they are never broadcast, and are sorted, which can spill to disk."""
+    return join_back(rows, summary.hint("merge"), keys, how)
 
 
 def _hashed_lines() -> Column:

@@ -72,7 +72,7 @@ def write_shards(packed: DataFrame, path: str) -> None:
 
 def _slotted_in_one_task(rows: DataFrame, slots: DataFrame, has_repeats: bool) -> DataFrame:
     """Joining and numbering repeats on the same key, which is never null, moves the rows only once."""
-    packed = rows.join(slots.hint("shuffle_hash"), "member")
+    packed = rows.join(slots.hint("merge"), "member")
     if has_repeats:
         repeat = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
         packed = packed.withColumn("slot", F.col("slot") + repeat)
