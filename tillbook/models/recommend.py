@@ -5,6 +5,8 @@ share of that category's buyers. Within a category that is the same order for ev
 customer it is the overall order. So a customer's best ten lie near the top of a few lists, and only those are scored.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ HOLDOUT_DAYS = 60
 RECOMMENDATIONS = 10
 # Everyone's taste weighs as much as this many of the customer's own products.
 _PRIOR_PRODUCTS = 2
+_ROWS_PER_TASK = 2_000_000
 
 
 def recommend_new_products(facts: DataFrame, catalog: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
@@ -30,11 +33,13 @@ def recommend_new_products(facts: DataFrame, catalog: DataFrame, count: int = RE
         .agg(F.bool_or(trains).alias("owned"))
         .join(catalog, "product")
     )
-    owned = purchases.where("owned")
-    lists = materialize(_popularity_lists(owned, catalog))
+    lists = materialize(_popularity_lists(purchases.where("owned"), catalog))
+    tasks = _scoring_tasks(purchases, count)
+    dealt = purchases.repartition(tasks, "customer_id")
     # A customer reads each list far enough to get past everything they own in it. Null names the overall list.
     reading = (
-        owned.select("customer_id", F.explode(F.array("category", F.lit(None))).alias("list"))
+        dealt.where("owned")
+        .select("customer_id", F.explode(F.array("category", F.lit(None))).alias("list"))
         .groupBy("customer_id", "list")
         .agg(F.count("*").alias("owned_in_list"))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned_in_list") + count)))
@@ -44,9 +49,9 @@ def recommend_new_products(facts: DataFrame, catalog: DataFrame, count: int = RE
         "customer_id", "product", (own_taste + _PRIOR_PRODUCTS * F.col("overall_share")).alias("score")
     )
     scored = (
-        candidates.unionByName(purchases.drop("category"), allowMissingColumns=True)
-        # A customer has at most three rows per listed product, and one shuffle serves the grouping and the ranking.
-        .repartition("customer_id")
+        candidates.unionByName(dealt.drop("category"), allowMissingColumns=True)
+        # A customer has at most three rows per listed product. They stay in place unless the lists had to be shuffled.
+        .repartition(tasks, "customer_id")
         .groupBy("customer_id", "product")
         .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where(F.col("score").isNotNull() & ~F.col("owned").eqNullSafe(True))
@@ -60,6 +65,15 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend_new_products(read_facts(spark, data_dir), read_catalog(spark, data_dir))
 
 
+def _scoring_tasks(purchases: DataFrame, count: int) -> int:
+    """Enough tasks that each scores a bounded number of rows, however many customers there are.
+
+    Besides its own row, a purchase adds a place to two lists, and may open each of them with ``count`` more.
+    """
+    most_rows = purchases.count() * (3 + 2 * count)
+    return max(purchases.sparkSession.sparkContext.defaultParallelism, ceil(most_rows / _ROWS_PER_TASK))
+
+
 def _popularity_lists(owned: DataFrame, catalog: DataFrame) -> DataFrame:
     """The catalog by number of buyers: one ``list`` per category and an overall one."""
     buyers = catalog.join(owned.groupBy("product").count(), "product", "left").fillna(0, ["count"])
