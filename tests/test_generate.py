@@ -3,11 +3,12 @@
 import math
 import uuid
 from collections import Counter
+from hashlib import md5
 from pathlib import Path
 
 import pytest
 
-from tests.support import bag, june, read_rows, tuples
+from tests.support import bag, executed_plan, june, read_rows, tuples
 from tillbook.operators import generate
 from tillbook.plans import seeding
 from tillbook.schemas import FIELDS
@@ -40,6 +41,18 @@ def test_a_days_lines_depend_on_neither_its_range_nor_the_partitioning(spark):
     assert not bag(messy(spark, 2, 2, 500, seed=1)) & alone
 
 
+def test_an_order_id_is_the_digest_of_its_seed_day_and_line(spark):
+    sales = generate.generate_sales(generate.daily_volumes(spark, june(1), june(1), 20), seed=7)
+    for number, order_id in tuples(sales, "line", "order_id"):
+        digits = md5(f"7:20260601:{number}:order_id".encode()).hexdigest()
+        assert order_id == str(uuid.UUID(f"{digits[:12]}4{digits[13:16]}a{digits[17:]}"))
+
+
+def test_lines_are_shuffled_without_hashing_them_for_every_comparison(spark):
+    (sort,) = [step for step in executed_plan(messy(spark, 1, 1, 10)).splitlines() if "Sort [ds" in step]
+    assert "xxhash64" not in sort
+
+
 def test_files_are_shuffled_replaced_and_absent_for_a_reversed_range(spark, tmp_path):
     seeding.generate_range(spark, str(tmp_path / "reversed"), june(2), june(1))
     assert not (tmp_path / "reversed").exists()

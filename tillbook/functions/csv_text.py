@@ -4,7 +4,7 @@
 line breaks inside quotes. The dialect: commas separate fields, and LF or CRLF ends a record. A field that starts
 with a quote runs to its closing quote, with ``""`` for a quote inside. Any other quote is plain text.
 
-Every repetition in the patterns is possessive, so matching takes linear time and no stack.
+Every repetition in the patterns is possessive or in an atomic group, so matching takes linear time and no stack.
 """
 
 from pyspark.sql import Column
@@ -25,6 +25,11 @@ _WHILE_CLOSED = rf'(?:[^"\r\n]++|\r(?!\n)|{_QUOTES})*+'
 _FIRST_RECORD = rf'\A(?:\r?\n)*+{_WHILE_CLOSED}(?:\r?\n|(?s:.*+))'
 _NEXT_LINE = rf"\G(?!\z)({_WHILE_CLOSED}(?:[^\r\n]++|\r(?!\n))*+)(?:\r?\n)?+"
 
+# The usual fields, which need only part of the grammar. Java runs through a class much faster if it is greedy.
+_TIDY_FIELD = r'(?>(?:"[^"\r\n]*")++|[^",\r\n]*)'
+_BARE_FIELD = r'(?>"[^",]*"|[^",\r\n]*)'
+_BARE_RECORD = rf"\A{_BARE_FIELD}(?:,{_BARE_FIELD})*+\z"
+
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text, without empty lines or a byte order mark. An open quote runs to the end."""
@@ -45,6 +50,16 @@ def records_by_line(text: Column) -> Column:
     return F.flatten(F.transform(records, with_its_other_lines))
 
 
+def is_tidy(text: Column, fields: int) -> Column:
+    """Whether every line of a text is a whole record of at most so many fields, with no stray quote or CR."""
+    return text.rlike(rf"\A(?:{_TIDY_FIELD}(?:,{_TIDY_FIELD}){{0,{fields - 1}}}+\r?\n)*+\z")
+
+
+def tidy_records(text: Column) -> Column:
+    """Like ``records_by_line`` for a text that ``is_tidy``, with one more empty string at the end."""
+    return F.split(F.replace(text, F.lit("\r")), "\n")
+
+
 def through_first_record(text: Column) -> Column:
     """A text up to and including the line end of its first record; all of it if that record doesn't end."""
     return F.regexp_extract(text, _FIRST_RECORD, 0)
@@ -77,9 +92,13 @@ def complete_fields(record: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The unquoted fields of one record."""
+    """The unquoted fields of one record. Quotes that hold neither a comma nor a quote can simply be dropped."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(record.contains('"'), F.transform(quoted_fields, _unquote)).otherwise(F.split(record, ","))
+    return (
+        F.when(~record.contains('"'), F.split(record, ","))
+        .when(record.rlike(_BARE_RECORD), F.split(F.replace(record, F.lit('"')), ","))
+        .otherwise(F.transform(quoted_fields, _unquote))
+    )
 
 
 def _unquote(field: Column) -> Column:

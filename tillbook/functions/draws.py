@@ -37,4 +37,5 @@ class Draws:
     def uuid(self, purpose: str) -> Column:
         """A version 4 UUID."""
         digits = F.md5(F.concat_ws(":", *self.key, F.lit(purpose)))
-        return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-a$4-$5")
+        version, variant = F.concat(F.lit("4"), digits.substr(14, 3)), F.concat(F.lit("a"), digits.substr(18, 3))
+        return F.concat_ws("-", digits.substr(1, 8), digits.substr(9, 4), version, variant, digits.substr(21, 12))

@@ -4,6 +4,7 @@ A day's lines depend only on the day, its line count, the catalog and the seed.
 """
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def generate_sales(volumes: DataFrame, catalog: DataFrame | None = None, seed: i
         "customer_name": F.concat_ws(" ", draws.pick("given", _GIVEN_NAMES), draws.pick("family", _FAMILY_NAMES)),
         "region": draws.pick("region", REGIONS),
         "quantity": draws.integer("quantity", *QUANTITIES),
-        "unit_price": (draws.integer("unit_price", *PRICE_CENTS).cast(PRICE) / 100).cast(PRICE),
+        "unit_price": (draws.integer("unit_price", *PRICE_CENTS).cast(PRICE) * Decimal("0.01")).cast(PRICE),
         "discount": draws.pick("discount", DISCOUNTS),
     }
     lines = _with_products(_numbered_lines(volumes), catalog, draws)
@@ -120,7 +121,9 @@ def inject_duplicates(lines: DataFrame) -> DataFrame:
 
 def shuffle_rows(lines: DataFrame, seed: int = 0) -> DataFrame:
     """Put each day's lines in a random order within their task, so that copies don't sit side by side."""
-    return lines.sortWithinPartitions("ds", F.xxhash64(_draws(seed).bits("place"), "copy"))
+    # An expression to sort by is worked out again for every comparison, a column only once.
+    placed = lines.withColumn("_place", F.xxhash64(_draws(seed).bits("place"), "copy"))
+    return placed.sortWithinPartitions("ds", "_place").drop("_place")
 
 
 def generate_messy_lines(volumes: DataFrame, catalog: DataFrame | None = None, seed: int = 0) -> DataFrame:

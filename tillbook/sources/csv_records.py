@@ -6,6 +6,9 @@ where it ends is worked out for both cases. A prefix scan over those two bits ha
 that starts inside a record passes the rest of that record back to the stretch in which it began. Every stretch then
 holds whole records, and is split by itself with ``functions.csv_text``.
 
+Most stretches are *tidy*: each line is one sound record. A single match proves that, and it spares the stretch both the
+search for its ends and the check of each record.
+
 Bytes that are not UTF-8 would all read as the same replacement character, which makes different lines equal. They are
 therefore a fault of their record, unless a fallback encoding is named in which the whole file is then read.
 """
@@ -42,10 +45,13 @@ class CsvFiles:
     the header: its ``file``, the ``line_number`` it starts on, its ``text`` as written, its ``problem``, and the ten
     fields, bound by header name and null where empty or absent. The fields mean nothing if there is a problem. A
     compressed file that can't be unpacked has a problem, but neither a header nor records.
+
+    ``doubtful`` is a part of ``records``, usually a small one, that has all those with a problem or a line break.
     """
 
     headers: DataFrame
     records: DataFrame
+    doubtful: DataFrame
 
 
 def read_csv_files(
@@ -63,13 +69,17 @@ def read_csv_files(
     stretches, damaged = archives.without_damaged(spark, paths, store_stretches)
     starts = materialize(_true_starts(stretches.drop("text")))
     texts = stretches.select("stretch", "text")
-    completed = starts.join(_passed_back(texts, starts), "stretch", "left")
+    # What was proved of a stretch's text holds for its records only if they are made of exactly that text.
+    is_whole = (F.col("skipped") == 0) & F.isnull("rest") & (F.col("true_length") == F.col("length"))
+    completed = starts.join(_passed_back(texts, starts), "stretch", "left").withColumn("tidy", F.col("tidy") & is_whole)
     outline, carried = materialize(_with_header(completed).withColumns(dict(labels))), sorted({"file", *labels})
     headers = outline.where(F.col("header").isNotNull() & (F.col("first_line") == 1))
     if damaged:
         unread = local_frame(spark, [(uri, DAMAGED) for uri in damaged], schema_of(file=TEXT, problem=TEXT))
         headers = headers.unionByName(unread.withColumns(dict(labels)), allowMissingColumns=True)
-    return CsvFiles(headers.select(*carried, "header", "problem"), _records(texts.join(outline, "stretch"), carried))
+    unproven = outline.where(~F.col("tidy") | F.col("garbled") | F.col("problem").isNotNull())
+    records, doubtful = (_records(texts.join(some, "stretch"), carried) for some in (outline, unproven))
+    return CsvFiles(headers.select(*carried, "header", "problem"), records, doubtful)
 
 
 def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -91,17 +101,22 @@ def _stretches(lines: DataFrame, fallback_encoding: str | None) -> DataFrame:
         F.min("place").alias("stretch"), F.count("*").alias("lines"), F.concat(joined, F.lit("\n")).alias("raw")
     )
     decoded = _decoded(stretches.withColumn("bytes", F.octet_length("raw")), lines, fallback_encoding)
-    text = F.col("text")
-    return decoded.drop("run", "raw").withColumns(
+    text, tidy, rest = F.col("text"), F.col("tidy"), F.col("rest")
+    reopened = F.concat(F.lit('"'), text)
+    matched = decoded.withColumns(
+        {"tidy": csv_text.is_tidy(text, len(FIELDS)), "rest": csv_text.through_first_record(reopened)}
+    )
+    return matched.withColumns(
         {
-            "from_outside": csv_text.ends_inside_quotes(text),
-            "from_inside": csv_text.ends_inside_quotes(F.concat(F.lit('"'), text)),
+            "from_outside": ~tidy & csv_text.ends_inside_quotes(text),
+            # Once a record has ended, no tidy line leaves a quote open.
+            "from_inside": csv_text.ends_inside_quotes(F.when(tidy, rest).otherwise(reopened)),
             "closes": csv_text.can_close_a_quote(text),
-            "rest_length": F.length(csv_text.through_first_record(F.concat(F.lit('"'), text))) - 1,
+            "rest_length": F.length(rest) - 1,
             "opening": csv_text.through_first_record(text),
             "length": F.length(text),
         }
-    )
+    ).drop("run", "raw", "rest")
 
 
 def _decoded(stretches: DataFrame, lines: DataFrame, fallback_encoding: str | None) -> DataFrame:
@@ -150,7 +165,7 @@ def _true_starts(stretches: DataFrame) -> DataFrame:
         }
     )
     owner = F.last(F.when(F.col("skipped") < F.col("length"), F.col("stretch")), True).over(earlier)
-    kept = ("file", "block", "stretch", "opening", "skipped", "first_line", "true_length", "garbled")
+    kept = ("file", "block", "stretch", "opening", "skipped", "first_line", "length", "true_length", "garbled", "tidy")
     return started.select(*kept, owner.alias("owner"))
 
 
@@ -193,9 +208,11 @@ def _records(stretches: DataFrame, carried: Sequence[str]) -> DataFrame:
             "width": F.size("header"),
         }
     )
-    by_line = F.posexplode_outer(csv_text.records_by_line(F.col("text"))).alias("offset", "text")
+    text = F.col("text")
+    per_line = F.when(F.col("tidy"), csv_text.tidy_records(text)).otherwise(csv_text.records_by_line(text))
+    by_line = F.posexplode_outer(per_line).alias("offset", "text")
     lines = whole.select(*carried, "first_line", "header_line", "problem", "garbled", "places", "width", by_line)
-    text, line_number = F.col("text"), (F.col("first_line") + F.col("offset")).alias("line_number")
+    line_number = (F.col("first_line") + F.col("offset")).alias("line_number")
     problem = (
         F.when(F.col("problem").isNotNull(), BAD_HEADER)
         .when(_is_garbled(text), BAD_ENCODING)

@@ -56,7 +56,7 @@ _READ_BACK_OPTIONS = {"header": True, "escape": '"', "charToEscapeQuoteEscaping"
 def read_raw_csv(spark: SparkSession, paths: Sequence[str], fallback_encoding: str | None = None) -> DataFrame:
     """The ten fields, as text and by name, of some day files, and the ``ds`` in their path. A broken file raises."""
     csv = read_csv_files(spark, paths, {"ds": day_of(F.regexp_extract("file", _DAY_OF_PATH, 1))}, fallback_encoding)
-    faults = csv.headers.select("problem", "file").union(csv.records.select("problem", "file"))
+    faults = csv.headers.select("problem", "file").union(csv.doubtful.select("problem", "file"))
     if fault := faults.dropna().first():
         raise DataQualityError(f"{fault.problem} in {fault.file}")
     return csv.records.select(*RAW_LINES.names)
@@ -166,7 +166,7 @@ class Landing:
             problem = F.coalesce(problem, F.when(has_break, LINE_BREAK))
         named = local_frame(self.spark, [(name,) for name in names], schema_of(file=TEXT))
         empty = named.join(csv.headers, "file", "left_anti").select("file", F.lit(EMPTY))
-        found = csv.headers.select("file", "problem").union(csv.records.select("file", problem)).union(empty)
+        found = csv.headers.select("file", "problem").union(csv.doubtful.select("file", problem)).union(empty)
         precedence = F.array_position(F.lit(list(_DEFECTS)), F.col("problem"))
         return found.dropna().groupBy("file").agg(F.min_by("problem", precedence).alias("problem"))
 
