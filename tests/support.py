@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -159,6 +159,20 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run ``action``, and return Spark's counters for each stage of its jobs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage) for stage in sorted(stages)]
+
+
 def _order(row: tuple) -> tuple:
     exact = [value for value in row if value is not None and not isinstance(value, float)]
     rounded = [f"{value + 0.0:.9e}" for value in row if isinstance(value, float)]

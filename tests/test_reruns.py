@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import (
@@ -18,6 +19,7 @@ from tests.support import (
     raw_frame,
     record,
     rewritten,
+    stages_of,
     stored_files,
     tuples,
 )
@@ -233,6 +235,36 @@ def test_compaction_ends_when_a_row_limit_keeps_a_day_in_as_many_files(spark, sc
     assert rewritten(files, scattered.facts.path) == {"2026-06-02"} and bag(scattered.facts.read()) == rows
 
 
+def test_compaction_reads_the_small_files_once(spark, scattered):
+    merged = scattered.facts.read([june(1), june(2)]).count()
+    stages = stages_of(spark, lambda: compaction.compact_facts(scattered))
+    # The other two scans are of the merged files, to check them and to put them in place.
+    assert sum(stage.inputRecords() == merged for stage in stages) == 3
+
+
+@pytest.mark.parametrize("column, wrong", [("region", "nvl(region, '')"), ("order_date", "DATE'2026-06-01'")])
+def test_compaction_refuses_as_many_rows_with_another_value_or_day(scattered, monkeypatch, column, wrong):
+    files = stored_files(scattered.facts.path)
+    monkeypatch.setattr(compaction, "_dealt_out", lambda facts, _: facts.withColumn(column, F.expr(wrong)))
+    with pytest.raises(DataQualityError):
+        compaction.compact_facts(scattered)
+    assert not rewritten(files, scattered.facts.path)
+
+
+def test_compaction_accepts_a_sound_copy_whose_rows_were_counted_twice(scattered, monkeypatch):
+    rows, once = bag(scattered.facts.read()), Observation.get.fget
+    monkeypatch.setattr(Observation, "get", property(lambda own: {name: 2 * sum_ for name, sum_ in once(own).items()}))
+    assert [day.after.files for day in compaction.compact_facts(scattered)] == [1, 1, 1]
+    assert bag(scattered.facts.read()) == rows
+
+
+def test_compaction_merges_files_without_rows(spark, warehouse):
+    for _ in range(2):
+        fact_frame(spark, []).drop("order_date").write.parquet(warehouse.facts.folder(june(1)), mode="append")
+    assert [(day.before.files, day.after.files) for day in compaction.compact_facts(warehouse)] == [(2, 1)]
+    assert warehouse.facts.read().isEmpty()
+
+
 def test_merging_a_restated_line_again_neither_doubles_nor_reverts_it(spark, warehouse):
     raw = raw_frame(spark, [line(category="Toys", ds=june(3))])
     merge_lines(warehouse, raw)
