@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.errors import DataQualityError
@@ -25,7 +25,7 @@ from tillbook.sources.csv_records import (
     read_csv_files,
 )
 from tillbook.sources.deliveries import MARKER, Delivery, day_of, is_quiet, list_deliveries, still_awaited
-from tillbook.sources.partitioned import distinct_values, listing_settings, overwrite_partitions
+from tillbook.sources.partitioned import listing_settings, overwrite_partitions
 from tillbook.sources.scratch import local_frame
 
 log = logging.getLogger(__name__)
@@ -97,9 +97,18 @@ class Landing:
     fallback_encoding: str | None = None
 
     def write(self, lines: DataFrame, grouped: bool = False) -> list[date]:
-        """Deliver the days in ``lines`` anew, and return them. If tasks hold them ``grouped``, their order is kept."""
-        days = distinct_values(lines, "ds")
-        overwrite_partitions(lines.select(*RAW_LINES.names), self.path, ["ds"], grouped, "csv", **_WRITE_OPTIONS)
+        """Deliver the days in ``lines`` anew, and return them. If tasks hold them ``grouped``, their order is kept.
+
+        The lines are computed once: their days are noted on the way into the files. A line without one fails the write.
+        """
+        written, day = Observation(), F.coalesce("ds", F.raise_error("A line has no ds."))
+
+        def noting_days(arranged: DataFrame) -> DataFrame:
+            return arranged.observe(written, F.collect_set(day).alias("days"))
+
+        rows = lines.select(*RAW_LINES.names)
+        overwrite_partitions(rows, self.path, ["ds"], grouped, "csv", noting_days, **_WRITE_OPTIONS)
+        days = sorted(written.get["days"])
         with ThreadPoolExecutor(_MARKERS_AT_ONCE) as pool:
             list(pool.map(lambda day: files.write_text(self.spark, f"{self.path}/ds={day}/{MARKER}", ""), days))
         return days
