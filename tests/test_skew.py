@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from decimal import Decimal
 from fractions import Fraction
 from itertools import accumulate, combinations
@@ -10,13 +11,28 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, executed_plan, fact, fact_frame, june, rewritten, stored_files, tuples
+from tests.support import (
+    bag,
+    executed_plan,
+    fact,
+    fact_frame,
+    frame,
+    june,
+    line,
+    raw_frame,
+    rewritten,
+    stages_of,
+    stored_files,
+    tuples,
+)
 from tillbook.analytics.orders import frequent_product_pairs
 from tillbook.audits.prices import plausible_price_ranges
+from tillbook.operators.cleaning import clean_sales, loadable_lines
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import join_back
 from tillbook.operators.ranking import exact_percentiles, most_frequent, running_totals, top_per_group
-from tillbook.schemas import LONG, TEXT, schema_of
+from tillbook.plans import corrections
+from tillbook.schemas import LONG, RESENT_LINES, SALE_COLUMNS, TEXT, schema_of
 from tillbook.session import overridden
 from tillbook.sources.scratch import local_frame
 
@@ -85,6 +101,43 @@ def test_a_hot_day_is_written_by_several_tasks(spark, warehouse):
     assert sum(name.endswith(".parquet") for name in stored_files(warehouse.facts.path)["2026-06-01"]) > 1
 
 
+@pytest.fixture
+def apply_in_small_tasks(spark, warehouse, monkeypatch):
+    """Apply lines as re-sent files at 100 lines a task, check the facts, and return the rows of the large shuffles."""
+
+    def apply(rows):
+        resent = frame(spark, [{**row, "delivered_at": datetime(2026, 6, 9)} for row in rows], RESENT_LINES)
+        stages = stages_of(spark, lambda: corrections.apply_deliveries(warehouse, raw_frame(spark, []), resent))
+        assert bag(warehouse.facts.read(), *SALE_COLUMNS) == bag(loadable_lines(clean_sales(resent)), *SALE_COLUMNS)
+        return [stage.shuffleWriteRecords() for stage in stages if stage.shuffleWriteRecords() > 400]
+
+    monkeypatch.setattr(corrections, "task_bytes", lambda _: 25_600, raising=False)
+    return apply
+
+
+def test_corrected_lines_are_shuffled_once_and_a_hot_day_is_still_split(warehouse, apply_in_small_tasks):
+    rows = [line(1, unit_price=str(number)) for number in range(500)] + [line(2), line(2, order_id="o2")]
+    assert apply_in_small_tasks(rows) == [502]
+    assert [len(warehouse.facts.read([june(day)]).inputFiles()) for day in (1, 2)] == [5, 1]
+
+
+@pytest.mark.parametrize("other_copies", [1, 1000])
+def test_copies_of_a_hot_corrected_line_collapse_before_they_are_shuffled(apply_in_small_tasks, other_copies):
+    assert apply_in_small_tasks([line(1, order_id=None)] * 1000 + [line(1)] + [line(2)] * other_copies) == []
+
+
+def test_odd_copies_of_a_corrected_line_meet_in_one_task(warehouse, apply_in_small_tasks):
+    spellings = [("10", "0", None), ("10.00", "-0.0", "N/A"), ("1e1", "-0", "")]
+    rows = [
+        line(1, order_id=f"o{number}" if number else None, unit_price=price, discount=discount, region=region)
+        for price, discount, region in spellings
+        for number in range(150)
+    ]
+    rows += [line(2, region=None), line(2, region="Unknown"), line(2, discount="x"), line(2, discount="y")]
+    apply_in_small_tasks([*rows, line(1, ds=june(2)), line(3, unit_price=None)])
+    assert bag(warehouse.facts.read(), "order_date") == {(june(1),): 150, (june(2),): 4}
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(6)
     chain = rng.sample(range(-200, 200), 400)

@@ -1,25 +1,27 @@
 """Lines that come after their day was loaded: whole files sent again, and single late lines."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.hashing import fingerprint
+from tillbook.functions.dates import among
+from tillbook.functions.hashing import fingerprint, row_hash
 from tillbook.functions.money import money_total
 from tillbook.operators import cleaning
 from tillbook.operators.joins import join_back
-from tillbook.operators.quality import count_defects, file_checks
+from tillbook.operators.quality import FileCheck, count_defects, file_checks
 from tillbook.operators.ranking import number_rows, top_per_group
 from tillbook.operators.rollups import total_daily_sales
 from tillbook.plans.loading import load_and_refresh, open_with_history
 from tillbook.plans.outcomes import DayLoad, record_outcomes
 from tillbook.plans.rollups import refresh_rollups
-from tillbook.schemas import REJECTED_LINES, SALE_COLUMNS
+from tillbook.schemas import NUMERIC_FIELDS, REJECTED_LINES, SALE_COLUMNS
 from tillbook.session import cached
-from tillbook.sources.partitioned import distinct_values
+from tillbook.sources.partitioned import distinct_values, task_bytes
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import read_raw_lines, read_table
 from tillbook.sources.warehouse import Warehouse
@@ -28,6 +30,10 @@ log = logging.getLogger(__name__)
 
 DELIVERY = ("ds", "delivered_at")
 
+# About what a parsed line takes in a task's memory.
+_LINE_BYTES = 256
+_BUCKETS = 16
+
 
 def apply_deliveries(warehouse: Warehouse, raw: DataFrame, resent: DataFrame) -> list[DayLoad]:
     """Load each day from its last file that isn't refused: the first one in ``raw`` or a later one in ``resent``.
@@ -35,14 +41,15 @@ def apply_deliveries(warehouse: Warehouse, raw: DataFrame, resent: DataFrame) ->
     Only the winning file of a day is cleaned and written, which is what loading them all in turn would leave.
     """
     versions = resent.unionByName(raw, allowMissingColumns=True)
-    defects = materialize(count_defects(cleaning.repair_lines(cleaning.parse_lines(versions)), DELIVERY))
+    defects = materialize(_check_deliveries(versions))
     refused = F.col(cleaning.UNDATED) + F.col(cleaning.TOO_LARGE) > 0
     if days := distinct_values(defects.where(refused & F.col("delivered_at").isNotNull()), "ds"):
         log.warning("A re-sent file was refused for %s", ", ".join(map(str, days)))
     winners = top_per_group(defects, [refused, F.desc_nulls_last("delivered_at")], ["ds"], 1)
     # There is one winner per calendar day.
     lines = join_back(versions, F.broadcast(winners.select(*DELIVERY)), DELIVERY, "left_semi")
-    loads = load_and_refresh(warehouse, cleaning.counted_sales(lines), file_checks(winners), together=False)
+    checks = file_checks(winners)
+    loads = load_and_refresh(warehouse, _sales_by_day(lines, winners, checks), checks, staged=True, together=False)
     return record_outcomes(warehouse, loads)
 
 
@@ -101,6 +108,36 @@ def merge_late_lines(spark: SparkSession, data_dir: str, location: str | None =
     )
 
 
+def _check_deliveries(versions: DataFrame) -> DataFrame:
+    """``count_defects`` for each file, with an estimate of the ``most_copies`` that any of its valid lines has.
+
+    A file is counted in a few buckets, by a hash that copies share. A much repeated line makes its bucket stand out.
+    """
+    clean = cleaning.repair_lines(cleaning.parse_lines(versions))
+    bucket = F.pmod(row_hash("order_id", *NUMERIC_FIELDS), F.lit(_BUCKETS))
+    buckets = count_defects(clean.withColumn("bucket", bucket), (*DELIVERY, "bucket"))
+    counts = [F.sum(name).alias(name) for name in buckets.drop(*DELIVERY, "bucket").columns]
+    valid = F.col("loadable") + F.col(cleaning.OTHER_DAY)
+    return buckets.groupBy(*DELIVERY).agg(*counts, (F.max(valid) - F.sum(valid) / _BUCKETS).alias("most_copies"))
+
+
+def _sales_by_day(lines: DataFrame, winners: DataFrame, checks: Sequence[FileCheck]) -> DataFrame:
+    """The ``counted_sales`` of the winning files, brought together day by day by the shuffle that finds their copies.
+
+    The copies of one line may be more than a task should get. On such a day they collapse first, and move again.
+    """
+    valid = {check.ds: check.loadable + check.other_day for check in checks if check.loadable and not check.refused}
+    if len(valid) <= 1:
+        return cleaning.counted_sales(lines)
+    per_task = task_bytes(lines.sparkSession) // _LINE_BYTES
+    crowded = valid.keys() & distinct_values(winners.where(F.col("most_copies") > per_task), "ds")
+    tasks = {day: -(-count // per_task) for day, count in valid.items() if day not in crowded}
+    sales = cleaning.counted_sales(lines.where(among("ds", tasks)), tasks_per_day=tasks)
+    if crowded:
+        return sales.union(cleaning.counted_sales(lines.where(among("ds", crowded))).hint("rebalance", "ds"))
+    return sales
+
+
 def _merged_with(stored: DataFrame, lines: DataFrame) -> DataFrame:
     has_key = F.col("line_key").isNotNull()
     seen_again = stored.where(has_key).join(lines.select("line_key", F.col("first_ds").alias("ds")), "line_key", "left")

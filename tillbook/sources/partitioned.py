@@ -35,6 +35,12 @@ def listing_settings(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """How many bytes of rows a task that writes should be given."""
+    usual = java_class(spark, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(_TASK_BYTES))
+    return max(usual, _MIN_SPLIT_BYTES)
+
+
 def overwrite_partitions(
     rows: DataFrame,
     path: str,
